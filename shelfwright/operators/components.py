@@ -1,0 +1,62 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwright.operators.keyed import salted_join
+from shelfwright.sources.storage import materialize
+
+# Contraction stops once this few links are left; they take about a second to finish directly.
+FINISH_LINKS = 500_000
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_numpy().tolist(), batch["b"].to_numpy().tolist()):
+            parent[root(a)] = root(b)
+    nodes = list(parent)
+    labels = [root(node) for node in nodes]
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "label": pa.array(labels, pa.int64())})
+
+
+def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+    """``node, label`` for the nodes of the links ``a, b``; connected nodes share their label.
+
+    In each step every node merges into its neighbour with the lowest hash. That removes a constant
+    share of the nodes whatever the graph's shape, so even long chains take few steps. A label is
+    one of its component's nodes; nodes linked only to themselves are left out.
+    """
+
+    def store(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return materialize(ordered.distinct())
+
+    def rename_first_end(pairs: DataFrame, merged: DataFrame) -> DataFrame:
+        """Replace ``a`` by what it merged into, and swap the two ends."""
+        names = merged.selectExpr("node AS a", "label")
+        return salted_join(pairs, names, ["a"], spread_by="b").selectExpr("b AS a", "label AS b")
+
+    links, steps = store(links), []
+    while links.count() > finish_links:
+        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        lowest = F.expr(f"min_by(other, xxhash64({len(steps)}, other)) AS label")
+        steps.append(materialize(neighbours.groupBy("node").agg(lowest)))
+        links = store(rename_first_end(rename_first_end(links, steps[-1]), steps[-1]))
+
+    labels = links.coalesce(1).mapInArrow(_label_remainder, "node bigint, label bigint")
+    for merged in reversed(steps):
+        final = labels.selectExpr("node AS label", "label AS final")
+        resolved = salted_join(merged, final, ["label"], "left", spread_by="node")
+        labels = materialize(resolved.selectExpr("node", "coalesce(final, label) AS label"))
+    return labels

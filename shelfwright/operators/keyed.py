@@ -1,0 +1,62 @@
+"""Per-key building blocks that stay balanced when one key holds much of a table.
+
+Catalogue data always has such keys: the empty part number, dummy JANs, the house brand.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 20_000
+_MAX_SALTS = 16_384
+# Bounds the broadcast to 160 KB. Any further key holds less than 1/10,000 of the rows.
+_MAX_HOT_KEYS = 10_000
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The whole row that comes first in ``order``, for each key.
+
+    Each task reduces its own rows before the shuffle, so a key arrives at most once per task.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    first = F.min_by(F.struct(*others), order[0] if len(order) == 1 else F.struct(*order))
+    columns = [column if column in keys else f"_row.{column}" for column in rows.columns]
+    return rows.groupBy(*keys).agg(first.alias("_row")).selectExpr(*columns)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for an inner or left join, with hot keys split up.
+
+    A pass over the key columns counts the keys of ``rows``. Those with more than
+    ``rows_per_salt`` rows are spread by a hash of ``spread_by``, and only their ``lookup`` rows are
+    replicated. Adaptive execution cannot do this itself when ``lookup`` is an aggregate by the
+    same key; it still broadcasts ``lookup`` if that turns out to be small.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)}) AS _key"
+    hot = F.broadcast(
+        rows.groupBy(F.expr(key_hash))
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"), "_key")
+        .limit(_MAX_HOT_KEYS)
+        .selectExpr("_key", f"least(count DIV {rows_per_salt} + 1, {_MAX_SALTS}) AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    one_salt = F.coalesce(F.pmod(F.xxhash64(spread_by), "_salts"), F.lit(0))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")

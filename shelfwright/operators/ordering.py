@@ -1,0 +1,53 @@
+"""Running totals and positions over sequences that are too long for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def blocks_of(rows: DataFrame, column: str) -> list[Column]:
+    """Coarse-to-fine blocks of a whole number or, for a struct, its leading fields.
+
+    A fine block spans 2^16 numbers, and no level has more than 2^24 blocks within its parent.
+    """
+    data_type = rows.schema[column].dataType
+    if isinstance(data_type, StructType):
+        return [F.col(column)[field] for field in data_type.names[:-1]]
+    return [F.shiftright(F.col(column).cast("bigint"), bits) for bits in (40, 16)]
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    *,
+    order: Sequence[Column | str],
+    blocks: Sequence[Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add the sum of ``weight`` over all earlier rows with the same non-null ``by`` values.
+
+    Rows count in the order of ``blocks``, coarse to fine, and then of ``order``. They are only
+    sorted within their finest block; each coarser level sees one total per block.
+    """
+
+    def accumulate(level: DataFrame, keys: list[str], within: Sequence[Column | str]) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(*within).rowsBetween(Window.unboundedPreceding, 0)
+        summed = level.withColumn(name, F.sum("_weight").over(earlier) - F.col("_weight"))
+        if len(keys) == len(by):
+            return summed
+        totals = level.groupBy(*keys).agg(F.expr("sum(_weight) AS _weight"))
+        offsets = accumulate(totals, keys[:-1], keys[-1:]).selectExpr(*keys, f"{name} AS _offset")
+        return summed.join(offsets, keys).withColumn(name, F.expr(f"{name} + _offset"))
+
+    block_columns = {f"_block{depth}": block for depth, block in enumerate(blocks)}
+    weighted = rows.withColumns({**block_columns, "_weight": weight})
+    return accumulate(weighted, [*by, *block_columns], order).select(*rows.columns, name)
+
+
+def with_position(rows: DataFrame, name: str, *, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``by`` group from 0, without gaps, by the unique column ``order``."""
+    blocks = blocks_of(rows, order)
+    return with_running_total(rows, name, F.lit(1), order=[order], blocks=blocks, by=by)

@@ -1,0 +1,29 @@
+"""Row-wise helpers that need a DataFrame rather than a column."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BLOCK = 65_536
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated exactly once per row.
+
+    After ``withColumns``, Spark would copy the expression into every later filter on the column.
+    It does not look through a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def repeat_numbered(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Repeat each row with ``number`` running from 1 to its ``count``.
+
+    The count may come from a page and be huge, so it is expanded in blocks that are dealt out to
+    all tasks and never as one array.
+    """
+    starts = F.expr(f"explode(sequence(1L, {count}, {_BLOCK}L))")
+    blocks = rows.where(f"{count} >= 1").withColumn("_start", starts)
+    dealt = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    numbers = F.expr(f"explode(sequence(_start, _start + least({count} - _start, {_BLOCK - 1})))")
+    return dealt.withColumn(number, numbers).drop("_start")

@@ -1,0 +1,108 @@
+"""Write-once folders on any Hadoop file system, and shared scratch space.
+
+Nothing is ever overwritten. Output is written aside and renamed into place, so a reader sees all
+of it or none of it, wherever a job stops. Like Structured Streaming's checkpoints, this needs a
+file system with atomic renames and one writing job per location.
+"""
+
+import tempfile
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A location that may or may not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this location."""
+        return self._fs.exists(self._hadoop_path)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the visible children that start with ``prefix``."""
+        if not self.exists():
+            return []
+        children = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        return sorted(name for name in children if name.startswith(prefix) and name[0] not in "_.")
+
+    def create(self) -> None:
+        """Create the folder and its parents, if they are missing."""
+        self._fs.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> "Folder":
+        """Make the child ``name`` appear whole, filled by ``write(path)``.
+
+        A child that exists already is left alone, which makes a repeated step harmless.
+        """
+        target = self / name
+        if not target.exists():
+            staged = self / "_staging" / uuid4().hex
+            try:
+                write(staged.path)
+                staged.move_to(target)
+            except Exception:
+                staged._fs.delete(staged._hadoop_path, True)
+                raise
+        return target
+
+    def latest_version(self) -> "Folder | None":
+        """The child that :meth:`publish_version` added last, if any."""
+        versions = self.names("version-")
+        return self / versions[-1] if versions else None
+
+    def publish_version(self, write: Callable[[str], None]) -> "Folder":
+        """Publish the next numbered version of this folder's content, beside the earlier ones."""
+        latest = self.latest_version()
+        number = int(latest.path.rpartition("-")[2]) + 1 if latest else 1
+        return self.publish(f"version-{number:08d}", write)
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new location under ``spark.checkpoint.dir``, which every executor can reach."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwright-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / f"{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared storage, for use by several later steps.
+
+    The table outlives any executor, cuts the lineage and gives the optimiser true sizes. It is
+    removed when the application ends.
+    """
+    spark = rows.sparkSession
+    table = shared_folder(spark, "scratch")
+    rows.write.parquet(table.path)
+    table._fs.deleteOnExit(table._hadoop_path)
+    return spark.read.schema(rows.schema).parquet(table.path)
