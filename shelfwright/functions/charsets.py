@@ -80,8 +80,3 @@ def decode_dropping(data: Column, charset: str) -> Column:
     invalid_byte = rf"(?s)\G((?:{_valid_character(charset)})*+)."
     valid = F.regexp_replace(F.decode(data, _BYTES_AS_TEXT), invalid_byte, "$1")
     return F.decode(F.encode(valid, _BYTES_AS_TEXT), charset)
-
-
-def encode_dropping(text: Column, charset: str) -> Column:
-    """Encode text, dropping each character that the character set lacks."""
-    return F.encode(keep_encodable(text, charset), charset)

@@ -153,7 +153,7 @@ def count_search_hits(listed: DataFrame, listings: DataFrame, cap: int = RESULT_
     hits = (
         counted.where("search_key IS NOT NULL")
         .groupBy("search_key", "maker")
-        .agg(F.expr("sum(sign * cheaper) AS hits"))
+        .agg(F.expr("greatest(sum(sign * cheaper), 0) AS hits"))
     )
     verdict = f"CASE WHEN hits = 0 THEN 'empty' WHEN hits <= {cap} THEN 'fits' ELSE 'over_full' END"
     return hits.withColumn("verdict", F.expr(verdict))

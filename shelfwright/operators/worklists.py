@@ -31,11 +31,16 @@ def saved_list_entries(lines: DataFrame) -> DataFrame:
     return with_position(entries, "position", order="line_id", by=["process_no"])
 
 
+def distinct_in_order(rows: DataFrame, column: str, order: str) -> DataFrame:
+    """The first row of each non-empty value of ``column``, with its ``position`` among those."""
+    firsts = first_per_key(rows.where(F.col(column) != ""), [column], order)
+    return with_position(firsts, "position", order=order).drop(order)
+
+
 def build_maker_list(suggestions: DataFrame) -> DataFrame:
     """The distinct suggested makers, with their ``position`` in the order first suggested."""
-    firsts = first_per_key(suggestions.where("maker != ''"), ["maker"], "suggestion_id")
-    numbered = with_position(firsts, "position", order="suggestion_id")
-    return numbered.select("maker", "position", "typed_kana")
+    makers = distinct_in_order(suggestions, "maker", "suggestion_id")
+    return makers.select("maker", "position", "typed_kana")
 
 
 def share_in_ranges(maker_list: DataFrame, workers: int = DEFAULT_WORKERS) -> DataFrame:

@@ -1,5 +1,6 @@
 """The delivered catalogue: dated Shift-JIS CSV with Japanese headers."""
 
+import logging
 from datetime import datetime
 from functools import cache
 
@@ -12,6 +13,8 @@ from shelfwright.schema import EXPORT_HEADERS, require_columns
 from shelfwright.sources.csv_files import csv_reader, csv_writer
 from shelfwright.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 _NUMBERS = ("stock", "proper_stock")
 # Columns that cleaning fills with digits or fixed words, which Shift-JIS always holds.
 _ENCODABLE = ("jan", "made_to_order", "special_order", "order_unit", *_NUMBERS)
@@ -76,4 +79,6 @@ def write_export(catalog: DataFrame, root: Folder, run_time: datetime | None = N
         csv_writer(catalog.select(_file_columns()), SHIFT_JIS).csv(path, header=True)
         require_unique_jans(read_export(Folder(root.spark, path)))
 
-    return day.publish(name, write)
+    delivered = day.publish(name, write)
+    logger.info("delivered %s", delivered.path)
+    return delivered
