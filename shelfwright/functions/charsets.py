@@ -72,7 +72,7 @@ def _valid_character(charset: str) -> str:
         leads_by_trails[tuple(trail for _, trail in pairs)].append(lead)
     commonest_first = sorted(leads_by_trails.items(), key=lambda item: -len(item[1]))
     doubles = [_byte_class(leads) + _byte_class(trails) for trails, leads in commonest_first]
-    return "|".join([_byte_class(_SINGLE_BYTES) + "++", *doubles])
+    return "|".join([_byte_class(_SINGLE_BYTES) + "+", *doubles])
 
 
 def decode_dropping(data: Column, charset: str) -> Column:

@@ -1,6 +1,6 @@
 """Element, attribute and text lookups on browser-serialised HTML, as column expressions.
 
-A selector is ``tag``, ``.class`` or ``tag.class.class``. Serialised HTML closes every element, so
+A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so
 an element ends at the closing tag that balances its opening tag and regular expressions can find
 it without a document tree. Apply :func:`visible_markup` to a page before anything else.
 """
@@ -16,69 +16,78 @@ from shelfwright.functions.text import bind, constant_map
 # How deep an element may hold elements of its own tag name and still be delimited exactly.
 MAX_NESTING = 32
 
-_TAG_NAME = r"[a-z][^\s/>]*+"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
+_TAG_NAME = r"[a-zA-Z][\w:-]{0,99}"
+_TAG_REST = r"""(?:>|(?:[^<>="']+|=\s*(?:"[^"]*"|'[^']*')?)*+>)"""
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""
+# A look-behind has to state a longest length; it only reads as far back as it must.
+_ANY_LENGTH = "{0,9999999}"
 _ENTITY = r"\A&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z0-9]+);"
-
-
-def _up_to_attribute(name: str) -> str:
-    """From the end of a tag's name to the end of the name of one of its attributes."""
-    wanted = rf"{re.escape(name)}(?=[\s=/>])"
-    return rf"(?:\s++(?!{wanted})[^\s=>]++(?:\s*+=\s*+{_VALUE})?+)*+\s++{wanted}"
-
-
-def _has_class(name: str) -> str:
-    word = rf"(?-i:{re.escape(name)})"
-    value = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-    return rf"(?={_up_to_attribute('class')}\s*+=\s*+{value})"
+_TAG, _CONTENT = 1, 4
 
 
 def _opening_tag(selector: str) -> str:
-    """The selector's opening tag; group 1 is the tag name."""
-    tag, *classes = selector.split(".")
-    return rf"(?i)<({tag or _TAG_NAME})(?=[\s/>]){''.join(map(_has_class, classes))}{_TAG_REST}"
+    """A pattern that ends with the selector's opening tag. Its groups: tag, tag name, quote.
+
+    It starts with the class name and looks back for the tag, because the JVM skips ahead to a
+    literal many times faster than it tries a pattern at every character.
+    """
+    tag, _, css = selector.partition(".")
+    name = rf"({f'(?i:{tag})' if tag else _TAG_NAME})(?=[\s/>])"
+    if not css:
+        return rf"(<{name}{_TAG_REST})()"
+    css = re.escape(css)
+    start = rf"(?=(<{_TAG_NAME}{_TAG_REST}))<{name}[^<]{_ANY_LENGTH}?\s(?i:class)\s{{0,9}}=\s{{0,9}}"
+    earlier_classes = rf"""(?:(["'])(?:[^"'<]{_ANY_LENGTH}\s)??)?"""
+    later_classes = r"""(?:[^"'<]*\3)?+"""
+    return rf"""{css}(?=[\s"'>])(?<={start}{earlier_classes}{css}){later_classes}{_TAG_REST}"""
 
 
 def _balanced_content() -> str:
-    """Everything up to the closing tag that balances the tag name in group 1."""
-    content = r"(?:[^<]++|<(?!/\1[\s>]))*+"
+    """Everything up to the closing tag that balances the tag name in group 2."""
+    content = r"[^<]*(?:<(?!/\2[\s>])[^<]*)*+"
     for _ in range(MAX_NESTING):
-        content = rf"(?:[^<]++|<(?!/?\1[\s>])|<\1{content}(?:</)?+)*+"
+        content = rf"[^<]*(?:<(?:(?!/?\2[\s>])|\2{content}(?:</)?)[^<]*)*+"
     return content
 
 
 def visible_markup(html: Column) -> Column:
     """The page without comments, scripts and style sheets."""
-    return F.regexp_replace(html, _HIDDEN, "")
-
-
-def first_tag(markup: Column, selector: str) -> Column:
-    """The opening tag of the first matching element, or null."""
-    return F.regexp_substr(markup, F.lit(_opening_tag(selector)))
+    comment = r"(?s)<!--.*?(?:-->|\z)"
+    code = r"<(script|style)[\s>].*?(?:</\1\s*>|\z)"
+    return (
+        F.when(
+            html.contains("<script") | html.contains("<style"),
+            F.regexp_replace(html, f"{comment}|{code}", ""),
+        )
+        .when(html.contains("<!--"), F.regexp_replace(html, comment, ""))
+        .otherwise(html)
+    )
 
 
 def all_tags(markup: Column, selector: str) -> Column:
     """The opening tags of all matching elements, in document order."""
-    return F.regexp_extract_all(markup, F.lit(_opening_tag(selector)), 0)
+    return F.regexp_extract_all(markup, F.lit(_opening_tag(selector)), _TAG)
 
 
-def first_element(markup: Column, selector: str) -> Column:
-    """Opening tag and content of the first matching element, or null."""
-    return F.regexp_substr(markup, F.lit(_opening_tag(selector) + _balanced_content()))
+def first_tag(markup: Column, selector: str) -> Column:
+    """The opening tag of the first matching element, or null."""
+    return F.get(all_tags(markup, selector), 0)
 
 
 def all_contents(markup: Column, selector: str) -> Column:
     """The content of every matching element, nested ones too, in document order."""
     pattern = f"{_opening_tag(selector)}(?=({_balanced_content()}))"
-    return F.regexp_extract_all(markup, F.lit(pattern), 2)
+    return F.regexp_extract_all(markup, F.lit(pattern), _CONTENT)
+
+
+def first_content(markup: Column, selector: str) -> Column:
+    """The content of the first matching element, or null."""
+    return F.get(all_contents(markup, selector), 0)
 
 
-def without_elements(markup: Column, selector: str) -> Column:
-    """The markup with every matching element cut out."""
-    pattern = rf"{_opening_tag(selector)}{_balanced_content()}(?:</\1\s*>)?"
-    return F.regexp_replace(markup, pattern, "")
+def emptied(markup: Column, selector: str) -> Column:
+    """The markup without the content of the elements that a selector with a class matches."""
+    return F.regexp_replace(markup, _opening_tag(selector) + _balanced_content(), "$3>")
 
 
 def _character(code_point: Column) -> Column:
@@ -110,11 +119,12 @@ def unescape(text: Column) -> Column:
 
 def text_of(markup: Column) -> Column:
     """The text without tags, with entities decoded and white space as it stands."""
-    return unescape(F.regexp_replace(markup, rf"(?i)<[/!?]?{_TAG_NAME}{_TAG_REST}", ""))
+    return unescape(F.regexp_replace(markup, rf"<[/!?]?(?>{_TAG_NAME}){_TAG_REST}", ""))
 
 
 def attribute(tag: Column, name: str) -> Column:
     """The decoded value of an attribute of an opening tag, or null if the tag lacks it."""
-    value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
-    pattern = rf"(?i)\A<{_TAG_NAME}{_up_to_attribute(name)}{value}"
-    return unescape(F.get(F.regexp_extract_all(tag, F.lit(pattern), 1), 0))
+    wanted = rf"(?i:{re.escape(name)})(?=[\s=/>])"
+    earlier = rf"\A<{_TAG_NAME}\s++(?:(?!{wanted})[^\s=>]+(?:\s*=\s*{_VALUE})?\s*)*+"
+    value = r"""(?:\s*=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
+    return unescape(F.get(F.regexp_extract_all(tag, F.lit(earlier + wanted + value), 1), 0))

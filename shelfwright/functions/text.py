@@ -66,11 +66,6 @@ def whole_number(text: Column, max_digits: int) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
 
 
-def characters_among(text: Column, alphabet: str) -> Column:
-    """The distinct letters of ``alphabet`` that occur in the text; none for null."""
-    return F.array_distinct(F.regexp_extract_all(or_empty(text), F.lit(f"[{alphabet}]"), 0))
-
-
 def ngrams(text: Column, size: Column | int) -> Column:
     """The distinct runs of ``size`` consecutive code points."""
     pattern = F.format_string("(?s)(?=(.{%d})).", F.lit(size))

@@ -24,7 +24,8 @@ def percent_decode(text: Column) -> Column:
     literal_percents = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     # Each byte of an encoded surrogate is invalid on its own, but the JVM counts all three as one.
     split_surrogates = F.regexp_replace(literal_percents, "(?i)%ED(?=%[AB])", "%FF")
-    return F.url_decode(replace(split_surrogates, "+", "%2B"))
+    decoded = F.url_decode(replace(split_surrogates, "+", "%2B"))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def form_encode(text: Column) -> Column:
@@ -40,7 +41,7 @@ def parameters(url: Column) -> Column:
 
     def decoded(piece: Column) -> Column:
         name = percent_decode(F.substring_index(piece, "=", 1))
-        value = percent_decode(percent_decode(F.substr(piece, F.instr(piece, "=") + 1)))
+        value = bind(percent_decode(F.substr(piece, F.instr(piece, "=") + 1)), percent_decode)
         return F.struct(name.alias("name"), value.alias("value"))
 
     def first_per_name(pairs: Column) -> Column:

@@ -43,7 +43,7 @@ def _value_after(text: Column, label: str, outranked_by: list[str]) -> Column:
 
 @cache
 def _part_texts() -> Column:
-    parts = F.array(*(html.first_element(F.col("card"), part) for part in _TEXT_PARTS))
+    parts = F.array(*(html.first_content(F.col("card"), part) for part in _TEXT_PARTS))
     return F.transform(parts, html.text_of)
 
 
@@ -57,7 +57,7 @@ def _card_columns() -> dict[str, Column]:
     }
 
     def link(part: str, tag: str, name: str) -> Column:
-        return html.attribute(html.first_tag(html.first_element(F.col("card"), part), tag), name)
+        return html.attribute(html.first_tag(html.first_content(F.col("card"), part), tag), name)
 
     title = F.split(replace(strip(text[TITLE]), "\n"), TITLE_SEPARATOR, 2)
     on_sale = text[CART_BUTTON].contains(ADD_TO_CART)
@@ -87,7 +87,7 @@ def extract_cards(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     found = explode(html.all_contents(F.col("markup"), CARD)).alias("card_no", "card")
     card = F.col("card")
-    own = F.when(card.contains(CARD[1:]), html.without_elements(card, CARD)).otherwise(card)
+    own = F.when(card.contains(CARD[1:]), html.emptied(card, CARD)).otherwise(card)
     cards = with_markup(pages).select("*", found)
     numbered = cards.withColumns({"card_no": F.col("card_no") + 1, "card": own})
     records = with_computed(numbered, _texts=_part_texts()).withColumns(_card_columns())

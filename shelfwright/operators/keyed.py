@@ -5,13 +5,21 @@ Catalogue data always has such keys: the empty part number, dummy JANs, the hous
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.sizes import is_broadcast, stored_bytes
+
 ROWS_PER_SALT = 20_000
+
 _MAX_SALTS = 16_384
 # Bounds the broadcast to 160 KB. Any further key holds less than 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
+# Key frequencies are estimated from about this many rows per salt.
+_PROBES_PER_SALT = 100
+# An input smaller than one salt's rows at this size is quick work for a single task.
+_ROW_BYTES = 200
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -25,6 +33,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.groupBy(*keys).agg(first.alias("_row")).selectExpr(*columns)
 
 
+def _salts_by_key(rows: DataFrame, key_hash: str, rows_per_salt: int) -> dict[int, int]:
+    """How many ways to split each hot key. An estimate will do: it only affects the balance."""
+    fraction = min(_PROBES_PER_SALT / rows_per_salt, 1.0)
+    counts = rows.selectExpr(key_hash).sample(fraction, seed=0).groupBy("_key").count()
+    salts = counts.selectExpr("_key", f"ceil(count / {fraction * rows_per_salt}D) AS salts")
+    hottest = salts.where("salts > 1").orderBy(F.desc("salts")).take(_MAX_HOT_KEYS)
+    return {key: min(ways, _MAX_SALTS) for key, ways in hottest}
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -32,25 +49,25 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Column | str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for an inner or left join, with hot keys split up.
+    """``rows.join(lookup, keys, how)`` for an inner or any left join, with hot keys split up.
 
-    A pass over the key columns counts the keys of ``rows``. Those with more than
-    ``rows_per_salt`` rows are spread by a hash of ``spread_by``, and only their ``lookup`` rows are
-    replicated. Adaptive execution cannot do this itself when ``lookup`` is an aggregate by the
-    same key; it still broadcasts ``lookup`` if that turns out to be small.
+    Keys with more than ``rows_per_salt`` rows are spread by a hash of ``spread_by``, and only their
+    ``lookup`` rows are replicated. Adaptive execution cannot do this itself when ``lookup`` is an
+    aggregate by the same key. Finding those keys takes a pass over the key columns at once, which
+    is left out if ``rows`` is tiny or Spark is going to broadcast ``lookup``.
     """
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    if stored_bytes(rows) < rows_per_salt * _ROW_BYTES or is_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)}) AS _key"
-    hot = F.broadcast(
-        rows.groupBy(F.expr(key_hash))
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr("_key", f"least(count DIV {rows_per_salt} + 1, {_MAX_SALTS}) AS _salts")
-    )
+    salts = _salts_by_key(rows, key_hash, rows_per_salt)
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    table = pa.table({"_key": list(salts), "_salts": list(salts.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(table))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.selectExpr("*", key_hash).join(hot, "_key", "left")

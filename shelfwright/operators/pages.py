@@ -23,7 +23,8 @@ NO_HIT_MESSAGE = "該当商品がありませんでした"
 # Where a page keeps its notices, hit counter and dialogs; dialog 99 reports an expired session.
 NOTICES = "div.bl_coment-wrap"
 HIT_COUNTER = "div.bl_hit-count"
-DIALOG = "div.modal.el_modal-wrap"
+DIALOG = "div.el_modal-wrap"
+DIALOG_CLASS = "modal"
 EXPIRY_DIALOG_INDEX = "99"
 
 LOST_SESSION_STATES = ("logged_out", "expired")
@@ -55,19 +56,27 @@ def _refusal() -> Column:
         over_full = F.when(text.contains(OVER_FULL_MESSAGE), "over_full")
         return over_full.when(text.contains(NO_HIT_MESSAGE), "no_hit")
 
-    return bind(html.text_of(F.col("markup")), classify)
+    # Most pages lack even the messages' first character, and are spared having their tags removed.
+    markup = F.col("markup")
+    possible = markup.contains("&#")
+    for initial in {OVER_FULL_MESSAGE[0], NO_HIT_MESSAGE[0]}:
+        possible |= markup.contains(initial)
+    return F.when(possible, bind(html.text_of(markup), classify))
 
 
 def _is_shown_expiry_dialog(tag: Column) -> Column:
     style = F.regexp_replace(or_empty(html.attribute(tag, "style")), r"(?U)\s+", "")
-    is_expiry = html.attribute(tag, "data-modalindex").eqNullSafe(EXPIRY_DIALOG_INDEX)
-    return is_expiry & ~style.contains("display:none")
+    return (
+        html.attribute(tag, "data-modalindex").eqNullSafe(EXPIRY_DIALOG_INDEX)
+        & ~style.contains("display:none")
+        & F.array_contains(F.split(html.attribute(tag, "class"), r"\s+"), DIALOG_CLASS)
+    )
 
 
 @cache
 def _state() -> Column:
     markup = F.col("markup")
-    first_notice = html.first_element(F.array_join(html.all_contents(markup, NOTICES), ""), "li")
+    first_notice = html.first_content(F.array_join(html.all_contents(markup, NOTICES), ""), "li")
     by_address = F.when(urls.is_usable(F.col("landed_url")), "ok").otherwise("bad_url")
     return (
         F.when(or_empty("html") == "", "no_html")
@@ -84,7 +93,7 @@ def with_state(pages: DataFrame) -> DataFrame:
 
 @cache
 def _counter_numbers() -> Column:
-    text = html.text_of(html.first_element(F.col("markup"), HIT_COUNTER))
+    text = html.text_of(html.first_content(F.col("markup"), HIT_COUNTER))
     digits = F.translate(text, "０１２３４５６７８９", "0123456789")
     return F.regexp_extract_all(digits, F.lit("[0-9]+"), 0)
 

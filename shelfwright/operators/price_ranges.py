@@ -16,35 +16,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwright.shop import MAX_PRICE, MIN_PRICE_SPAN
+from shelfwright.operators.rows import with_computed
+from shelfwright.shop import MIN_PRICE_SPAN
 
 # The walk widens a range by this amount times a cube, and cuts it by this amount times a square.
 WALK_STEP = 50
 
-# After this many halvings, no part of the searchable prices is wide enough to halve again.
-_MAX_DEPTH = (MAX_PRICE // (MIN_PRICE_SPAN + 1)).bit_length()
 _ROWS_PER_BATCH = 10_000
 
 Histogram = Iterator[tuple[int, int]]
 
+_WHOLE = "struct(price_lo AS lo, price_hi AS hi)"
+# One step for each halving that the widest part of the range can take.
+_STEPS = f"sequence(0, int(log2((price_hi - price_lo) DIV {MIN_PRICE_SPAN + 1} + 1)))"
+
+
+def _is_wide(node: str) -> str:
+    return f"{node}.hi - {node}.lo > {MIN_PRICE_SPAN}"
+
+
+def _half(node: str) -> str:
+    """The half of the range that holds ``price``."""
+    middle = f"({node}.lo + {node}.hi) DIV 2"
+    lower, upper = f"{node}.lo AS lo, {middle} AS hi", f"{middle} + 1 AS lo, {node}.hi AS hi"
+    return f"if(price <= {middle}, struct({lower}), struct({upper}))"
+
+
+def narrow_fully(rows: DataFrame) -> DataFrame:
+    """Replace ``price_lo..price_hi`` by the narrowest of its halves that holds ``price``."""
+    narrowest = f"aggregate({_STEPS}, {_WHOLE}, (r, step) -> if({_is_wide('r')}, {_half('r')}, r))"
+    narrowed = with_computed(rows, _range=F.expr(narrowest))
+    bounds = {"price_lo": F.col("_range.lo"), "price_hi": F.col("_range.hi")}
+    return narrowed.withColumns(bounds).drop("_range")
+
 
 def with_halving_path(rows: DataFrame) -> DataFrame:
-    """Add ``path``: the ranges that hold ``price`` as ``price_lo..price_hi`` is halved.
+    """Add ``path``, the ranges that hold ``price`` as ``price_lo..price_hi`` is halved.
 
-    ``path[d]`` is the ``lo, hi`` after d halvings; the narrowest range repeats to the end.
+    A caller that multiplies its rows before :func:`halve_ranges` saves work by adding it first.
     """
-    steps = rows.selectExpr("*", "struct(price_lo AS lo, price_hi AS hi) AS _range0")
-    for depth in range(_MAX_DEPTH):
-        lo, hi = f"_range{depth}.lo", f"_range{depth}.hi"
-        middle = f"({lo} + {hi}) DIV 2"
-        steps = steps.selectExpr(
-            "*",
-            f"""CASE WHEN {hi} - {lo} <= {MIN_PRICE_SPAN} THEN _range{depth}
-                     WHEN price <= {middle} THEN struct({lo} AS lo, {middle} AS hi)
-                     ELSE struct({middle} + 1 AS lo, {hi} AS hi) END AS _range{depth + 1}""",
-        )
-    path = ", ".join(f"_range{depth}" for depth in range(_MAX_DEPTH + 1))
-    return steps.selectExpr(*rows.columns, f"array({path}) AS path")
+    if "path" in rows.columns:
+        return rows
+    extended = f"if({_is_wide('p[0]')}, array({_half('p[0]')}) || p, p)"
+    path = f"reverse(aggregate({_STEPS}, array({_WHOLE}), (p, step) -> {extended}))"
+    return with_computed(rows, path=F.expr(path))
 
 
 def halve_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
@@ -53,12 +68,11 @@ def halve_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFra
     Counts only shrink down the tree of halves, so a piece is final exactly if its parent has to be
     split and it does not. One aggregation over all depths therefore replaces a loop over them.
     """
-    span = f"node.hi - node.lo > {MIN_PRICE_SPAN}"
     middle = "(node.lo + node.hi) DIV 2"
     nodes = (
         with_halving_path(histogram)
         .selectExpr(*keys, "price", "hits", "posexplode_outer(path) AS (depth, node)")
-        .where(f"depth = 0 OR {span}")
+        .where(f"depth = 0 OR {_is_wide('node')}")
         .groupBy(*keys, "depth", "node.lo", "node.hi")
         .agg(F.expr("sum(hits) AS hits"), F.expr(f"sum(if(price <= {middle}, hits, 0)) AS lower"))
         .selectExpr("*", f"hits > {cap} AND hi - lo > {MIN_PRICE_SPAN} AS split")
@@ -124,16 +138,17 @@ def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
     prices, counts = zip(*histogram)
     cheaper = [0, *accumulate(counts)]
     low, end = key["band_lo"], key["band_hi"]
-    wanted, range_no, failures = end // 2, 1, 0
+    wanted, range_no, refusals = end // 2, 1, 0
     while low <= end:
         high = min(max(wanted, low + MIN_PRICE_SPAN), end)
         hits = cheaper[bisect_right(prices, high)] - cheaper[bisect_left(prices, low)]
         if hits > cap and high - low > MIN_PRICE_SPAN:
-            failures += 1
-            wanted = high // 2 if range_no == 1 else high - WALK_STEP * failures**2
+            refusals += 1
+            cut = min(WALK_STEP * refusals**2, (high - low) // 2)
+            wanted = high // 2 if range_no == 1 else high - cut
         else:
-            yield range_no, low, high, hits, failures + 1
-            range_no, failures = range_no + 1, 0
+            yield range_no, low, high, hits, refusals + 1
+            range_no, refusals = range_no + 1, 0
             low, wanted = high + 1, high + WALK_STEP * range_no**3
 
 
@@ -141,9 +156,9 @@ def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     """Cover ``band_lo..band_hi``, two of the keys, as a crawler that cannot see the counts would.
 
     It halves the upper bound until a first range fits. After that it reaches further by a cubic
-    step for each range found and backs off by a square step for each refusal. A range that is too
-    narrow to cut is reported ``over_full`` and the walk goes on, so the ranges tile the band, empty
-    ones included. ``requests`` is the number of searches that it took to settle on a range.
+    step for each range found, and backs off by a square step, of at most half the range, for each
+    refusal. A range too narrow to cut is reported ``over_full`` and the walk goes on, so the ranges
+    tile the band, empty ones included. ``requests`` counts the searches that a range took.
     """
     columns = "range_no bigint, price_lo bigint, price_hi bigint, hits bigint, requests bigint"
     ranges = _scan_histograms(histogram, keys, partial(_walk, cap), columns)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.sizes import deal_out
+
 _BLOCK = 65_536
 
 
@@ -24,6 +26,6 @@ def repeat_numbered(rows: DataFrame, count: str, number: str) -> DataFrame:
     """
     starts = F.expr(f"explode(sequence(1L, {count}, {_BLOCK}L))")
     blocks = rows.where(f"{count} >= 1").withColumn("_start", starts)
-    dealt = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    dealt = deal_out(blocks, *blocks.columns)
     numbers = F.expr(f"explode(sequence(_start, _start + least({count} - _start, {_BLOCK - 1})))")
     return dealt.withColumn(number, numbers).drop("_start")

@@ -11,16 +11,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions import urls
-from shelfwright.functions.text import characters_among
 from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.price_ranges import halve_ranges, walk_ranges, with_halving_path
-from shelfwright.shop import DEFAULT_SHOP, KANA, MAX_PRICE, PART_CHARS, RESULT_CAP, Shop, price_ladder
+from shelfwright.operators.price_ranges import (
+    halve_ranges,
+    narrow_fully,
+    walk_ranges,
+    with_halving_path,
+)
+from shelfwright.operators.sizes import deal_out
+from shelfwright.shop import (
+    DEFAULT_SHOP,
+    KANA,
+    MAX_PRICE,
+    PART_CHARS,
+    RESULT_CAP,
+    Shop,
+    price_ladder,
+)
 from shelfwright.sources.storage import materialize
-from shelfwright.sources.tables import use_all_cores
-
-SEGMENT_COLUMNS = ("maker", "price_lo", "price_hi", "part_char", "kana", "level", "hits")
 
 _RANGE = ["maker", "price_lo", "price_hi"]
+_PART_CHAR = f"split('{PART_CHARS}', '')[char_no] AS part_char"
+_KANA = f"split('{KANA}', '')[kana_no] AS kana"
+# Prices this close together share most of their halves, and are summed up in the same task.
+_NEARBY_PRICES = 4096
 
 
 def _ladder() -> str:
@@ -67,16 +81,38 @@ def segment_url(shop: Shop = DEFAULT_SHOP) -> Column:
     return urls.build_url(F.lit(shop.host + shop.search_path), params)
 
 
-def _kana_by_char(searches: DataFrame) -> DataFrame:
-    """Per price range, a map ``kana_of`` from part character to kana: at most 36 times 48."""
-    per_char = searches.groupBy(*_RANGE, "part_char").agg(
-        F.expr("array_join(collect_list(kana), '') AS kana")
-    )
-    return per_char.groupBy(*_RANGE).agg(
-        F.expr("map_from_entries(collect_list(struct(part_char, kana))) AS kana_of")
+def _letter_bits(text: str, alphabet: str) -> str:
+    """SQL for the number whose n-th bit is set if the text has the n-th letter of the alphabet."""
+    letters = f"regexp_extract_all(coalesce({text}, ''), '[{min(alphabet)}-{max(alphabet)}]', 0)"
+    bit = f"shiftleft(1L, instr('{alphabet}', letter)) DIV 2"
+    return f"aggregate({letters}, 0L, (bits, letter) -> bits | {bit})"
+
+
+def _kana_bits(test: str) -> str:
+    """SQL for the set of kana whose entry in ``kana_hits`` passes ``test``."""
+    return f"aggregate(reverse(kana_hits), 0L, (bits, hits) -> bits * 2 + int(hits {test}))"
+
+
+def _per_char(listings: DataFrame) -> DataFrame:
+    """Each listing once for every ``char_no`` that its part number has."""
+    numbers = f"explode(sequence(0, {len(PART_CHARS) - 1})) AS char_no"
+    return listings.selectExpr("*", numbers).where("getbit(chars, char_no) = 1")
+
+
+def _count(matches: DataFrame, *keys: str) -> DataFrame:
+    """``hits`` per range and character, and ``kana_hits``: 48 counters rather than 48 rows."""
+    counters = ", ".join(f"sum(getbit(kanas, {kana_no}))" for kana_no in range(len(KANA)))
+    return matches.groupBy(*_RANGE, "char_no", *keys).agg(
+        F.expr("count(*) AS hits"), F.expr(f"array({counters}) AS kana_hits")
     )
 
 
+def _per_kana(counts: DataFrame) -> DataFrame:
+    """The non-zero counters of :func:`_count` as rows."""
+    counters = counts.drop("hits").selectExpr("*", "posexplode_outer(kana_hits) AS (kana_no, hits)")
+    return counters.where("hits > 0").drop("kana_hits")
+
+
 class CatalogSplit:
     """The levels of the search plan for a table of listings; later levels reuse earlier ones."""
 
@@ -88,37 +124,43 @@ class CatalogSplit:
 
     @cached_property
     def _banded(self) -> DataFrame:
-        """The listings with their band, null if they have none, and their ``chars`` and ``kanas``."""
+        """The listings with their band, if any, and their ``chars`` and ``kanas`` as bit sets."""
         ends = " + ".join(f"int(base_price > {hi})" for _, hi in price_ladder())
         band = F.expr(f"if(base_price >= 0, get({_ladder()}, {ends}), NULL)")
-        return self.listings.withColumn("band", band).select(
+        return self.listings.withColumn("band", band).selectExpr(
             "listing_id",
             "maker",
-            F.expr("base_price AS price"),
+            "base_price AS price",
             "band.*",
-            characters_among(F.col("part_no"), PART_CHARS).alias("chars"),
-            characters_among(F.col("name"), KANA).alias("kanas"),
+            f"{_letter_bits('part_no', PART_CHARS)} AS chars",
+            f"{_letter_bits('name', KANA)} AS kanas",
         )
 
-    @cached_property
-    def _band_hits(self) -> DataFrame:
-        named = self._banded.where("maker IS NOT NULL")
-        return named.groupBy(*_RANGE).agg(F.expr("count(*) AS hits"))
-
     @cached_property
     def _makers(self) -> DataFrame:
         """Per maker: its ``hits``, and its at most nine non-empty ``bands``."""
-        return self._band_hits.groupBy("maker").agg(
+        named = self._banded.where("maker IS NOT NULL")
+        bands = named.groupBy(*_RANGE).agg(F.expr("count(*) AS hits"))
+        return bands.groupBy("maker").agg(
             F.expr("sum(hits) AS hits"),
             F.expr("collect_list(nvl2(price_lo, struct(price_lo, price_hi, hits), NULL)) AS bands"),
         )
 
+    def _crowded(self, listings: DataFrame) -> DataFrame:
+        """The listings of over-full price ranges, the only ones that finer levels have to read."""
+        ranges = listings.groupBy(*_RANGE).count().where(f"count > {self.cap}").select(_RANGE)
+        return salted_join(listings, ranges, _RANGE, spread_by="listing_id")
+
+    @cached_property
+    def _char_counts(self) -> DataFrame:
+        return _count(_per_char(self._crowded(self._banded)))
+
     @cached_property
-    def _crowded(self) -> DataFrame:
-        """The listings of over-full bands, the only ones that the finer levels have to read."""
-        bands = self._band_hits.where(f"hits > {self.cap}").select(_RANGE)
-        crowded = salted_join(self._banded, bands, _RANGE, "left_semi", spread_by="listing_id")
-        return use_all_cores(materialize(crowded), "maker", "price")
+    def _stored_char_counts(self) -> DataFrame:
+        return materialize(self._char_counts)
+
+    def _flagged(self, searches: DataFrame) -> DataFrame:
+        return searches.selectExpr("*", f"hits > {self.cap} AS over_full")
 
     def bands(self) -> DataFrame:
         """Hits and ``decision`` for all nine bands of every over-full maker."""
@@ -128,98 +170,81 @@ class CatalogSplit:
         hits = makers.selectExpr(*_RANGE, "coalesce(hits[price_lo], 0) AS hits")
         return hits.withColumn("decision", _decision(self.cap))
 
-    def _flagged(self, searches: DataFrame) -> DataFrame:
-        return searches.selectExpr("*", f"hits > {self.cap} AS over_full")
-
     def chars(self) -> DataFrame:
         """Hits of each part-number character within the over-full bands."""
-        matches = self._crowded.selectExpr(*_RANGE, "explode(chars) AS part_char")
-        return self._flagged(matches.groupBy(matches.columns).agg(F.expr("count(*) AS hits")))
-
-    @staticmethod
-    def _count_refinements(listings: DataFrame) -> DataFrame:
-        """Hits per range, character and kana, where kana '' stands for the character alone."""
-        matches = (
-            listings.selectExpr(*_RANGE, "chars", "array_append(kanas, '') AS kanas")
-            .selectExpr(*_RANGE, "explode(chars) AS part_char", "kanas")
-            .selectExpr(*_RANGE, "part_char", "explode(kanas) AS kana")
-        )
-        return matches.groupBy(matches.columns).agg(F.expr("count(*) AS hits"))
-
-    def _refinements(self) -> DataFrame:
-        """The character searches of over-full bands and the kana searches of over-full characters."""
-        char_hits = F.max("hits").over(Window.partitionBy(*_RANGE, "part_char"))
-        counts = self._count_refinements(self._crowded).withColumn("char_hits", char_hits)
-        return counts.where(f"kana = '' OR char_hits > {self.cap}").drop("char_hits")
+        return self._flagged(self._char_counts.selectExpr(*_RANGE, _PART_CHAR, "hits"))
 
     def kanas(self) -> DataFrame:
         """Hits of each kana within the over-full character searches."""
-        return self._flagged(self._refinements().where("kana != ''"))
-
-    def _kana_histogram(self, refinements: DataFrame) -> DataFrame:
-        """Hits per price of the kana searches that are still over-full."""
-        over_full = _kana_by_char(refinements.where(f"kana != '' AND hits > {self.cap}"))
-        matches = (
-            salted_join(self._crowded, over_full, _RANGE, spread_by="listing_id")
-            .selectExpr("*", "explode(chars) AS part_char")
-            .selectExpr(*_RANGE, "price", "part_char", "kanas", "kana_of[part_char] AS wanted")
-            .where("wanted IS NOT NULL")
-            .selectExpr("*", "explode(kanas) AS kana")
-            .where("contains(wanted, kana)")
+        counts = _per_kana(self._char_counts.where(f"hits > {self.cap}"))
+        return self._flagged(counts.selectExpr(*_RANGE, _PART_CHAR, _KANA, "hits"))
+
+    def _price_counts(self) -> DataFrame:
+        """The counters per price, of only the kana searches that are still over-full."""
+        over_full = f"struct(char_no, {_kana_bits(f'> {self.cap}')})"
+        wanted = (
+            self._stored_char_counts.where(f"array_max(kana_hits) > {self.cap}")
+            .groupBy(*_RANGE)
+            .agg(F.expr(f"map_from_entries(collect_list({over_full})) AS wanted"))
         )
-        return matches.groupBy(*_RANGE, "part_char", "kana", "price").agg(F.expr("count(*) AS hits"))
+        matches = _per_char(salted_join(self._banded, wanted, _RANGE, spread_by="listing_id"))
+        masked = matches.withColumn("kanas", F.expr("kanas & wanted[char_no]"))
+        return _count(masked.where("kanas != 0"), "price")
 
     def walk(self) -> DataFrame:
         """Narrow the over-full kana searches by trial steps instead of by halving."""
-        histogram = self._kana_histogram(self._count_refinements(self._crowded))
-        banded = histogram.withColumnsRenamed({"price_lo": "band_lo", "price_hi": "band_hi"})
-        return walk_ranges(banded, ["maker", "band_lo", "band_hi", "part_char", "kana"], self.cap)
+        band = ("price_lo AS band_lo", "price_hi AS band_hi")
+        counts = _per_kana(self._price_counts())
+        histogram = counts.selectExpr("maker", *band, _PART_CHAR, _KANA, "price", "hits")
+        return walk_ranges(histogram, histogram.columns[:-2], self.cap)
 
     def segments(self) -> DataFrame:
         """The plan: every search that fits, and as ``over_full`` those that cannot be narrowed."""
-        fits = f"hits <= {self.cap}"
+        fits, counts = f"hits <= {self.cap}", self._stored_char_counts
         whole = "array(struct(bigint(NULL) AS price_lo, bigint(NULL) AS price_hi, hits))"
         coarse = self._makers.selectExpr(
             "maker", f"if({fits}, 'maker', 'band') AS level", f"if({fits}, {whole}, bands) AS parts"
-        ).selectExpr("maker", "level", "inline(parts)")
-        refinements = materialize(self._refinements())
-        fine = refinements.withColumns(
-            {"level": F.expr("if(kana = '', 'char', 'kana')"), "kana": F.expr("nullif(kana, '')")}
         )
-        halves = halve_ranges(
-            self._kana_histogram(refinements), ["maker", "part_char", "kana"], self.cap
-        ).withColumn("level", F.lit("price"))
-        fitting = coarse.unionByName(fine, allowMissingColumns=True).where(fits)
-        return self._flagged(fitting.select(*SEGMENT_COLUMNS).union(halves.select(*SEGMENT_COLUMNS)))
+        nearby = F.expr(f"price DIV {_NEARBY_PRICES}")
+        prices = with_halving_path(deal_out(self._price_counts(), "maker", "char_no", nearby))
+        finer = {
+            "char": counts.where(fits),
+            "kana": _per_kana(counts.where(f"NOT {fits}")).where(fits),
+            "price": halve_ranges(_per_kana(prices), ["maker", "char_no", "kana_no"], self.cap),
+        }
+        plan = coarse.selectExpr("maker", "level", "inline(parts)").where(fits)
+        for level, searches in finer.items():
+            named = searches.withColumn("level", F.lit(level))
+            plan = plan.unionByName(named, allowMissingColumns=True)
+        return self._flagged(plan.selectExpr(*_RANGE, _PART_CHAR, _KANA, "level", "hits"))
 
     def _out_of_reach(self) -> DataFrame:
         """The listings of over-full bands that even their narrowest searches cannot return.
 
-        Those are by character within the band for a name without kana, and otherwise by character
-        and kana within the narrowest half of the band.
+        Those are by character and kana within the narrowest half of the band or, for a listing that
+        lacks either, by character within the whole band.
         """
-        narrowest = "if(size(kanas) = 0, path[0], element_at(path, -1))"
-        listings = with_halving_path(self._crowded).selectExpr(
-            "listing_id",
-            "maker",
-            "price",
-            "chars",
-            "kanas",
-            f"inline(array({narrowest})) AS (price_lo, price_hi)",
+        fits, has_both = f"<= {self.cap}", "chars != 0 AND kanas != 0"
+        crowded = materialize(self._crowded(self._banded))
+        in_halves = self._crowded(narrow_fully(crowded.where(has_both)))
+
+        def unreached(listings: DataFrame, fitting: DataFrame, found: str) -> DataFrame:
+            search = f"struct(char_no, {_kana_bits(fits)} AS kanas)"
+            searches = fitting.groupBy(*_RANGE).agg(F.expr(f"collect_list({search}) AS searches"))
+            matched = salted_join(listings, searches, _RANGE, "left", spread_by="listing_id")
+            reached = f"exists(searches, s -> getbit(chars, s.char_no) = 1 AND {found})"
+            return matched.where(f"{reached} IS NOT TRUE").drop("searches")
+
+        by_char = _count(_per_char(crowded)).where(f"hits {fits}")
+        return unreached(crowded.where(f"NOT ({has_both})"), by_char, "true").unionByName(
+            unreached(in_halves, _count(_per_char(in_halves)), "s.kanas & kanas != 0")
         )
-        by_kana = self._count_refinements(listings.where("size(kanas) > 0")).where("kana != ''")
-        by_char = self.chars().selectExpr(*_RANGE, "part_char", "'' AS kana", "hits")
-        fitting = _kana_by_char(by_kana.unionByName(by_char).where(f"hits <= {self.cap}"))
-        reached = """exists(chars, part_char -> kana_of[part_char] IS NOT NULL AND
-            (size(kanas) = 0 OR exists(kanas, kana -> contains(kana_of[part_char], kana))))"""
-        matched = salted_join(listings, fitting, _RANGE, "left", spread_by="listing_id")
-        return matched.where(f"NOT {reached}")
 
     def uncovered(self) -> DataFrame:
         """The listings that no fitting search of the plan returns, with the ``reason``."""
         small_makers = self._makers.where(f"hits <= {self.cap}").select("maker")
         unbanded = self._banded.where("maker IS NULL OR price_lo IS NULL")
-        lost_early = salted_join(unbanded, small_makers, ["maker"], "anti", spread_by="listing_id")
+        lost_early = salted_join(unbanded, small_makers, ["maker"], "left_anti", spread_by="listing_id")
         lost = lost_early.unionByName(self._out_of_reach().drop("kana_of"))
         return lost.selectExpr(
             "listing_id",
@@ -227,8 +252,8 @@ class CatalogSplit:
             "price AS base_price",
             """CASE WHEN maker IS NULL THEN 'no_maker'
                     WHEN price_lo IS NULL THEN 'no_band'
-                    WHEN size(chars) = 0 THEN 'no_char'
-                    WHEN size(kanas) = 0 THEN 'no_kana'
+                    WHEN chars = 0 THEN 'no_char'
+                    WHEN kanas = 0 THEN 'no_kana'
                     ELSE 'over_full' END AS reason""",
         )
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import fold, ngrams
 from shelfwright.operators.keyed import salted_join
 from shelfwright.operators.rows import with_computed
+from shelfwright.operators.sizes import use_all_cores
 from shelfwright.sources.storage import materialize
-from shelfwright.sources.tables import use_all_cores
 
 MIN_SIMILARITY = 0.8
 GRAM_SIZE = 3
@@ -22,15 +22,16 @@ _ROWS_PER_SALT = 500
 _SLACK = 1e-9
 
 
-def name_grams(folded_name: Column) -> Column:
-    """The set of trigrams of a folded name, ignoring white space."""
-    return ngrams(F.regexp_replace(folded_name, r"(?U)\s+", ""), GRAM_SIZE)
+def _grams(name: str) -> Column:
+    return ngrams(F.col(name), GRAM_SIZE)
 
 
 def _prefixes(names: DataFrame, threshold: float) -> DataFrame:
     """Each name's rarest trigrams with their ``rank``, leaving out those that no other name has."""
-    grams = names.selectExpr("name_id", "maker", "size(grams) AS size", "explode(grams) AS gram")
-    tokens = grams.selectExpr("name_id", "size", "xxhash64(maker, gram) AS token")
+    grams = with_computed(use_all_cores(names, "name_id"), grams=_grams("name"))
+    tokens = grams.selectExpr("*", "explode(grams) AS gram").selectExpr(
+        "name_id", "size(grams) AS size", "xxhash64(maker, gram) AS token"
+    )
     shared = tokens.groupBy("token").agg(F.expr("count(*) AS names")).where("names > 1")
     ordered = (
         salted_join(tokens, shared, ["token"], spread_by="name_id")
@@ -66,29 +67,31 @@ def similar_names(products: DataFrame, threshold: float = MIN_SIMILARITY) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    folded = products.where("maker != ''").select("jan", "maker", fold(F.col("name")).alias("name"))
-    listed = materialize(
-        with_computed(folded, grams=F.sort_array(name_grams(F.col("name"))))
-        .where("size(grams) > 0")
-        .selectExpr("jan", "maker", "grams", "unhex(md5(to_json(struct(maker, grams)))) AS name_id")
+    folded = F.regexp_replace(fold(F.col("name")), r"(?U)\s+", "").alias("name")
+    listed = materialize(products.where("maker != ''").select("jan", "maker", folded))
+    distinct = listed.where(F.length("name") >= GRAM_SIZE).groupBy("maker", "name").count()
+    names = materialize(distinct.withColumn("name_id", F.monotonically_increasing_id()))
+
+    named = materialize(_candidates(names, threshold))
+    for side in "ab":
+        texts = names.selectExpr(f"name_id AS {side}", f"struct(maker, name) AS of_{side}")
+        named = salted_join(named, texts, [side], spread_by=F.struct("a", "b"))
+    shared = "size(array_intersect(grams_a, grams_b))"
+    compared = with_computed(
+        with_computed(named, grams_a=_grams("of_a.name"), grams_b=_grams("of_b.name")),
+        similarity=F.expr(f"{shared} / size(array_union(grams_a, grams_b))"),
     )
-    names = use_all_cores(listed, "name_id").drop("jan").dropDuplicates(["name_id"])
-    compared = (
-        _candidates(names, threshold)
-        .join(names.selectExpr("name_id AS a", "maker", "grams AS grams_a"), "a")
-        .join(names.selectExpr("name_id AS b", "maker", "grams AS grams_b"), ["b", "maker"])
-        .selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS shared")
-        .selectExpr("a", "b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
+    alike = materialize(
+        compared.where(f"of_a.maker = of_b.maker AND similarity >= {threshold}D")
+        .selectExpr("of_a.maker", "of_a.name AS a", "of_b.name AS b", "similarity")
+        .union(names.where("count > 1").selectExpr("maker", "name", "name", "1D"))
     )
-    repeated = listed.groupBy("name_id").count().where("count > 1")
-    alike = materialize(compared.union(repeated.selectExpr("name_id", "name_id", "1D")))
-
-    def expand(side: str, pairs: DataFrame) -> DataFrame:
-        jans = listed.selectExpr(f"name_id AS {side}", f"jan AS jan_{side}", "maker")
-        return salted_join(jans, pairs, [side], spread_by=f"jan_{side}", rows_per_salt=_ROWS_PER_SALT)
 
-    pairs = expand("b", expand("a", alike).drop("maker")).where("a != b OR jan_a < jan_b")
-    return pairs.selectExpr(
+    for side in "ab":
+        jans = listed.selectExpr("maker", f"name AS {side}", f"jan AS jan_{side}")
+        alike = salted_join(
+            jans, alike, ["maker", side], spread_by=f"jan_{side}", rows_per_salt=_ROWS_PER_SALT
+        )
+    return alike.where("a != b OR jan_a < jan_b").selectExpr(
         "least(jan_a, jan_b) AS jan_a", "greatest(jan_a, jan_b) AS jan_b", "maker", "similarity"
     )

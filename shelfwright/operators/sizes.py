@@ -1,0 +1,42 @@
+"""Decisions that depend on how large a table is, made from statistics without reading it."""
+
+from pyspark.sql import Column, DataFrame
+
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this size, a shuffle takes longer than a single task needs for the whole table.
+_WORTH_A_SHUFFLE_BYTES = 100_000
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The total size of the stored tables that ``rows`` is computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser takes ``rows`` to be within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a stored table has enough work for all cores but too few bytes for a split each."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return _WORTH_A_SHUFFLE_BYTES < stored_bytes(table) < cores * _SMALLEST_SPLIT_BYTES // 2
+
+
+def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that would leave cores idle, ahead of heavy row-wise work.
+
+    Larger tables are returned as they are, so this never shuffles more than a few MB per core.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if leaves_cores_idle(table) else table
+
+
+def deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows that are about to multiply, which adaptive execution would bundle by size."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

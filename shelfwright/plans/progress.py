@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.lines import parse_lines
+from shelfwright.operators.sizes import use_all_cores
 from shelfwright.operators.worklists import list_entries
 from shelfwright.sources.lists import read_list, read_list_lines
 from shelfwright.sources.run_folder import RunFolder
@@ -31,9 +32,10 @@ class Progress(NamedTuple):
     @classmethod
     def of_tables(cls, spark: SparkSession, data_dir: str) -> "Progress":
         """The progress archived in the crawl tables; a missing table counts as empty."""
-        lines = read_table(spark, data_dir, "worker_lines", missing_ok=True)
+        listed = use_all_cores(read_table(spark, data_dir, "search_urls", missing_ok=True), "url")
+        lines = use_all_cores(read_table(spark, data_dir, "worker_lines", missing_ok=True), "line")
         return cls(
-            read_table(spark, data_dir, "search_urls", missing_ok=True).selectExpr("url AS entry"),
+            listed.selectExpr("url AS entry"),
             done_entries(spark, data_dir, "done_urls").select("entry"),
             done_entries(spark, data_dir, "done_makers").select("entry"),
             parse_lines(lines).selectExpr("jan AS entry"),

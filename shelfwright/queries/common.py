@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.cleaning import clean_records
+from shelfwright.operators.sizes import use_all_cores
 from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.sources.storage import Folder, shared_folder
 from shelfwright.sources.tables import read_table
@@ -34,6 +35,11 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_listings")
 
 
+def read_listing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, for queries that search every name and part number."""
+    return use_all_cores(read_listings(spark, data_dir), "maker", "base_price")
+
+
 def read_clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``ingest_seq`` and the given clean columns, by default all fourteen, of this run's records."""
     clean = clean_records(read_records(spark, data_dir))

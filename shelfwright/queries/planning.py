@@ -6,7 +6,12 @@ from shelfwright.operators import price_ranges, reports, worklists
 from shelfwright.operators.segments import CatalogSplit, maker_price_histogram, triage_makers
 from shelfwright.plans.discovery import discover_searches
 from shelfwright.plans.progress import Progress
-from shelfwright.queries.common import output_folder, read_listings, read_records
+from shelfwright.queries.common import (
+    output_folder,
+    read_listing_texts,
+    read_listings,
+    read_records,
+)
 from shelfwright.shop import RESULT_CAP
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_table, save_table
@@ -25,35 +30,35 @@ def price_band_counts(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP)
 
 def part_char_split(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The hits of each part-number character within the over-full price bands."""
-    return CatalogSplit(read_listings(spark, data_dir), cap).chars()
+    return CatalogSplit(read_listing_texts(spark, data_dir), cap).chars()
 
 
 def kana_split(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The hits of each kana within the part-number searches that are still over-full."""
-    return CatalogSplit(read_listings(spark, data_dir), cap).kanas()
+    return CatalogSplit(read_listing_texts(spark, data_dir), cap).kanas()
 
 
 def search_plan(
     spark: SparkSession, data_dir: str, cap: int = RESULT_CAP, output_dir: str | None = None
 ) -> DataFrame:
     """Store all searches of the crawl; those that cannot be narrowed lie in ``over_full=true``."""
-    segments = CatalogSplit(read_listings(spark, data_dir), cap).segments()
+    segments = CatalogSplit(read_listing_texts(spark, data_dir), cap).segments()
     return save_table(segments, output_folder(spark, output_dir, "search_plan"), "over_full")
 
 
 def plan_uncovered(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The listings that no planned search can return, and why."""
-    return CatalogSplit(read_listings(spark, data_dir), cap).uncovered()
+    return CatalogSplit(read_listing_texts(spark, data_dir), cap).uncovered()
 
 
 def plan_overlap(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """Per maker, how many requests the plan costs and how often it fetches a product again."""
-    return CatalogSplit(read_listings(spark, data_dir), cap).overlap()
+    return CatalogSplit(read_listing_texts(spark, data_dir), cap).overlap()
 
 
 def adaptive_band_walk(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The price ranges, and the requests, that trial and error takes on over-full kana searches."""
-    return CatalogSplit(read_listings(spark, data_dir), cap).walk()
+    return CatalogSplit(read_listing_texts(spark, data_dir), cap).walk()
 
 
 def price_halving(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
@@ -89,7 +94,7 @@ def search_discovery(
     return discover_searches(
         RunFolder(output_folder(spark, output_dir, "search_discovery")),
         worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions")),
-        read_listings(spark, data_dir),
+        read_listing_texts(spark, data_dir),
         cap=cap,
         workers=workers,
         inherited=Progress.of_tables(spark, data_dir),

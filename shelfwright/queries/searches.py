@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import searches
-from shelfwright.queries.common import read_listings
+from shelfwright.operators.sizes import use_all_cores
+from shelfwright.queries.common import read_listing_texts
 from shelfwright.shop import RESULT_CAP
-from shelfwright.sources.tables import read_table, use_all_cores
+from shelfwright.sources.tables import read_table
+
+
+def _read_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "search_urls"), "url")
 
 
 def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed URL's normal form, and the key that all pages of its search share."""
-    normal = searches.normalize_urls(read_table(spark, data_dir, "search_urls"))
+    normal = searches.normalize_urls(_read_urls(spark, data_dir))
     return normal.select("url_id", "normal_url", "search_key")
 
 
 def url_unvisited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed searches that no worker has requested, in any spelling."""
-    listed = read_table(spark, data_dir, "search_urls")
+    listed = _read_urls(spark, data_dir)
     return searches.unvisited_searches(listed, read_table(spark, data_dir, "result_pages"))
 
 
 def saved_search_hits(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """Each listed search's hits in today's catalogue: is it empty, reusable or too large?"""
-    listings = use_all_cores(read_listings(spark, data_dir), "listing_id")
-    return searches.count_search_hits(read_table(spark, data_dir, "search_urls"), listings, cap)
+    listings = read_listing_texts(spark, data_dir)
+    return searches.count_search_hits(_read_urls(spark, data_dir), listings, cap)
 
 
 def searched_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price ranges that a maker's listed band searches leave out."""
-    return searches.price_gaps(read_table(spark, data_dir, "search_urls"))
+    return searches.price_gaps(_read_urls(spark, data_dir))

@@ -5,12 +5,22 @@ Given the same ``output_dir`` again, a job resumes and reads only the files adde
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.operators.sizes import leaves_cores_idle
 from shelfwright.queries.common import output_folder, read_snapshot
 from shelfwright.sources.run_folder import RunFolder
+from shelfwright.sources.tables import read_table
 from shelfwright.streaming import pages, records
 from shelfwright.streaming.job import stream_table
 
 
+def _pages_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page stream for a job that reads HTML before its first shuffle."""
+    stream = stream_table(spark, data_dir, "result_pages")
+    if leaves_cores_idle(read_table(spark, data_dir, "result_pages")):
+        return stream.repartition(spark.sparkContext.defaultParallelism, "page_id")
+    return stream
+
+
 def stream_record_writer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,7 +67,7 @@ def stream_search_completion(
 ) -> DataFrame:
     """Every search's progress, and whether all its pages have arrived."""
     job = pages.SearchCompletion(output_folder(spark, output_dir, "stream_search_completion"))
-    return job.catch_up(stream_table(spark, data_dir, "result_pages"))
+    return job.catch_up(_pages_on_all_cores(spark, data_dir))
 
 
 def stream_crawl_progress(
@@ -65,7 +75,7 @@ def stream_crawl_progress(
 ) -> DataFrame:
     """Each worker's fetches and failures per hour."""
     job = pages.CrawlProgress(output_folder(spark, output_dir, "stream_crawl_progress"))
-    return job.catch_up(stream_table(spark, data_dir, "result_pages"))
+    return job.catch_up(_pages_on_all_cores(spark, data_dir))
 
 
 def stream_worker_sessions(

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwright.operators.sizes import use_all_cores
 from shelfwright.schema import TABLE_SCHEMAS
 from shelfwright.sources.storage import Folder
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the crawl table ``name`` lies."""
@@ -32,16 +30,6 @@ def read_table(
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
-    """Spread a stored table that is too small to give each core a split, ahead of heavy work.
-
-    Larger tables are returned as they are, so this never shuffles more than a few MB per core.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return table.repartition(cores, *keys) if size < cores * _SMALLEST_SPLIT_BYTES else table
-
-
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched result pages, ready for HTML extraction."""
     return use_all_cores(read_table(spark, data_dir, "result_pages"), "page_id")

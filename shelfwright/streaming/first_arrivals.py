@@ -5,14 +5,21 @@ task. Here the state is a count per key, summed up before the shuffle. A key is
 the batch holds as many rows of it as the state has counted in all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, and for each key that they touch one more row with its count so far."""
+def count_arrivals(
+    stream: DataFrame, key: str, describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The stream's rows, and for each key that they touch one more row with its count so far.
+
+    ``describe`` may change the rows' columns; the counting does not pay for it.
+    """
     totals = stream.groupBy(key).agg(F.expr("count(*) AS _total"))
-    return stream.unionByName(totals, allowMissingColumns=True)
+    return describe(stream).unionByName(totals, allowMissingColumns=True)
 
 
 def first_arrivals(batch: DataFrame, key: str, order: str) -> DataFrame:

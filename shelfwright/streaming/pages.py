@@ -30,7 +30,7 @@ class _NewPagesJob(StreamJob):
         """Save what follows from the pages that no earlier batch had."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_arrivals(self.prepare(stream), "page_id")
+        return count_arrivals(stream, "page_id", self.prepare)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         self.store_new(first_arrivals(changes, "page_id", "page_id"), batch_id)

@@ -132,6 +132,17 @@ def parsed(lines: Iterable[dict]) -> list[dict]:
     return [line for line in map(read_line, lines) if not line["reason"]]
 
 
+def numbered(tables: Tables) -> list[dict]:
+    """The parsed lines by worker, then line, with both of their positions."""
+    records = sorted(parsed(tables["worker_lines"]), key=lambda r: (r["process_no"], r["line_id"]))
+    positioned = [{**record, "position": at} for at, record in enumerate(records)]
+    return [
+        {**record, "worker_position": at}
+        for own in grouped(positioned, "process_no").values()
+        for at, record in enumerate(own)
+    ]
+
+
 def parameters(url: str) -> dict[str, str]:
     query = url.partition("#")[0].partition("?")[2]
     return {name: unquote(values[0]) for name, values in parse_qs(query).items()}

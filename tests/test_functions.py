@@ -98,7 +98,7 @@ def test_url_normalisation_agrees_with_urllib(spark):
     ids=range(12),
 )
 def test_text_of_the_first_element(spark, markup, expected):
-    element = html.first_element(html.visible_markup(F.col("value")), "div.x")
+    element = html.first_content(html.visible_markup(F.col("value")), "div.x")
     assert evaluate(spark, html.text_of(element), [markup]) == [expected]
 
 

@@ -68,16 +68,8 @@ def test_suspect_amounts(spark, tables):
 
 
 def test_records_are_numbered_by_worker_then_line(spark, tables):
-    records = models.parsed(tables["worker_lines"])
-    records.sort(key=lambda record: (record["process_no"], record["line_id"]))
-    numbered = [{**record, "position": at} for at, record in enumerate(records)]
-    expected = [
-        {**record, "worker_position": at}
-        for own in models.grouped(numbered, "process_no").values()
-        for at, record in enumerate(own)
-    ]
     result = number_records(parse_lines(read_table(spark, tables.dir, "worker_lines")))
-    assert_same_rows(result, expected)
+    assert_same_rows(result, models.numbered(tables))
 
 
 def test_a_record_without_commas_survives_being_written_and_parsed(spark):
