@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.operators.dedup import POLICIES
 from shelfwright.operators.worklists import DEFAULT_WORKERS, build_maker_list, distinct_in_order
 from shelfwright.plans import refresh
+from shelfwright.plans.discovery import discover_searches
 from shelfwright.plans.full_run import run_crawl
+from shelfwright.plans.harvest import harvest_pages
 from shelfwright.queries import (
     catalog,
     duplicates,
@@ -26,8 +28,8 @@ from shelfwright.session import build_session
 from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import read_pages, read_table, save_table
+from shelfwright.storage import Folder
 
 _MODULES = (catalog, duplicates, estimates, lines, pages, planning, searches, snapshots, streams)
 QUERIES = {
@@ -40,27 +42,42 @@ QUERIES = {
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def _shop(args: argparse.Namespace) -> Shop:
+    return Shop(args.host, args.search_path, tuple(args.placeholder_images))
+
+
 def _rules(args: argparse.Namespace) -> refresh.ExportRules:
-    shop = Shop(args.host, args.search_path, tuple(args.placeholder_images))
-    return refresh.ExportRules(args.dedup, args.margin_test, args.reject_zero_cost, shop)
+    return refresh.ExportRules(args.dedup, args.margin_test, args.reject_zero_cost, _shop(args))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Resume or start a whole run: discover searches, harvest their pages, export."""
+def _discovery_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.maker_list:
-        saved = read_list(Folder(spark, args.maker_list)).withColumnRenamed("entry", "maker")
-        makers = distinct_in_order(saved, "maker", "line_id")
+        saved = Folder(spark, args.maker_list)
+        if not saved.exists():
+            raise FileNotFoundError(saved.path)
+        makers = distinct_in_order(read_list(saved).toDF("line_id", "maker"), "maker", "line_id")
     else:
         makers = build_maker_list(read_table(spark, args.tables, "maker_suggestions"))
-    return run_crawl(
-        RunFolder(Folder(spark, args.root)),
-        read_pages(spark, args.tables),
-        maker_list=makers,
-        listings=read_table(spark, args.tables, "site_listings"),
-        cap=args.cap,
-        workers=args.workers,
-        rules=_rules(args),
-    )
+    listings = read_table(spark, args.tables, "site_listings")
+    return {"maker_list": makers, "listings": listings, "cap": args.cap, "workers": args.workers}
+
+
+def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Resume or start a run and add the open makers' searches to its to-do lists."""
+    run, inputs = RunFolder(Folder(spark, args.root)), _discovery_inputs(spark, args)
+    run.begin()
+    return discover_searches(run, shop=_shop(args), **inputs)
+
+
+def _harvest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the products on the open searches' pages to the workers' output."""
+    return harvest_pages(RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables))
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Resume or start a whole run: discover searches, harvest their pages, export."""
+    run, fetched = RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables)
+    return run_crawl(run, fetched, rules=_rules(args), **_discovery_inputs(spark, args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,14 +110,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return save_table(result, Folder(spark, args.output) / "result")
 
 
+def _add_shop_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--host", default=DEFAULT_SHOP.host)
+    command.add_argument("--search-path", default=DEFAULT_SHOP.search_path)
+    command.add_argument("--placeholder-images", nargs="*", default=DEFAULT_SHOP.placeholder_images)
+
+
 def _add_rule_options(command: argparse.ArgumentParser, rules: refresh.ExportRules) -> None:
     switch = argparse.BooleanOptionalAction
     command.add_argument("--dedup", choices=POLICIES, default=rules.dedup)
     command.add_argument("--margin-test", action=switch, default=rules.margin_test)
     command.add_argument("--reject-zero-cost", action=switch, default=rules.reject_zero_cost)
-    command.add_argument("--host", default=DEFAULT_SHOP.host)
-    command.add_argument("--search-path", default=DEFAULT_SHOP.search_path)
-    command.add_argument("--placeholder-images", nargs="*", default=DEFAULT_SHOP.placeholder_images)
+    _add_shop_options(command)
+
+
+def _add_discovery_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--maker-list", help="a saved list to use instead of the suggestions")
+    command.add_argument("--cap", type=int, default=RESULT_CAP)
+    command.add_argument("--workers", type=int, default=DEFAULT_WORKERS)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,11 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     run = add("run", _run, "tables", "root")
-    run.add_argument("--maker-list", help="a saved list to use instead of the suggestions")
-    run.add_argument("--cap", type=int, default=RESULT_CAP)
-    run.add_argument("--workers", type=int, default=DEFAULT_WORKERS)
+    _add_discovery_options(run)
+    _add_rule_options(run, refresh.EVERY_PRODUCT)
+    discover = add("discover", _discover, "tables", "root")
+    _add_discovery_options(discover)
+    _add_shop_options(discover)
+    add("harvest", _harvest, "tables", "root")
     for command, rules in (
-        (run, refresh.EVERY_PRODUCT),
         (add("refresh", _refresh, "worker-files", "snapshot", "exports"), refresh.EVERY_PRODUCT),
         (add("reclean", _reclean, "file", "exports"), refresh.SELLABLE_ONLY),
         (add("export-pages", _export_pages, "tables", "exports"), refresh.SELLABLE_ONLY),

@@ -36,10 +36,12 @@ def _opening_tag(selector: str) -> str:
     if not css:
         return rf"(<{name}{_TAG_REST})()"
     css = re.escape(css)
-    start = rf"(?=(<{_TAG_NAME}{_TAG_REST}))<{name}[^<]{_ANY_LENGTH}?\s(?i:class)\s{{0,9}}=\s{{0,9}}"
+    whole_tag = f"(?=(<{_TAG_NAME}{_TAG_REST}))"
+    class_attribute = rf"<{name}[^<]{_ANY_LENGTH}?\s(?i:class)\s{{0,9}}=\s{{0,9}}"
     earlier_classes = rf"""(?:(["'])(?:[^"'<]{_ANY_LENGTH}\s)??)?"""
     later_classes = r"""(?:[^"'<]*\3)?+"""
-    return rf"""{css}(?=[\s"'>])(?<={start}{earlier_classes}{css}){later_classes}{_TAG_REST}"""
+    before = whole_tag + class_attribute + earlier_classes
+    return rf"""{css}(?=[\s"'>])(?<={before}{css}){later_classes}{_TAG_REST}"""
 
 
 def _balanced_content() -> str:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import or_empty
 from shelfwright.learning.holdout import role
-from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.ordering import with_running_total
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.ordering import with_running_total
 
 # Every trait starts out with this many imaginary average listings, which mutes rare traits.
 PRIOR_LISTINGS = 20
@@ -17,7 +17,7 @@ _RISK_BLOCKS = 4096
 
 
 def _traits(listings: DataFrame) -> DataFrame:
-    """One row per listing and ``trait``. Japanese compounds end in the kind of product they name."""
+    """One row per listing and ``trait``. A Japanese compound ends in the kind of product."""
     endings = F.regexp_extract_all(or_empty("name"), F.lit(r"\p{L}{1,2}(?!\p{L})"), 0)
     labelled = listings.select(
         "*", role("discontinued IS NULL", "listing_id % 5 = 0"), endings.alias("endings")

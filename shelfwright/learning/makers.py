@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import fold
 from shelfwright.learning.holdout import HELD_OUT_JAN, role
-from shelfwright.operators.keyed import salted_join
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.storage import materialize
 
 # Votes are whole numbers, so that their sum does not depend on the order of addition.
 _VOTE_SCALE = 1_000_000

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.fields import OPEN_PRICE
 from shelfwright.learning.holdout import HELD_OUT_JAN, role
-from shelfwright.operators.keyed import salted_join
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.storage import materialize
 
 # The logarithm of list price over cost. Three decimals leave a bounded number of distinct values,
 # so its exact median needs bounded memory for a maker of any size.
@@ -17,8 +17,8 @@ _LARGEST_EXPONENT = 700
 def estimate_list_prices(sellable: DataFrame) -> DataFrame:
     """``estimated_price`` for every sellable product with a cost.
 
-    A wholesaler buys at a fixed rate per maker, so the estimate is the cost times the maker's median
-    mark-up. Without one, the letters that start the part number stand in, then all products.
+    A wholesaler buys at a fixed rate per maker, so the estimate is the cost times the maker's
+    median mark-up. Without one, the letters that start the part number stand in, then all products.
     """
     products = materialize(
         sellable.where("cost > 0").select(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions import html
 from shelfwright.functions.text import or_null, replace, strip
 from shelfwright.operators.pages import with_markup, with_state
-from shelfwright.operators.rows import with_computed
+from shelfwright.scaling.rows import with_computed
 from shelfwright.schema import RECORD_FIELDS
-from shelfwright.sources.storage import materialize
 
 # The parts of a card.
 CARD = ".bl_item-area"
@@ -105,12 +104,12 @@ def once_per_card(cards: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def scan_pages(pages: DataFrame, *page_columns: str) -> DataFrame:
-    """Read pages that have their ``state`` once, into a stored table of cards and cardless pages.
+    """The distinct cards and cardless pages of pages that have their ``state``.
 
-    Jobs take both their records and their rejected pages from it, without parsing HTML twice.
+    A job that keeps this table gets its records and its rejected pages from one pass over the HTML.
     """
     columns = ("process_no", "request_url", "state", *page_columns, *RECORD_FIELDS, "status")
-    return materialize(once_per_card(extract_cards(pages, keep_empty=True), *columns))
+    return once_per_card(extract_cards(pages, keep_empty=True), *columns)
 
 
 def incomplete_cards(pages: DataFrame) -> DataFrame:

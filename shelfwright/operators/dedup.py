@@ -6,8 +6,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.keyed import first_per_key, salted_join
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import first_per_key, salted_join
+from shelfwright.storage import materialize
 
 
 def keep_first(clean: DataFrame, *order: str) -> DataFrame:
@@ -59,9 +59,11 @@ POLICIES = {
 
 
 def _with_first_alike(clean: DataFrame, order: str) -> DataFrame:
-    """Add ``first_alike``, the first arrival of a record's JAN, name and part number, if repeated."""
+    """Add ``first_alike``: when a repeated JAN, name and part number first arrived together."""
     keys = ["jan", "name", "part_no"]
-    alike = clean.groupBy(*keys).agg(F.min(order).alias("first_alike"), F.count("*").alias("copies"))
+    alike = clean.groupBy(*keys).agg(
+        F.min(order).alias("first_alike"), F.count("*").alias("copies")
+    )
     repeated = alike.where("copies > 1").drop("copies")
     return salted_join(clean, repeated, keys, "left", spread_by=order)
 
@@ -72,7 +74,8 @@ def mark_repeats(clean: DataFrame) -> DataFrame:
     per_jan = records.groupBy("jan").agg(
         F.expr("count(*) AS jan_records"), F.expr("min(ingest_seq) AS first_seq")
     )
-    repeated = salted_join(records, per_jan.where("jan_records > 1"), ["jan"], spread_by="ingest_seq")
+    shared = per_jan.where("jan_records > 1")
+    repeated = salted_join(records, shared, ["jan"], spread_by="ingest_seq")
     return _with_first_alike(materialize(repeated), "ingest_seq").selectExpr(
         "ingest_seq",
         "jan",

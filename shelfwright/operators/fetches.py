@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.cards import card_count
-from shelfwright.operators.keyed import salted_join
 from shelfwright.operators.pages import ANSWERED_STATES, once_per_page, with_hit_counts, with_state
-from shelfwright.operators.rows import repeat_numbered
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.rows import repeat_numbered
+from shelfwright.storage import materialize
 
 _RECENCY = "struct(fetched_at, page_id)"
 
@@ -30,7 +30,7 @@ def page_progress(fetches: DataFrame) -> DataFrame:
 
 
 def search_progress(progress: DataFrame) -> DataFrame:
-    """Per search, from :func:`page_progress`: pages expected, pages done, and whether it is done."""
+    """Per search, from :func:`page_progress`: its pages expected and done, and ``done``."""
     expected = progress.groupBy("search_key").agg(
         F.expr("greatest(max(page_count), 1) AS pages_expected")
     )

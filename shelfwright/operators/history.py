@@ -4,27 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.cleaning import has_code
-from shelfwright.sources.storage import materialize
-
-SLICE_SECONDS = 60
+from shelfwright.storage import materialize
 
 _SLICE = ["jan", "slice"]
 
 
-def price_history(clean: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def price_history(clean: DataFrame) -> DataFrame:
     """One row per run of sightings of a JAN with the same list price and cost.
 
-    A dummy JAN can hold much of the table and change price at every sighting, so a JAN's sightings
-    are only ever sorted within a time slice. One summary row per slice then links the slices.
+    A dummy JAN can hold much of the table and change price at every sighting, so the sightings are
+    cut into consecutive slices of even size and only sorted within those. One summary row per JAN
+    and slice then links the slices.
     """
-    sightings = clean.where(has_code()).selectExpr(
-        "jan",
-        f"unix_seconds(scraped_at) DIV {slice_seconds} AS slice",
-        "scraped_at",
-        "ingest_seq",
-        "struct(list_price, cost) AS offer",
-    )
-    starts = materialize(_run_starts(sightings))
+    order = ("jan", "scraped_at", "ingest_seq")
+    sightings = clean.where(has_code()).selectExpr(*order, "struct(list_price, cost) AS offer")
+    sliced = sightings.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    starts = materialize(_run_starts(sliced))
     linked = starts.join(_link_slices(starts), _SLICE).where("run_no > 1 OR NOT continues")
     ends = linked.selectExpr(
         "*",
@@ -84,12 +79,13 @@ def _link_slices(starts: DataFrame) -> DataFrame:
                     rows_before + head.next_start.row_no AS row_no, head.next_start.scraped_at)
            END"""
     )
-    later = Window.partitionBy("jan").orderBy(F.desc("slice"))
+    backwards = Window.partitionBy("jan").orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return linked.select(
         *_SLICE,
         "continues",
         "rows_before",
         "jan_rows",
         (F.sum(versions).over(forwards) - versions).alias("versions_before"),
-        F.min(first_start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("later_start"),
+        F.min(first_start).over(later).alias("later_start"),
     )

@@ -4,25 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import fields
-from shelfwright.operators.components import FINISH_LINKS, connected_components
-from shelfwright.operators.keyed import salted_join
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.components import FINISH_LINKS, connected_components
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.rows import with_computed
+from shelfwright.storage import materialize
 
+# Bar codes have 8 (short JAN), 12 (UPC), 13 (JAN) or 14 (case code) digits.
+_SHORTEST_CODE, _LONGEST_CODE = 8, 14
 _PART = ["maker", "part_no"]
 _HAS_PART = "maker != '' AND part_no != ''"
 
 
 def _keys(records: DataFrame) -> DataFrame:
-    """Each record's raw maker and part number, and as ``code`` its clean JAN if it has a real one."""
+    """Each record's raw maker and part number, and as ``code`` its clean JAN unless all zeros."""
     code = F.nullif(fields.jan(fields.one_line("jan")), F.lit(fields.NO_CODE))
     return records.select("ingest_seq", *_PART, code.alias("code"))
 
 
+def invalid_jans(clean: DataFrame) -> DataFrame:
+    """The clean records whose JAN is no valid bar code, with the first ``problem`` that applies."""
+    digit = "(ascii(substr(jan, -at, 1)) - ascii('0')) * if(at % 2 = 0, 3, 1)"
+    checksum = f"aggregate(sequence(1, length(jan)), 0, (total, at) -> total + {digit})"
+    problem = f"""CASE WHEN jan = '{fields.NO_CODE}' THEN 'no_digits'
+                       WHEN length(jan) > {_LONGEST_CODE} THEN 'too_long'
+                       WHEN length(trim(LEADING '0' FROM jan)) < {_SHORTEST_CODE}
+                           THEN 'too_short'
+                       WHEN {checksum} % 10 != 0 THEN 'wrong_check_digit' END"""
+    return with_computed(clean, problem=F.expr(problem)).where("problem IS NOT NULL")
+
+
 def propose_jans(records: DataFrame) -> DataFrame:
     """For each record without a code, the code of the same part's other records, if they agree."""
     keys = _keys(records)
     donors = keys.where(f"code IS NOT NULL AND {_HAS_PART}").select(*_PART, "code").distinct()
-    offers = donors.groupBy(*_PART).agg(F.expr("count(*) AS candidates"), F.expr("min(code) AS code"))
+    offers = donors.groupBy(*_PART).agg(
+        F.expr("count(*) AS candidates"), F.expr("min(code) AS code")
+    )
     uncoded = keys.where("code IS NULL").drop("code")
     return salted_join(uncoded, offers, _PART, "left", spread_by="ingest_seq").selectExpr(
         "ingest_seq",

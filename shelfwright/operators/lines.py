@@ -17,11 +17,11 @@ from shelfwright.functions.charsets import (
 )
 from shelfwright.functions.text import or_empty, or_null, replace, strip
 from shelfwright.operators.cleaning import clean_fields
-from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.ordering import with_position, with_running_total
-from shelfwright.operators.rows import with_computed
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.ordering import with_position, with_running_total
+from shelfwright.scaling.rows import with_computed
 from shelfwright.schema import RECORD_FIELDS
-from shelfwright.sources.storage import materialize
+from shelfwright.storage import materialize
 
 IMAGE_MARK = ".jpg"
 
@@ -37,7 +37,7 @@ def _line_text() -> Column:
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_text``, ``field_count``, ``image_at`` and the ``reason`` for a rejection, if any."""
+    """Add ``line_text``, ``field_count``, ``image_at`` and any ``reason`` for a rejection."""
     allow_japanese_charsets(lines.sparkSession)
     text = F.col("line_text")
 
@@ -68,32 +68,35 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def _record_columns() -> dict[str, Column]:
     cost_fields = F.expr("substr(amounts, length(price_fields) + 2)")
     return {
-        "jan": F.expr("fields[0]"),
-        "part_no": F.expr("fields[1]"),
-        "name": F.expr("fields[2]"),
+        "jan": F.expr("get(fields, 0)"),
+        "part_no": F.expr("get(fields, 1)"),
+        "name": F.expr("get(fields, 2)"),
         "list_price": or_null(replace(F.col("price_fields"), ",")),
         # Groups join the cost; any other surplus field is dropped.
         "cost": or_null(F.regexp_replace(cost_fields, f",(?:(?={_GROUP})|[^,]*)", "")),
-        "order_unit": F.expr("fields[image_at - 2]"),
-        "stock": F.expr("fields[image_at - 1]"),
-        "image_url": F.expr("fields[image_at]"),
-        "item_url": F.expr("fields[image_at + 1]"),
-        "maker": F.expr("fields[image_at + 2]"),
-        "order_no": F.expr("fields[image_at + 3]"),
+        "order_unit": F.expr("get(fields, image_at - 2)"),
+        "stock": F.expr("get(fields, image_at - 1)"),
+        "image_url": F.expr("get(fields, image_at)"),
+        "item_url": F.expr("get(fields, image_at + 1)"),
+        "maker": F.expr("get(fields, image_at + 2)"),
+        "order_no": F.expr("get(fields, image_at + 3)"),
     }
 
 
-def _split_accepted(lines: DataFrame) -> DataFrame:
+def _with_fields(inspected: DataFrame) -> DataFrame:
+    """Add the eleven fields, null for a rejected line, and the text of the ``amounts``."""
     return (
-        inspect_lines(lines)
-        .where("reason IS NULL")
-        .withColumn("fields", F.split("line_text", ","))
+        inspected.withColumn("fields", F.expr("if(reason IS NULL, split(line_text, ','), NULL)"))
         .withColumn("amounts", F.expr("array_join(slice(fields, 4, image_at - 5), ',')"))
         .withColumn("price_fields", F.regexp_extract("amounts", _LIST_PRICE, 0))
         .withColumns(_record_columns())
     )
 
 
+def _split_accepted(lines: DataFrame) -> DataFrame:
+    return _with_fields(inspect_lines(lines).where("reason IS NULL"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``line_id``, ``process_no`` and the eleven fields of every line that holds a record."""
     return _split_accepted(lines).select("line_id", "process_no", *RECORD_FIELDS)
@@ -117,9 +120,8 @@ def suspect_amounts(lines: DataFrame) -> DataFrame:
 def number_records(records: DataFrame) -> DataFrame:
     """Add each record's ``position`` among all workers' and ``worker_position`` within its own."""
     records = materialize(records)
-    starts = with_running_total(
-        records.groupBy("process_no").count(), "start", F.col("count"), order=["process_no"], blocks=[]
-    )
+    sizes = records.groupBy("process_no").count()
+    starts = with_running_total(sizes, "start", F.col("count"), order=["process_no"], blocks=[])
     started = salted_join(records, starts.drop("count"), ["process_no"], spread_by="line_id")
     numbered = with_position(started, "worker_position", order="line_id", by=["process_no"])
     return numbered.withColumn("position", F.expr("start + worker_position")).drop("start")
@@ -135,3 +137,27 @@ def format_lines(records: DataFrame) -> DataFrame:
     allow_japanese_charsets(records.sparkSession)
     texts = records.withColumn("line_text", _joined_fields())
     return texts.withColumn("line", F.encode("line_text", CP932))
+
+
+def format_losses(records: DataFrame) -> DataFrame:
+    """The records that do not come back whole from a line, with their ``fate``.
+
+    It is 'line_break' if a field splits the line, the reason for rejecting the line, or 'altered';
+    then ``altered_fields`` names the fields that read differently. Null counts as ''.
+    """
+    originals = records.selectExpr("*", f"struct({', '.join(RECORD_FIELDS)}) AS original")
+    inspected = inspect_lines(format_lines(originals).select("ingest_seq", "original", "line"))
+    differing = (
+        f"if(coalesce({field}, '') != coalesce(original.{field}, ''), '{field}', NULL)"
+        for field in RECORD_FIELDS
+    )
+    compared = with_computed(
+        _with_fields(inspected),
+        lost=F.expr(r"if(contains(string(line), '\n'), 'line_break', reason)"),
+        altered=F.expr(f"concat_ws(',', {', '.join(differing)})"),
+    )
+    return compared.where("lost IS NOT NULL OR altered != ''").selectExpr(
+        "ingest_seq",
+        "coalesce(lost, 'altered') AS fate",
+        "if(lost IS NULL, altered, NULL) AS altered_fields",
+    )

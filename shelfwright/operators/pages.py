@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import html, urls
 from shelfwright.functions.text import bind, or_empty, whole_number
-from shelfwright.operators.rows import repeat_numbered, with_computed
 from shelfwright.operators.searches import with_search
+from shelfwright.scaling.rows import repeat_numbered, with_computed
 from shelfwright.shop import MAX_PRICE
 
 # The shop's messages: session ended, too many hits, no hits.
@@ -99,7 +99,7 @@ def _counter_numbers() -> Column:
 
 
 def with_hit_counts(pages: DataFrame) -> DataFrame:
-    """Add ``search_key`` and ``page_no`` as requested, ``total_hits`` and ``page_count`` as shown."""
+    """Add the URL's ``search_key`` and ``page_no``, and ``total_hits`` and ``page_count``."""
     counted = with_search(with_markup(pages), "request_url").withColumn("_n", _counter_numbers())
     columns = {
         "page_no": F.coalesce(whole_number(F.col("params.page"), 9), F.lit(1)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.rows import with_computed
+from shelfwright.scaling.rows import with_computed
 from shelfwright.shop import MIN_PRICE_SPAN
 
 # The walk widens a range by this amount times a cube, and cuts it by this amount times a square.

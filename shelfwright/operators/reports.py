@@ -9,7 +9,7 @@ from shelfwright.operators.cleaning import clean_records, has_margin
 from shelfwright.operators.dedup import keep_first
 from shelfwright.operators.delta import both_sides
 from shelfwright.schema import RECORD_FIELDS
-from shelfwright.sources.storage import materialize
+from shelfwright.storage import materialize
 
 FREE_TEXT_FIELDS = ("part_no", "name", "image_url", "item_url", "maker", "order_no")
 
@@ -19,12 +19,14 @@ _RATE_STEPS = 65_536
 
 def run_funnel(records: DataFrame) -> DataFrame:
     """Per maker, how many records had no JAN, were repeats, had no margin or were sellable."""
-    judged = clean_records(records).select("jan", "ingest_seq", "maker", has_margin().alias("sells"))
+    clean = clean_records(records)
+    judged = clean.select("jan", "ingest_seq", "maker", has_margin().alias("sells"))
     firsts = keep_first(judged, "ingest_seq").selectExpr(
         "maker", "if(sells, 'sellable', 'no_margin') AS fate"
     )
     arrivals = records.select(
-        fields.one_line("maker").alias("maker"), F.expr("if(jan != '', 'has_jan', 'no_jan') AS fate")
+        fields.one_line("maker").alias("maker"),
+        F.expr("if(jan != '', 'has_jan', 'no_jan') AS fate"),
     )
     fates = ["has_jan", "no_jan", "no_margin", "sellable"]
     counts = arrivals.union(firsts).groupBy("maker")
@@ -88,7 +90,9 @@ def crawl_coverage(listings: DataFrame, records: DataFrame) -> DataFrame:
     active = listings.where("discontinued IS NOT TRUE AND maker IS NOT NULL AND part_no != ''")
     seen = records.select(keys).distinct().withColumn("seen", F.lit(True))
     parts = active.select(keys).distinct().join(seen, keys, "left")
-    makers = parts.groupBy("maker").agg(F.expr("count(*) AS listed"), F.expr("count(seen) AS collected"))
+    makers = parts.groupBy("maker").agg(
+        F.expr("count(*) AS listed"), F.expr("count(seen) AS collected")
+    )
     return makers.selectExpr("*", "collected / listed AS coverage")
 
 
@@ -98,7 +102,10 @@ def profile_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     counted = values.groupBy("side", "field_name", "value").agg(F.expr("count(*) AS n"))
     # Rows that count for nothing keep an empty table in the report, where it matters most.
     nothing = old.sparkSession.range(1).select(
-        F.explode(F.lit(["old", "new"])), F.explode(F.lit(list(RECORD_FIELDS))), F.lit(None), F.lit(0)
+        F.explode(F.lit(["old", "new"])),
+        F.explode(F.lit(list(RECORD_FIELDS))),
+        F.lit(None),
+        F.lit(0),
     )
     return (
         counted.union(nothing)
@@ -107,7 +114,9 @@ def profile_fields(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr("sum(n) AS records"),
             F.expr("sum(if(value IS NULL, n, 0)) AS null_values"),
             F.expr("sum(if(value = '', n, 0)) AS empty_values"),
-            F.expr(r"sum(if(contains(value, '\r') OR contains(value, '\n'), n, 0)) AS broken_values"),
+            F.expr(
+                r"sum(if(contains(value, '\r') OR contains(value, '\n'), n, 0)) AS broken_values"
+            ),
             F.expr("count(value) AS distinct_values"),
             F.expr("max(length(value)) AS max_length"),
         )

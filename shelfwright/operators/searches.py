@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import urls
 from shelfwright.functions.text import ngrams, or_empty, whole_number
-from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.ordering import blocks_of, with_running_total
-from shelfwright.operators.rows import with_computed
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.ordering import blocks_of, with_running_total
+from shelfwright.scaling.rows import with_computed
 from shelfwright.shop import MAX_PRICE, RESULT_CAP
-from shelfwright.sources.storage import materialize
+from shelfwright.storage import materialize
 
 _PRICE_DIGITS = 18
 # Price bounds are never negative, so all negative prices act alike, and no price acts as lower yet.
@@ -83,11 +83,8 @@ def price_gaps(listed: DataFrame) -> DataFrame:
     # An extra start just past the last price closes a gap at the top. With one row per start, a
     # maker's window is bounded by the number of prices, however many searches it has.
     end = MAX_PRICE + 1
-    starts = (
-        bands.selectExpr("maker", "price_hi", f"explode(array(least(price_lo, {end}), {end})) AS lo")
-        .groupBy("maker", "lo")
-        .agg(F.expr("max(price_hi) AS hi"))
-    )
+    both = f"explode(array(least(price_lo, {end}), {end})) AS lo"
+    starts = bands.selectExpr("*", both).groupBy("maker", "lo").agg(F.expr("max(price_hi) AS hi"))
     earlier = Window.partitionBy("maker").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
     first_uncovered = F.coalesce(F.max("hi").over(earlier) + 1, F.lit(0))
     gaps = starts.select("maker", first_uncovered.alias("gap_lo"), F.expr("lo - 1 AS gap_hi"))

@@ -7,18 +7,18 @@ if it fits and its parent does not. Every level is thus a count, summed up befor
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import urls
-from shelfwright.operators.keyed import salted_join
 from shelfwright.operators.price_ranges import (
     halve_ranges,
     narrow_fully,
     walk_ranges,
     with_halving_path,
 )
-from shelfwright.operators.sizes import deal_out
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.sizes import deal_out
 from shelfwright.shop import (
     DEFAULT_SHOP,
     KANA,
@@ -28,11 +28,12 @@ from shelfwright.shop import (
     Shop,
     price_ladder,
 )
-from shelfwright.sources.storage import materialize
+from shelfwright.storage import materialize
 
 _RANGE = ["maker", "price_lo", "price_hi"]
-_PART_CHAR = f"split('{PART_CHARS}', '')[char_no] AS part_char"
-_KANA = f"split('{KANA}', '')[kana_no] AS kana"
+# Not array[n]: Spark assumes that it is never null, even where n is.
+_PART_CHAR = f"get(split('{PART_CHARS}', ''), char_no) AS part_char"
+_KANA = f"get(split('{KANA}', ''), kana_no) AS kana"
 # Prices this close together share most of their halves, and are summed up in the same task.
 _NEARBY_PRICES = 4096
 
@@ -43,7 +44,9 @@ def _ladder() -> str:
 
 
 def _decision(cap: int) -> Column:
-    return F.expr(f"CASE WHEN hits = 0 THEN 'skip' WHEN hits <= {cap} THEN 'whole' ELSE 'split' END")
+    return F.expr(
+        f"CASE WHEN hits = 0 THEN 'skip' WHEN hits <= {cap} THEN 'whole' ELSE 'split' END"
+    )
 
 
 def priced_listings(listings: DataFrame) -> DataFrame:
@@ -198,6 +201,29 @@ class CatalogSplit:
         histogram = counts.selectExpr("maker", *band, _PART_CHAR, _KANA, "price", "hits")
         return walk_ranges(histogram, histogram.columns[:-2], self.cap)
 
+    def trial_requests(self) -> DataFrame:
+        """Per maker, the requests at each level if every search has to be tried out on the shop.
+
+        An over-full search is followed by all nine bands, all 36 characters or all 48 kana, hits or
+        not, and finally by the walk.
+        """
+        cap = self.cap
+        tallies = ("band_requests", "char_requests", "kana_requests", "walk_requests")
+        levels = self._makers.selectExpr(
+            "maker",
+            f"if(hits > {cap}, {len(price_ladder())}, 0) AS band_requests",
+            f"size(filter(bands, band -> band.hits > {cap})) * {len(PART_CHARS)} AS char_requests",
+        )
+        over_full_chars = self._stored_char_counts.where(f"hits > {cap}")
+        for finer in (
+            over_full_chars.selectExpr("maker", f"{len(KANA)} AS kana_requests"),
+            self.walk().selectExpr("maker", "requests AS walk_requests"),
+        ):
+            levels = levels.unionByName(finer, allowMissingColumns=True)
+        sums = (F.expr(f"coalesce(sum({tally}), 0) AS {tally}") for tally in tallies)
+        makers = levels.groupBy("maker").agg(*sums)
+        return makers.selectExpr("*", f"1 + {' + '.join(tallies)} AS requests")
+
     def segments(self) -> DataFrame:
         """The plan: every search that fits, and as ``over_full`` those that cannot be narrowed."""
         fits, counts = f"hits <= {self.cap}", self._stored_char_counts
@@ -244,7 +270,9 @@ class CatalogSplit:
         """The listings that no fitting search of the plan returns, with the ``reason``."""
         small_makers = self._makers.where(f"hits <= {self.cap}").select("maker")
         unbanded = self._banded.where("maker IS NULL OR price_lo IS NULL")
-        lost_early = salted_join(unbanded, small_makers, ["maker"], "left_anti", spread_by="listing_id")
+        lost_early = salted_join(
+            unbanded, small_makers, ["maker"], "left_anti", spread_by="listing_id"
+        )
         lost = lost_early.unionByName(self._out_of_reach().drop("kana_of"))
         return lost.selectExpr(
             "listing_id",

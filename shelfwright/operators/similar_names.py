@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import fold, ngrams
-from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.rows import with_computed
-from shelfwright.operators.sizes import use_all_cores
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.rows import with_computed
+from shelfwright.scaling.sizes import use_all_cores
+from shelfwright.storage import materialize
 
 MIN_SIMILARITY = 0.8
 GRAM_SIZE = 3

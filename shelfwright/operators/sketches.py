@@ -17,6 +17,7 @@ _QUANTILE_ACCURACY = 1000
 # A Bloom filter block is eight 64-bit words for 32 rows: 2 bytes a row, 0.1 % false positives.
 _BLOCK_WORDS = 8
 _ROWS_PER_BLOCK = 32
+_BLOCKS_PER_FILE = 1_000_000
 
 
 def estimate_distinct_products(clean: DataFrame) -> DataFrame:
@@ -71,9 +72,11 @@ def build_part_filter(snapshot: DataFrame) -> DataFrame:
     A part number sets one bit in each word of one block. Being a table, the filter is built by an
     aggregation and probed by a join, so it never has to fit on one machine.
     """
-    blocks = F.lit(snapshot.count() // _ROWS_PER_BLOCK + 1).cast("bigint")
-    words = ", ".join(f"bit_or({_bit(word)})" for word in range(_BLOCK_WORDS))
-    return snapshot.groupBy(_block(blocks)).agg(blocks.alias("blocks"), F.expr(f"array({words}) AS words"))
+    count = snapshot.count() // _ROWS_PER_BLOCK + 1
+    blocks = F.lit(count).cast("bigint")
+    words = F.array(*(F.expr(f"bit_or({_bit(word)})") for word in range(_BLOCK_WORDS)))
+    built = snapshot.groupBy(_block(blocks)).agg(blocks.alias("blocks"), words.alias("words"))
+    return built.repartition(count // _BLOCKS_PER_FILE + 1, "block")
 
 
 def probe_part_filter(parts: DataFrame, part_filter: DataFrame) -> DataFrame:

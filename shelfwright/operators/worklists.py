@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import urls
 from shelfwright.functions.csv_text import csv_fields
-from shelfwright.operators.keyed import first_per_key
-from shelfwright.operators.ordering import with_position, with_running_total
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import first_per_key
+from shelfwright.scaling.ordering import with_position, with_running_total
+from shelfwright.storage import materialize
 
 DEFAULT_WORKERS = 2
 # Makers of equal size are split into this many blocks, as most makers are equally small.
@@ -67,7 +67,7 @@ def share_by_size(listings: DataFrame, workers: int) -> DataFrame:
     total = sizes.agg(F.sum("listings")).first()[0] or 0
     giant = f"listings * {workers} >= {total}"
     giants, taken = sizes.where(giant).selectExpr("count(*)", "coalesce(sum(listings), 0)").first()
-    # A giant weighs exactly one stretch, whatever its size; all weights are scaled to whole numbers.
+    # A giant weighs exactly one stretch, whatever its size; weights are scaled to stay whole.
     stretch = max(total - taken, 1)
     placed = with_running_total(
         sizes,

@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.keyed import salted_join
 from shelfwright.operators.searches import normalize_urls
 from shelfwright.operators.segments import CatalogSplit, segment_url
 from shelfwright.operators.worklists import DEFAULT_WORKERS, share_in_ranges, skip_done
 from shelfwright.plans.progress import Progress, run_pass
+from shelfwright.scaling.keyed import salted_join
 from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
 from shelfwright.sources.lists import write_list
 from shelfwright.sources.run_folder import RunFolder
@@ -61,8 +61,10 @@ def discover_searches(
     def apply(name: str) -> None:
         urls = read((passes / name).path, "urls", _URLS)
         makers = read((passes / name).path, "makers", _MAKERS)
-        run.todo_urls.publish(name, lambda to: write_list(urls, to, "url", header="URL", per="worker"))
+        run.todo_urls.publish(
+            name, lambda to: write_list(urls, to, "url", header="URL", per="worker")
+        )
         run.done_makers.publish(name, lambda to: write_list(makers, to, "maker", per="worker"))
 
     run_pass(passes, run.done_makers, decide, apply)
-    return spark.read.schema(_URLS).parquet(*((passes / name / "urls").path for name in passes.names()))
+    return read((passes / "pass-*").path, "urls", _URLS)

@@ -34,7 +34,13 @@ def run_crawl(
         inherited = Progress(inherited.todo_urls, *(done.limit(0) for done in inherited[1:]))
     if listings is not None:
         discover_searches(
-            run, maker_list, listings, cap=cap, workers=workers, shop=rules.shop, inherited=inherited
+            run,
+            maker_list,
+            listings,
+            cap=cap,
+            workers=workers,
+            shop=rules.shop,
+            inherited=inherited,
         )
     harvest_pages(run, pages, inherited=inherited)
     return refresh_catalog(run.output, run.snapshot, run.root, rules)

@@ -7,17 +7,17 @@ from shelfwright.functions import urls
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.cards import on_sale, scan_pages
 from shelfwright.operators.fetches import describe_fetches, page_progress, search_progress
-from shelfwright.operators.keyed import salted_join
 from shelfwright.operators.lines import format_lines
 from shelfwright.operators.pages import lost_sessions
 from shelfwright.operators.searches import with_search
 from shelfwright.operators.worklists import skip_done
 from shelfwright.plans.progress import Progress, run_pass
+from shelfwright.scaling.keyed import salted_join
 from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.lists import write_list
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import materialize
 from shelfwright.sources.worker_files import write_worker_files
+from shelfwright.storage import materialize
 
 _RECORDS = f"page_id bigint, card_no int, process_no bigint, {RECORD_SCHEMA}"
 
@@ -31,12 +31,16 @@ def _open_urls(progress: Progress) -> DataFrame:
 def _new_records(cards: DataFrame, written_jans: DataFrame, harvested: DataFrame) -> DataFrame:
     """The cards on sale whose JAN no worker has written and that no earlier pass has taken."""
     keyed = on_sale(cards).withColumn("entry", or_empty("jan"))
-    unwritten = salted_join(keyed, written_jans.distinct(), ["entry"], "left_anti", spread_by="page_id")
+    unwritten = salted_join(
+        keyed, written_jans.distinct(), ["entry"], "left_anti", spread_by="page_id"
+    )
     untaken = unwritten.join(harvested, ["page_id", "card_no"], "left_anti")
     return untaken.select("page_id", "card_no", "process_no", *RECORD_FIELDS)
 
 
-def harvest_pages(run: RunFolder, pages: DataFrame, *, inherited: Progress | None = None) -> DataFrame:
+def harvest_pages(
+    run: RunFolder, pages: DataFrame, *, inherited: Progress | None = None
+) -> DataFrame:
     """Append the new products on the open searches' pages to the output of the page's worker.
 
     A URL is marked done after its records are written, and only if all its pages were answered.
@@ -51,7 +55,8 @@ def harvest_pages(run: RunFolder, pages: DataFrame, *, inherited: Progress | Non
     def decide(path: str) -> None:
         progress = Progress.of_run(run, inherited)
         todo = materialize(_open_urls(progress))
-        scan = scan_pages(describe_fetches(pages), "search_key", "page_no", "page_count", "answered")
+        facts = ("search_key", "page_no", "page_count", "answered")
+        scan = materialize(scan_pages(describe_fetches(pages), *facts))
         searches = todo.select("search_key").distinct()
         cards = salted_join(scan, searches, ["search_key"], "left_semi", spread_by="page_id")
         records = _new_records(cards, progress.written_jans, records_of(*passes.names()))

@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.lines import parse_lines
-from shelfwright.operators.sizes import use_all_cores
 from shelfwright.operators.worklists import list_entries
+from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.sources.lists import read_list, read_list_lines
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import read_table
 from shelfwright.sources.worker_files import read_worker_files
+from shelfwright.storage import Folder
 
 
 def done_entries(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:

@@ -15,9 +15,9 @@ from shelfwright.schema import RECORD_FIELDS
 from shelfwright.shop import DEFAULT_SHOP, Shop
 from shelfwright.sources.export import read_export, write_export
 from shelfwright.sources.run_folder import RunState
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import save_table
 from shelfwright.sources.worker_files import read_merged_file, read_worker_files
+from shelfwright.storage import Folder, materialize
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,9 @@ class ExportRules:
 
     def __post_init__(self) -> None:
         if self.dedup not in POLICIES:
-            raise ValueError(f"unknown duplicate policy {self.dedup!r}; use one of {list(POLICIES)}")
+            raise ValueError(
+                f"unknown duplicate policy {self.dedup!r}; use one of {list(POLICIES)}"
+            )
 
     def apply(self, records: DataFrame, *order: str) -> DataFrame:
         """Clean, keep one record per JAN going by ``order``, and test that record's margin."""
@@ -74,12 +76,14 @@ def reclean_file(merged: Folder, exports: Folder, rules: ExportRules = SELLABLE_
     return deliver(rules.apply(parse_lines(read_merged_file(merged)), "line_id"), exports)
 
 
-def export_pages(pages: DataFrame, exports: Folder, rules: ExportRules = SELLABLE_ONLY) -> DataFrame:
+def export_pages(
+    pages: DataFrame, exports: Folder, rules: ExportRules = SELLABLE_ONLY
+) -> DataFrame:
     """Export straight from result pages, which keeps the names that a text line would break up.
 
     Pages with a lost session are set aside in the table ``refetch``.
     """
-    scan = scan_pages(with_state(pages))
+    scan = materialize(scan_pages(with_state(pages)))
     save_table(lost_sessions(scan), exports / "refetch")
     cards = on_sale(scan).select("page_id", "card_no", *RECORD_FIELDS)
     return deliver(rules.apply(cards, "page_id", "card_no"), exports)

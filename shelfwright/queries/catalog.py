@@ -72,5 +72,5 @@ def run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maker_offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per maker of the sellable catalogue: availability, missing data and the median buying rate."""
+    """Per maker of the sellable catalogue: availability, missing data and the buying rate."""
     return reports.summarize_offers(sellable_catalog(spark, data_dir))

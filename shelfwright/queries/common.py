@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.cleaning import clean_records
-from shelfwright.operators.sizes import use_all_cores
+from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.schema import CATALOG_FIELDS
-from shelfwright.sources.storage import Folder, shared_folder
 from shelfwright.sources.tables import read_table
+from shelfwright.storage import Folder, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +41,6 @@ def read_listing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``ingest_seq`` and the given clean columns, by default all fourteen, of this run's records."""
+    """This run's clean records: ``ingest_seq`` and the given columns, by default all fourteen."""
     clean = clean_records(read_records(spark, data_dir))
     return clean.select("ingest_seq", *(columns or CATALOG_FIELDS))

@@ -40,6 +40,11 @@ def dedup_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog
 
 
+def jan_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose cleaned JAN would not scan: padding makes any digits look like a code."""
+    return identity.invalid_jans(read_clean(spark, data_dir, "jan", "maker", "part_no"))
+
+
 def jan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each record without a JAN, the JAN that other records of the same part agree on."""
     return identity.propose_jans(read_records(spark, data_dir))

@@ -14,7 +14,9 @@ def lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.parse_lines(read_table(spark, data_dir, "worker_lines"))
 
 
-def lines_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lines_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lines without a record and why; the stored table also has their original bytes."""
     rejected = lines.rejected_lines(read_table(spark, data_dir, "worker_lines"))
     stored = save_table(rejected, output_folder(spark, output_dir, "lines_quarantine"))
@@ -26,6 +28,11 @@ def lines_suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.suspect_amounts(read_table(spark, data_dir, "worker_lines"))
 
 
+def line_format_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the workers' text format would lose or alter on their way to the export."""
+    return lines.format_losses(read_table(spark, data_dir, "raw_records"))
+
+
 def checkpoint_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the workers' lists of finished makers and URLs."""
     entries = done_entries(spark, data_dir, "done_makers", "done_urls")
@@ -39,7 +46,9 @@ def saved_maker_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.selectExpr("line_id", "process_no", "position", "entry AS maker")
 
 
-def maker_list_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def maker_list_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The distinct suggested makers in the order first seen, saved as a CP932 list."""
     output = output_folder(spark, output_dir, "maker_list_build")
     suggestions = read_table(spark, data_dir, "maker_suggestions")
@@ -51,7 +60,10 @@ def maker_list_build(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def resume_makers(
-    spark: SparkSession, data_dir: str, workers: int = worklists.DEFAULT_WORKERS, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    workers: int = worklists.DEFAULT_WORKERS,
+    resume: bool = True,
 ) -> DataFrame:
     """The makers that each worker still has to do; without ``resume``, its whole share."""
     makers = worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions"))
@@ -64,4 +76,5 @@ def resume_urls(spark: SparkSession, data_dir: str, resume: bool = True) -> Data
     """The usable to-do URLs that are not finished; without ``resume``, all usable ones."""
     usable = worklists.usable_urls(read_table(spark, data_dir, "search_urls"))
     done = done_entries(spark, data_dir, "done_urls")
-    return worklists.skip_done(usable, "url", done, resume=resume).select("url", "url_id", "process_no")
+    remaining = worklists.skip_done(usable, "url", done, resume=resume)
+    return remaining.select("url", "url_id", "process_no")

@@ -9,8 +9,8 @@ from shelfwright.plans.refresh import export_pages
 from shelfwright.queries.common import output_folder, read_snapshot
 from shelfwright.schema import RECORD_FIELDS
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import materialize
 from shelfwright.sources.tables import read_pages, save_table
+from shelfwright.storage import materialize
 
 
 def cards_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,9 @@ def cards_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.once_per_card(extracted, *RECORD_FIELDS, "status")
 
 
-def cards_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cards_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the cards that lack an element or label, as an early sign of a changed layout."""
     incomplete = cards.incomplete_cards(read_pages(spark, data_dir))
     return save_table(incomplete, output_folder(spark, output_dir, "cards_quarantine"))
@@ -49,7 +51,9 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.search_outcomes(read_pages(spark, data_dir))
 
 
-def pages_to_refetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pages_to_refetch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the list of result pages that failed or were never fetched."""
     missing = fetches.pages_to_refetch(read_pages(spark, data_dir))
     return save_table(missing, output_folder(spark, output_dir, "pages_to_refetch"))

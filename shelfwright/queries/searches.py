@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import searches
-from shelfwright.operators.sizes import use_all_cores
 from shelfwright.queries.common import read_listing_texts
+from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.shop import RESULT_CAP
 from shelfwright.sources.tables import read_table
 

@@ -7,8 +7,8 @@ from shelfwright.operators import delta, history, reports
 from shelfwright.queries.common import output_folder, read_clean, read_records, read_snapshot
 from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.lists import write_list
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import VersionedTable, save_table
+from shelfwright.storage import Folder
 
 
 def _snapshot_table(folder: Folder, data_dir: str) -> VersionedTable:
@@ -19,8 +19,10 @@ def _snapshot_table(folder: Folder, data_dir: str) -> VersionedTable:
     return table
 
 
-def new_product_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The part numbers that the snapshot lacks; their product pages are saved as a list to visit."""
+def new_product_urls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The part numbers that the snapshot lacks; their pages are saved as a list to visit."""
     records = read_records(spark, data_dir).select("part_no", "ingest_seq", "maker", "item_url")
     output = output_folder(spark, output_dir, "new_product_urls")
     new = save_table(delta.new_parts(records, read_snapshot(spark, data_dir)), output / "parts")
@@ -34,7 +36,9 @@ def part_no_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta.part_collisions(read_records(spark, data_dir), read_snapshot(spark, data_dir))
 
 
-def snapshot_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_replace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the snapshot table with this run's records; returns its records with their copies."""
     table = _snapshot_table(output_folder(spark, output_dir, "snapshot_replace"), data_dir)
     stored = table.replace(read_records(spark, data_dir).select(*RECORD_FIELDS))
@@ -44,7 +48,9 @@ def snapshot_replace(spark: SparkSession, data_dir: str, output_dir: str | None
 def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a partial run into the snapshot table; returns its rows with their ``origin``."""
     table = _snapshot_table(output_folder(spark, output_dir, "snapshot_upsert"), data_dir)
-    return save_table(delta.merge_by_part(table.read(), read_records(spark, data_dir)), table.folder)
+    return save_table(
+        delta.merge_by_part(table.read(), read_records(spark, data_dir)), table.folder
+    )
 
 
 def snapshot_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Given the same ``output_dir`` again, a job resumes and reads only the files adde
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators.sizes import leaves_cores_idle
 from shelfwright.queries.common import output_folder, read_snapshot
+from shelfwright.scaling.sizes import leaves_cores_idle
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_table
 from shelfwright.streaming import pages, records

@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.keyed import salted_join
-from shelfwright.sources.storage import materialize
+from shelfwright.scaling.keyed import salted_join
+from shelfwright.storage import materialize
 
 # Contraction stops once this few links are left; they take about a second to finish directly.
 FINISH_LINKS = 500_000
@@ -27,7 +27,9 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             parent[root(a)] = root(b)
     nodes = list(parent)
     labels = [root(node) for node in nodes]
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "label": pa.array(labels, pa.int64())})
+    yield pa.record_batch(
+        {"node": pa.array(nodes, pa.int64()), "label": pa.array(labels, pa.int64())}
+    )
 
 
 def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.sizes import is_broadcast, stored_bytes
+from shelfwright.scaling.sizes import is_broadcast, stored_bytes
 
 ROWS_PER_SALT = 20_000
 

@@ -34,8 +34,9 @@ def with_running_total(
     """
 
     def accumulate(level: DataFrame, keys: list[str], within: Sequence[Column | str]) -> DataFrame:
-        earlier = Window.partitionBy(*keys).orderBy(*within).rowsBetween(Window.unboundedPreceding, 0)
-        summed = level.withColumn(name, F.sum("_weight").over(earlier) - F.col("_weight"))
+        in_order = Window.partitionBy(*keys).orderBy(*within)
+        so_far = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        summed = level.withColumn(name, so_far - F.col("_weight"))
         if len(keys) == len(by):
             return summed
         totals = level.groupBy(*keys).agg(F.expr("sum(_weight) AS _weight"))

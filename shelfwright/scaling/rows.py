@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.sizes import deal_out
+from shelfwright.scaling.sizes import deal_out
 
 _BLOCK = 65_536
 

@@ -11,7 +11,7 @@ from shelfwright.functions.charsets import SHIFT_JIS, keep_encodable
 from shelfwright.functions.text import or_empty, replace
 from shelfwright.schema import EXPORT_HEADERS, require_columns
 from shelfwright.sources.csv_files import csv_reader, csv_writer
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 
 logger = logging.getLogger(__name__)
 

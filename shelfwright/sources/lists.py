@@ -10,9 +10,9 @@ from shelfwright.functions.charsets import (
     keep_encodable,
 )
 from shelfwright.sources.csv_files import csv_reader, csv_writer
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import empty_table
 from shelfwright.sources.worker_files import in_file_order, place_in_file
+from shelfwright.storage import Folder
 
 _PLACE = "struct<file: string, split: bigint, row: bigint>"
 

@@ -12,7 +12,7 @@
     csv/                             the dated exports
 """
 
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 
 
 class RunState:

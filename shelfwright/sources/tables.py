@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.sizes import use_all_cores
+from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.schema import TABLE_SCHEMAS
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:

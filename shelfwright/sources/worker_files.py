@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import empty_table
+from shelfwright.storage import Folder
 
 # A worker's file is called output_<n>.txt, or lies directly in a folder called process_no=<n>.
 _WORKER_IN_PATH = r"/(?:process_no=(?=\d+/)|output_(?=\d+\.txt$))(\d+)(?:/[^/]+|\.txt)$"

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwright.operators.keyed import first_per_key
+from shelfwright.scaling.keyed import first_per_key
 from shelfwright.schema import TABLE_SCHEMAS
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 
 # An upsert table is rewritten as a whole once it consists of this many parts.
 MAX_PARTS = 32
@@ -71,6 +71,11 @@ class BatchTable:
         """The rows of all batches."""
         return self._read_parts(self.folder.names("batch-"))
 
+    def read_before(self, batch_id: int) -> DataFrame | None:
+        """The rows of the batches before this one, if there were any."""
+        earlier = self._parts_before(batch_id)
+        return self._read_parts(earlier) if earlier else None
+
     def _publish(self, rows: DataFrame, name: str) -> DataFrame:
         if (self.folder / name).exists():
             # The state store only commits a repeated batch if its rows are consumed.
@@ -115,7 +120,8 @@ class UpsertTable(BatchTable):
         name, changes = f"batch-{batch_id:012d}", rows.withColumn("_batch", F.expr(f"{batch_id}L"))
         earlier = self._current(self._parts_before(batch_id))
         if len(earlier) >= self.max_parts:
-            name, changes = f"{name}-full", self._latest(changes.unionByName(self._read_parts(earlier)))
+            name += "-full"
+            changes = self._latest(changes.unionByName(self._read_parts(earlier)))
         return self._publish(changes, name).where(f"_batch = {batch_id}").drop("_batch")
 
     def read(self) -> DataFrame:
@@ -129,4 +135,5 @@ class UpsertTable(BatchTable):
     @staticmethod
     def _current(names: list[str]) -> list[str]:
         """The last part that holds the whole table, and the changes since."""
-        return names[max((at for at, name in enumerate(names) if name.endswith("-full")), default=0) :]
+        start = max((at for at, name in enumerate(names) if name.endswith("-full")), default=0)
+        return names[start:]

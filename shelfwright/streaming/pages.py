@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.cards import on_sale, scan_pages
 from shelfwright.operators.fetches import describe_fetches, page_progress, search_progress
-from shelfwright.operators.keyed import salted_join
-from shelfwright.operators.pages import FAILED_STATES, LOST_SESSION_STATES, lost_sessions, with_state
+from shelfwright.operators.pages import (
+    FAILED_STATES,
+    LOST_SESSION_STATES,
+    lost_sessions,
+    with_state,
+)
+from shelfwright.scaling.keyed import salted_join
 from shelfwright.schema import RECORD_FIELDS
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 from shelfwright.streaming.first_arrivals import count_arrivals, first_arrivals
 from shelfwright.streaming.job import BatchTable, StreamJob, SummaryTable, UpsertTable
 
@@ -45,10 +50,13 @@ class PageHarvest(_NewPagesJob):
         self.rejects = BatchTable(folder / "rejects")
 
     def store_new(self, pages: DataFrame, batch_id: int) -> None:
-        scan = scan_pages(with_state(pages), "fetched_at")
         columns = ("page_id", "card_no", "process_no", "fetched_at", *RECORD_FIELDS)
-        self.records.write(on_sale(scan).select(*columns), batch_id)
-        self.rejects.write(lost_sessions(scan), batch_id)
+        scan = scan_pages(with_state(pages), "fetched_at").persist()
+        try:
+            self.records.write(on_sale(scan).select(*columns), batch_id)
+            self.rejects.write(lost_sessions(scan), batch_id)
+        finally:
+            scan.unpersist()
 
     def read(self) -> DataFrame:
         return self.records.read()
@@ -141,7 +149,9 @@ class SearchCompletion(StreamJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         touched = self.pages.write(changes, batch_id).select("search_key").distinct()
-        pages = salted_join(self.pages.read(), touched, ["search_key"], "left_semi", spread_by="page_no")
+        pages = salted_join(
+            self.pages.read(), touched, ["search_key"], "left_semi", spread_by="page_no"
+        )
         self.searches.write(search_progress(pages), batch_id)
 
     def read(self) -> DataFrame:

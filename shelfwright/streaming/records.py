@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwright.functions.charsets import CP932, allow_japanese_charsets
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.cleaning import clean_records, has_code, keep_profitable
+from shelfwright.operators.dedup import keep_first
+from shelfwright.operators.delta import part_numbers, with_unknown_part
 from shelfwright.operators.lines import format_lines
 from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import Folder, materialize
 from shelfwright.sources.worker_files import read_worker_files, write_worker_files
+from shelfwright.storage import Folder, materialize
 from shelfwright.streaming.first_arrivals import count_arrivals, first_arrivals
 from shelfwright.streaming.job import BatchTable, StreamJob, UpsertTable
 
@@ -70,12 +72,8 @@ class FirstSeenJans(StreamJob):
         super().__init__(folder)
         self.records = BatchTable(folder / "records")
 
-    def candidates(self, stream: DataFrame) -> DataFrame:
-        """The records that compete for being their JAN's first."""
-        return stream.withColumn("jan", or_empty("jan"))
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_arrivals(self.candidates(stream), "jan")
+        return count_arrivals(stream.withColumn("jan", or_empty("jan")), "jan")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         self.records.write(first_arrivals(changes, "jan", "ingest_seq"), batch_id)
@@ -84,17 +82,31 @@ class FirstSeenJans(StreamJob):
         return self.records.read()
 
 
-class NewProducts(FirstSeenJans):
-    """Announce each JAN once, with its first sellable record whose part number is new."""
+class NewProducts(StreamJob):
+    """Announce each JAN once, with its first sellable record whose part number is new.
+
+    Every batch is joined with the snapshot anyway, so the far smaller table of announcements serves
+    as the job's memory.
+    """
 
     def __init__(self, folder: Folder, snapshot: DataFrame):
         super().__init__(folder)
-        self.snapshot = snapshot
+        self.known_parts = materialize(part_numbers(snapshot))
+        self.products = BatchTable(folder / "products")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where("part_no != ''")
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        unknown = with_unknown_part(changes, self.known_parts, spread_by="ingest_seq")
+        sellable = keep_profitable(clean_records(unknown)).select("ingest_seq", *CATALOG_FIELDS)
+        new = keep_first(sellable, "ingest_seq")
+        if (announced := self.products.read_before(batch_id)) is not None:
+            new = new.join(announced, "jan", "left_anti")
+        self.products.write(new.select(sellable.columns), batch_id)
 
-    def candidates(self, stream: DataFrame) -> DataFrame:
-        known = materialize(self.snapshot.select("part_no").distinct())
-        unknown = stream.where("part_no != ''").join(known, "part_no", "left_anti")
-        return keep_profitable(clean_records(unknown)).select("ingest_seq", *CATALOG_FIELDS)
+    def read(self) -> DataFrame:
+        return self.products.read()
 
 
 class LatestOffers(StreamJob):

@@ -1,14 +1,16 @@
 """The Spark session and the table folders that the tests run on."""
 
 import os
+from collections.abc import Iterator
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from shelfwright.session import build_session
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 from tests.odd_tables import odd_tables
-from tests.support import Tables, write_tables
+from tests.support import Tables, as_on_large_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,10 +39,12 @@ def odd(tmp_path_factory) -> Tables:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(params=["crawl", "odd"])
-def tables(request) -> Tables:
-    """Each of the two crawls in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["crawl", "odd", "odd-as-large"])
+def tables(request, spark) -> Iterator[Tables]:
+    """Each crawl in turn, and the awkward one again with the plans that large data gets."""
+    name, _, large = request.param.partition("-as-")
+    with as_on_large_data(spark) if large else nullcontext():
+        yield request.getfixturevalue(name)
 
 
 @pytest.fixture

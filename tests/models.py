@@ -35,7 +35,9 @@ def _digits(text: str) -> str:
 
 
 def clean(record: dict) -> dict:
-    text = {f: (record.get(f) or "").replace("\n", "\u3000").replace("\r", "") for f in RECORD_FIELDS}
+    text = {
+        f: (record.get(f) or "").replace("\n", "\u3000").replace("\r", "") for f in RECORD_FIELDS
+    }
     price, cost = text["list_price"].replace(",", ""), text["cost"].replace(",", "")
     if "OPEN" in price or price in ("", "0", " ", "\u3000", "ー", "-", "－"):
         price = "999999"
@@ -91,7 +93,10 @@ def exported(records: Iterable[dict], *order: str, margin_test: bool) -> list[di
         if not margin_test or passes(row)
     )
     return [
-        {f: within(row[f], "shift_jis") if isinstance(row[f], str) else row[f] for f in CATALOG_FIELDS}
+        {
+            f: within(row[f], "shift_jis") if isinstance(row[f], str) else row[f]
+            for f in CATALOG_FIELDS
+        }
         for row in rows
     ]
 
@@ -123,7 +128,9 @@ def read_line(row: dict) -> dict:
     amounts = fields[3 : image - 2]
     joins = [is_group(field) and before != "000" for before, field in pairwise(amounts[:-1])]
     cut = [*joins, False].index(False) + 1
-    price, cost = "".join(amounts[:cut]), amounts[cut] + "".join(filter(is_group, amounts[cut + 1 :]))
+    price, cost = "".join(amounts[:cut]), amounts[cut] + "".join(
+        filter(is_group, amounts[cut + 1 :])
+    )
     values = [*fields[:3], price or None, cost or None, *fields[image - 2 : image + 4]]
     return {**result, **dict(zip(RECORD_FIELDS, values)), "amounts": amounts}
 

@@ -23,11 +23,17 @@ FIELD_VALUES = {
         *("", "ab", "\u3000\xa0 前後 \u3000", "後\u3000 ", "棚－白【受注生産】", "受注\r生産", 'ペン,赤 3.5"'),
         *("①髙～é🌸𠮷™", "a\\b\u2015c?", "行\n行", "長い" * 700),
     ],
-    "list_price": ["", "0", "00", "OPEN価格", "open", "ー", "1,200円", "￥980", "１２", "9" * 22, "\n", "."],
-    "cost": ["", "-", "0", "-0", "12d", "nan", "1_000", " 7 ", "1e3", ".5", "5.", "1,200", "+3", "7\n"],
+    "list_price": [
+        "", "0", "00", "OPEN価格", "open", "ー", "1,200円", "￥980", "１２", "9" * 22, "\n", "."
+    ],
+    "cost": [
+        "", "-", "0", "-0", "12d", "nan", "1_000", " 7 ", "1e3", ".5", "5.", "1,200", "+3", "7\n"
+    ],
     "order_unit": ["", "1", "01", "02", "10個", "２", "1箱(12本)", "1,000枚", "9" * 30],
     "stock": ["", "取寄品", "取寄品 ", "取寄品\r", "在庫なし", "１２", "⑫箱", "3①", "㎡", "1,200", "9" * 20],
-    "image_url": ["", "/img/0.jpg", "/img/.jpg?v=1", "/img/10.jpg", "/a b.jpg", "/a\tb.jpg", "/1.JPG"],
+    "image_url": [
+        "", "/img/0.jpg", "/img/.jpg?v=1", "/img/10.jpg", "/a b.jpg", "/a\tb.jpg", "/1.JPG"
+    ],
     "item_url": ["", "https://shop.example/item?code=1&ref=<a>"],
     "maker": ["", "大\n手", *MAKERS],
     "order_no": ["", "1", "01"],
@@ -85,7 +91,9 @@ def _line(rng: Random) -> bytes:
 def _search(rng: Random) -> str:
     spell = rng.choice([quote_plus, quote_plus, quote, str, lambda text: quote(quote(text))])
     pairs = [f"maker_name={spell(rng.choice(MAKERS))}"]
-    bounds = ["0", "50", "51", "300", "301", "1200", "10000000", "10000050", "9" * 19, "１", "-1", ""]
+    bounds = [
+        "0", "50", "51", "300", "301", "1200", "10000000", "10000050", "9" * 19, "１", "-1", ""
+    ]
     options = {
         "base_price_over": bounds,
         "base_price_under": bounds,
@@ -94,7 +102,9 @@ def _search(rng: Random) -> str:
     }
     for name in list(options)[: rng.choice([0, 0, 1, 2, 2, 3, 4])]:
         pairs.append(f"{name}={spell(rng.choice(options[name]))}")
-    extras = ["page=1", "page=2", "page=3", "page=0", "page=x", "memo=50%", "m=%FFa", "x", "homepage=1"]
+    extras = [
+        "page=1", "page=2", "page=3", "page=0", "page=x", "memo=50%", "m=%FFa", "x", "homepage=1"
+    ]
     pairs += rng.sample(extras, rng.choice([0, 0, 1]))
     rng.shuffle(pairs)
     others = ["HTTPS://shop.example/filtering_search;s=1?", "https://shop.example/search_error?"]
@@ -116,7 +126,9 @@ def card_html(record: dict, button: str = "カートに入れる") -> str:
     return "".join(
         [
             '<div title="a>b" class="is_new bl_item-area">',
-            optional("image_url", '<figure class="el_item-img"><img data-src="x" src="{}"></figure>'),
+            optional(
+                "image_url", '<figure class="el_item-img"><img data-src="x" src="{}"></figure>'
+            ),
             '<section class="bl_item-spec"><h2 class="el_lv02headline-ver03">\n&nbsp;',
             optional("maker", "<span>{}</span>／") + optional("name", "{}") + "\n</h2>",
             optional("item_url", '<a href="{}">詳細</a>'),
@@ -134,7 +146,8 @@ def page_html(cards: str = "", counter: str = "", notice: str = "", dialog: str
     """A result page, with look-alikes of a card and of a card's picture around its cards."""
     return (
         f'<html><body><div class="bl_coment-wrap"><ul><li>{notice}</li><li>ログアウトしました</li>'
-        f'</ul></div><div class="bl_item-area-list"><div class="bl_hit-count">{counter}</div>{cards}'
+        '</ul></div><div class="bl_item-area-list">'
+        f'<div class="bl_hit-count">{counter}</div>{cards}'
         f'</div><figure class="el_item-img"><img src="/img/ad.jpg"></figure>{dialog}</body></html>'
     )
 
@@ -180,17 +193,25 @@ def _listing(rng: Random, listing_id: int) -> dict:
     return {
         "listing_id": listing_id,
         "maker": rng.choice([*MAKERS[:9], None, "", f"小{rng.randrange(12)}"]),
-        "part_no": rng.choice(["AB-1", "AB-1", "A", "AA9", "ab", "", None, f"Z{rng.randrange(99)}"]),
-        "name": rng.choice(["あい あ", "あ", "あん🌸", "ぁがア", "", None, chr(rng.randrange(0x3041, 0x3094))]),
+        "part_no": rng.choice(
+            ["AB-1", "AB-1", "A", "AA9", "ab", "", None, f"Z{rng.randrange(99)}"]
+        ),
+        "name": rng.choice(
+            ["あい あ", "あ", "あん🌸", "ぁがア", "", None, chr(rng.randrange(0x3041, 0x3094))]
+        ),
         "base_price": rng.choice([500, 500, rng.randrange(301, 700), rng.choice(edges)]),
         "discontinued": rng.choice([True, False, False, None]),
     }
 
 
 def _list_line(rng: Random, kind: str, searches: list[str]) -> str:
-    entry = rng.choice(searches if kind == "done_urls" else MAKERS[6:10] + ["小1", "小2", "007", "NA"])
+    entry = rng.choice(
+        searches if kind == "done_urls" else MAKERS[6:10] + ["小1", "小2", "007", "NA"]
+    )
     quoted = '"' + entry.replace('"', '""') + '"'
-    return rng.choice([quoted, quoted, entry, "", '""', f",{quoted},x", quoted[:-1], f' "a",\\"b,{entry}'])
+    return rng.choice(
+        [quoted, quoted, entry, "", '""', f",{quoted},x", quoted[:-1], f' "a",\\"b,{entry}']
+    )
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:

@@ -14,8 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfwright.scaling import keyed
 from shelfwright.schema import TABLE_SCHEMAS
-from shelfwright.sources.storage import Folder
+from shelfwright.storage import Folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -108,6 +109,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def as_on_large_data(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the plans of large ones: many tasks, salted keys, no broadcasts."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large), patch.object(keyed, "ROWS_PER_SALT", 5):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

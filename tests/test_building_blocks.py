@@ -6,12 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.operators.components import connected_components
-from shelfwright.operators.keyed import first_per_key, salted_join
-from shelfwright.operators.ordering import blocks_of, with_running_total
-from shelfwright.operators.rows import repeat_numbered
+from shelfwright.scaling.components import connected_components
+from shelfwright.scaling.keyed import first_per_key, salted_join
+from shelfwright.scaling.ordering import blocks_of, with_running_total
+from shelfwright.scaling.rows import repeat_numbered
 from tests import models
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import as_on_large_data, assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -23,7 +23,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     lookup = spark.range(120).selectExpr("int(nullif(id % 60, 9)) AS key", "id AS value")
-    result = salted_join(skewed, lookup, ["key"], how, spread_by="id", rows_per_salt=15)
+    with as_on_large_data(spark):
+        result = salted_join(skewed, lookup, ["key"], how, spread_by="id", rows_per_salt=15)
     assert_same_rows(result, rows_of(skewed.join(lookup, "key", how)))
 
 
@@ -72,5 +73,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finish_links):
     star = [(100, leaf) for leaf in range(101, 160)]
     links = [*zip(chain, chain[1:]), *star, (-1, -2), (-2, -3), (-3, -1), (-2, -1), (500, 500)]
     labels = connected_components(spark.createDataFrame(links, "a long, b long"), finish_links)
-    found = [sorted(r["node"] for r in rows) for rows in models.grouped(rows_of(labels), "label").values()]
+    found = [
+        sorted(r["node"] for r in rows)
+        for rows in models.grouped(rows_of(labels), "label").values()
+    ]
     assert sorted(found) == [[-3, -2, -1], list(range(40)), list(range(100, 160))]

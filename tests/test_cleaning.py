@@ -11,7 +11,7 @@ from shelfwright.queries import catalog, sql
 from shelfwright.shop import Shop
 from shelfwright.sources.tables import read_table
 from tests import models
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import as_on_large_data, assert_same_rows, frame, rows_of, settings
 
 CASES = [
     ({"jan": "JAN:49 01\u300023"}, {"jan": "0000000490123"}),
@@ -45,9 +45,13 @@ def records(spark, rows: list[dict]):
 
 
 def test_field_rules(spark):
-    cleaned = rows_of(clean_records(records(spark, [raw for raw, _ in CASES])).orderBy("ingest_seq"))
+    cleaned = rows_of(
+        clean_records(records(spark, [raw for raw, _ in CASES])).orderBy("ingest_seq")
+    )
     expected = [wanted for _, wanted in CASES]
-    assert [{name: row[name] for name in wanted} for row, wanted in zip(cleaned, expected)] == expected
+    assert [
+        {name: row[name] for name in wanted} for row, wanted in zip(cleaned, expected)
+    ] == expected
 
 
 def test_all_records_against_the_python_model(spark, tables):
@@ -75,7 +79,12 @@ def test_zero_cost_is_only_rejected_on_request(spark, odd):
 
 @pytest.mark.parametrize(
     "policy, kept",
-    [("first", [0, 1, 3, 5, 7]), ("prefer_lot", [0, 1, 4, 5, 7]), ("strict", [0, 3, 7]), ("legacy", [0, 1, 7])],
+    [
+        ("first", [0, 1, 3, 5, 7]),
+        ("prefer_lot", [0, 1, 4, 5, 7]),
+        ("strict", [0, 3, 7]),
+        ("legacy", [0, 1, 7]),
+    ],
 )
 def test_duplicate_policies(spark, policy, kept):
     rows = [
@@ -89,10 +98,11 @@ def test_duplicate_policies(spark, policy, kept):
     assert sorted(row["ingest_seq"] for row in rows_of(result)) == kept
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7200, 10**10])
-def test_price_history_does_not_depend_on_the_slices(spark, odd, slice_seconds):
-    history = price_history(clean_records(read_table(spark, odd.dir, "raw_records")), slice_seconds)
-    assert_same_rows(history, odd.sql(sql.statement("price_history")))
+@pytest.mark.parametrize("slices", ["1", "7", "300"])
+def test_price_history_does_not_depend_on_the_slices(spark, odd, slices):
+    clean = clean_records(read_table(spark, odd.dir, "raw_records"))
+    with as_on_large_data(spark), settings(spark, {"spark.sql.shuffle.partitions": slices}):
+        assert_same_rows(price_history(clean), odd.sql(sql.statement("price_history")))
 
 
 def test_charset_loss(spark, tables):

@@ -71,7 +71,9 @@ def test_every_sellable_product_with_a_cost_gets_a_price(spark, tables):
 
 
 def test_estimated_prices_halve_the_baselines_error(spark, crawl, tmp_path):
-    roles = models.grouped(rows_of(estimates.open_price_estimate(spark, crawl.dir, str(tmp_path))), "role")
+    roles = models.grouped(
+        rows_of(estimates.open_price_estimate(spark, crawl.dir, str(tmp_path))), "role"
+    )
     ratio = median(row["list_price"] / row["cost"] for row in roles["train"])
     baseline = median(abs(row["cost"] * ratio / row["list_price"] - 1) for row in roles["test"])
     error = median(abs(row["estimated_price"] / row["list_price"] - 1) for row in roles["test"])
@@ -92,7 +94,9 @@ def test_every_product_gets_a_maker_from_the_train_rows(spark, tables):
 
 
 def test_most_held_out_makers_are_named_correctly(spark, crawl, tmp_path):
-    tests = rows_of(estimates.maker_imputation(spark, crawl.dir, str(tmp_path)).where("role = 'test'"))
+    tests = rows_of(
+        estimates.maker_imputation(spark, crawl.dir, str(tmp_path)).where("role = 'test'")
+    )
     accuracy = mean(row["predicted_maker"] == row["maker"] for row in tests)
     assert accuracy >= 0.9
     assert reported(tmp_path)["accuracy"] == pytest.approx(accuracy)
@@ -105,7 +109,9 @@ def test_every_listing_gets_a_risk(spark, tables):
 
 
 def test_held_out_discontinued_listings_rank_higher(spark, crawl, tmp_path):
-    tests = rows_of(estimates.discontinued_risk(spark, crawl.dir, str(tmp_path)).where("role = 'test'"))
+    tests = rows_of(
+        estimates.discontinued_risk(spark, crawl.dir, str(tmp_path)).where("role = 'test'")
+    )
     gone, kept = ([r["risk"] for r in tests if r["discontinued"] is kind] for kind in (True, False))
     auc = mean((a > b) + (a == b) / 2 for a in gone for b in kept)
     assert auc >= 0.75

@@ -46,7 +46,8 @@ def test_decoding_drops_what_python_drops_for_every_pair_of_bytes(spark):
     # Python gives the five bytes that CP932 leaves undefined a meaning of its own.
     undefined = re.compile("[\x80\uf8f0-\uf8f3]")
     expected = [undefined.sub("", value.decode("cp932", "ignore")) for value in values]
-    assert evaluate(spark, charsets.decode_dropping(F.col("value"), charsets.CP932), values) == expected
+    decoded = charsets.decode_dropping(F.col("value"), charsets.CP932)
+    assert evaluate(spark, decoded, values) == expected
 
 
 def test_a_very_long_line_is_decoded_whole(spark):
@@ -59,7 +60,9 @@ def test_a_very_long_line_is_decoded_whole(spark):
 def test_shift_jis_keeps_exactly_what_comes_back_from_it(spark):
     everything = "".join(EVERY_CHARACTER)
     kept = charsets.keep_encodable(F.col("value"), charsets.SHIFT_JIS)
-    assert evaluate(spark, kept, [everything, None]) == [models.within(everything, "shift_jis"), None]
+    assert evaluate(spark, kept, [everything, None]) == [
+        models.within(everything, "shift_jis"), None
+    ]
 
 
 def test_csv_fields_agree_with_the_csv_module(spark):
@@ -71,8 +74,12 @@ def test_csv_fields_agree_with_the_csv_module(spark):
 def test_url_normalisation_agrees_with_urllib(spark):
     escapes = ["%", "%2", "%25", "%2B", "%26", "%3d", "%E3%81", "%82", "%FF", "%ED%A0%80", "%F0%9F"]
     pieces = [*"aabB==&&&+ *~?#;/あｚ🌸", "page", "a=", "b=", *escapes, "%C0", "%E0%80", "%F4%90"]
-    addresses = ["HTTP://H.example/a;x/b;y;z", "https://h.example;x", "https://h.example/", "/p;q", ""]
-    values = [f"{addresses[at % 5]}?{query}" for at, query in enumerate(random_texts(pieces, longest=24))]
+    addresses = [
+        "HTTP://H.example/a;x/b;y;z", "https://h.example;x", "https://h.example/", "/p;q", ""
+    ]
+    values = [
+        f"{addresses[at % 5]}?{query}" for at, query in enumerate(random_texts(pieces, longest=24))
+    ]
     values += [*addresses, "https://h.example/a#b?c=d", None]
     url = F.col("value")
     normal = evaluate(spark, urls.normal_url(url, urls.parameters(url)), values)
@@ -110,4 +117,5 @@ def test_attributes(spark):
         '<img src="">': "",
         '<img srcset="no">': None,
     }
-    assert evaluate(spark, html.attribute(F.col("value"), "src"), list(cases)) == list(cases.values())
+    source = html.attribute(F.col("value"), "src")
+    assert evaluate(spark, source, list(cases)) == list(cases.values())

@@ -16,8 +16,8 @@ from shelfwright.schema import RECORD_SCHEMA
 from shelfwright.sources.export import read_export
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import VersionedTable, read_pages
+from shelfwright.storage import Folder
 from tests import models
 from tests.odd_tables import SEARCH, START, card_html, page_html
 from tests.support import assert_same_rows, frame, rows_of, stop_before_publishing, write_tables
@@ -40,7 +40,9 @@ def exports_in(folder: Folder) -> list[Folder]:
 
 
 def product_page(page_id: int, url: str, jan: str, **parts: str) -> dict:
-    card = card_html({"jan": jan, "name": "棚", "list_price": "9", "cost": "5", "image_url": "/1.jpg"})
+    card = card_html(
+        {"jan": jan, "name": "棚", "list_price": "9", "cost": "5", "image_url": "/1.jpg"}
+    )
     where = {"page_id": page_id, "process_no": 0, "request_url": url, "landed_url": url}
     return {**where, "fetched_at": START, "html": page_html(card, **parts)}
 
@@ -49,7 +51,9 @@ def test_refresh(tables, folder):
     run = run_with_output(folder, tables["worker_lines"])
     records = models.parsed(tables["worker_lines"])
     delivered = refresh_catalog(run.output, run.snapshot, run.root)
-    assert_same_rows(delivered, models.exported(records, "process_no", "line_id", margin_test=False))
+    assert_same_rows(
+        delivered, models.exported(records, "process_no", "line_id", margin_test=False)
+    )
     assert_same_rows(VersionedTable(run.snapshot, RECORD_SCHEMA).read(), records)
 
 
@@ -88,7 +92,9 @@ def test_exports_from_records_and_pages_and_their_difference(spark, tables, fold
     assert_same_rows(catalog.export_csv(spark, tables.dir, folder.path), new)
     older, newer = exports_in(folder)
     known = {row["part_no"] for row in old}
-    assert_same_rows(diff_exports(older, newer, folder), [r for r in new if r["part_no"] not in known])
+    assert_same_rows(
+        diff_exports(older, newer, folder), [r for r in new if r["part_no"] not in known]
+    )
     assert diff_exports(newer, newer, folder).count() == 0
 
 
@@ -138,7 +144,8 @@ def test_a_search_stays_open_until_its_lost_page_is_fetched_again(spark, folder,
     ]
     harvest_pages(run, frame(spark, "result_pages", fetched))
     assert Progress.of_run(run).done_urls.count() == 0
-    assert pq.read_table(tmp_path / "current/harvest/pass-000001/refetch")["page_id"].to_pylist() == [2]
+    refetch = pq.read_table(tmp_path / "current/harvest/pass-000001/refetch")
+    assert refetch["page_id"].to_pylist() == [2]
 
     fetched.append(product_page(3, url + "&page=2", "2", counter="全2件 2/2"))
     records = harvest_pages(run, frame(spark, "result_pages", fetched))
@@ -152,7 +159,9 @@ def test_a_resumed_run_gives_the_same_result_after_a_stop_at_every_step(spark, o
     run.state.mark_interrupted()
 
     def resume():
-        return run_crawl(run, read_pages(spark, odd.dir), inherited=Progress.of_tables(spark, odd.dir))
+        return run_crawl(
+            run, read_pages(spark, odd.dir), inherited=Progress.of_tables(spark, odd.dir)
+        )
 
     for step in ("/harvest/", "/output/", "/done_urls/", "/snapshot/", "/csv/"):
         with stop_before_publishing(step):
@@ -187,11 +196,15 @@ def test_refresh_from_the_command_line_with_another_policy(odd, folder, tmp_path
     run = run_with_output(folder / "run", odd["worker_lines"])
     places = {"worker-files": run.output, "snapshot": run.snapshot, "exports": run.root}
     cli.main(["refresh", f"--dedup={policy}", *(f"--{k}={v.path}" for k, v in places.items())])
-    parsed = sorted(models.parsed(odd["worker_lines"]), key=lambda r: (r["process_no"], r["line_id"]))
+    parsed = sorted(
+        models.parsed(odd["worker_lines"]), key=lambda r: (r["process_no"], r["line_id"])
+    )
     records = [{**record, "ingest_seq": seq} for seq, record in enumerate(parsed)]
     tables = write_tables(tmp_path / "tables", raw_records=records, prior_snapshot=[])
     [export] = exports_in(run.root)
-    assert_same_rows(read_export(export).select("jan", "stock"), tables.sql(sql.statement(f"dedup_{policy}")))
+    assert_same_rows(
+        read_export(export).select("jan", "stock"), tables.sql(sql.statement(f"dedup_{policy}"))
+    )
 
 
 def test_a_query_from_the_command_line(spark, odd, tmp_path, capsys):

@@ -78,3 +78,15 @@ def test_a_record_without_commas_survives_being_written_and_parsed(spark):
     written = format_lines(frame(spark, "raw_records", [record]))
     read = parse_lines(written.selectExpr("ingest_seq AS line_id", "process_no", "line"))
     assert_same_rows(read, [{**record, "line_id": 1}])
+
+
+def test_what_the_line_format_loses(spark, tables):
+    expected = []
+    for record in tables["raw_records"]:
+        text = models.line_text(record)
+        read = models.read_line({"line": text.encode("cp932")})
+        if fate := "line_break" if "\n" in text else read["reason"]:
+            expected.append({**record, "fate": fate, "altered_fields": None})
+        elif altered := [f for f in RECORD_FIELDS if (read[f] or "") != (record[f] or "")]:
+            expected.append({**record, "fate": "altered", "altered_fields": ",".join(altered)})
+    assert_same_rows(lines.line_format_loss(spark, tables.dir), expected)

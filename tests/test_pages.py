@@ -112,8 +112,10 @@ def test_reconciliation(spark, tables):
         announced = [None, *(p["total_hits"] for p in kept if p["total_hits"] is not None)][-1]
         if announced is None:
             verdict = "unknown"
+        elif cards == announced:
+            verdict = "complete"
         else:
-            verdict = "complete" if cards == announced else "short" if cards < announced else "surplus"
+            verdict = "short" if cards < announced else "surplus"
         row = {"pages_kept": len(kept), "cards": cards, "announced": announced, "verdict": verdict}
         expected.append({"search_key": key, **row})
     assert_same_rows(pages.search_reconcile(spark, tables.dir), expected)
@@ -126,5 +128,7 @@ def test_discontinued_products(spark, tables):
     for seen in models.grouped(cards, "order_no").values():
         on_sale = max((card["fetched_at"] for card in seen if card["status"] == "選択"), default=None)
         if seen[-1]["status"] == "廃番":
-            expected.append({**seen[-1], "seen_at": seen[-1]["fetched_at"], "last_on_sale_at": on_sale})
+            expected.append(
+                {**seen[-1], "seen_at": seen[-1]["fetched_at"], "last_on_sale_at": on_sale}
+            )
     assert_same_rows(pages.discontinued_products(spark, tables.dir), expected)

@@ -1,6 +1,7 @@
 """The plans that SQL cannot state, and the planning parameters."""
 
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -19,7 +20,9 @@ def test_the_price_ladder():
     assert price_ladder() == [(low + 1, high) for low, high in pairwise([-1, *ends])]
 
 
-@pytest.mark.parametrize("name, cap", [("search_plan", 2), ("search_plan", 150), ("plan_uncovered", 150)])
+@pytest.mark.parametrize(
+    "name, cap", [("search_plan", 2), ("search_plan", 150), ("plan_uncovered", 150)]
+)
 def test_other_caps(spark, odd, name, cap):
     expected = odd.sql(re.sub(r"\b20\b", str(cap), sql.statement(name)))
     assert_same_rows(getattr(planning, name)(spark, odd.dir, cap), expected)
@@ -51,7 +54,9 @@ def test_the_walk_tiles_every_over_full_kana_search(spark, tables):
     walked = rows_of(planning.adaptive_band_walk(spark, tables.dir).orderBy("range_no"))
     walks = models.grouped(walked, "maker", "band_lo", "band_hi", "part_char", "kana")
     over_full = (row for row in tables.sql(sql.statement("kana_split")) if row["over_full"])
-    assert set(walks) == set(models.grouped(over_full, "maker", "price_lo", "price_hi", "part_char", "kana"))
+    assert set(walks) == set(
+        models.grouped(over_full, "maker", "price_lo", "price_hi", "part_char", "kana")
+    )
     listings = models.grouped(tables["site_listings"], "maker")
     for (maker, low, high, char, kana), ranges in walks.items():
         prices = [
@@ -59,7 +64,8 @@ def test_the_walk_tiles_every_over_full_kana_search(spark, tables):
             for row in listings[maker]
             if char in (row["part_no"] or "") and kana in (row["name"] or "")
         ]
-        assert [r["price_lo"] for r in ranges] + [high + 1] == [low] + [r["price_hi"] + 1 for r in ranges]
+        starts, ends = [r["price_lo"] for r in ranges], [r["price_hi"] + 1 for r in ranges]
+        assert [*starts, high + 1] == [low, *ends]
         for row in ranges:
             hits = sum(p is not None and row["price_lo"] <= p <= row["price_hi"] for p in prices)
             assert (row["hits"], row["over_full"]) == (hits, hits > 20)
@@ -78,6 +84,26 @@ def test_the_walk_halves_then_widens_by_cubes_and_cuts_by_squares(spark):
     ]
 
 
+def test_trial_and_error_tries_every_refinement_of_an_over_full_search(spark, tables):
+    def per_maker(statement: str) -> Counter:
+        rows = tables.sql(sql.statement(statement))
+        return Counter(row["maker"] for row in rows if row["hits"] > 20)
+
+    bands, chars = per_maker("price_band_counts"), per_maker("part_char_split")
+    walks = models.grouped(rows_of(planning.adaptive_band_walk(spark, tables.dir)), "maker")
+    expected = []
+    for maker, listings in models.grouped(tables["site_listings"], "maker").items():
+        levels = {
+            "band_requests": 9 * (len(listings) > 20),
+            "char_requests": 36 * bands[maker],
+            "kana_requests": 48 * chars[maker],
+            "walk_requests": sum(row["requests"] for row in walks.get(maker, [])),
+        }
+        if maker is not None:
+            expected.append({"maker": maker, **levels, "requests": 1 + sum(levels.values())})
+    assert_same_rows(planning.trial_search_requests(spark, tables.dir), expected)
+
+
 def assert_balanced(assigned: list[dict], workers: int) -> None:
     total = sum(row["listings"] for row in assigned)
     for worker, makers in models.grouped(assigned, "worker").items():

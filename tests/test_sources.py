@@ -16,9 +16,9 @@ from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.export import RepeatedJanError, read_export, write_export
 from shelfwright.sources.lists import read_list, read_list_lines
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.storage import materialize, shared_folder
 from shelfwright.sources.tables import VersionedTable
 from shelfwright.sources.worker_files import read_worker_files, write_worker_files
+from shelfwright.storage import materialize, shared_folder
 from tests.support import (
     assert_same_rows,
     frame,
@@ -44,7 +44,9 @@ def text_of(export) -> str:
 
 
 def test_export_format(spark, folder):
-    record = {"jan": "7", "part_no": " 007", "name": 'a,3.5"①\u2015\\', "list_price": "応相談", "cost": "-"}
+    record = {
+        "jan": "7", "part_no": " 007", "name": 'a,3.5"①\u2015\\', "list_price": "応相談", "cost": "-"
+    }
     export = write_export(catalog(spark, record), folder, RUN_TIME)
     assert export.path == f"{folder.path}/csv/20240305/060708000009.csv"
     assert text_of(export) == f'{HEADER}\n 007,0000000000007,"a,3.5""\u2015\\",応相談,-1,,,,0,0,,,,\n'
@@ -84,7 +86,9 @@ def test_an_export_is_read_by_its_headers(folder, tmp_path):
 
 
 def test_worker_files_keep_their_order_across_splits(spark, folder, tmp_path):
-    written = {worker: [b"%d\x83\r" % n for n in range(size)] for worker, size in ((2, 300), (10, 3000))}
+    written = {
+        worker: [b"%d\x83\r" % n for n in range(size)] for worker, size in ((2, 300), (10, 3000))
+    }
     for worker, lines in written.items():
         (tmp_path / f"output_{worker}.txt").write_bytes(b"\n".join(lines))
     (tmp_path / "output_2_backup.txt").write_bytes(b"not a worker's output\n")
@@ -101,14 +105,20 @@ def test_written_worker_files_read_back_byte_for_byte(spark, odd, folder):
         write_worker_files(lines, (folder / "out").path, "line_id")
     read = rows_of(read_worker_files(folder).orderBy("process_no", "line_id"))
     expected = sorted(odd["worker_lines"], key=lambda row: (row["process_no"], row["line_id"]))
-    assert [(r["process_no"], r["line"]) for r in read] == [(r["process_no"], r["line"]) for r in expected]
+    assert [(r["process_no"], r["line"]) for r in read] == [
+        (r["process_no"], r["line"]) for r in expected
+    ]
 
 
 def test_lists_with_and_without_a_header(folder, tmp_path):
-    (tmp_path / "list.csv").write_bytes('name\r\n007,x\r\n\r\n"表,""a"""\r\n NA \r\n'.encode("cp932"))
+    (tmp_path / "list.csv").write_bytes(
+        'name\r\n007,x\r\n\r\n"表,""a"""\r\n NA \r\n'.encode("cp932")
+    )
     first_column = rows_of(read_list(folder / "list.csv").orderBy("line_id"))
     assert [row["entry"] for row in first_column] == ["007", '表,"a"', " NA "]
-    fields = rows_of(list_entries(read_list_lines(folder / "list.csv")).orderBy("line_id", "field_no"))
+    fields = rows_of(
+        list_entries(read_list_lines(folder / "list.csv")).orderBy("line_id", "field_no")
+    )
     assert [row["entry"] for row in fields] == ["name", "007", "x", '表,"a"', " NA "]
 
 

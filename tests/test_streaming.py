@@ -63,7 +63,10 @@ def cards_on_sale(tables: Tables) -> list[dict]:
 
 
 def hourly_counts(tables: Tables) -> list[dict]:
-    hours = ({**p, "hour": p["fetched_at"].replace(minute=0, second=0, microsecond=0)} for p in models.pages(tables))
+    hours = (
+        {**p, "hour": p["fetched_at"].replace(minute=0, second=0, microsecond=0)}
+        for p in models.pages(tables)
+    )
     return [
         {
             "process_no": worker,
@@ -122,7 +125,9 @@ def test_catching_up_with_a_whole_table(spark, crawl, query, model):
 )
 def test_pages_in_any_order_with_stops(spark, odd, folder, tmp_path, job, last_step, model):
     arriving = shuffled(odd["result_pages"])
-    result = run_with_stops(spark, job(folder / "job"), tmp_path, "result_pages", arriving, last_step)
+    result = run_with_stops(
+        spark, job(folder / "job"), tmp_path, "result_pages", arriving, last_step
+    )
     assert_same_rows(result, model(odd))
 
 
@@ -136,7 +141,10 @@ def test_harvest_stopped_between_its_two_tables(spark, odd, folder, tmp_path):
 
 def test_a_late_page_unites_two_sessions(spark, folder, tmp_path):
     def sessions_after(number: int, *minutes: int) -> list[int]:
-        rows = [{"page_id": m, "process_no": 0, "fetched_at": START + timedelta(minutes=m)} for m in minutes]
+        rows = [
+            {"page_id": m, "process_no": 0, "fetched_at": START + timedelta(minutes=m)}
+            for m in minutes
+        ]
         deliver(tmp_path, "result_pages", number, rows)
         result = streams.stream_worker_sessions(spark, str(tmp_path), (folder / "job").path)
         return [row["fetches"] for row in rows_of(result)]
@@ -153,7 +161,7 @@ def test_first_seen_jans_with_stops(spark, odd, folder, tmp_path):
 
 def test_new_products_with_stops(spark, odd, folder, tmp_path):
     job = records.NewProducts(folder / "job", read_table(spark, odd.dir, "prior_snapshot"))
-    result = run_with_stops(spark, job, tmp_path, "raw_records", in_sequence(odd), "records/batch")
+    result = run_with_stops(spark, job, tmp_path, "raw_records", in_sequence(odd), "products/batch")
     assert_same_rows(result, odd.sql(sql.statement("stream_new_products")))
 
 
