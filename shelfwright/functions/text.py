@@ -68,7 +68,7 @@ def whole_number(text: Column, max_digits: int) -> Column:
 
 def ngrams(text: Column, size: Column | int) -> Column:
     """The distinct runs of ``size`` consecutive code points."""
-    pattern = F.format_string("(?s)(?=(.{%d})).", F.lit(size))
+    pattern = F.concat(F.lit("(?s)(?=(.{"), F.lit(size), F.lit("}))."))
     return F.array_distinct(F.regexp_extract_all(text, pattern, 1))
 
 

@@ -7,6 +7,7 @@ from shelfwright.functions.text import or_empty
 from shelfwright.learning.holdout import role
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.ordering import with_running_total
+from shelfwright.storage import materialize
 
 # Every trait starts out with this many imaginary average listings, which mutes rare traits.
 PRIOR_LISTINGS = 20
@@ -40,7 +41,7 @@ def discontinuation_risk(listings: DataFrame) -> DataFrame:
     rate = train.selectExpr(f"({gone} + 1) / (count(*) + 2)").first()[0]
     prior = f"ln({rate / (1 - rate)}D)"
     odds = f"({gone} + {PRIOR_LISTINGS * rate}D) / ({kept} + {PRIOR_LISTINGS * (1 - rate)}D)"
-    evidence = (
+    evidence = materialize(
         traits.where("role = 'train'")
         .groupBy("trait")
         .agg(F.expr(f"bigint((ln({odds}) - {prior}) * {_EVIDENCE_SCALE}) AS evidence"))

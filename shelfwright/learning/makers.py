@@ -6,26 +6,33 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import fold
 from shelfwright.learning.holdout import HELD_OUT_JAN, role
 from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.storage import materialize
 
 # Votes are whole numbers, so that their sum does not depend on the order of addition.
 _VOTE_SCALE = 1_000_000
 
 
+def _with_clues(products: DataFrame) -> DataFrame:
+    """``clues``: hashes of the name's words, the part number's letters and its stem.
+
+    A word's ``kind`` is its length; the other two have kinds of their own.
+    """
+    folded = products.withColumns({field: fold(F.col(field)) for field in ("name", "part_no")})
+    parts = {
+        "words": F.array_distinct(F.regexp_extract_all("name", F.lit(r"\p{L}+"), 0)),
+        "series": F.regexp_extract("part_no", r"\p{L}+", 0),
+        "stem": F.regexp_extract("part_no", "(?s)^(.*)[0-9]{2}", 1),
+    }
+    texts = """transform(words, word -> struct(length(word) AS kind, word AS text))
+        || array(struct(-1 AS kind, series AS text), struct(-2 AS kind, stem AS text))"""
+    clues = f"""transform(filter({texts}, clue -> clue.text != ''),
+        clue -> struct(clue.kind AS kind, xxhash64(clue.text) AS clue))"""
+    return folded.withColumns(parts).withColumn("clues", F.expr(clues))
+
+
 def _clues(products: DataFrame) -> DataFrame:
-    """One row per product and clue: the name's words, the part number's letters and its stem."""
-    words = F.array_distinct(F.regexp_extract_all("name", F.lit(r"\p{L}+"), 0))
-    series = F.regexp_extract("part_no", r"\p{L}+", 0)
-    stem = F.regexp_extract("part_no", "(?s)^(.*)[0-9]{2}", 1)
-    clues = products.withColumns({"words": words, "series": series, "stem": stem}).selectExpr(
-        "jan",
-        "role",
-        "maker",
-        """inline(transform(words, word -> struct('word' || length(word) AS kind, word AS clue))
-                  || array(struct('series' AS kind, series AS clue),
-                           struct('stem' AS kind, stem AS clue)))""",
-    )
-    return clues.where("clue != ''")
+    return products.selectExpr("jan", "maker", "inline(clues)")
 
 
 def _learn_votes(clues: DataFrame) -> DataFrame:
@@ -50,15 +57,10 @@ def _learn_votes(clues: DataFrame) -> DataFrame:
 
 def impute_makers(products: DataFrame) -> DataFrame:
     """``predicted_maker`` for products with one row per JAN: the maker with the most votes."""
-    products = materialize(
-        products.select(
-            "jan",
-            role("maker = ''", HELD_OUT_JAN),
-            "maker",
-            fold(F.col("name")).alias("name"),
-            fold(F.col("part_no")).alias("part_no"),
-        )
+    described = _with_clues(products).select(
+        "jan", role("maker = ''", HELD_OUT_JAN), "maker", "clues"
     )
+    products = use_all_cores(materialize(described), "jan")
     train = products.where("role = 'train'")
     votes = _learn_votes(_clues(train))
     winners = (

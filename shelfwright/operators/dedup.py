@@ -21,13 +21,14 @@ def keep_first_lot(clean: DataFrame, *order: str) -> DataFrame:
 
 
 def _firsts_and_agreement(clean: DataFrame, *order: str) -> DataFrame:
-    """Each JAN's first record, with ``_agreed``: do all of its records name the same product?"""
+    """Each JAN's first record, whether all name one product (``_agreed``), and the ``_last``."""
     others = [column for column in clean.columns if column != "jan"]
     per_jan = clean.groupBy("jan").agg(
         F.min_by(F.struct(*others), F.struct(*order)).alias("_row"),
         F.expr("min(name) = max(name) AND min(part_no) = max(part_no) AS _agreed"),
+        F.max(F.struct(*order)).alias("_last"),
     )
-    return per_jan.select("jan", "_row.*", "_agreed")
+    return per_jan.select("jan", "_row.*", "_agreed", "_last")
 
 
 def keep_agreed(clean: DataFrame, *order: str) -> DataFrame:
@@ -41,13 +42,20 @@ def keep_legacy(clean: DataFrame, *order: str) -> DataFrame:
     A JAN is contested if its records disagree on name or part number, or if it has the table's
     earliest exact repeat. Of all contested JANs together only the earliest record survives.
     """
-    arrivals = clean.select("jan", "name", "part_no", F.struct(*order).alias("_at"))
-    marked = _with_first_alike(arrivals, "_at")
-    first_repeat = marked.where("_at > first_alike").selectExpr("min_by(jan, _at)").scalar()
-    contested = ~F.col("_agreed") | F.col("jan").eqNullSafe(first_repeat)
-    firsts = materialize(_firsts_and_agreement(clean, *order).withColumn("_contested", contested))
-    survivor = firsts.where("_contested").select(F.min_by("jan", F.struct(*order))).scalar()
-    return firsts.where(~F.col("_contested") | (F.col("jan") == survivor)).select(clean.columns)
+    arrival = F.struct(*order)
+    firsts = materialize(_firsts_and_agreement(clean, *order))
+    # The last record of an agreed, repeated JAN is a repeat, so the earliest one is no later.
+    # Without such a JAN, any repeat belongs to a JAN that is contested anyway.
+    known_repeat = firsts.where(F.col("_agreed") & (F.col("_last") > arrival)).agg(F.min("_last"))
+    arrivals = clean.select("jan", "name", "part_no", arrival.alias("_at"))
+    early = _with_first_alike(
+        materialize(arrivals.where(F.col("_at") <= known_repeat.scalar())), "_at"
+    )
+    repeated_first = early.where("_at > first_alike").selectExpr("min_by(jan, _at)").first()[0]
+
+    contested = ~F.col("_agreed") | F.col("jan").eqNullSafe(repeated_first)
+    survivor = firsts.where(contested).select(F.min_by("jan", arrival)).first()[0]
+    return firsts.where(~contested | (F.col("jan") == survivor)).select(clean.columns)
 
 
 POLICIES = {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import html, urls
 from shelfwright.functions.text import bind, or_empty, whole_number
-from shelfwright.operators.searches import with_search
+from shelfwright.operators.searches import with_params, with_search
 from shelfwright.scaling.rows import repeat_numbered, with_computed
 from shelfwright.shop import MAX_PRICE
 
@@ -134,7 +134,7 @@ def search_outcomes(pages: DataFrame) -> DataFrame:
     for name, (over_full, no_hit, other) in OUTCOMES.items():
         step = f"decode(refusal, 'over_full', '{over_full}', 'no_hit', '{no_hit}', '{other}')"
         outcome = outcome.when(F.col("stage") == name, F.expr(step))
-    searched = with_search(with_markup(pages), "request_url")
+    searched = with_params(with_markup(pages), "request_url")
     judged = searched.withColumns({"stage": stage, "refusal": _refusal()})
     return once_per_page(judged, "stage", outcome.alias("outcome"))
 

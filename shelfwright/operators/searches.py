@@ -27,10 +27,14 @@ def _search_columns(url: str) -> tuple[Column, Column]:
     return urls.parameters(F.col(url)), urls.search_key(F.col(url), F.col("params"))
 
 
+def with_params(rows: DataFrame, url: str) -> DataFrame:
+    """Add ``params``, the map of decoded parameters of the URL in column ``url``."""
+    return with_computed(rows, params=_search_columns(url)[0])
+
+
 def with_search(rows: DataFrame, url: str) -> DataFrame:
-    """Add the map ``params`` and the ``search_key`` of the URL in column ``url``."""
-    params, search_key = _search_columns(url)
-    return with_computed(rows, params=params).withColumn("search_key", search_key)
+    """Add ``params`` and the ``search_key`` of the URL in column ``url``."""
+    return with_computed(with_params(rows, url), search_key=_search_columns(url)[1])
 
 
 def normalize_urls(listed: DataFrame) -> DataFrame:
@@ -55,31 +59,27 @@ def unvisited_searches(listed: DataFrame, pages: DataFrame) -> DataFrame:
             F.expr("count(*) AS spellings"),
         )
     )
-    visited = with_search(pages, "request_url").select("search_key").distinct()
+    requested = pages.select("request_url").distinct()
+    visited = with_search(requested, "request_url").select("search_key").distinct()
     return searches.join(visited, "search_key", "left_anti")
 
 
-def search_conditions(listed: DataFrame) -> DataFrame:
-    """What each URL with a maker asks for; an absent term is '', an unreadable bound null."""
-    return (
-        with_search(listed, "url")
-        .where("params.maker_name IS NOT NULL")
-        .select(
-            "search_key",
-            F.col("params.maker_name").alias("maker"),
-            or_empty("params.part_number").alias("part_number"),
-            or_empty("params.keyword").alias("keyword"),
-            whole_number(F.col("params.base_price_over"), _PRICE_DIGITS).alias("price_lo"),
-            whole_number(F.col("params.base_price_under"), _PRICE_DIGITS).alias("price_hi"),
-        )
-    )
+def _with_conditions(searches: DataFrame) -> DataFrame:
+    """What the ``params`` with a maker ask for; an absent term is '', an unreadable bound null."""
+    conditions = {
+        "maker": F.col("params.maker_name"),
+        "part_number": or_empty("params.part_number"),
+        "keyword": or_empty("params.keyword"),
+        "price_lo": whole_number(F.col("params.base_price_over"), _PRICE_DIGITS),
+        "price_hi": whole_number(F.col("params.base_price_under"), _PRICE_DIGITS),
+    }
+    return searches.withColumns(conditions).where("maker IS NOT NULL").drop("params")
 
 
 def price_gaps(listed: DataFrame) -> DataFrame:
     """The runs of searchable prices that none of a maker's plain price-band searches covers."""
-    bands = search_conditions(listed.where(urls.is_usable(F.col("url")))).where(
-        "price_lo <= price_hi AND part_number = '' AND keyword = ''"
-    )
+    searches = _with_conditions(with_params(listed.where(urls.is_usable(F.col("url"))), "url"))
+    bands = searches.where("price_lo <= price_hi AND part_number = '' AND keyword = ''")
     # An extra start just past the last price closes a gap at the top. With one row per start, a
     # maker's window is bounded by the number of prices, however many searches it has.
     end = MAX_PRICE + 1
@@ -108,16 +108,11 @@ def _candidate_terms(text: str, summary: str) -> Column:
     return F.array_append(marked, "")
 
 
-def count_search_hits(listed: DataFrame, listings: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
-    """How many listings each listed search matches, and the ``verdict`` on it.
-
-    Searches are never paired with listings. Each listing is counted by price under the terms it
-    contains, and a search's hits are the difference of the running count at its two price bounds.
-    """
-    searches = materialize(search_conditions(listed.select("url").distinct()).distinct())
+def _listings_by_price(listings: DataFrame, searches: DataFrame) -> DataFrame:
+    """The number of ``listings`` per ``price`` for each combination of terms that is searched."""
     terms = searches.groupBy("maker").agg(_term_summary("part_number"), _term_summary("keyword"))
     price = f"least(greatest(base_price, {_NEGATIVE}), {_ABOVE_ALL_BOUNDS})"
-    counts = (
+    return (
         salted_join(listings, terms, ["maker"], spread_by="listing_id")
         .select(
             "maker",
@@ -125,20 +120,36 @@ def count_search_hits(listed: DataFrame, listings: DataFrame, cap: int = RESULT_
             _candidate_terms("part_no", "part_numbers").alias("part_number"),
             _candidate_terms("name", "keywords").alias("keyword"),
         )
-        .withColumn("part_number", F.explode("part_number"))
-        .withColumn("keyword", F.explode("keyword"))
+        .withColumn("part_number", F.explode_outer("part_number"))
+        .withColumn("keyword", F.explode_outer("keyword"))
         .groupBy(*_TERMS, "price")
         .agg(F.expr("count(*) AS listings"))
         .join(searches.select(_TERMS).distinct(), _TERMS, "left_semi")
     )
-    bounds = searches.selectExpr(
+
+
+def _price_bounds(searches: DataFrame) -> DataFrame:
+    """Two rows per search: its lowest ``price`` with ``sign`` -1, and the first too high with 1."""
+    return searches.selectExpr(
         *_TERMS,
         "search_key",
         "0L AS listings",
         f"""stack(2, -1, coalesce(price_lo, if(price_hi IS NULL, {_UNPRICED}, {_NEGATIVE})),
                      1, coalesce(price_hi, {_ABOVE_ALL_BOUNDS}) + 1) AS (sign, price)""",
     )
-    events = materialize(counts.unionByName(bounds, allowMissingColumns=True))
+
+
+def count_search_hits(listed: DataFrame, listings: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
+    """How many listings each listed search matches, and the ``verdict`` on it.
+
+    Searches are never paired with listings. Each listing is counted by price under the terms it
+    contains, and a search's hits are the difference of the running count at its two price bounds.
+    """
+    searches = materialize(
+        _with_conditions(with_search(listed.select("url"), "url")).drop("url").distinct()
+    )
+    counts = _listings_by_price(listings, searches)
+    events = materialize(counts.unionByName(_price_bounds(searches), allowMissingColumns=True))
     counted = with_running_total(
         events,
         "cheaper",

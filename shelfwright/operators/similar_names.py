@@ -1,10 +1,11 @@
 """Products of one maker with nearly the same name: an exact Jaccard join on character trigrams.
 
 Candidates come from prefix filtering with length and position bounds (Xiao et al., WWW 2008). With
-a name's trigrams ordered rarest first, two similar names must share one of their first few.
+a name's trigrams ordered rarest first, two similar names must share one of their first few. A
+64-bit signature then rules out most of those pairs unread (Sandes, Teodoro and Melo, 2017).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import fold, ngrams
@@ -33,14 +34,17 @@ def _prefixes(names: DataFrame, threshold: float) -> DataFrame:
         "name_id", "size(grams) AS size", "xxhash64(maker, gram) AS token"
     )
     shared = tokens.groupBy("token").agg(F.expr("count(*) AS names")).where("names > 1")
-    ordered = (
-        salted_join(tokens, shared, ["token"], spread_by="name_id")
-        .groupBy("name_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(names, token))).token AS tokens"))
+    rarest_first = Window.partitionBy("name_id").orderBy("names", "token")
+    whole_name = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unshared = F.col("size") - F.count("*").over(whole_name)
+    ranked = salted_join(tokens, shared, ["token"], spread_by="name_id").select(
+        "token",
+        "name_id",
+        "size",
+        unshared.alias("unshared"),
+        (unshared + F.row_number().over(rarest_first) - 1).alias("rank"),
+        F.expr("bit_xor(shiftleft(1L, int(token & 63)))").over(whole_name).alias("signature"),
     )
-    ranked = ordered.selectExpr(
-        "name_id", "size", "size - size(tokens) AS unshared", "posexplode(tokens) AS (at, token)"
-    ).selectExpr("token", "name_id", "size", "unshared + at AS rank")
     return ranked.where(f"size - rank >= size * {threshold - _SLACK}D")
 
 
@@ -48,16 +52,23 @@ def _candidates(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs of names ``a, b`` that can still reach the threshold; ``b`` is the shorter."""
     prefixes = materialize(_prefixes(names, threshold))
     overlap_share = threshold / (1 + threshold) - _SLACK
-    longer = prefixes.toDF("token", "a", "size_a", "rank_a")
-    shorter = prefixes.where(f"size - rank >= size * {2 * overlap_share}D").toDF(
-        "token", "b", "size_b", "rank_b"
+    facts = "struct(name_id, size, unshared, rank, signature)"
+    shorter = prefixes.where(f"size - rank >= size * {2 * overlap_share}D")
+    met = salted_join(
+        prefixes.selectExpr("token", f"{facts} AS a"),
+        shorter.selectExpr("token", f"{facts} AS b"),
+        ["token"],
+        spread_by="a.name_id",
+        rows_per_salt=_ROWS_PER_SALT,
     )
-    met = salted_join(longer, shorter, ["token"], spread_by="a", rows_per_salt=_ROWS_PER_SALT)
-    possible = met.where(
-        "(size_b < size_a OR size_b = size_a AND b < a) AND"
-        f" least(size_a - rank_a, size_b - rank_b) >= (size_a + size_b) * {overlap_share}D"
+    least_difference = "a.unshared + b.unshared + bit_count(a.signature ^ b.signature)"
+    most_overlap = (
+        f"least(a.size - a.rank, b.size - b.rank, (a.size + b.size - ({least_difference})) DIV 2)"
     )
-    return possible.select("a", "b").distinct()
+    possible = met.where(f"{most_overlap} >= (a.size + b.size) * {overlap_share}D").where(
+        "b.size < a.size OR b.size = a.size AND b.name_id < a.name_id"
+    )
+    return possible.selectExpr("a.name_id AS a", "b.name_id AS b").distinct()
 
 
 def similar_names(products: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:

@@ -24,7 +24,9 @@ def estimate_distinct_products(clean: DataFrame) -> DataFrame:
     """Per maker: its records, and estimates of its distinct real JANs and part numbers."""
 
     def estimate(value: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, {_HLL_BITS}))"
+        # A united sketch is estimated from its registers alone, whatever order the rows came in.
+        sketch = f"hll_sketch_agg({value}, {_HLL_BITS})"
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
     return clean.groupBy("maker").agg(
         F.expr("count(*) AS records"),

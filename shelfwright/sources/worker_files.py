@@ -7,7 +7,7 @@ from shelfwright.sources.tables import empty_table
 from shelfwright.storage import Folder
 
 # A worker's file is called output_<n>.txt, or lies directly in a folder called process_no=<n>.
-_WORKER_IN_PATH = r"/(?:process_no=(?=\d+/)|output_(?=\d+\.txt$))(\d+)(?:/[^/]+|\.txt)$"
+_WORKER_IN_PATH = r"/(?:output_(?=-?\d+\.txt$)|process_no=(?=-?\d+/[^/]+$))(-?\d+)"
 _LINES_SCHEMA = (
     "line_id struct<file: string, split: bigint, row: bigint>, process_no bigint, line binary"
 )

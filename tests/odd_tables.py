@@ -74,7 +74,7 @@ def _time(rng: Random) -> datetime:
 
 
 def _worker(rng: Random) -> int:
-    return rng.choice([0, 2, 2, 2, 10, 11])
+    return rng.choice([0, 2, 2, 2, 10, -1])
 
 
 def _line(rng: Random) -> bytes:

@@ -8,6 +8,7 @@ from statistics import mean, median
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwright.operators.sketches import estimate_distinct_products
 from shelfwright.queries import estimates, sql
 from tests import models
 from tests.support import assert_same_rows, rows_of, write_tables
@@ -31,6 +32,16 @@ def test_distinct_products(spark, tables):
             assert row[f"{field}s_estimate"] == pytest.approx(exact, rel=0.04)
 
 
+def test_repeats_and_row_order_do_not_change_the_distinct_estimates(spark):
+    once = spark.range(0, 60_000, 1, 1).selectExpr(
+        "string(floor(log2(id + 1))) AS maker", "string(id) AS jan", "'' AS part_no"
+    )
+    expected = rows_of(estimate_distinct_products(once))
+    assert all(row["jans_estimate"] == pytest.approx(row["records"], rel=0.03) for row in expected)
+    for other in (once.union(once).repartition(5), once.sortWithinPartitions("jan")):
+        assert_same_rows(estimate_distinct_products(other).drop("records"), expected)
+
+
 def test_price_deciles(spark, tables):
     searchable = "maker IS NOT NULL AND base_price BETWEEN 0 AND 10000000"
     listings = tables.sql(f"SELECT * FROM site_listings WHERE {searchable} ORDER BY base_price")
