@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.functions.charsets import CP932, SHIFT_JIS
 from shelfwright.operators.dedup import POLICIES
 from shelfwright.operators.worklists import DEFAULT_WORKERS, build_maker_list, distinct_in_order
 from shelfwright.plans import refresh
@@ -39,6 +40,8 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_CHARSETS = {"shift-jis": SHIFT_JIS, "cp932": CP932}
+
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
@@ -47,7 +50,9 @@ def _shop(args: argparse.Namespace) -> Shop:
 
 
 def _rules(args: argparse.Namespace) -> refresh.ExportRules:
-    return refresh.ExportRules(args.dedup, args.margin_test, args.reject_zero_cost, _shop(args))
+    return refresh.ExportRules(
+        args.dedup, args.margin_test, args.reject_zero_cost, _shop(args), _CHARSETS[args.charset]
+    )
 
 
 def _discovery_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -99,7 +104,8 @@ def _export_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the products that only the newer of two exports has."""
-    return refresh.diff_exports(*(Folder(spark, p) for p in (args.older, args.newer, args.exports)))
+    folders = (Folder(spark, path) for path in (args.older, args.newer, args.exports))
+    return refresh.diff_exports(*folders, _CHARSETS[args.charset])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -116,11 +122,16 @@ def _add_shop_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--placeholder-images", nargs="*", default=DEFAULT_SHOP.placeholder_images)
 
 
+def _add_charset_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--charset", choices=_CHARSETS, default="shift-jis")
+
+
 def _add_rule_options(command: argparse.ArgumentParser, rules: refresh.ExportRules) -> None:
     switch = argparse.BooleanOptionalAction
     command.add_argument("--dedup", choices=POLICIES, default=rules.dedup)
     command.add_argument("--margin-test", action=switch, default=rules.margin_test)
     command.add_argument("--reject-zero-cost", action=switch, default=rules.reject_zero_cost)
+    _add_charset_option(command)
     _add_shop_options(command)
 
 
@@ -155,7 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
         (add("export-pages", _export_pages, "tables", "exports"), refresh.SELLABLE_ONLY),
     ):
         _add_rule_options(command, rules)
-    add("diff", _diff, "older", "newer", "exports")
+    _add_charset_option(add("diff", _diff, "older", "newer", "exports"))
     add("query", _query, "tables", "output").add_argument("name", choices=sorted(QUERIES))
     return parser
 

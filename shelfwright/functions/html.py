@@ -1,8 +1,10 @@
 """Element, attribute and text lookups on browser-serialised HTML, as column expressions.
 
-A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so
-an element ends at the closing tag that balances its opening tag and regular expressions can find
-it without a document tree. Apply :func:`visible_markup` to a page before anything else.
+A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element and escapes
+every '<' that starts no tag. An element therefore ends at the closing tag that balances its opening
+tag, and regular expressions can find it without a document tree or a trip to Python.
+
+Apply :func:`visible_markup` to a page before anything else.
 """
 
 import re

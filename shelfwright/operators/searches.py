@@ -133,7 +133,6 @@ def _price_bounds(searches: DataFrame) -> DataFrame:
     return searches.selectExpr(
         *_TERMS,
         "search_key",
-        "0L AS listings",
         f"""stack(2, -1, coalesce(price_lo, if(price_hi IS NULL, {_UNPRICED}, {_NEGATIVE})),
                      1, coalesce(price_hi, {_ABOVE_ALL_BOUNDS}) + 1) AS (sign, price)""",
     )
@@ -145,21 +144,19 @@ def count_search_hits(listed: DataFrame, listings: DataFrame, cap: int = RESULT_
     Searches are never paired with listings. Each listing is counted by price under the terms it
     contains, and a search's hits are the difference of the running count at its two price bounds.
     """
+    conditions = _with_conditions(with_search(listed, "url"))
     searches = materialize(
-        _with_conditions(with_search(listed.select("url"), "url")).drop("url").distinct()
+        conditions.select("search_key", *_TERMS, "price_lo", "price_hi").distinct()
     )
-    counts = _listings_by_price(listings, searches)
-    events = materialize(counts.unionByName(_price_bounds(searches), allowMissingColumns=True))
-    counted = with_running_total(
-        events,
-        "cheaper",
-        F.col("listings"),
-        by=_TERMS,
-        blocks=blocks_of(events, "price"),
-        order=["price", "listings"],
+    bounds, mark = _price_bounds(searches), [*_TERMS, "price"]
+    counts = _listings_by_price(listings, searches).union(bounds.selectExpr(*mark, "0"))
+    prices = materialize(counts.groupBy(*mark).agg(F.expr("sum(listings) AS listings")))
+    blocks = blocks_of(prices, "price")
+    totals = with_running_total(
+        prices, "cheaper", F.col("listings"), by=_TERMS, blocks=blocks, order=["price"]
     )
     hits = (
-        counted.where("search_key IS NOT NULL")
+        salted_join(bounds, totals, mark, spread_by="search_key")
         .groupBy("search_key", "maker")
         .agg(F.expr("greatest(sum(sign * cheaper), 0) AS hits"))
     )

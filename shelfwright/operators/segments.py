@@ -252,7 +252,7 @@ class CatalogSplit:
         """
         fits, has_both = f"<= {self.cap}", "chars != 0 AND kanas != 0"
         crowded = materialize(self._crowded(self._banded))
-        in_halves = self._crowded(narrow_fully(crowded.where(has_both)))
+        in_halves = self._crowded(materialize(narrow_fully(crowded.where(has_both))))
 
         def unreached(listings: DataFrame, fitting: DataFrame, found: str) -> DataFrame:
             search = f"struct(char_no, {_kana_bits(fits)} AS kanas)"
@@ -273,7 +273,7 @@ class CatalogSplit:
         lost_early = salted_join(
             unbanded, small_makers, ["maker"], "left_anti", spread_by="listing_id"
         )
-        lost = lost_early.unionByName(self._out_of_reach().drop("kana_of"))
+        lost = lost_early.unionByName(self._out_of_reach())
         return lost.selectExpr(
             "listing_id",
             "maker",

@@ -1,10 +1,10 @@
 """The jobs that end in a delivered export. Each returns the rows as the export holds them."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfwright.functions.charsets import SHIFT_JIS
 from shelfwright.operators.cards import on_sale, scan_pages
 from shelfwright.operators.cleaning import clean_records, keep_profitable
 from shelfwright.operators.dedup import POLICIES
@@ -13,7 +13,7 @@ from shelfwright.operators.lines import parse_lines
 from shelfwright.operators.pages import lost_sessions, with_state
 from shelfwright.schema import RECORD_FIELDS
 from shelfwright.shop import DEFAULT_SHOP, Shop
-from shelfwright.sources.export import read_export, write_export
+from shelfwright.sources.export import AMOUNT_TEXTS, read_export, write_export
 from shelfwright.sources.run_folder import RunState
 from shelfwright.sources.tables import save_table
 from shelfwright.sources.worker_files import read_merged_file, read_worker_files
@@ -28,6 +28,7 @@ class ExportRules:
     margin_test: bool = False
     reject_zero_cost: bool = False
     shop: Shop = DEFAULT_SHOP
+    charset: str = SHIFT_JIS
 
     def __post_init__(self) -> None:
         if self.dedup not in POLICIES:
@@ -42,16 +43,16 @@ class ExportRules:
             catalog = catalog.where("cost IS DISTINCT FROM 0")
         return keep_profitable(catalog) if self.margin_test else catalog
 
+    def deliver(self, records: DataFrame, exports: Folder, *order: str) -> DataFrame:
+        """Apply the rules, write the dated export under ``exports`` and read it back."""
+        export = write_export(self.apply(records, *order), exports, charset=self.charset)
+        return read_export(export, self.charset)
+
 
 EVERY_PRODUCT = ExportRules()
 SELLABLE_ONLY = ExportRules(margin_test=True)
 
 
-def deliver(catalog: DataFrame, exports: Folder, run_time: datetime | None = None) -> DataFrame:
-    """Write the dated export and read it back."""
-    return read_export(write_export(catalog, exports, run_time))
-
-
 def refresh_catalog(
     output: Folder, snapshot: Folder, exports: Folder, rules: ExportRules = EVERY_PRODUCT
 ) -> DataFrame:
@@ -66,14 +67,14 @@ def refresh_catalog(
     state.mark_interrupted()
     records = parse_lines(read_worker_files(output))
     save_table(records.select(*RECORD_FIELDS), snapshot)
-    delivered = deliver(rules.apply(records, "process_no", "line_id"), exports)
+    delivered = rules.deliver(records, exports, "process_no", "line_id")
     state.mark_finished()
     return delivered
 
 
 def reclean_file(merged: Folder, exports: Folder, rules: ExportRules = SELLABLE_ONLY) -> DataFrame:
     """Rebuild the export from one merged text file, leaving snapshot and run state alone."""
-    return deliver(rules.apply(parse_lines(read_merged_file(merged)), "line_id"), exports)
+    return rules.deliver(parse_lines(read_merged_file(merged)), exports, "line_id")
 
 
 def export_pages(
@@ -86,11 +87,14 @@ def export_pages(
     scan = materialize(scan_pages(with_state(pages)))
     save_table(lost_sessions(scan), exports / "refetch")
     cards = on_sale(scan).select("page_id", "card_no", *RECORD_FIELDS)
-    return deliver(rules.apply(cards, "page_id", "card_no"), exports)
+    return rules.deliver(cards, exports, "page_id", "card_no")
 
 
-def diff_exports(older: Folder, newer: Folder, exports: Folder) -> DataFrame:
+def diff_exports(
+    older: Folder, newer: Folder, exports: Folder, charset: str = SHIFT_JIS
+) -> DataFrame:
     """Export the rows of the newer export whose part number the older one lacks."""
-    added = with_unknown_part(read_export(newer), part_numbers(read_export(older)), spread_by="jan")
-    amounts_as_text = {"list_price": "list_price_text", "cost": "cost_text"}
-    return deliver(added.withColumnsRenamed(amounts_as_text), exports)
+    known = part_numbers(read_export(older, charset))
+    added = with_unknown_part(read_export(newer, charset), known, spread_by="jan")
+    export = write_export(added.withColumnsRenamed(AMOUNT_TEXTS), exports, charset=charset)
+    return read_export(export, charset)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators import reports
 from shelfwright.operators.cleaning import clean_records, keep_profitable, margin_verdict
 from shelfwright.operators.dedup import keep_first
-from shelfwright.plans.refresh import SELLABLE_ONLY, deliver
+from shelfwright.plans.refresh import SELLABLE_ONLY
 from shelfwright.queries.common import output_folder, read_clean, read_records
 from shelfwright.schema import CATALOG_FIELDS, RECORD_FIELDS
 from shelfwright.shop import DEFAULT_SHOP, Shop
@@ -51,7 +51,7 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Deliver the sellable catalogue as a dated Shift-JIS CSV and return what the file holds."""
     records = read_records(spark, data_dir).select("ingest_seq", *RECORD_FIELDS)
     exports = output_folder(spark, output_dir, "export_csv")
-    return deliver(SELLABLE_ONLY.apply(records, "ingest_seq"), exports)
+    return SELLABLE_ONLY.deliver(records, exports, "ingest_seq")
 
 
 def export_charset_loss(spark: SparkSession, data_dir: str) -> DataFrame:

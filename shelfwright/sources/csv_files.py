@@ -10,6 +10,8 @@ _DIALECT = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Left unset, this is NUL, which the reader then drops. No Japanese character set has U+FFFF.
+    "charToEscapeQuoteEscaping": chr(0xFFFF),
 }
 
 

@@ -19,7 +19,7 @@ _NUMBERS = ("stock", "proper_stock")
 # Columns that cleaning fills with digits or fixed words, which Shift-JIS always holds.
 _ENCODABLE = ("jan", "made_to_order", "special_order", "order_unit", *_NUMBERS)
 # Amounts are delivered as text, so that "ask us" reaches the buyer too.
-_WRITTEN_FROM = {"list_price": "list_price_text", "cost": "cost_text"}
+AMOUNT_TEXTS = {"list_price": "list_price_text", "cost": "cost_text"}
 # The dash of JIS X 0208 is U+2015 in the shop's text and U+2014 to the JVM's Shift-JIS.
 _DASH, _JVM_DASH = "\u2015", "\u2014"
 _EXAMPLES_REPORTED = 10
@@ -29,32 +29,36 @@ class RepeatedJanError(ValueError):
     """A catalogue that was about to be delivered holds a JAN more than once."""
 
 
+def _swap(text: Column, old: str, new: str, charset: str) -> Column:
+    return replace(text, old, new) if charset == SHIFT_JIS else text
+
+
 @cache
-def _file_columns() -> list[Column]:
+def _file_columns(charset: str) -> list[Column]:
     def written(name: str) -> Column:
-        value = F.col(_WRITTEN_FROM.get(name, name))
+        value = F.col(AMOUNT_TEXTS.get(name, name))
         if name in _ENCODABLE:
             return value
-        return replace(keep_encodable(value, SHIFT_JIS), _DASH, _JVM_DASH)
+        return _swap(keep_encodable(value, charset), _DASH, _JVM_DASH, charset)
 
     return [written(name).alias(header) for name, header in EXPORT_HEADERS.items()]
 
 
 @cache
-def _table_columns() -> list[Column]:
+def _table_columns(charset: str) -> list[Column]:
     def read(name: str, header: str) -> Column:
         if name in _NUMBERS:
             return F.col(header).try_cast("bigint")
-        return replace(or_empty(header), _JVM_DASH, _DASH)
+        return _swap(or_empty(header), _JVM_DASH, _DASH, charset)
 
     return [read(name, header).alias(name) for name, header in EXPORT_HEADERS.items()]
 
 
-def read_export(location: Folder) -> DataFrame:
+def read_export(location: Folder, charset: str = SHIFT_JIS) -> DataFrame:
     """The fourteen columns of an export file or folder, found by their headers."""
-    rows = csv_reader(location.spark, SHIFT_JIS).csv(location.path, header=True)
+    rows = csv_reader(location.spark, charset).csv(location.path, header=True)
     require_columns(rows, EXPORT_HEADERS.values())
-    return rows.select(_table_columns())
+    return rows.select(_table_columns(charset))
 
 
 def require_unique_jans(catalog: DataFrame) -> None:
@@ -64,11 +68,14 @@ def require_unique_jans(catalog: DataFrame) -> None:
         raise RepeatedJanError(f"repeated JANs, such as {sorted(row.jan for row in repeated)}")
 
 
-def write_export(catalog: DataFrame, root: Folder, run_time: datetime | None = None) -> Folder:
+def write_export(
+    catalog: DataFrame, root: Folder, run_time: datetime | None = None, charset: str = SHIFT_JIS
+) -> Folder:
     """Deliver clean records as ``csv/YYYYMMDD/HHMMSSffffff.csv`` under ``root``.
 
     The export is a folder of parts, each with the header. It appears only once it is complete and
-    has been checked to hold no JAN twice, and it never replaces an earlier export.
+    has been checked to hold no JAN twice, and it never replaces an earlier export. Characters that
+    ``charset`` lacks are dropped; CP932 loses fewer than Shift-JIS, if the buyer can read it.
     """
     run_time = run_time or datetime.now()
     day, name = root / "csv" / f"{run_time:%Y%m%d}", f"{run_time:%H%M%S%f}.csv"
@@ -76,8 +83,8 @@ def write_export(catalog: DataFrame, root: Folder, run_time: datetime | None = N
         raise FileExistsError((day / name).path)
 
     def write(path: str) -> None:
-        csv_writer(catalog.select(_file_columns()), SHIFT_JIS).csv(path, header=True)
-        require_unique_jans(read_export(Folder(root.spark, path)))
+        csv_writer(catalog.select(_file_columns(charset)), charset).csv(path, header=True)
+        require_unique_jans(read_export(Folder(root.spark, path), charset))
 
     delivered = day.publish(name, write)
     logger.info("delivered %s", delivered.path)

@@ -38,10 +38,9 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the visible children that start with ``prefix``."""
-        if not self.exists():
-            return []
-        children = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return sorted(name for name in children if name.startswith(prefix) and name[0] not in "_.")
+        matches = self._fs.globStatus((self / f"{prefix}*")._hadoop_path) or []
+        children = (status.getPath().getName() for status in matches)
+        return sorted(name for name in children if name[0] not in "_.")
 
     def create(self) -> None:
         """Create the folder and its parents, if they are missing."""

@@ -11,7 +11,7 @@ from shelfwright.plans.full_run import run_crawl
 from shelfwright.plans.harvest import harvest_pages
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import ExportRules, diff_exports, reclean_file, refresh_catalog
-from shelfwright.queries import catalog, pages, planning, sql
+from shelfwright.queries import catalog, pages, planning, snapshots, sql
 from shelfwright.schema import RECORD_SCHEMA
 from shelfwright.sources.export import read_export
 from shelfwright.sources.lists import read_list
@@ -71,6 +71,17 @@ def test_refresh_counts_as_interrupted_until_its_export_is_delivered(odd, folder
     assert_same_rows(delivered, [row for row in sellable if float(row["cost"]) != 0])
 
 
+def test_the_next_run_is_compared_with_the_refreshed_snapshot(spark, odd, folder, tmp_path):
+    tables = write_tables(
+        tmp_path, raw_records=odd["raw_records"], prior_snapshot=odd["raw_records"]
+    )
+    run = run_with_output(folder, odd["worker_lines"])
+    refresh_catalog(run.output, folder / "prior_snapshot.parquet", run.root)
+    known = {record["part_no"] for record in models.parsed(odd["worker_lines"])}
+    new = {row["part_no"] for row in rows_of(snapshots.new_product_urls(spark, tables.dir))}
+    assert new == {record["part_no"] or "" for record in odd["raw_records"]} - known
+
+
 def test_a_mistyped_input_folder_does_not_wipe_the_snapshot(folder):
     with pytest.raises(FileNotFoundError):
         refresh_catalog(folder / "missing", folder / "snapshot", folder)

@@ -3,12 +3,13 @@
 import csv
 import io
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shelfwright.functions.charsets import SHIFT_JIS, repertoire
+from shelfwright.functions.charsets import CP932, SHIFT_JIS, repertoire
 from shelfwright.operators.cleaning import clean_records
 from shelfwright.operators.worklists import list_entries
 from shelfwright.queries import snapshots
@@ -39,8 +40,8 @@ def catalog(spark, *records: dict):
     return clean_records(frame(spark, "prior_snapshot", list(records))).coalesce(1)
 
 
-def text_of(export) -> str:
-    return "".join(part.read_text("shift_jis") for part in Path(export.path).glob("part-*"))
+def text_of(export, charset: str = SHIFT_JIS) -> str:
+    return "".join(part.read_text(charset) for part in Path(export.path).glob("part-*"))
 
 
 def test_export_format(spark, folder):
@@ -52,11 +53,21 @@ def test_export_format(spark, folder):
     assert text_of(export) == f'{HEADER}\n 007,0000000000007,"a,3.5""\u2015\\",応相談,-1,,,,0,0,,,,\n'
 
 
-def test_every_shift_jis_character_reaches_the_file_and_comes_back(spark, folder):
-    everything = "".join(c for c in repertoire(SHIFT_JIS) if c not in "\0\r\n")
-    export = write_export(catalog(spark, {"jan": "1", "maker": everything}), folder)
-    assert list(csv.reader(io.StringIO(text_of(export))))[1][12] == everything
-    assert read_export(export).first().maker == everything
+@pytest.mark.parametrize("charset", [SHIFT_JIS, CP932])
+def test_every_character_reaches_the_file_and_comes_back(spark, folder, charset):
+    everything = "".join(c for c in repertoire(charset) if c not in "\r\n")
+    export = write_export(catalog(spark, {"jan": "1", "maker": everything}), folder, None, charset)
+    assert list(csv.reader(io.StringIO(text_of(export, charset))))[1][12] == everything
+    assert read_export(export, charset).first().maker == everything
+
+
+def test_every_mix_of_csv_syntax_survives_the_export(spark, folder):
+    texts = ["".join(chars) for size in range(4) for chars in product('a,"\\# \t\0', repeat=size)]
+    rows = [{"jan": f"{n:013d}", "part_no": text, "order_no": text} for n, text in enumerate(texts)]
+    export = write_export(catalog(spark, *rows), folder)
+    assert_same_rows(read_export(export).select("jan", "part_no", "order_no"), rows)
+    written = list(csv.reader(io.StringIO(text_of(export))))[1:]
+    assert [row[0] for row in written] == [row[-1] for row in written] == texts
 
 
 def test_an_empty_export_has_its_header(spark, folder):
