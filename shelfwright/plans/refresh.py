@@ -58,15 +58,15 @@ def refresh_catalog(
 ) -> DataFrame:
     """Merge the worker files in ``output``, replace the snapshot with them and export them.
 
-    Records count by worker number, then by their place in the worker's files. Lines that hold no
-    record are skipped. The run's state is kept in ``exports``, beside the ``csv`` folder.
+    Records count by worker number, then by their place in the worker's files. The snapshot keeps
+    both, so the export is made from it and no line is parsed twice. Lines that hold no record are
+    skipped. The run's state is kept in ``exports``, beside the ``csv`` folder.
     """
     if not output.exists():
         raise FileNotFoundError(output.path)
     state = RunState(exports / "state")
     state.mark_interrupted()
-    records = parse_lines(read_worker_files(output))
-    save_table(records.select(*RECORD_FIELDS), snapshot)
+    records = save_table(parse_lines(read_worker_files(output)), snapshot)
     delivered = rules.deliver(records, exports, "process_no", "line_id")
     state.mark_finished()
     return delivered
