@@ -48,7 +48,12 @@ def strip(text: Column) -> Column:
 
 def strip_leading(text: Column) -> Column:
     """Remove leading Unicode white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)\A\s+", "")
+
+
+def without_spaces(text: Column) -> Column:
+    """Remove all Unicode white space."""
+    return F.regexp_replace(text, r"(?U)\s+", "")
 
 
 def is_ascii(text: Column) -> Column:

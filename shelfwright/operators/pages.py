@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import html, urls
-from shelfwright.functions.text import bind, or_empty, whole_number
+from shelfwright.functions.text import bind, or_empty, whole_number, without_spaces
 from shelfwright.operators.searches import with_params, with_search
 from shelfwright.scaling.rows import repeat_numbered, with_computed
 from shelfwright.shop import MAX_PRICE
@@ -65,7 +65,7 @@ def _refusal() -> Column:
 
 
 def _is_shown_expiry_dialog(tag: Column) -> Column:
-    style = F.regexp_replace(or_empty(html.attribute(tag, "style")), r"(?U)\s+", "")
+    style = without_spaces(or_empty(html.attribute(tag, "style")))
     return (
         html.attribute(tag, "data-modalindex").eqNullSafe(EXPIRY_DIALOG_INDEX)
         & ~style.contains("display:none")

@@ -37,10 +37,9 @@ def with_search(rows: DataFrame, url: str) -> DataFrame:
     return with_computed(with_params(rows, url), search_key=_search_columns(url)[1])
 
 
-def normalize_urls(listed: DataFrame) -> DataFrame:
-    """Add ``normal_url`` and ``search_key`` for the column ``url``."""
-    normal_url = urls.normal_url(F.col("url"), F.col("params"))
-    return with_search(listed, "url").withColumn("normal_url", normal_url).drop("params")
+def with_normal_url(searches: DataFrame) -> DataFrame:
+    """Add the ``normal_url`` of ``url`` to rows that have its ``params``."""
+    return with_computed(searches, normal_url=urls.normal_url(F.col("url"), F.col("params")))
 
 
 def unvisited_searches(listed: DataFrame, pages: DataFrame) -> DataFrame:

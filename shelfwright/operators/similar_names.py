@@ -8,7 +8,7 @@ a name's trigrams ordered rarest first, two similar names must share one of thei
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.functions.text import fold, ngrams
+from shelfwright.functions.text import fold, ngrams, without_spaces
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.scaling.sizes import use_all_cores
@@ -71,38 +71,46 @@ def _candidates(names: DataFrame, threshold: float) -> DataFrame:
     return possible.selectExpr("a.name_id AS a", "b.name_id AS b").distinct()
 
 
-def similar_names(products: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """All pairs ``jan_a < jan_b`` of one maker whose names reach the Jaccard ``threshold``.
-
-    ``products`` has one row per JAN. Equal names are compared once and expanded to their JANs last.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    folded = F.regexp_replace(fold(F.col("name")), r"(?U)\s+", "").alias("name")
-    listed = materialize(products.where("maker != ''").select("jan", "maker", folded))
-    distinct = listed.where(F.length("name") >= GRAM_SIZE).groupBy("maker", "name").count()
-    names = materialize(distinct.withColumn("name_id", F.monotonically_increasing_id()))
-
-    named = materialize(_candidates(names, threshold))
+def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """``maker``, both names and the exact ``similarity`` of each candidate pair."""
     for side in "ab":
         texts = names.selectExpr(f"name_id AS {side}", f"struct(maker, name) AS of_{side}")
-        named = salted_join(named, texts, [side], spread_by=F.struct("a", "b"))
-    shared = "size(array_intersect(grams_a, grams_b))"
-    compared = with_computed(
-        with_computed(named, grams_a=_grams("of_a.name"), grams_b=_grams("of_b.name")),
-        similarity=F.expr(f"{shared} / size(array_union(grams_a, grams_b))"),
-    )
-    alike = materialize(
-        compared.where(f"of_a.maker = of_b.maker AND similarity >= {threshold}D")
-        .selectExpr("of_a.maker", "of_a.name AS a", "of_b.name AS b", "similarity")
-        .union(names.where("count > 1").selectExpr("maker", "name", "name", "1D"))
+        pairs = salted_join(pairs, texts, [side], spread_by=F.struct("a", "b"))
+    # Tokens are hashes, so sharing one does not quite prove the same maker.
+    pairs = pairs.where("of_a.maker = of_b.maker")
+    grams = with_computed(pairs, grams_a=_grams("of_a.name"), grams_b=_grams("of_b.name"))
+    jaccard = F.expr(
+        "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b))"
     )
+    compared = with_computed(grams, similarity=jaccard)
+    return compared.selectExpr("of_a.maker", "of_a.name AS a", "of_b.name AS b", "similarity")
+
 
+def _as_jan_pairs(alike: DataFrame, products: DataFrame) -> DataFrame:
+    """Each pair of names as the pairs of JANs that bear them."""
     for side in "ab":
-        jans = listed.selectExpr("maker", f"name AS {side}", f"jan AS jan_{side}")
+        jans = products.selectExpr("maker", f"name AS {side}", f"jan AS jan_{side}")
         alike = salted_join(
             jans, alike, ["maker", side], spread_by=f"jan_{side}", rows_per_salt=_ROWS_PER_SALT
         )
     return alike.where("a != b OR jan_a < jan_b").selectExpr(
         "least(jan_a, jan_b) AS jan_a", "greatest(jan_a, jan_b) AS jan_b", "maker", "similarity"
     )
+
+
+def similar_names(products: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """All pairs ``jan_a < jan_b`` of one maker whose names reach the Jaccard ``threshold``.
+
+    ``products`` has one row per JAN. Width, case and white space do not matter. Equal names are
+    compared once and expanded to their JANs last.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    name = without_spaces(fold(F.col("name"))).alias("name")
+    products = materialize(products.where("maker != ''").select("jan", "maker", name))
+    distinct = products.where(F.length("name") >= GRAM_SIZE).groupBy("maker", "name").count()
+    names = materialize(distinct.withColumn("name_id", F.monotonically_increasing_id()))
+    compared = _compare(materialize(_candidates(names, threshold)), names)
+    repeated = names.where("count > 1").selectExpr("maker", "name AS a", "name AS b", "1D")
+    alike = materialize(compared.where(F.col("similarity") >= threshold).union(repeated))
+    return _as_jan_pairs(alike, products)

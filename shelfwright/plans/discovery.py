@@ -4,14 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.searches import normalize_urls
+from shelfwright.operators.searches import with_normal_url, with_params
 from shelfwright.operators.segments import CatalogSplit, segment_url
 from shelfwright.operators.worklists import DEFAULT_WORKERS, share_in_ranges, skip_done
-from shelfwright.plans.progress import Progress, run_pass
+from shelfwright.plans.progress import Passes, Progress
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
 from shelfwright.sources.lists import write_list
 from shelfwright.sources.run_folder import RunFolder
+from shelfwright.storage import write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -35,36 +36,31 @@ def discover_searches(
     is not added again. Segments that cannot be narrowed are counted in the log and kept in the
     pass's ``segments`` table. Returns every URL that this run has added, earlier attempts included.
     """
-    spark, passes = run.root.spark, run.current / "discovery"
-
-    def read(path: str, table: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{path}/{table}")
+    passes = Passes(run.current / "discovery", run.done_makers)
 
     def decide(path: str) -> None:
         progress = Progress.of_run(run, inherited)
         remaining = skip_done(share_in_ranges(maker_list, workers), "maker", progress.done_makers)
-        remaining.write.parquet(f"{path}/makers")
-        makers = read(path, "makers", _MAKERS)
+        makers = write_and_read(remaining.select("maker", "worker"), f"{path}/makers")
 
         wanted = salted_join(listings, makers, ["maker"], "left_semi", spread_by="listing_id")
         planned = CatalogSplit(wanted, cap).segments().withColumn("url", segment_url(shop))
-        planned.write.parquet(f"{path}/segments")
-        segments = read(path, "segments", planned.schema)
+        segments = write_and_read(planned, f"{path}/segments")
         if stuck := segments.where("over_full").count():
-            logger.warning("%d segments cannot be narrowed further; see %s", stuck, passes.path)
+            logger.warning("%d segments cannot be narrowed; see %s", stuck, passes.folder.path)
 
-        listed = normalize_urls(progress.todo_urls.toDF("url")).selectExpr("normal_url AS entry")
+        todo = with_params(progress.todo_urls.toDF("url"), "url")
+        listed = with_normal_url(todo).selectExpr("normal_url AS entry")
         unlisted = skip_done(segments.where("NOT over_full"), "url", listed)
         assigned = salted_join(unlisted, makers, ["maker"], spread_by="url")
         assigned.select("url", "maker", "worker", "level", "hits").write.parquet(f"{path}/urls")
 
     def apply(name: str) -> None:
-        urls = read((passes / name).path, "urls", _URLS)
-        makers = read((passes / name).path, "makers", _MAKERS)
+        urls, makers = passes.read("urls", _URLS, name), passes.read("makers", _MAKERS, name)
         run.todo_urls.publish(
             name, lambda to: write_list(urls, to, "url", header="URL", per="worker")
         )
         run.done_makers.publish(name, lambda to: write_list(makers, to, "maker", per="worker"))
 
-    run_pass(passes, run.done_makers, decide, apply)
-    return read((passes / "pass-*").path, "urls", _URLS)
+    passes.run(decide, apply)
+    return passes.read("urls", _URLS)

@@ -31,7 +31,7 @@ def run_crawl(
         raise ValueError("discovery needs both the maker list and the listings")
     resumed = run.begin()
     if inherited and not resumed:
-        inherited = Progress(inherited.todo_urls, *(done.limit(0) for done in inherited[1:]))
+        inherited = inherited.restarted()
     if listings is not None:
         discover_searches(
             run,

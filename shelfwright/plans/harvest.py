@@ -11,7 +11,7 @@ from shelfwright.operators.lines import format_lines
 from shelfwright.operators.pages import lost_sessions
 from shelfwright.operators.searches import with_search
 from shelfwright.operators.worklists import skip_done
-from shelfwright.plans.progress import Progress, run_pass
+from shelfwright.plans.progress import Passes, Progress
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.lists import write_list
@@ -47,10 +47,7 @@ def harvest_pages(
     Pages with a lost session are listed in the pass's ``refetch`` table. Returns every record that
     this run has harvested, earlier attempts included.
     """
-    spark, passes = run.root.spark, run.current / "harvest"
-
-    def records_of(*names: str) -> DataFrame:
-        return spark.read.schema(_RECORDS).parquet(*((passes / n / "records").path for n in names))
+    passes = Passes(run.current / "harvest", run.done_urls)
 
     def decide(path: str) -> None:
         progress = Progress.of_run(run, inherited)
@@ -59,7 +56,7 @@ def harvest_pages(
         scan = materialize(scan_pages(describe_fetches(pages), *facts))
         searches = todo.select("search_key").distinct()
         cards = salted_join(scan, searches, ["search_key"], "left_semi", spread_by="page_id")
-        records = _new_records(cards, progress.written_jans, records_of(*passes.names()))
+        records = _new_records(cards, progress.written_jans, passes.read("records", _RECORDS))
         complete = search_progress(page_progress(scan)).where("done")
         finished = salted_join(todo, complete, ["search_key"], "left_semi", spread_by="url")
         records.write.parquet(f"{path}/records")
@@ -67,10 +64,10 @@ def harvest_pages(
         finished.select("url").write.parquet(f"{path}/finished")
 
     def apply(name: str) -> None:
-        lines = format_lines(records_of(name))
-        finished = spark.read.schema("url string").parquet((passes / name / "finished").path)
+        lines = format_lines(passes.read("records", _RECORDS, name))
+        finished = passes.read("finished", "url string", name)
         run.output.publish(name, lambda to: write_worker_files(lines, to, "page_id", "card_no"))
         run.done_urls.publish(name, lambda to: write_list(finished, to, "url"))
 
-    run_pass(passes, run.done_urls, decide, apply)
-    return records_of(*passes.names())
+    passes.run(decide, apply)
+    return passes.read("records", _RECORDS)

@@ -10,7 +10,7 @@ from shelfwright.operators.worklists import list_entries
 from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.sources.lists import read_list, read_list_lines
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.tables import empty_table, read_table
 from shelfwright.sources.worker_files import read_worker_files
 from shelfwright.storage import Folder
 
@@ -52,22 +52,41 @@ class Progress(NamedTuple):
         )
         return cls(*(mine.union(more) for mine, more in zip(own, inherited))) if inherited else own
 
+    def restarted(self) -> "Progress":
+        """The same to-do list with nothing done or written."""
+        nothing = self.todo_urls.limit(0)
+        return Progress(
+            self.todo_urls, done_urls=nothing, done_makers=nothing, written_jans=nothing
+        )
+
 
-def run_pass(
-    passes: Folder,
-    done_list: Folder,
-    decide: Callable[[str], None],
-    apply: Callable[[str], None],
-) -> None:
-    """Do one more pass of a job that has to add results and then mark their inputs done.
+class Passes:
+    """The passes of a job that has to add results and then mark their inputs done, exactly once.
 
-    ``decide(path)`` stores all that the pass will add, and becomes visible in one step.
-    ``apply(name)`` publishes it under the pass's name, in ``done_list`` last. A pass that was
-    decided but is missing there was stopped, and is completed from its stored decision first.
+    A pass first stores all that it will add, as tables that become visible in one step. Only then
+    is that published under the pass's name, in ``done_list`` last.
     """
-    decided = passes.names("pass-")
-    for name in sorted(set(decided) - set(done_list.names("pass-"))):
+
+    def __init__(self, folder: Folder, done_list: Folder):
+        self.folder = folder
+        self.done_list = done_list
+
+    def run(self, decide: Callable[[str], None], apply: Callable[[str], None]) -> None:
+        """Complete any pass that was stopped, from its stored decision, and then do a new one.
+
+        ``decide(path)`` writes the pass's tables and ``apply(name)`` publishes them.
+        """
+        decided = self.folder.names("pass-")
+        for name in sorted(set(decided) - set(self.done_list.names("pass-"))):
+            apply(name)
+        name = f"pass-{len(decided) + 1:06d}"
+        self.folder.publish(name, decide)
         apply(name)
-    name = f"pass-{len(decided) + 1:06d}"
-    passes.publish(name, decide)
-    apply(name)
+
+    def read(self, table: str, schema: str, name: str | None = None) -> DataFrame:
+        """A table of the pass ``name`` or, without one, of all passes together."""
+        names = [name] if name else self.folder.names("pass-")
+        if not names:
+            return empty_table(self.folder.spark, schema)
+        paths = ((self.folder / name / table).path for name in names)
+        return self.folder.spark.read.schema(schema).parquet(*paths)

@@ -15,7 +15,7 @@ def _read_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed URL's normal form, and the key that all pages of its search share."""
-    normal = searches.normalize_urls(_read_urls(spark, data_dir))
+    normal = searches.with_normal_url(searches.with_search(_read_urls(spark, data_dir), "url"))
     return normal.select("url_id", "normal_url", "search_key")
 
 

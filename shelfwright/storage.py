@@ -94,14 +94,19 @@ def shared_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / f"{purpose}-{uuid4().hex}"
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as a new Parquet table and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for use by several later steps.
 
     The table outlives any executor, cuts the lineage and gives the optimiser true sizes. It is
     removed when the application ends.
     """
-    spark = rows.sparkSession
-    table = shared_folder(spark, "scratch")
-    rows.write.parquet(table.path)
+    table = shared_folder(rows.sparkSession, "scratch")
+    stored = write_and_read(rows, table.path)
     table._fs.deleteOnExit(table._hadoop_path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return stored

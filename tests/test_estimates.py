@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from math import isfinite
+from random import Random
 from statistics import mean, median
 
 import pyarrow.parquet as pq
@@ -158,10 +159,18 @@ def test_every_record_without_a_code_is_considered_for_a_match(spark, odd):
     assert "2999999999991" not in {row["matched_jan"] for row in rows_of(result)}
 
 
-def test_hidden_jans_are_recovered(spark, crawl, tmp_path):
+@pytest.mark.parametrize("dummy_share", [0, 1 / 3])
+def test_hidden_jans_are_recovered(spark, crawl, tmp_path, dummy_share):
     codes = {row["ingest_seq"]: row["jan"] or "" for row in crawl["raw_records"][::20]}
     hidden = {seq: jan for seq, jan in codes.items() if len(jan) == 13 and models.number(jan, 13)}
-    records = [{**r, "jan": None} if r["ingest_seq"] in hidden else r for r in crawl["raw_records"]]
+    rng = Random(6)
+
+    def shown_jan(record: dict) -> str | None:
+        if record["ingest_seq"] in hidden:
+            return None
+        return "2999999999991" if rng.random() < dummy_share else record["jan"]
+
+    records = [{**record, "jan": shown_jan(record)} for record in crawl["raw_records"]]
     tables = write_tables(tmp_path, raw_records=records, prior_snapshot=crawl["prior_snapshot"])
     rows = rows_of(estimates.janless_product_matching(spark, tables.dir))
     right = [

@@ -184,6 +184,17 @@ def test_a_resumed_run_gives_the_same_result_after_a_stop_at_every_step(spark, o
     assert not run.state.is_interrupted()
 
 
+def test_a_fresh_run_ignores_what_the_last_one_had_done(spark, odd, folder):
+    archived = Progress.of_tables(spark, odd.dir)
+    delivered = run_crawl(RunFolder(folder), read_pages(spark, odd.dir), inherited=archived)
+    untouched = {name: odd[name] for name in ("search_urls", "result_pages")}
+    fresh = write_tables(Path(folder.path), checkpoint_lines=[], worker_lines=[], **untouched)
+    records = models.resumed_records(fresh)
+    assert_same_rows(
+        delivered, models.exported(records, "process_no", "line_id", margin_test=False)
+    )
+
+
 @pytest.mark.parametrize("saved_list, jans", [(False, [1, 2]), (True, [2])])
 def test_a_fresh_run_from_the_command_line(odd, folder, tmp_path, saved_list, jans):
     tables = write_tables(
