@@ -1,6 +1,6 @@
 """What a fetched result page says about itself: its state, its search and its hit counter.
 
-Every step here is row-wise, so it works on streams, and HTML never enters a shuffle: repeated
+Every step here is row-wise, so it works on streams, and HTML need not enter a shuffle: repeated
 deliveries are removed afterwards, from the few columns that were read.
 """
 
