@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import fields
-from shelfwright.scaling.components import FINISH_LINKS, connected_components
+from shelfwright.scaling.components import connected_components
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.storage import materialize
@@ -49,7 +49,7 @@ def propose_jans(records: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(records: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+def identity_groups(records: DataFrame) -> DataFrame:
     """Group the records that chains of shared keys connect; ``group_id`` is the earliest record.
 
     A key is represented by the first record that has it. For most products that is the same record
@@ -67,7 +67,7 @@ def identity_groups(records: DataFrame, finish_links: int = FINISH_LINKS) -> Dat
             "ingest_seq", "coalesce(by_code, by_part, ingest_seq) AS node", "by_part"
         )
     )
-    labels = connected_components(ends.selectExpr("node AS a", "by_part AS b"), finish_links)
+    labels = connected_components(ends.selectExpr("node AS a", "by_part AS b"))
     members = materialize(
         salted_join(ends, labels, ["node"], "left", spread_by="ingest_seq").selectExpr(
             "ingest_seq", "coalesce(label, node) AS label"

@@ -1,64 +1,95 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by alternating small and large star steps.
 
-from collections.abc import Iterator
+The steps are those of Kiveris et al. (SoCC 2014) in the partition-aware form of Park et al.
+(ICDM 2016): every node belongs to a part, and the nodes of one part reach their component's lowest
+node through a single head. A hub therefore has a link per part, not one per neighbour.
+"""
 
+from math import ceil
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.scaling.keyed import salted_join
-from shelfwright.storage import materialize
-
-# Contraction stops once this few links are left; they take about a second to finish directly.
-FINISH_LINKS = 500_000
+from shelfwright.scaling.sizes import shuffle_tasks
+from shelfwright.storage import materialize, release
 
+LINKS_PER_PART = 1_000_000
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+_STARS = """child bigint, parent bigint, label bigint, child_part int, parent_part int,
+            owned boolean, settled boolean"""
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_numpy().tolist(), batch["b"].to_numpy().tolist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    labels = [root(node) for node in nodes]
-    yield pa.record_batch(
-        {"node": pa.array(nodes, pa.int64()), "label": pa.array(labels, pa.int64())}
-    )
+def _roots(count: int, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the lowest one that the given links connect it to."""
+    root = np.arange(count)
+    while (apart := root[high] != root[low]).any():
+        high, low = root[high[apart]], root[low[apart]]
+        np.minimum.at(root, np.maximum(high, low), np.minimum(high, low))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
 
 
-def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
-    """``node, label`` for the nodes of the links ``a, b``; connected nodes share their label.
+def _star_step(links: DataFrame, sent_to: Column, parts: int, *, large: bool = False) -> DataFrame:
+    """Send the links to parts, and replace those of each part by stars that connect the same nodes.
 
-    In each step every node merges into its neighbour with the lowest hash. That removes a constant
-    share of the nodes whatever the graph's shape, so even long chains take few steps. A label is
-    one of its component's nodes; nodes linked only to themselves are left out.
+    In a ``large`` step a part holds all links of its own nodes and leaves lower nodes of other
+    parts to those. It is ``settled`` if each link that leaves it ends in a label: once all parts
+    are, they agree on every label.
     """
 
-    def store(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        return materialize(ordered.distinct())
-
-    def rename_first_end(pairs: DataFrame, merged: DataFrame) -> DataFrame:
-        """Replace ``a`` by what it merged into, and swap the two ends."""
-        names = merged.selectExpr("node AS a", "label")
-        return salted_join(pairs, names, ["a"], spread_by="b").selectExpr("b AS a", "label AS b")
-
-    links, steps = store(links), []
-    while links.count() > finish_links:
-        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.expr(f"min_by(other, xxhash64({len(steps)}, other)) AS label")
-        steps.append(materialize(neighbours.groupBy("node").agg(lowest)))
-        links = store(rename_first_end(rename_first_end(links, steps[-1]), steps[-1]))
-
-    labels = links.coalesce(1).mapInArrow(_label_remainder, "node bigint, label bigint")
-    for merged in reversed(steps):
-        final = labels.selectExpr("node AS label", "label AS final")
-        resolved = salted_join(merged, final, ["label"], "left", spread_by="node")
-        labels = materialize(resolved.selectExpr("node", "coalesce(final, label) AS label"))
-    return labels
+    def relink(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        ends = np.concatenate([table["child"].to_numpy(), table["parent"].to_numpy()])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        high, low = numbers.reshape(2, -1)
+        root = _roots(len(nodes), high, low)
+        scrambled = nodes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        part = (scrambled % np.uint64(parts)).astype(np.int32)
+        owned = part == key[0].as_py()
+        child = np.union1d(np.flatnonzero(owned), high) if large else np.arange(len(nodes))
+        _, first, family = np.unique(
+            root[child] * parts + part[child], return_index=True, return_inverse=True
+        )
+        head = child[first][family]
+        parent = np.where(head == child, root[child], head)
+        settled = (root[low] == low)[part[high] != part[low]].all()
+        return pa.table(
+            {
+                "child": nodes[child],
+                "parent": nodes[parent],
+                "label": nodes[root[child]],
+                "child_part": part[child],
+                "parent_part": part[parent],
+                "owned": owned[child],
+                "settled": np.full(len(child), settled),
+            }
+        )
+
+    sent = links.where("child != parent").select("child", "parent", sent_to.alias("part"))
+    return sent.groupBy("part").applyInArrow(relink, _STARS)
+
+
+def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """``node, label`` for the nodes of the links ``a, b``; the label is the lowest connected node.
+
+    The number of steps grows with the logarithm of the longest chain, and a task holds about
+    ``links_per_part`` links at a time. Links with a null end are ignored, and nodes linked only
+    to themselves are left out.
+    """
+    ordered = links.where("a != b").selectExpr(
+        "bigint(greatest(a, b)) AS child", "bigint(least(a, b)) AS parent"
+    )
+    stored = materialize(ordered.distinct())
+    parts = max(shuffle_tasks(links.sparkSession), ceil(stored.count() / links_per_part))
+    # Dealing the links out at random first thins out hubs, whichever end of their links they are.
+    stars = _star_step(stored, F.pmod(F.xxhash64("child", "parent"), F.lit(parts)), parts)
+    both_parts = F.explode(F.array_distinct(F.array("child_part", "parent_part")))
+    while True:
+        small = _star_step(stars, F.col("child_part"), parts)
+        stars = materialize(_star_step(small, both_parts, parts, large=True))
+        release(stored)
+        stored = stars
+        if not stars.where("NOT settled").count():
+            return stars.where("owned").selectExpr("child AS node", "label")

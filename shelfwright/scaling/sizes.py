@@ -1,6 +1,10 @@
 """Decisions that depend on how large a table is, made from statistics without reading it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# So many rows of a few numbers make a hash table of about 100 MB.
+BROADCAST_ROWS = 1_000_000
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -35,8 +39,20 @@ def use_all_cores(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(cores, *keys) if leaves_cores_idle(table) else table
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many ways the session spreads shuffled work."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def deal_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that are about to multiply, which adaptive execution would bundle by size."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast, if a count shows it is small.
+
+    That spares the other side of a join its shuffle. A larger table is returned as it is.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

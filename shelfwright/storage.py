@@ -10,9 +10,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_folders: "WeakKeyDictionary[DataFrame, Folder]" = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -103,10 +108,26 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for use by several later steps.
 
-    The table outlives any executor, cuts the lineage and gives the optimiser true sizes. It is
-    removed when the application ends.
+    The table outlives any executor, cuts the lineage and gives the optimiser true sizes. Spark may
+    therefore drop the shuffle files behind it at once. The table itself is removed by
+    :func:`release` or when the application ends.
     """
-    table = shared_folder(rows.sparkSession, "scratch")
-    stored = write_and_read(rows, table.path)
+    spark = rows.sparkSession
+    table = shared_folder(spark, "scratch")
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        stored = write_and_read(rows, table.path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     table._fs.deleteOnExit(table._hadoop_path)
+    _scratch_folders[stored] = table
     return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing reads again."""
+    for table in tables:
+        folder = _scratch_folders.pop(table)
+        folder._fs.delete(folder._hadoop_path, True)
+        folder._fs.cancelDeleteOnExit(folder._hadoop_path)

@@ -10,6 +10,7 @@ from shelfwright.scaling.components import connected_components
 from shelfwright.scaling.keyed import first_per_key, salted_join
 from shelfwright.scaling.ordering import blocks_of, with_running_total
 from shelfwright.scaling.rows import repeat_numbered
+from shelfwright.storage import Folder, materialize, release, write_and_read
 from tests import models
 from tests.support import as_on_large_data, assert_same_rows, rows_of, settings
 
@@ -67,14 +68,36 @@ def test_repeat_numbered_counts_across_blocks(spark):
     ]
 
 
-@pytest.mark.parametrize("finish_links", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, finish_links):
+@pytest.mark.parametrize("links_per_part", [1, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, links_per_part):
     chain = Random(5).sample(range(40), 40)
     star = [(100, leaf) for leaf in range(101, 160)]
     links = [*zip(chain, chain[1:]), *star, (-1, -2), (-2, -3), (-3, -1), (-2, -1), (500, 500)]
-    labels = connected_components(spark.createDataFrame(links, "a long, b long"), finish_links)
+    labels = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_part)
     found = [
         sorted(r["node"] for r in rows)
         for rows in models.grouped(rows_of(labels), "label").values()
     ]
     assert sorted(found) == [[-3, -2, -1], list(range(40)), list(range(100, 160))]
+
+
+@pytest.mark.parametrize("node", ["{}", "xxhash64({})"], ids=["ascending", "shuffled"])
+def test_components_of_long_chains_are_labelled_by_their_lowest_node(spark, node):
+    steps = spark.range(30_000).where("id % 10000 != 9999")
+    links = steps.selectExpr(f"{node.format('id')} AS a", f"{node.format('id + 1')} AS b")
+    expected = spark.range(30_000).selectExpr(
+        f"{node.format('id')} AS node",
+        f"min({node.format('id')}) OVER (PARTITION BY id DIV 10000) AS label",
+    )
+    assert_same_rows(connected_components(links), rows_of(expected))
+
+
+def test_a_released_table_is_gone_and_no_other_table_can_be_released(spark, tmp_path):
+    scratch = materialize(spark.range(3))
+    stored_file = Folder(spark, scratch.inputFiles()[0])
+    release(scratch)
+    assert not stored_file.exists()
+    kept = write_and_read(spark.range(3), str(tmp_path / "kept"))
+    with pytest.raises(KeyError):
+        release(kept)
+    assert kept.count() == 3
