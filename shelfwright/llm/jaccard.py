@@ -32,9 +32,9 @@ from shelfwright.scaling.sizes import broadcast_if_few
 from shelfwright.storage import materialize, release
 
 _SETS = "doc_id bigint, size bigint, digest binary, n_rare int, shared array<bigint>"
-# One class per so many shingles that a link needs. More classes make for fewer combinations in a
-# longer prefix.
-_SHINGLES_PER_CLASS = 12
+# One class per so many shingles of a prefix. More classes make for fewer combinations in a longer
+# prefix.
+_SHINGLES_PER_CLASS = 4
 _MAY_LINK = "size <= other.max_partner AND other.size <= max_partner"
 
 
@@ -119,7 +119,9 @@ def prefix_signatures(
     for missed, shingle in enumerate(shared[: min(n_rare, len(shared) - needed + 1)]):
         yield shingle, max_partner(len(shared) - missed)
     for power in range(needed.bit_length() - 1, size.bit_length()):
-        classes = 2**power * above // (below * _SHINGLES_PER_CLASS * (join.combination_size - 1))
+        # A link must have more common shingles than the classes can hold without a combination.
+        most = 2**power * above // (2 * below * (join.combination_size - 1))
+        classes = min(2**power * (below - above) // (below * _SHINGLES_PER_CLASS), most)
         companions = join.combination_size - 1 if classes else 0
         members, overlap = defaultdict(list), len(shared) - n_rare
         for shingle in shared[n_rare:]:
