@@ -130,7 +130,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     )
     candidates = _candidates(docs, items, search)
     places = candidates.groupBy("doc").agg(
-        F.expr("collect_set(struct(item, length, start, distance)) AS places")
+        F.expr("collect_set(struct(item, length, start)) AS places")
     )
     suspects = docs.select(document_key().alias("doc"), "text").join(
         broadcast_if_few(candidates.select("doc")), "doc", "left_semi"
@@ -138,21 +138,24 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     texts = with_computed(suspects.dropDuplicates(["doc"]).join(places, "doc"), words=terms("text"))
     # The margin leaves room for inserted words and for the spread within one place.
     margin = f"int({_SAME_PLACE} + length DIV 8)"
-    stretch = F.expr(f"slice(words, greatest(start - {margin}, 0) + 1, length + 2 * {margin})")
+    first = f"greatest(start - {margin}, 0)"
+    stretch = F.expr(f"slice(words, {first} + 1, length + 2 * {margin})")
     stretches = with_computed(texts.selectExpr("doc", "words", "inline(places)"), stretch=stretch)
-    held = F.explode(F.array_distinct(shingles(F.col("stretch"), search.shingle_words)))
-    found = materialize(stretches.select("doc", "item", "start", "distance", held.alias("shingle")))
+    runs = with_computed(stretches, runs=shingles(F.col("stretch"), search.shingle_words))
+    found = materialize(
+        runs.selectExpr("*", "explode(array_distinct(runs)) AS shingle").selectExpr(
+            "doc", "item", "start", "shingle", f"{first} + array_position(runs, shingle) - 1 AS at"
+        )
+    )
 
     weights = _shingle_weights(items, search.shingle_words)
     verified = (
         salted_join(found, weights, ["item", "shingle"], spread_by="doc")
-        .groupBy("doc", "item", "start", "distance")
-        .agg(F.round(F.sum("weight"), 9).alias("similarity"))
+        .groupBy("doc", "item", "start")
+        .agg(F.expr("round(sum(weight), 9) AS similarity"), F.expr("min(at) AS first_word"))
         .where(F.col("similarity") >= search.threshold)
     )
-    best = materialize(
-        first_per_key(verified, ["doc", "item"], -F.col("similarity"), "distance", "start")
-    )
+    best = materialize(first_per_key(verified, ["doc", "item"], -F.col("similarity"), "first_word"))
     release(found, weights)
     return salted_join(best, items.select("item", "item_id"), ["item"], spread_by="doc")
 
@@ -162,13 +165,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id, text``) that it holds.
 
-    The columns are ``doc_id``, ``item_id``, the ``similarity`` of the best stretch and the word,
-    from 0, at which the item would ``start`` there. Repeated rows of either table count once, and
-    null ids are reported as null. An item that is null or shorter than a shingle matches nothing.
+    The columns are ``doc_id``, ``item_id``, the ``similarity`` of the best stretch and its
+    ``first_word``, from 0, that matches. Repeated rows of either table count once, and null ids are
+    reported as null. An item that is null or shorter than a shingle matches nothing.
     """
-    return _leaks(docs, benchmark, search).selectExpr(
-        "doc.doc_id", "item_id", "similarity", "greatest(start, 0) AS start"
-    )
+    leaks = _leaks(docs, benchmark, search)
+    return leaks.select("doc.doc_id", "item_id", "similarity", "first_word")
 
 
 def mark_contaminated(
