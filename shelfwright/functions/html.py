@@ -1,22 +1,20 @@
 """Element, attribute and text lookups on browser-serialised HTML, as column expressions.
 
-A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element and escapes
-every '<' that starts no tag. An element therefore ends at the closing tag that balances its opening
-tag, and regular expressions can find it without a document tree or a trip to Python.
+A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so one ends
+at the closing tag that balances its opening tag. Counting the tags of its name finds that, at any
+depth, without a document tree or a trip to Python.
 
 Apply :func:`visible_markup` to a page before anything else.
 """
 
 import re
-from html.entities import name2codepoint
+from collections.abc import Callable
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwright.functions.text import bind, constant_map
-
-# How deep an element may hold elements of its own tag name and still be delimited exactly.
-MAX_NESTING = 32
+from shelfwright.functions.text import bind, replace
 
 _TAG_NAME = r"[a-zA-Z][\w:-]{0,99}"
 _TAG_REST = r"""(?:>|(?:[^<>="']+|=\s*(?:"[^"]*"|'[^']*')?)*+>)"""
@@ -24,6 +22,10 @@ _VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""
 # A look-behind has to state a longest length; it only reads as far back as it must.
 _ANY_LENGTH = "{0,9999999}"
 _ENTITY = r"\A&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z0-9]+);"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+_CODE = r"<(script|style)[\s>].*?(?:</\1\s*>|\z)"
+# After an opening tag: everything up to the next tag of the same name.
+_UP_TO_NAMESAKE = r"[^<]*+(?:<(?!/?\2[\s>])[^<]*+)*+"
 _TAG, _CONTENT = 1, 4
 
 
@@ -46,26 +48,33 @@ def _opening_tag(selector: str) -> str:
     return rf"""{css}(?=[\s"'>])(?<={before}{css}){later_classes}{_TAG_REST}"""
 
 
-def _balanced_content() -> str:
-    """Everything up to the closing tag that balances the tag name in group 2."""
-    content = r"[^<]*(?:<(?!/\2[\s>])[^<]*)*+"
-    for _ in range(MAX_NESTING):
-        content = rf"[^<]*(?:<(?:(?!/?\2[\s>])|\2{content}(?:</)?)[^<]*)*+"
-    return content
+def _with_quoted_brackets_escaped(html: Column) -> Column:
+    """The page with every '<' inside an attribute value written as an entity."""
+
+    def escaped(token: Column) -> Column:
+        is_hidden = token.rlike(r"\A<(?:!--|(?:script|style)[\s>])")
+        tag = F.concat(F.lit("<"), replace(F.substr(token, F.lit(2)), "<", "&lt;"))
+        return F.when(token.startswith("<") & ~is_hidden, tag).otherwise(token)
+
+    token = f"{_COMMENT}|{_CODE}|<{_TAG_NAME}{_TAG_REST}|[^<]+|<"
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(html, F.lit(token), 0), escaped), "")
+    return F.when(html.rlike(r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<"""), rewritten).otherwise(html)
 
 
 def visible_markup(html: Column) -> Column:
-    """The page without comments, scripts and style sheets."""
-    comment = r"(?s)<!--.*?(?:-->|\z)"
-    code = r"<(script|style)[\s>].*?(?:</\1\s*>|\z)"
-    return (
-        F.when(
-            html.contains("<script") | html.contains("<style"),
-            F.regexp_replace(html, f"{comment}|{code}", ""),
+    """The page without comments, scripts and style sheets, and with no '<' inside a tag."""
+
+    def visible(page: Column) -> Column:
+        return (
+            F.when(
+                page.contains("<script") | page.contains("<style"),
+                F.regexp_replace(page, f"{_COMMENT}|{_CODE}", ""),
+            )
+            .when(page.contains("<!--"), F.regexp_replace(page, _COMMENT, ""))
+            .otherwise(page)
         )
-        .when(html.contains("<!--"), F.regexp_replace(html, comment, ""))
-        .otherwise(html)
-    )
+
+    return bind(_with_quoted_brackets_escaped(html), visible)
 
 
 def all_tags(markup: Column, selector: str) -> Column:
@@ -78,10 +87,66 @@ def first_tag(markup: Column, selector: str) -> Column:
     return F.get(all_tags(markup, selector), 0)
 
 
+def _with_elements(
+    markup: Column, selector: str, use: Callable[[Column, Column], Column]
+) -> Column:
+    """``use(pieces, elements)`` for the markup cut before each tag of a matching element's name.
+
+    An element has its opening ``tag``, the piece that this is the ``start`` of, and the piece at
+    its ``end``, which begins with its closing tag or lies past the last if it is never closed.
+    """
+
+    def describe(piece: Column, at: Column, tags: Column) -> Column:
+        return F.struct(
+            at.alias("start"),
+            F.get(F.filter(tags, lambda tag: piece.startswith(tag)), 0).alias("tag"),
+            F.regexp_extract(piece, rf"\A</?({_TAG_NAME})", 1).alias("name"),
+            F.when(piece.startswith("</"), -1).otherwise(1).alias("step"),
+        )
+
+    def with_end(element: Column, marks: Column) -> Column:
+        # The count is the depth while the element is open, and from then on its end, negated.
+        def follow(count: Column, mark: Column) -> Column:
+            counts = (count > 0) & (mark["start"] > element["start"])
+            deeper = F.when(count + mark["step"] > 0, count + mark["step"]).otherwise(-mark["start"])
+            return F.when(counts & (mark["name"] == element["name"]), deeper).otherwise(count)
+
+        def end(count: Column) -> Column:
+            return F.when(count < 0, -count).otherwise(F.size(marks))
+
+        return element.withField("end", F.aggregate(marks, F.lit(1), follow, end))
+
+    def elements(marks: Column) -> Column:
+        opened = F.filter(marks, lambda mark: mark["tag"].isNotNull())
+        return F.transform(opened, lambda element: with_end(element, marks))
+
+    def cut(tags: Column) -> Column:
+        def used(pieces: Column) -> Column:
+            marks = F.transform(pieces, lambda piece, at: describe(piece, at, tags))
+            return use(pieces, bind(marks, elements))
+
+        names = F.regexp_extract_all(F.array_join(tags, ""), F.lit(f"<({_TAG_NAME})"), 1)
+        before_tags = F.format_string(r"(?=</?(?:%s)[\s>])", F.array_join(F.array_distinct(names), "|"))
+        return bind(F.split(markup, before_tags), used)
+
+    return bind(F.array_distinct(all_tags(markup, selector)), cut)
+
+
 def all_contents(markup: Column, selector: str) -> Column:
     """The content of every matching element, nested ones too, in document order."""
-    pattern = f"{_opening_tag(selector)}(?=({_balanced_content()}))"
-    return F.regexp_extract_all(markup, F.lit(pattern), _CONTENT)
+
+    def contents(pieces: Column, elements: Column) -> Column:
+        def content(element: Column) -> Column:
+            own = F.slice(pieces, element["start"] + 1, element["end"] - element["start"])
+            return F.substr(F.array_join(own, ""), F.length(element["tag"]) + 1)
+
+        return F.transform(elements, content)
+
+    # Where no element holds another of its own name, each ends at the next such tag.
+    opening = _opening_tag(selector)
+    flat = F.regexp_extract_all(markup, F.lit(f"{opening}(?=({_UP_TO_NAMESAKE}))"), _CONTENT)
+    is_nested = markup.rlike(rf"{opening}{_UP_TO_NAMESAKE}<\2")
+    return F.when(is_nested, _with_elements(markup, selector, contents)).otherwise(flat)
 
 
 def first_content(markup: Column, selector: str) -> Column:
@@ -91,7 +156,17 @@ def first_content(markup: Column, selector: str) -> Column:
 
 def emptied(markup: Column, selector: str) -> Column:
     """The markup without the content of the elements that a selector with a class matches."""
-    return F.regexp_replace(markup, _opening_tag(selector) + _balanced_content(), "$3>")
+
+    def outside(pieces: Column, elements: Column) -> Column:
+        def kept(piece: Column, at: Column) -> Column:
+            owner = F.get(F.filter(elements, lambda e: at.between(e["start"], e["end"] - 1)), 0)
+            return F.when(owner.isNull(), piece).when(owner["start"] == at, owner["tag"])
+
+        return F.array_join(F.transform(pieces, kept), "")
+
+    return _with_elements(
+        markup, selector, lambda pieces, found: bind(found, lambda own: outside(pieces, own))
+    )
 
 
 def _character(code_point: Column) -> Column:
@@ -100,19 +175,28 @@ def _character(code_point: Column) -> Column:
     return F.when(valid, F.decode(utf32, "UTF-32")).when(~valid, "\ufffd")
 
 
+def _named_text(name: Column) -> Column:
+    """What a named entity stands for, or null. The commonest come last, where the search begins."""
+    names = sorted((n[:-1] for n in html5 if n.endswith(";")), key=lambda n: n in name2codepoint)
+    table = "".join(f"&{n};{html5[n + ';'].encode().hex()}" for n in names)
+    after = F.call_function("substring_index", F.lit(table), F.format_string("&%s;", name), F.lit(-1))
+    return F.unhex(F.regexp_substr(F.substring_index(after, "&", 1), F.lit(".+"))).cast("string")
+
+
 def _decode_leading_entity(piece: Column) -> Column:
-    name = F.regexp_extract(piece, _ENTITY, 1)
-    code_point = (
-        F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10))
-        .when(name.startswith("#"), F.substring(name, 2, 9))
-        .otherwise(constant_map({**name2codepoint, "apos": ord("'")})[name])
-    )
-    character = bind(code_point.cast("bigint"), _character)
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
+    def meaning(name: Column) -> Column:
+        code_point = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10)).otherwise(
+            F.substring(name, 2, 9)
+        )
+        numbered = F.when(name.startswith("#"), bind(code_point.cast("bigint"), _character))
+        return numbered.when(name != "", _named_text(name))
+
+    decoded = bind(F.regexp_extract(piece, _ENTITY, 1), meaning)
+    return F.coalesce(F.concat(decoded, F.regexp_replace(piece, _ENTITY, "")), piece)
 
 
 def unescape(text: Column) -> Column:
-    """Decode numeric and HTML 4 entities, once; unknown ones stay as they are."""
+    """Decode numeric and named entities, once; unknown ones stay as they are."""
 
     def decode(value: Column) -> Column:
         pieces = F.transform(F.split(value, "(?=&)"), _decode_leading_entity)

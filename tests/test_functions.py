@@ -101,8 +101,14 @@ def test_url_normalisation_agrees_with_urllib(spark):
         ('<div class="x">&amp;lt; &#39;&#x1F338;&yen; &no; &#0; &</div>', "&lt; '🌸¥ &no; \ufffd &"),
         ('<div class="x">' + "<div>" * 30 + "a" + "</div>" * 30 + "b</div>c", "ab"),
         ('<div class="x">' + "<div><b>a</b></div>" * 50_000 + "</div>c", "a" * 50_000),
+        ('<div class="x">' + "<div>" * 33 + "a" + "</div>" * 33 + "b</div>c", "ab"),
+        ('<div class="x">' + "<div>" * 500 + "a" + "</div>" * 500 + "b</div>c", "ab"),
+        ('<div title="幅<10cm" class="x">a</div>b', "a"),
+        ('<div class="x"><b title="</div>">a</b><i title=\'<!--\'>b</i></div>c<!-- -->', "ab"),
+        ('<p title="<div class=x>">no</p><script>a="<"</script><div class="x">b="<i>c</i></div>', 'b="c'),
+        ('<div class="x">&lpar;&fjlig;&NewLine;&Lt;&lt;</div>', "(fj\n≪<"),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_text_of_the_first_element(spark, markup, expected):
     element = html.first_content(html.visible_markup(F.col("value")), "div.x")

@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfwright.operators.cards import extract_cards
 from shelfwright.queries import pages
@@ -28,6 +29,18 @@ def test_an_unclosed_card_neither_hides_nor_borrows_from_the_next(spark):
     assert found == [("first", None), ("second", "2")]
 
 
+@pytest.mark.parametrize(
+    "filler",
+    ["<div>" * 33 + "</div>" * 33, "<div>" * 500 + "</div>" * 500, '<b title="</div><!--"></b>'],
+    ids=["33 deep", "500 deep", "markup in an attribute"],
+)
+def test_what_comes_first_in_a_card_does_not_cut_it_short(spark, filler):
+    card = card_html({"name": "棚", "jan": "1"})
+    padded = card.replace("<section", filler + "<section", 1)
+    assert filler in padded
+    assert cards_of(spark, page_html(padded + card)) == cards_of(spark, page_html(card)) * 2
+
+
 def test_the_last_line_with_a_label_wins_and_counts_for_one_label_only(spark):
     lines = "品番\nold\n品番\nnew\n品番と商品コード\nshared\nJANコード\n49\nJANコード"
     [card] = cards_of(spark, f'<li class="bl_item-area"><dl class="el_info-list">{lines}</dl></li>')
