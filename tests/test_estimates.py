@@ -181,3 +181,24 @@ def test_hidden_jans_are_recovered(spark, crawl, tmp_path, dummy_share):
     remaining = {row["jan"] for row in records + crawl["prior_snapshot"]}
     assert mean(right) >= 0.9
     assert sum(right) >= 0.8 * sum(jan in remaining for jan in hidden.values())
+
+
+def test_no_variant_of_a_product_is_out_of_reach(spark, crawl, tmp_path):
+    def product(jan: str, key: str, **fields: str) -> dict:
+        own = {field: f"{field}-{key}" for field in ("part_no", "name", "order_no", "image_url")}
+        return {"jan": jan, "maker": "棚屋", "list_price": "900", "cost": "500"} | own | fields
+
+    spellings = [product("4500000000011", "a", name=f"棚 {n}") for n in range(15)]
+    variants = [product("4500000000028", "b")] * 5 + [product("4500000000028", "rare")]
+    sharing = [product("4500000000035", "c")] * 5 + [product("4500000000042", "c", name="小棚")]
+    wanted = {-1: spellings[-1], -2: variants[-1], -3: sharing[-1]}
+    uncoded = [{**record, "ingest_seq": seq, "jan": None} for seq, record in wanted.items()]
+    tables = write_tables(
+        tmp_path,
+        raw_records=crawl["raw_records"] + uncoded,
+        prior_snapshot=crawl["prior_snapshot"] + spellings + variants + sharing,
+    )
+    matches = estimates.janless_product_matching(spark, tables.dir).where("ingest_seq < 0")
+    assert {row["ingest_seq"]: row["matched_jan"] for row in rows_of(matches)} == {
+        seq: record["jan"] for seq, record in wanted.items()
+    }
