@@ -20,14 +20,19 @@ def list_entries(lines: DataFrame) -> DataFrame:
     return fields.where("entry != ''").withColumn("field_no", F.col("field_no") + 1).drop("line")
 
 
-def saved_list_entries(lines: DataFrame) -> DataFrame:
-    """The first column of each worker's list below its header, as ``entry`` with ``position``."""
-    headers = lines.groupBy("process_no").agg(F.expr("min(line_id) AS line_id"))
-    entries = (
-        lines.join(headers, ["process_no", "line_id"], "left_anti")
-        .select("line_id", "process_no", csv_fields(F.col("line"))[0].alias("entry"))
+def entries_below_header(lines: DataFrame, list_key: str) -> DataFrame:
+    """The non-empty first fields, as ``entry``, of all but the first line of each list."""
+    headers = lines.groupBy(list_key).agg(F.expr("min(line_id) AS line_id"))
+    return (
+        lines.join(headers, [list_key, "line_id"], "left_anti")
+        .select("line_id", list_key, csv_fields(F.col("line"))[0].alias("entry"))
         .where("entry != ''")
     )
+
+
+def saved_list_entries(lines: DataFrame) -> DataFrame:
+    """The first column of each worker's list below its header, as ``entry`` with ``position``."""
+    entries = entries_below_header(lines, "process_no")
     return with_position(entries, "position", order="line_id", by=["process_no"])
 
 

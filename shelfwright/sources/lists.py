@@ -9,7 +9,8 @@ from shelfwright.functions.charsets import (
     decode_dropping,
     keep_encodable,
 )
-from shelfwright.sources.csv_files import csv_reader, csv_writer
+from shelfwright.operators.worklists import entries_below_header
+from shelfwright.sources.csv_files import csv_writer
 from shelfwright.sources.tables import empty_table
 from shelfwright.sources.worker_files import in_file_order, place_in_file
 from shelfwright.storage import Folder
@@ -26,22 +27,22 @@ def write_list(
     order: str | None = None,
     per: str | None = None,
 ) -> None:
-    """Write ``column`` as a one-column list, optionally in ``order`` and one list ``per`` value."""
+    """Write ``column`` as a one-column list, optionally in ``order`` and one list ``per`` value.
+
+    An entry is one line of CP932, so it loses its line breaks and what CP932 lacks.
+    """
     lists = [per] if per else []
     if order:
         rows = in_file_order(rows, *lists, order)
-    entries = rows.select(*lists, keep_encodable(F.col(column), CP932).alias(header or column))
+    entry = keep_encodable(F.translate(column, "\r\n", ""), CP932)
+    entries = rows.select(*lists, entry.alias(header or column))
     csv_writer(entries, CP932).partitionBy(*lists).csv(path, header=header is not None)
 
 
 def read_list(location: Folder) -> DataFrame:
     """``line_id, entry`` from the first column of lists with a header; a missing list is empty."""
-    if not location.exists():
-        return empty_table(location.spark, f"line_id {_PLACE}, entry string")
-    scan = csv_reader(location.spark, CP932).csv(
-        location.path, schema="entry string", header=True, multiLine=True, recursiveFileLookup=True
-    )
-    return scan.select(place_in_file().alias("line_id"), "entry").where("entry != ''")
+    lines = read_list_lines(location).withColumn("file", F.col("line_id.file"))
+    return entries_below_header(lines, "file").drop("file")
 
 
 def read_list_lines(location: Folder) -> DataFrame:

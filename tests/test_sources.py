@@ -133,6 +133,12 @@ def test_lists_with_and_without_a_header(folder, tmp_path):
     assert [row["entry"] for row in fields] == ["name", "007", "x", '表,"a"', " NA "]
 
 
+def test_the_header_is_the_first_line_of_each_file_and_a_quote_ends_with_its_line(folder, tmp_path):
+    (tmp_path / "1.csv").write_text("\nA\nB\n")
+    (tmp_path / "2.csv").write_text('name\n"C\nD\nE\n')
+    assert [row["entry"] for row in rows_of(read_list(folder).orderBy("line_id"))] == list("ABCDE")
+
+
 @pytest.mark.parametrize("read", [read_list, read_list_lines, read_worker_files])
 def test_missing_files_count_as_empty(folder, read):
     assert read(folder / "missing").count() == 0
