@@ -108,19 +108,36 @@ def _candidate_terms(text: str, summary: str) -> Column:
 
 
 def _listings_by_price(listings: DataFrame, searches: DataFrame) -> DataFrame:
-    """The number of ``listings`` per ``price`` for each combination of terms that is searched."""
+    """The number of ``listings`` per ``price`` for each combination of terms that is searched.
+
+    The pieces of part numbers and of names are matched with the real terms separately, so only
+    terms that a listing has and that someone searches for are ever combined.
+    """
     terms = searches.groupBy("maker").agg(_term_summary("part_number"), _term_summary("keyword"))
     price = f"least(greatest(base_price, {_NEGATIVE}), {_ABOVE_ALL_BOUNDS})"
-    return (
+    fields = F.array(
+        _candidate_terms("part_no", "part_numbers"), _candidate_terms("name", "keywords")
+    )
+    pieces = (
         salted_join(listings, terms, ["maker"], spread_by="listing_id")
         .select(
+            "listing_id",
             "maker",
             F.expr(f"if(base_price IS NULL, {_UNPRICED}, {price}) AS price"),
-            _candidate_terms("part_no", "part_numbers").alias("part_number"),
-            _candidate_terms("name", "keywords").alias("keyword"),
+            F.posexplode(fields).alias("field", "term"),
+        )
+        .withColumn("term", F.explode_outer("term"))
+    )
+    real = searches.selectExpr("maker", "posexplode(array(part_number, keyword)) AS (field, term)")
+    return (
+        salted_join(materialize(pieces), real.distinct(), real.columns, spread_by="listing_id")
+        .groupBy("listing_id", "maker", "price")
+        .agg(
+            F.expr("collect_list(if(field = 0, term, NULL)) AS part_number"),
+            F.expr("collect_list(if(field = 1, term, NULL)) AS keyword"),
         )
-        .withColumn("part_number", F.explode_outer("part_number"))
-        .withColumn("keyword", F.explode_outer("keyword"))
+        .withColumn("part_number", F.explode("part_number"))
+        .withColumn("keyword", F.explode("keyword"))
         .groupBy(*_TERMS, "price")
         .agg(F.expr("count(*) AS listings"))
         .join(searches.select(_TERMS).distinct(), _TERMS, "left_semi")
