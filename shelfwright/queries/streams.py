@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with its table.
 
-Given the same ``output_dir`` again, a job resumes and reads only the files added since.
+Given the same ``output_dir`` again, a job resumes and reads only the files added since. A backlog is
+taken ``batch_files`` files at a time, which is all that a failure makes it do again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,75 +13,77 @@ from shelfwright.sources.tables import read_table
 from shelfwright.streaming import pages, records
 from shelfwright.streaming.job import stream_table
 
+BATCH_FILES = 1000
 
-def _pages_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _pages_on_all_cores(spark: SparkSession, data_dir: str, batch_files: int) -> DataFrame:
     """The page stream for a job that reads HTML before its first shuffle."""
-    stream = stream_table(spark, data_dir, "result_pages")
+    stream = stream_table(spark, data_dir, "result_pages", batch_files)
     if leaves_cores_idle(read_table(spark, data_dir, "result_pages")):
         return stream.repartition(spark.sparkContext.defaultParallelism, "page_id")
     return stream
 
 
 def stream_record_writer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Append each record to its worker's CP932 output; returns the text written for each."""
     job = records.RecordWriter(RunFolder(output_folder(spark, output_dir, "stream_record_writer")))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
+    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
 
 
 def stream_first_seen_jan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """The first record of each raw JAN."""
     job = records.FirstSeenJans(output_folder(spark, output_dir, "stream_first_seen_jan"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
+    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
 
 
 def stream_new_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Each product that the snapshot lacks, as soon as a sellable record of it arrives."""
     folder = output_folder(spark, output_dir, "stream_new_products")
     job = records.NewProducts(folder, read_snapshot(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
+    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
 
 
 def stream_latest_offer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Every product's latest price, cost and stock."""
     job = records.LatestOffers(output_folder(spark, output_dir, "stream_latest_offer"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
+    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
 
 
 def stream_page_harvest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """The records of the products on sale, extracted as their pages arrive."""
     job = pages.PageHarvest(output_folder(spark, output_dir, "stream_page_harvest"))
-    return job.catch_up(stream_table(spark, data_dir, "result_pages"))
+    return job.catch_up(_pages_on_all_cores(spark, data_dir, batch_files))
 
 
 def stream_search_completion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Every search's progress, and whether all its pages have arrived."""
     job = pages.SearchCompletion(output_folder(spark, output_dir, "stream_search_completion"))
-    return job.catch_up(_pages_on_all_cores(spark, data_dir))
+    return job.catch_up(_pages_on_all_cores(spark, data_dir, batch_files))
 
 
 def stream_crawl_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Each worker's fetches and failures per hour."""
     job = pages.CrawlProgress(output_folder(spark, output_dir, "stream_crawl_progress"))
-    return job.catch_up(_pages_on_all_cores(spark, data_dir))
+    return job.catch_up(_pages_on_all_cores(spark, data_dir, batch_files))
 
 
 def stream_worker_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Each worker's stretches of uninterrupted crawling."""
     job = pages.WorkerSessions(output_folder(spark, output_dir, "stream_worker_sessions"))
-    return job.catch_up(stream_table(spark, data_dir, "result_pages"))
+    return job.catch_up(stream_table(spark, data_dir, "result_pages", batch_files))

@@ -13,6 +13,8 @@ from shelfwright.storage import Folder
 
 # An upsert table is rewritten as a whole once it consists of this many parts.
 MAX_PARTS = 32
+# So many keys of a batch are looked up in a table; for more, scanning it is cheaper.
+MAX_LOOKUPS = 1000
 
 
 def stream_table(
@@ -26,6 +28,15 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def pruned_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """As much of a stored table as a join with the batch on ``key`` needs.
+
+    If the table is sorted by the key, a small batch reads only the Parquet pages with its keys.
+    """
+    keys = [row[0] for row in batch.select(key).distinct().take(MAX_LOOKUPS + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_LOOKUPS else table
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables in one folder."""
 
@@ -71,11 +82,6 @@ class BatchTable:
         """The rows of all batches."""
         return self._read_parts(self.folder.names("batch-"))
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows of the batches before this one, if there were any."""
-        earlier = self._parts_before(batch_id)
-        return self._read_parts(earlier) if earlier else None
-
     def _publish(self, rows: DataFrame, name: str) -> DataFrame:
         if (self.folder / name).exists():
             # The state store only commits a repeated batch if its rows are consumed.
@@ -121,7 +127,8 @@ class UpsertTable(BatchTable):
         earlier = self._current(self._parts_before(batch_id))
         if len(earlier) >= self.max_parts:
             name += "-full"
-            changes = self._latest(changes.unionByName(self._read_parts(earlier)))
+            whole = self._latest(changes.unionByName(self._read_parts(earlier)))
+            changes = whole.sortWithinPartitions(*self.keys)
         return self._publish(changes, name).where(f"_batch = {batch_id}").drop("_batch")
 
     def read(self) -> DataFrame:
@@ -129,6 +136,11 @@ class UpsertTable(BatchTable):
         rows = self._read_parts(names)
         return (self._latest(rows) if len(names) > 1 else rows).drop("_batch")
 
+    def keys_before(self, batch_id: int) -> DataFrame | None:
+        """The keys of the batches before this one, if there were any; a key may recur."""
+        earlier = self._current(self._parts_before(batch_id))
+        return self._read_parts(earlier).select(*self.keys) if earlier else None
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, -F.col("_batch"))
 

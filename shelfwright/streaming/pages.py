@@ -5,15 +5,14 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.operators.cards import on_sale, scan_pages
-from shelfwright.operators.fetches import describe_fetches, page_progress, search_progress
+from shelfwright.operators.cards import extract_cards, on_sale
+from shelfwright.operators.fetches import describe_fetches
 from shelfwright.operators.pages import (
     FAILED_STATES,
     LOST_SESSION_STATES,
     lost_sessions,
     with_state,
 )
-from shelfwright.scaling.keyed import salted_join
 from shelfwright.schema import RECORD_FIELDS
 from shelfwright.storage import Folder
 from shelfwright.streaming.first_arrivals import count_arrivals, first_arrivals
@@ -22,13 +21,15 @@ from shelfwright.streaming.job import BatchTable, StreamJob, SummaryTable, Upser
 # A worker that fetches nothing for longer than this has stalled.
 SESSION_GAP_MINUTES = 30
 
+_HARVESTED = ("page_id", "card_no", "process_no", "fetched_at", *RECORD_FIELDS)
+
 
 class _NewPagesJob(StreamJob):
     """A job that handles each ``page_id`` in the batch that first delivers it."""
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What the job needs to know about each delivery."""
-        return stream
 
     @abstractmethod
     def store_new(self, pages: DataFrame, batch_id: int) -> None:
@@ -41,19 +42,33 @@ class _NewPagesJob(StreamJob):
         self.store_new(first_arrivals(changes, "page_id", "page_id"), batch_id)
 
 
-class PageHarvest(_NewPagesJob):
-    """Append the products on sale to ``records``, and pages with a lost session to ``rejects``."""
+class PageHarvest(StreamJob):
+    """Append the products on sale to ``records``, and pages with a lost session to ``rejects``.
+
+    Cards are read before repeated deliveries are dropped, so no HTML is shuffled.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.records = BatchTable(folder / "records")
         self.rejects = BatchTable(folder / "rejects")
 
-    def store_new(self, pages: DataFrame, batch_id: int) -> None:
-        columns = ("page_id", "card_no", "process_no", "fetched_at", *RECORD_FIELDS)
-        scan = scan_pages(with_state(pages), "fetched_at").persist()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        def cards(pages: DataFrame) -> DataFrame:
+            extracted = extract_cards(with_state(pages), keep_empty=True)
+            return extracted.select(*_HARVESTED, "request_url", "state", "status")
+
+        return count_arrivals(stream, "page_id", cards)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        card = F.when(F.isnull("_total"), F.struct(*changes.drop("_total").columns))
+        deliveries = F.expr("count_if(_total IS NULL AND coalesce(card_no, 1) = 1)")
+        pages = changes.groupBy("page_id").agg(
+            F.collect_set(card).alias("cards"), (deliveries == F.max("_total")).alias("new")
+        )
+        scan = pages.where("new").select(F.inline("cards")).persist()
         try:
-            self.records.write(on_sale(scan).select(*columns), batch_id)
+            self.records.write(on_sale(scan).select(*_HARVESTED), batch_id)
             self.rejects.write(lost_sessions(scan), batch_id)
         finally:
             scan.unpersist()
@@ -137,22 +152,29 @@ class WorkerSessions(_NewPagesJob):
 
 
 class SearchCompletion(StreamJob):
-    """Keep every search's pages expected and pages done, so that a restart knows what to skip."""
+    """Keep every search's pages expected and pages done, so that a restart knows what to skip.
+
+    A search's state is its set of answered page numbers, so a batch touches only its own searches.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.pages = UpsertTable(folder / "pages", ["search_key", "page_no"])
         self.searches = UpsertTable(folder / "searches", ["search_key"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return page_progress(describe_fetches(stream))
+        searches = describe_fetches(stream).groupBy("search_key")
+        counted = searches.agg(
+            F.expr("greatest(max(if(state = 'ok', page_count, NULL)), 1) AS pages_expected"),
+            F.expr("collect_set(if(answered, page_no, NULL)) AS answered"),
+        ).selectExpr(
+            "search_key",
+            "pages_expected",
+            "bigint(size(filter(answered, n -> n >= 1 AND n <= pages_expected))) AS pages_done",
+        )
+        return counted.selectExpr("*", "pages_done = pages_expected AS done")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.pages.write(changes, batch_id).select("search_key").distinct()
-        pages = salted_join(
-            self.pages.read(), touched, ["search_key"], "left_semi", spread_by="page_no"
-        )
-        self.searches.write(search_progress(pages), batch_id)
+        self.searches.write(changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.searches.read()

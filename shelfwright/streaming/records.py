@@ -13,9 +13,9 @@ from shelfwright.operators.lines import format_lines
 from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.worker_files import read_worker_files, write_worker_files
-from shelfwright.storage import Folder, materialize
+from shelfwright.storage import Folder, materialize, release
 from shelfwright.streaming.first_arrivals import count_arrivals, first_arrivals
-from shelfwright.streaming.job import BatchTable, StreamJob, UpsertTable
+from shelfwright.streaming.job import BatchTable, StreamJob, UpsertTable, pruned_for
 
 
 class RecordWriter(StreamJob):
@@ -53,15 +53,21 @@ class RecordWriter(StreamJob):
         )
 
     def inventory(self) -> DataFrame:
-        """Per worker: the lines and bytes in this run's backup, and the records written since."""
+        """Per worker: the lines and bytes in this run's backup, and the records written since.
+
+        Reading it fails if a worker's output files do not hold as many bytes as the ledger says.
+        """
         backup = read_worker_files(self.run.backup / "output")
-        stored = backup.selectExpr("process_no", "length(line) AS backed_up").union(
-            self.ledger.read().selectExpr("process_no", "NULL")
+        stored = (
+            backup.selectExpr("process_no", "length(line) AS backed_up", "0 AS unwritten")
+            .union(self.ledger.read().selectExpr("process_no", "NULL", "length(line) + 1"))
+            .union(read_worker_files(self.run.output).selectExpr("process_no", "NULL", "-1 - length(line)"))
         )
+        mismatch = "raise_error(concat('the ledger differs from the output of worker ', process_no))"
         return stored.groupBy("process_no").agg(
             F.expr("count(backed_up) AS backup_lines"),
             F.expr("coalesce(sum(backed_up), 0) AS backup_bytes"),
-            F.expr("count_if(backed_up IS NULL) AS current_records"),
+            F.expr(f"if(sum(unwritten) = 0, count_if(unwritten > 0), {mismatch}) AS current_records"),
         )
 
 
@@ -85,25 +91,27 @@ class FirstSeenJans(StreamJob):
 class NewProducts(StreamJob):
     """Announce each JAN once, with its first sellable record whose part number is new.
 
-    Every batch is joined with the snapshot anyway, so the far smaller table of announcements serves
-    as the job's memory.
+    The snapshot's part numbers and the compacted announcements are stored in key order, and a batch
+    looks its own keys up in them.
     """
 
     def __init__(self, folder: Folder, snapshot: DataFrame):
         super().__init__(folder)
-        self.known_parts = materialize(part_numbers(snapshot))
-        self.products = BatchTable(folder / "products")
+        self.known_parts = materialize(part_numbers(snapshot).orderBy("part_no"))
+        self.products = UpsertTable(folder / "products", ["jan"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("part_no != ''")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        unknown = with_unknown_part(changes, self.known_parts, spread_by="ingest_seq")
+        known = pruned_for(changes, self.known_parts, "part_no")
+        unknown = with_unknown_part(changes, known, spread_by="ingest_seq")
         sellable = keep_profitable(clean_records(unknown)).select("ingest_seq", *CATALOG_FIELDS)
-        new = keep_first(sellable, "ingest_seq")
-        if (announced := self.products.read_before(batch_id)) is not None:
-            new = new.join(announced, "jan", "left_anti")
+        new = firsts = materialize(keep_first(sellable, "ingest_seq"))
+        if (announced := self.products.keys_before(batch_id)) is not None:
+            new = firsts.join(pruned_for(firsts, announced, "jan"), "jan", "left_anti")
         self.products.write(new.select(sellable.columns), batch_id)
+        release(firsts)
 
     def read(self) -> DataFrame:
         return self.products.read()

@@ -209,6 +209,10 @@ def test_the_record_writer_backs_up_once_and_appends_each_record_once(spark, odd
     assert_same_rows(job.inventory(), inventory)
     assert not (output / "output_99.txt").exists()
 
+    (output / f"output_{worker}.txt").write_bytes(b"a line that the ledger lacks\n")
+    with pytest.raises(Exception, match="ledger differs"):
+        job.inventory().collect()
+
 
 def test_an_upsert_table_reads_the_same_before_and_after_it_is_compacted(spark, folder):
     table, expected = UpsertTable(folder, ["key"], max_parts=2), {}
