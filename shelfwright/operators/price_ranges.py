@@ -11,7 +11,7 @@ from functools import partial
 from itertools import accumulate, batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from shelfwright.shop import MIN_PRICE_SPAN
 WALK_STEP = 50
 
 _ROWS_PER_BATCH = 10_000
+_PRICES_PER_BLOCK = 2048
 
 Histogram = Iterator[tuple[int, int]]
 
@@ -116,22 +117,51 @@ def _scan_histograms(
     return ordered.sortWithinPartitions(*keys, "price").mapInArrow(scan_partition, schema)
 
 
-def _pack(cap: int, _key: dict, histogram: Histogram) -> Iterator[tuple]:
-    low, total = next(histogram)
-    range_no, high = 1, low
-    for price, hits in histogram:
-        if total + hits > cap:
-            yield range_no, low, high, total
-            range_no, low, total = range_no + 1, price, 0
-        high, total = price, total + hits
-    yield range_no, low, high, total
-
-
 def pack_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
-    """Fill each range up to the cap, from the lowest price on, which takes the fewest searches."""
-    columns = "range_no bigint, price_lo bigint, price_hi bigint, hits bigint"
-    ranges = _scan_histograms(histogram, keys, partial(_pack, cap), columns)
-    return ranges.selectExpr("*", f"hits > {cap} AS over_full")
+    """Fill each range up to the cap, from the lowest price on, which takes the fewest searches.
+
+    The rule is sequential, but all that a block of prices needs to know of the cheaper ones is how
+    full the open range is. Each block is therefore tried with every such filling, one summary per
+    block is chained for each key, and the blocks are then packed independently.
+    """
+    blocks = histogram.groupBy(*keys, F.expr(f"price DIV {_PRICES_PER_BLOCK} AS block")).agg(
+        F.expr("sort_array(collect_list(struct(price, hits))) AS prices")
+    )
+    exits = f"""transform(sequence(1L, {cap}L), filling -> aggregate(
+        prices, struct(0L AS ranges, filling AS filled),
+        (s, p) -> if(s.filled + p.hits > {cap}, struct(s.ranges + 1 AS ranges, p.hits AS filled),
+                     struct(s.ranges AS ranges, s.filled + p.hits AS filled))))"""
+    last = "element_at(entries, -1)"
+    taken = f"b.exits[least({last}.filled, {cap}) - 1]"
+    chained = f"""aggregate(blocks, array(struct(0L AS ranges, {cap}L AS filled)), (entries, b) ->
+        array_append(entries, struct({last}.ranges + {taken}.ranges AS ranges, {taken}.filled AS filled)))"""
+    entries = (
+        blocks.selectExpr(*keys, f"struct(block, {exits} AS exits) AS summary")
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(summary)) AS blocks"))
+        .selectExpr(*keys, f"inline(arrays_zip(blocks.block, {chained})) AS (block, entry)")
+    )
+    starts = f"""aggregate(prices, struct(entry.filled AS filled, array(-1L) AS starts), (s, p) ->
+        if(s.filled + p.hits > {cap},
+           struct(p.hits AS filled, array_append(s.starts, p.price) AS starts),
+           struct(s.filled + p.hits AS filled, s.starts AS starts))).starts"""
+    return (
+        with_computed(blocks.join(entries, [*keys, "block"]), starts=F.expr(starts))
+        .selectExpr(*keys, "block", "entry.ranges", "starts", "inline(prices)")
+        .selectExpr("*", "array_contains(starts, price) AS opens")
+        .withColumn(
+            "range_no",
+            F.col("ranges")
+            + F.count_if("opens").over(Window.partitionBy(*keys, "block").orderBy("price")),
+        )
+        .groupBy(*keys, "range_no")
+        .agg(
+            F.expr("min(price) AS price_lo"),
+            F.expr("max(price) AS price_hi"),
+            F.expr("sum(hits) AS hits"),
+        )
+        .selectExpr("*", f"hits > {cap} AS over_full")
+    )
 
 
 def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
@@ -144,8 +174,7 @@ def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
         hits = cheaper[bisect_right(prices, high)] - cheaper[bisect_left(prices, low)]
         if hits > cap and high - low > MIN_PRICE_SPAN:
             refusals += 1
-            cut = min(WALK_STEP * refusals**2, (high - low) // 2)
-            wanted = high // 2 if range_no == 1 else high - cut
+            wanted = high // 2 if range_no == 1 else high - WALK_STEP * refusals**2
         else:
             yield range_no, low, high, hits, refusals + 1
             range_no, refusals = range_no + 1, 0
@@ -156,9 +185,9 @@ def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     """Cover ``band_lo..band_hi``, two of the keys, as a crawler that cannot see the counts would.
 
     It halves the upper bound until a first range fits. After that it reaches further by a cubic
-    step for each range found, and backs off by a square step, of at most half the range, for each
-    refusal. A range too narrow to cut is reported ``over_full`` and the walk goes on, so the ranges
-    tile the band, empty ones included. ``requests`` counts the searches that a range took.
+    step for each range found, and backs off by a square step for each refusal. A range too narrow
+    to cut is reported ``over_full`` and the walk goes on, so the ranges tile the band, empty ones
+    included. ``requests`` counts the searches that a range took.
     """
     columns = "range_no bigint, price_lo bigint, price_hi bigint, hits bigint, requests bigint"
     ranges = _scan_histograms(histogram, keys, partial(_walk, cap), columns)

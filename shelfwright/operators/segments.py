@@ -125,8 +125,7 @@ class CatalogSplit:
         self.listings = listings
         self.cap = cap
 
-    @cached_property
-    def _banded(self) -> DataFrame:
+    def _with_bands(self) -> DataFrame:
         """The listings with their band, if any, and their ``chars`` and ``kanas`` as bit sets."""
         ends = " + ".join(f"int(base_price > {hi})" for _, hi in price_ladder())
         band = F.expr(f"if(base_price >= 0, get({_ladder()}, {ends}), NULL)")
@@ -139,10 +138,19 @@ class CatalogSplit:
             f"{_letter_bits('name', KANA)} AS kanas",
         )
 
+    @cached_property
+    def _banded(self) -> DataFrame:
+        """Stored, so that the texts are read once for all levels."""
+        return materialize(self._with_bands())
+
     @cached_property
     def _makers(self) -> DataFrame:
+        return self._per_maker(self._banded)
+
+    @staticmethod
+    def _per_maker(banded: DataFrame) -> DataFrame:
         """Per maker: its ``hits``, and its at most nine non-empty ``bands``."""
-        named = self._banded.where("maker IS NOT NULL")
+        named = banded.where("maker IS NOT NULL")
         bands = named.groupBy(*_RANGE).agg(F.expr("count(*) AS hits"))
         return bands.groupBy("maker").agg(
             F.expr("sum(hits) AS hits"),
@@ -167,7 +175,7 @@ class CatalogSplit:
 
     def bands(self) -> DataFrame:
         """Hits and ``decision`` for all nine bands of every over-full maker."""
-        makers = self._makers.where(f"hits > {self.cap}").selectExpr(
+        makers = self._per_maker(self._with_bands()).where(f"hits > {self.cap}").selectExpr(
             "maker", "map_from_arrays(bands.price_lo, bands.hits) AS hits", f"inline({_ladder()})"
         )
         hits = makers.selectExpr(*_RANGE, "coalesce(hits[price_lo], 0) AS hits")
@@ -201,29 +209,6 @@ class CatalogSplit:
         histogram = counts.selectExpr("maker", *band, _PART_CHAR, _KANA, "price", "hits")
         return walk_ranges(histogram, histogram.columns[:-2], self.cap)
 
-    def trial_requests(self) -> DataFrame:
-        """Per maker, the requests at each level if every search has to be tried out on the shop.
-
-        An over-full search is followed by all nine bands, all 36 characters or all 48 kana, hits or
-        not, and finally by the walk.
-        """
-        cap = self.cap
-        tallies = ("band_requests", "char_requests", "kana_requests", "walk_requests")
-        levels = self._makers.selectExpr(
-            "maker",
-            f"if(hits > {cap}, {len(price_ladder())}, 0) AS band_requests",
-            f"size(filter(bands, band -> band.hits > {cap})) * {len(PART_CHARS)} AS char_requests",
-        )
-        over_full_chars = self._stored_char_counts.where(f"hits > {cap}")
-        for finer in (
-            over_full_chars.selectExpr("maker", f"{len(KANA)} AS kana_requests"),
-            self.walk().selectExpr("maker", "requests AS walk_requests"),
-        ):
-            levels = levels.unionByName(finer, allowMissingColumns=True)
-        sums = (F.expr(f"coalesce(sum({tally}), 0) AS {tally}") for tally in tallies)
-        makers = levels.groupBy("maker").agg(*sums)
-        return makers.selectExpr("*", f"1 + {' + '.join(tallies)} AS requests")
-
     def segments(self) -> DataFrame:
         """The plan: every search that fits, and as ``over_full`` those that cannot be narrowed."""
         fits, counts = f"hits <= {self.cap}", self._stored_char_counts

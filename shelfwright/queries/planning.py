@@ -61,11 +61,6 @@ def adaptive_band_walk(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP
     return CatalogSplit(read_listing_texts(spark, data_dir), cap).walk()
 
 
-def trial_search_requests(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
-    """Per maker, the requests that finding its searches by trial and error costs without a plan."""
-    return CatalogSplit(read_listing_texts(spark, data_dir), cap).trial_requests()
-
-
 def price_halving(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """A plan without overlap: each maker's prices, halved until every piece fits."""
     histogram = maker_price_histogram(read_listings(spark, data_dir))

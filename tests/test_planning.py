@@ -1,7 +1,6 @@
 """The plans that SQL cannot state, and the planning parameters."""
 
 import re
-from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -84,24 +83,17 @@ def test_the_walk_halves_then_widens_by_cubes_and_cuts_by_squares(spark):
     ]
 
 
-def test_trial_and_error_tries_every_refinement_of_an_over_full_search(spark, tables):
-    def per_maker(statement: str) -> Counter:
-        rows = tables.sql(sql.statement(statement))
-        return Counter(row["maker"] for row in rows if row["hits"] > 20)
-
-    bands, chars = per_maker("price_band_counts"), per_maker("part_char_split")
-    walks = models.grouped(rows_of(planning.adaptive_band_walk(spark, tables.dir)), "maker")
-    expected = []
-    for maker, listings in models.grouped(tables["site_listings"], "maker").items():
-        levels = {
-            "band_requests": 9 * (len(listings) > 20),
-            "char_requests": 36 * bands[maker],
-            "kana_requests": 48 * chars[maker],
-            "walk_requests": sum(row["requests"] for row in walks.get(maker, [])),
-        }
-        if maker is not None:
-            expected.append({"maker": maker, **levels, "requests": 1 + sum(levels.values())})
-    assert_same_rows(planning.trial_search_requests(spark, tables.dir), expected)
+def test_a_square_cut_may_take_more_than_half_of_a_narrow_range(spark):
+    prices = [(101, 300, price, 15) for price in (170, 215)]
+    histogram = spark.createDataFrame(prices, "band_lo long, band_hi long, price long, hits long")
+    ranges = walk_ranges(histogram, ["band_lo", "band_hi"], 20).orderBy("range_no")
+    # From 151: 300 and 250 are refused, and a cut by 200 leaves the narrowest range there is.
+    assert [tuple(row) for row in ranges.select("price_lo", "price_hi", "requests").collect()] == [
+        (101, 150, 1),
+        (151, 161, 3),
+        (162, 172, 3),
+        (173, 300, 1),
+    ]
 
 
 def assert_balanced(assigned: list[dict], workers: int) -> None:
@@ -148,4 +140,5 @@ def test_a_fresh_run_visits_all_usable_urls(spark, odd):
 def test_the_saved_maker_list_reads_back_in_order(spark, tables, folder):
     makers = rows_of(lines.maker_list_build(spark, tables.dir, folder.path).orderBy("position"))
     saved = rows_of(read_list((folder / "list").latest_version()).orderBy("line_id"))
-    assert [row["entry"] for row in saved] == [models.within(r["maker"], "cp932") for r in makers]
+    one_line = [re.sub("[\r\n]", "", models.within(row["maker"], "cp932")) for row in makers]
+    assert [row["entry"] for row in saved] == one_line
