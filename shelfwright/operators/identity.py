@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import fields
+from shelfwright.operators.cleaning import clean_records
 from shelfwright.scaling.components import connected_components
 from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import with_computed
@@ -21,14 +22,15 @@ def _keys(records: DataFrame) -> DataFrame:
     return records.select("ingest_seq", *_PART, code.alias("code"))
 
 
-def invalid_jans(clean: DataFrame) -> DataFrame:
-    """The clean records whose JAN is no valid bar code, with the first ``problem`` that applies."""
+def invalid_jans(records: DataFrame) -> DataFrame:
+    """The records, cleaned, whose JAN is no valid bar code, with the first ``problem`` that applies."""
+    unpadded = F.regexp_extract(F.translate("jan", " \u3000\r\n", ""), "[0-9]+", 0)
+    clean = clean_records(records.withColumn("digits", F.length(unpadded)))
     digit = "(ascii(substr(jan, -at, 1)) - ascii('0')) * if(at % 2 = 0, 3, 1)"
     checksum = f"aggregate(sequence(1, length(jan)), 0, (total, at) -> total + {digit})"
     problem = f"""CASE WHEN jan = '{fields.NO_CODE}' THEN 'no_digits'
                        WHEN length(jan) > {_LONGEST_CODE} THEN 'too_long'
-                       WHEN length(trim(LEADING '0' FROM jan)) < {_SHORTEST_CODE}
-                           THEN 'too_short'
+                       WHEN digits < {_SHORTEST_CODE} THEN 'too_short'
                        WHEN {checksum} % 10 != 0 THEN 'wrong_check_digit' END"""
     return with_computed(clean, problem=F.expr(problem)).where("problem IS NOT NULL")
 

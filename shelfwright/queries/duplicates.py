@@ -42,7 +42,8 @@ def dedup_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jan_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose cleaned JAN would not scan: padding makes any digits look like a code."""
-    return identity.invalid_jans(read_clean(spark, data_dir, "jan", "maker", "part_no"))
+    invalid = identity.invalid_jans(read_records(spark, data_dir))
+    return invalid.select("ingest_seq", "jan", "maker", "part_no", "problem")
 
 
 def jan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
