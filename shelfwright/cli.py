@@ -14,6 +14,8 @@ from shelfwright.plans import refresh
 from shelfwright.plans.discovery import discover_searches
 from shelfwright.plans.full_run import run_crawl
 from shelfwright.plans.harvest import harvest_pages
+from shelfwright.plans.narrowing import narrow_searches
+from shelfwright.plans.progress import Progress
 from shelfwright.queries import (
     catalog,
     duplicates,
@@ -30,6 +32,7 @@ from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_pages, read_table, save_table
+from shelfwright.sources.worker_files import write_worker_files
 from shelfwright.storage import Folder
 
 _MODULES = (catalog, duplicates, estimates, lines, pages, planning, searches, snapshots, streams)
@@ -51,7 +54,12 @@ def _shop(args: argparse.Namespace) -> Shop:
 
 def _rules(args: argparse.Namespace) -> refresh.ExportRules:
     return refresh.ExportRules(
-        args.dedup, args.margin_test, args.reject_zero_cost, _shop(args), _CHARSETS[args.charset]
+        dedup=args.dedup,
+        margin_test=args.margin_test,
+        reject_zero_cost=args.reject_zero_cost,
+        shop=_shop(args),
+        charset=_CHARSETS[args.charset],
+        in_order=args.in_order,
     )
 
 
@@ -67,22 +75,46 @@ def _discovery_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"maker_list": makers, "listings": listings, "cap": args.cap, "workers": args.workers}
 
 
+def _run_and_lists(spark: SparkSession, args: argparse.Namespace) -> tuple[RunFolder, Progress]:
+    """The run, and the lists among the tables: all of them to resume from, else only the to-dos."""
+    run, archived = RunFolder(Folder(spark, args.root)), Progress.of_tables(spark, args.tables)
+    if not args.resume:
+        return run, archived.restarted()
+    run.state.mark_interrupted()
+    written = read_table(spark, args.tables, "worker_lines", missing_ok=True)
+    run.output.publish("archived", lambda to: write_worker_files(written, to, "line_id"))
+    return run, archived._replace(written_jans=archived.written_jans.limit(0))
+
+
 def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Resume or start a run and add the open makers' searches to its to-do lists."""
-    run, inputs = RunFolder(Folder(spark, args.root)), _discovery_inputs(spark, args)
+    inputs, (run, lists) = _discovery_inputs(spark, args), _run_and_lists(spark, args)
     run.begin()
-    return discover_searches(run, shop=_shop(args), **inputs)
+    return discover_searches(run, shop=_shop(args), inherited=lists, **inputs)
 
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the products on the open searches' pages to the workers' output."""
-    return harvest_pages(RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables))
+    run, lists = _run_and_lists(spark, args)
+    return harvest_pages(run, read_pages(spark, args.tables), inherited=lists)
+
+
+def _narrow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the finer searches of all over-full pages to the to-do lists."""
+    return narrow_searches(RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Resume or start a whole run: discover searches, harvest their pages, export."""
-    run, fetched = RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables)
-    return run_crawl(run, fetched, rules=_rules(args), **_discovery_inputs(spark, args))
+    inputs, (run, lists) = _discovery_inputs(spark, args), _run_and_lists(spark, args)
+    return run_crawl(
+        run,
+        read_pages(spark, args.tables),
+        rules=_rules(args),
+        inherited=lists,
+        require_complete=args.require_complete,
+        **inputs,
+    )
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,6 +163,7 @@ def _add_rule_options(command: argparse.ArgumentParser, rules: refresh.ExportRul
     command.add_argument("--dedup", choices=POLICIES, default=rules.dedup)
     command.add_argument("--margin-test", action=switch, default=rules.margin_test)
     command.add_argument("--reject-zero-cost", action=switch, default=rules.reject_zero_cost)
+    command.add_argument("--in-order", action=switch, default=True)
     _add_charset_option(command)
     _add_shop_options(command)
 
@@ -159,7 +192,14 @@ def build_parser() -> argparse.ArgumentParser:
     discover = add("discover", _discover, "tables", "root")
     _add_discovery_options(discover)
     _add_shop_options(discover)
-    add("harvest", _harvest, "tables", "root")
+    run.add_argument(
+        "--require-complete", action="store_true", help="do not export while searches are open"
+    )
+    for command in (run, discover, add("harvest", _harvest, "tables", "root")):
+        command.add_argument(
+            "--resume", action="store_true", help="carry on from the lists and lines in TABLES"
+        )
+    add("narrow", _narrow, "tables", "root")
     for command, rules in (
         (add("refresh", _refresh, "worker-files", "snapshot", "exports"), refresh.EVERY_PRODUCT),
         (add("reclean", _reclean, "file", "exports"), refresh.SELLABLE_ONLY),

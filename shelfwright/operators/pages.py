@@ -120,22 +120,30 @@ def lost_sessions(pages: DataFrame) -> DataFrame:
     return once_per_page(lost, "process_no", "request_url", "state")
 
 
-def search_outcomes(pages: DataFrame) -> DataFrame:
-    """The ``stage`` that each page's search had reached and the ``outcome`` that follows."""
-    stage = F.expr(
+def search_stage() -> Column:
+    """How far the search with these ``params`` is narrowed: maker, band, char or kana."""
+    return F.expr(
         """CASE WHEN params.base_price_under IS NULL THEN 'maker'
                 WHEN params.part_number IS NULL THEN 'band'
                 WHEN params.keyword IS NULL THEN 'char'
                 ELSE 'kana' END"""
     )
+
+
+def beyond_price_limit() -> Column:
+    """Whether the ``params`` reach above the highest searchable price; null without a bound."""
     under = F.col("params.base_price_under")
-    beyond_limit = under.rlike(r"\A[0-9]+\z") & (under.try_cast("double") > MAX_PRICE)
-    outcome = F.when(F.isnull("html"), None).when(beyond_limit, PRICE_LIMIT_OUTCOME)
+    return under.rlike(r"\A[0-9]+\z") & (under.try_cast("double") > MAX_PRICE)
+
+
+def search_outcomes(pages: DataFrame) -> DataFrame:
+    """The ``stage`` that each page's search had reached and the ``outcome`` that follows."""
+    outcome = F.when(F.isnull("html"), None).when(beyond_price_limit(), PRICE_LIMIT_OUTCOME)
     for name, (over_full, no_hit, other) in OUTCOMES.items():
         step = f"decode(refusal, 'over_full', '{over_full}', 'no_hit', '{no_hit}', '{other}')"
         outcome = outcome.when(F.col("stage") == name, F.expr(step))
     searched = with_params(with_markup(pages), "request_url")
-    judged = searched.withColumns({"stage": stage, "refusal": _refusal()})
+    judged = searched.withColumns({"stage": search_stage(), "refusal": _refusal()})
     return once_per_page(judged, "stage", outcome.alias("outcome"))
 
 

@@ -36,7 +36,7 @@ def discover_searches(
     is not added again. Segments that cannot be narrowed are counted in the log and kept in the
     pass's ``segments`` table. Returns every URL that this run has added, earlier attempts included.
     """
-    passes = Passes(run.current / "discovery", run.done_makers)
+    passes = Passes.of_discovery(run)
 
     def decide(path: str) -> None:
         progress = Progress.of_run(run, inherited)

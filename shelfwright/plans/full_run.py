@@ -1,15 +1,23 @@
 """The whole run: discover, harvest, refresh."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from shelfwright.operators.worklists import DEFAULT_WORKERS
 from shelfwright.plans.discovery import discover_searches
-from shelfwright.plans.harvest import harvest_pages
+from shelfwright.plans.harvest import harvest_pages, open_urls
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import EVERY_PRODUCT, ExportRules, refresh_catalog
 from shelfwright.shop import RESULT_CAP
 from shelfwright.sources.run_folder import RunFolder
 
+logger = logging.getLogger(__name__)
+
+
+class OpenSearchesError(RuntimeError):
+    """A run that has to be complete still lacks pages."""
+
 
 def run_crawl(
     run: RunFolder,
@@ -21,11 +29,16 @@ def run_crawl(
     workers: int = DEFAULT_WORKERS,
     rules: ExportRules = EVERY_PRODUCT,
     inherited: Progress | None = None,
+    require_complete: bool = False,
 ) -> DataFrame:
     """Resume the interrupted run in ``run`` or start a fresh one, and take it to its export.
 
     Searches come from the to-do lists, to which discovery adds if ``maker_list`` and ``listings``
     are given. A fresh run takes only the to-do URLs of ``inherited``, not what it says is done.
+
+    Searches that are still open after the harvest are counted in the log. With ``require_complete``
+    they stop the run before it replaces the snapshot; it stays interrupted, to be resumed once
+    their pages are fetched.
     """
     if (maker_list is None) != (listings is None):
         raise ValueError("discovery needs both the maker list and the listings")
@@ -43,4 +56,8 @@ def run_crawl(
             inherited=inherited,
         )
     harvest_pages(run, pages, inherited=inherited)
+    if still_open := open_urls(Progress.of_run(run, inherited)).count():
+        if require_complete:
+            raise OpenSearchesError(f"{still_open} searches are still open")
+        logger.warning("%d searches are still open; the export lacks their products", still_open)
     return refresh_catalog(run.output, run.snapshot, run.root, rules)

@@ -11,8 +11,10 @@ from shelfwright.operators.lines import format_lines
 from shelfwright.operators.pages import lost_sessions
 from shelfwright.operators.searches import with_search
 from shelfwright.operators.worklists import skip_done
+from shelfwright.plans.narrowing import decide_finer, publish_finer
 from shelfwright.plans.progress import Passes, Progress
 from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.sizes import broadcast_if_few
 from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.lists import write_list
 from shelfwright.sources.run_folder import RunFolder
@@ -22,12 +24,20 @@ from shelfwright.storage import materialize
 _RECORDS = f"page_id bigint, card_no int, process_no bigint, {RECORD_SCHEMA}"
 
 
-def _open_urls(progress: Progress) -> DataFrame:
+def open_urls(progress: Progress) -> DataFrame:
     """``url`` and ``search_key`` of the usable to-do URLs that are not done."""
     usable = progress.todo_urls.toDF("url").where(urls.is_usable(F.col("url"))).distinct()
     return with_search(skip_done(usable, "url", progress.done_urls), "url").drop("params")
 
 
+def _pages_of(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages of these searches, told by their URL alone, before any HTML is read."""
+    digest = F.unhex(F.sha2("search_key", 256)).alias("search")
+    wanted = broadcast_if_few(materialize(searches.select(digest).distinct()))
+    keyed = with_search(pages, "request_url").select(*pages.columns, digest)
+    return keyed.join(wanted, "search", "left_semi").drop("search")
+
+
 def _new_records(cards: DataFrame, written_jans: DataFrame, harvested: DataFrame) -> DataFrame:
     """The cards on sale whose JAN no worker has written and that no earlier pass has taken."""
     keyed = on_sale(cards).withColumn("entry", or_empty("jan"))
@@ -43,30 +53,31 @@ def harvest_pages(
 ) -> DataFrame:
     """Append the new products on the open searches' pages to the output of the page's worker.
 
-    A URL is marked done after its records are written, and only if all its pages were answered.
-    Pages with a lost session are listed in the pass's ``refetch`` table. Returns every record that
-    this run has harvested, earlier attempts included.
+    An over-full search adds its finer searches to the to-do lists. A URL is marked done after those
+    and its records are written, and only if all its pages were answered. Pages with a lost session
+    are listed in the pass's ``refetch`` table. Returns every record that this run has harvested,
+    earlier attempts included.
     """
-    passes = Passes(run.current / "harvest", run.done_urls)
+    passes = Passes.of_harvest(run)
 
     def decide(path: str) -> None:
         progress = Progress.of_run(run, inherited)
-        todo = materialize(_open_urls(progress))
+        todo = materialize(open_urls(progress))
         facts = ("search_key", "page_no", "page_count", "answered")
-        scan = materialize(scan_pages(describe_fetches(pages), *facts))
-        searches = todo.select("search_key").distinct()
-        cards = salted_join(scan, searches, ["search_key"], "left_semi", spread_by="page_id")
+        cards = materialize(scan_pages(describe_fetches(_pages_of(todo, pages)), *facts))
         records = _new_records(cards, progress.written_jans, passes.read("records", _RECORDS))
-        complete = search_progress(page_progress(scan)).where("done")
+        complete = search_progress(page_progress(cards)).where("done")
         finished = salted_join(todo, complete, ["search_key"], "left_semi", spread_by="url")
         records.write.parquet(f"{path}/records")
         lost_sessions(cards).write.parquet(f"{path}/refetch")
         finished.select("url").write.parquet(f"{path}/finished")
+        decide_finer(path, cards, pages, progress)
 
     def apply(name: str) -> None:
         lines = format_lines(passes.read("records", _RECORDS, name))
         finished = passes.read("finished", "url string", name)
         run.output.publish(name, lambda to: write_worker_files(lines, to, "page_id", "card_no"))
+        publish_finer(run, passes, name)
         run.done_urls.publish(name, lambda to: write_list(finished, to, "url"))
 
     passes.run(decide, apply)

@@ -21,6 +21,17 @@ def done_entries(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return list_entries(lines.where(lines.list_kind.isin(*kinds)))
 
 
+def _handed_over(done_list: Folder) -> DataFrame:
+    """The entries that a crawler has put on a list.
+
+    What the passes publish there is only a copy for the crawler, without the characters that CP932
+    lacks; their own tables say what they have done.
+    """
+    lines = read_list_lines(done_list)
+    copied = lines.line_id.file.rlike(r"/done_\w+/(?:pass|narrowing)-\d+/")
+    return list_entries(lines.where(~copied)).select("entry")
+
+
 class Progress(NamedTuple):
     """The crawl's lists, each with the one column ``entry``."""
 
@@ -46,8 +57,12 @@ class Progress(NamedTuple):
         """The progress in a run's files, on top of any that was ``inherited`` from elsewhere."""
         own = cls(
             read_list(run.todo_urls).select("entry"),
-            list_entries(read_list_lines(run.done_urls)).select("entry"),
-            list_entries(read_list_lines(run.done_makers)).select("entry"),
+            _handed_over(run.done_urls)
+            .union(Passes.of_harvest(run).read_published("finished", "url string"))
+            .union(Passes.of_narrowing(run).read_published("finished", "url string")),
+            _handed_over(run.done_makers).union(
+                Passes.of_discovery(run).read_published("makers", "maker string")
+            ),
             parse_lines(read_worker_files(run.output)).selectExpr("jan AS entry"),
         )
         return cls(*(mine.union(more) for mine, more in zip(own, inherited))) if inherited else own
@@ -67,25 +82,44 @@ class Passes:
     is that published under the pass's name, in ``done_list`` last.
     """
 
-    def __init__(self, folder: Folder, done_list: Folder):
+    def __init__(self, folder: Folder, done_list: Folder, prefix: str = "pass-"):
         self.folder = folder
         self.done_list = done_list
+        self.prefix = prefix
+
+    @classmethod
+    def of_discovery(cls, run: RunFolder) -> "Passes":
+        return cls(run.current / "discovery", run.done_makers)
+
+    @classmethod
+    def of_harvest(cls, run: RunFolder) -> "Passes":
+        return cls(run.current / "harvest", run.done_urls)
+
+    @classmethod
+    def of_narrowing(cls, run: RunFolder) -> "Passes":
+        return cls(run.current / "narrowing", run.done_urls, "narrowing-")
 
     def run(self, decide: Callable[[str], None], apply: Callable[[str], None]) -> None:
         """Complete any pass that was stopped, from its stored decision, and then do a new one.
 
         ``decide(path)`` writes the pass's tables and ``apply(name)`` publishes them.
         """
-        decided = self.folder.names("pass-")
-        for name in sorted(set(decided) - set(self.done_list.names("pass-"))):
+        decided = self.folder.names(self.prefix)
+        for name in sorted(set(decided) - set(self.done_list.names(self.prefix))):
             apply(name)
-        name = f"pass-{len(decided) + 1:06d}"
+        name = f"{self.prefix}{len(decided) + 1:06d}"
         self.folder.publish(name, decide)
         apply(name)
 
     def read(self, table: str, schema: str, name: str | None = None) -> DataFrame:
         """A table of the pass ``name`` or, without one, of all passes together."""
-        names = [name] if name else self.folder.names("pass-")
+        return self._read(table, schema, [name] if name else self.folder.names(self.prefix))
+
+    def read_published(self, table: str, schema: str) -> DataFrame:
+        """A table of all passes that have come as far as marking their inputs done."""
+        return self._read(table, schema, self.done_list.names(self.prefix))
+
+    def _read(self, table: str, schema: str, names: list[str]) -> DataFrame:
         if not names:
             return empty_table(self.folder.spark, schema)
         paths = ((self.folder / name / table).path for name in names)

@@ -16,19 +16,23 @@ from shelfwright.shop import DEFAULT_SHOP, Shop
 from shelfwright.sources.export import AMOUNT_TEXTS, read_export, write_export
 from shelfwright.sources.run_folder import RunState
 from shelfwright.sources.tables import save_table
-from shelfwright.sources.worker_files import read_merged_file, read_worker_files
+from shelfwright.sources.worker_files import in_file_order, read_merged_file, read_worker_files
 from shelfwright.storage import Folder, materialize
 
 
 @dataclass(frozen=True)
 class ExportRules:
-    """How raw records become the catalogue; ``dedup`` is a key of ``dedup.POLICIES``."""
+    """How raw records become the catalogue; ``dedup`` is a key of ``dedup.POLICIES``.
+
+    With ``in_order`` the export's parts, taken by name, list the products as they arrived.
+    """
 
     dedup: str = "first"
     margin_test: bool = False
     reject_zero_cost: bool = False
     shop: Shop = DEFAULT_SHOP
     charset: str = SHIFT_JIS
+    in_order: bool = False
 
     def __post_init__(self) -> None:
         if self.dedup not in POLICIES:
@@ -45,7 +49,10 @@ class ExportRules:
 
     def deliver(self, records: DataFrame, exports: Folder, *order: str) -> DataFrame:
         """Apply the rules, write the dated export under ``exports`` and read it back."""
-        export = write_export(self.apply(records, *order), exports, charset=self.charset)
+        catalog = self.apply(records, *order)
+        if self.in_order:
+            catalog = in_file_order(catalog, *order)
+        export = write_export(catalog, exports, charset=self.charset)
         return read_export(export, self.charset)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import cards, fetches, pages
 from shelfwright.plans.harvest import harvest_pages
+from shelfwright.plans.narrowing import narrow_searches
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import export_pages
 from shelfwright.queries.common import output_folder, read_snapshot
@@ -51,6 +52,12 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.search_outcomes(read_pages(spark, data_dir))
 
 
+def next_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the finer searches of every search that the shop refused as over-full to the to-dos."""
+    run = RunFolder(output_folder(spark, output_dir, "next_searches"))
+    return narrow_searches(run, read_pages(spark, data_dir))
+
+
 def pages_to_refetch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -34,7 +34,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def crawl() -> Tables:
-    """A realistic crawl."""
+    """A realistic crawl and corpus."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,18 +1,25 @@
 """The end-to-end jobs, also when they are stopped at each of their steps."""
 
+import csv
+import io
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlencode
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwright import cli
-from shelfwright.plans.full_run import run_crawl
+from shelfwright.plans import harvest
+from shelfwright.plans.discovery import discover_searches
+from shelfwright.plans.full_run import OpenSearchesError, run_crawl
 from shelfwright.plans.harvest import harvest_pages
+from shelfwright.plans.narrowing import narrow_searches
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import ExportRules, diff_exports, reclean_file, refresh_catalog
 from shelfwright.queries import catalog, pages, planning, snapshots, sql
 from shelfwright.schema import RECORD_SCHEMA
+from shelfwright.shop import KANA, PART_CHARS, price_ladder
 from shelfwright.sources.export import read_export
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
@@ -20,7 +27,14 @@ from shelfwright.sources.tables import VersionedTable, read_pages
 from shelfwright.storage import Folder
 from tests import models
 from tests.odd_tables import SEARCH, START, card_html, page_html
-from tests.support import assert_same_rows, frame, rows_of, stop_before_publishing, write_tables
+from tests.support import (
+    as_on_large_data,
+    assert_same_rows,
+    frame,
+    rows_of,
+    stop_before_publishing,
+    write_tables,
+)
 
 
 def write_lines(path: Path, rows: list[dict]) -> None:
@@ -234,3 +248,103 @@ def test_a_query_from_the_command_line(spark, odd, tmp_path, capsys):
     expected = odd.sql(sql.statement("maker_triage"))
     assert capsys.readouterr().out == f"{len(expected)} rows\n"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result/version-00000001"), expected)
+
+
+def finer_by_hand(tables) -> list[dict]:
+    found, fetched = {}, sorted(models.pages(tables), key=lambda page: page["page_id"])
+    for page in (page for page in fetched if page["state"] == "over_full"):
+        params = {k: v for k, v in models.parameters(page["request_url"]).items() if k != "page"}
+        bounds = ("base_price_over", "base_price_under")
+        low, high = (models.number(params.get(bound), 999) for bound in bounds)
+        if "maker_name" not in params or (high or 0) > 10_000_000:
+            continue
+        if bounds[1] not in params:
+            level, changes = "band", [dict(zip(bounds, band)) for band in price_ladder()]
+        elif "part_number" not in params:
+            level, changes = "char", [{"part_number": char} for char in PART_CHARS]
+        elif "keyword" not in params:
+            level = "kana"
+            changes = [{"keyword": kana, "haiban": 1, "keyword_pattern": 2} for kana in KANA]
+        elif None not in (low, high) and high - low > 10:
+            halves = [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
+            level, changes = "price", [dict(zip(bounds, half)) for half in halves]
+        else:
+            continue
+        for change in changes:
+            url = f"{page['search_key'].split('?')[0]}?{urlencode(sorted((params | change).items()))}"
+            parent = {"parent_page_id": page["page_id"], "process_no": page["process_no"]}
+            found.setdefault(url, {"url": url, "maker": params["maker_name"], "level": level} | parent)
+    return [found[url] for url in found.keys() - {page["search_key"] for page in fetched}]
+
+
+def test_next_searches(spark, tables):
+    assert_same_rows(pages.next_searches(spark, tables.dir), finer_by_hand(tables))
+
+
+def refused_page(page_id: int, query: str) -> dict:
+    return product_page(page_id, SEARCH + query, "") | {"html": f"<p>{models.OVER_FULL}</p>"}
+
+
+def listing(spark, *urls: str) -> Progress:
+    todo = frame(spark, "search_urls", [{"url": url} for url in urls]).selectExpr("url AS entry")
+    return Progress(todo, todo, todo, todo).restarted()
+
+
+def test_each_stage_is_narrowed_once_and_only_then_marked_done(spark, folder, tmp_path):
+    run, band = RunFolder(folder), "maker_name=a&base_price_over=0&base_price_under=50"
+    queries = ["maker_name=a", band, f"{band}&part_number=A", f"{band}&part_number=B&keyword=x"]
+    queries += [queries[-1].replace("=50", "=10"), "keyword=x"]
+    fetched = frame(spark, "result_pages", [refused_page(*page) for page in enumerate(queries)])
+    with stop_before_publishing("/todo_urls/"):
+        narrow_searches(run, fetched)
+    assert Progress.of_run(run).done_urls.count() == 0
+    finer = rows_of(narrow_searches(run, fetched))
+    levels = {level: len(rows) for level, rows in models.grouped(finer, "level").items()}
+    assert levels == {"band": 9 - 1, "char": 36 - 1, "kana": 48, "price": 2}
+    assert_same_rows(read_list(run.todo_urls).selectExpr("entry AS url"), finer)
+    assert Progress.of_run(run).done_urls.distinct().count() == len(queries)
+    dead_ends = pq.read_table(tmp_path / "current/narrowing/narrowing-000001/dead_ends")
+    assert sorted(dead_ends["page_id"].to_pylist()) == [4, 5]
+
+
+def test_a_run_waits_for_finer_searches_and_never_reads_a_finished_page_again(spark, folder):
+    run, urls = RunFolder(folder), [SEARCH + "maker_name=Café", SEARCH + "maker_name=large"]
+    fetched = [product_page(1, urls[0], "1"), refused_page(2, "maker_name=large")]
+    options = {"inherited": listing(spark, *urls), "require_complete": True}
+    with pytest.raises(OpenSearchesError, match="^9 searches"):
+        run_crawl(run, frame(spark, "result_pages", fetched), **options)
+    assert run.state.is_interrupted() and not run.snapshot.exists()
+
+    finer = [row["entry"] for row in rows_of(read_list(run.todo_urls))]
+    fetched += [product_page(at, url, str(at)) for at, url in enumerate(finer, 3)]
+    with patch.object(harvest, "describe_fetches", wraps=harvest.describe_fetches) as parsing:
+        delivered = run_crawl(run, frame(spark, "result_pages", fetched), **options)
+    assert sorted(row["page_id"] for row in rows_of(parsing.call_args[0][0])) == list(range(3, 12))
+    assert delivered.count() == 10 and not run.state.is_interrupted()
+
+
+def test_a_maker_that_cp932_cannot_spell_is_not_mistaken_for_another(spark, folder):
+    run, names = RunFolder(folder), ["Café", "Caf"]
+    listings = frame(spark, "site_listings", [{"listing_id": n, "maker": names[n]} for n in (0, 1)])
+    makers = listings.selectExpr("maker", "listing_id AS position")
+    discover_searches(run, makers.where("position = 0"), listings)
+    assert_same_rows(Progress.of_run(run).done_makers, [{"entry": "Café"}])
+    found = discover_searches(run, makers, listings).select("maker")
+    assert_same_rows(found, [{"maker": name} for name in names])
+
+
+def test_resuming_from_archived_lists_on_the_command_line(odd, folder, capsys):
+    cli.main(["harvest", "--tables", odd.dir, "--root", folder.path, "--resume"])
+    assert capsys.readouterr().out == f"{len(models.harvested(odd))} rows\n"
+    assert RunFolder(folder).output.names() == ["archived", "pass-000001"]
+
+
+def test_an_export_in_arrival_order(spark, odd, folder, tmp_path):
+    with as_on_large_data(spark):
+        records = frame(spark, "raw_records", odd["raw_records"])
+        ExportRules(in_order=True).deliver(records, folder, "ingest_seq")
+    parts = [p.read_text("cp932") for p in sorted(tmp_path.glob("csv/*/*.csv/part-*"))]
+    delivered = [row["JAN"] for part in parts for row in csv.DictReader(io.StringIO(part))]
+    firsts = models.first_per_jan(odd["raw_records"], "ingest_seq")
+    assert len(parts) > 1
+    assert delivered == [row["jan"] for row in sorted(firsts, key=lambda r: r["ingest_seq"])]
