@@ -11,6 +11,7 @@ lost task is recomputed with the same result.
 
 from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -69,14 +70,16 @@ class Words:
 
 
 def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """A row for each of the sorted ``receivers`` that holds its part of the fields as bytes."""
+    """A row for each of the sorted ``receivers`` that holds its part of the fields as bytes.
+
+    All first bytes come first, and so on, so that the shuffle compresses the zeros of small numbers.
+    """
     distinct, firsts = np.unique(receivers, return_index=True)
-    bounds = np.append(firsts, len(receivers))
+    parts = list(pairwise([*firsts, len(receivers)]))
 
     def packed(values: np.ndarray) -> pa.Array:
-        offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-        buffers = [None, offsets, pa.py_buffer(values.tobytes())]
-        return pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T.copy()
+        return pa.array([planes[:, start:end].tobytes() for start, end in parts], pa.binary())
 
     ends = {"sender": np.full(len(distinct), sender, np.int32), "receiver": distinct.astype("i4")}
     return pa.table(ends | {name: packed(values) for name, values in fields.items()})
@@ -85,10 +88,13 @@ def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
 def unpack(rows: pa.Table, **types: type) -> list[np.ndarray]:
     """The sender of each packed record, in ascending order, and then the named fields."""
     rows = rows.sort_by("sender")
-    chunks = {name: rows[name].to_numpy() for name in types}
-    name, kind = next(iter(types.items()))
-    sizes = np.fromiter(map(len, chunks[name]), np.int64) // np.dtype(kind).itemsize
-    fields = [np.frombuffer(b"".join(chunks[name]), kind) for name, kind in types.items()]
+    fields = []
+    for name, kind in types.items():
+        width = np.dtype(kind).itemsize
+        parts = [np.frombuffer(own, np.uint8).reshape(width, -1) for own in rows[name].to_numpy()]
+        planes = np.hstack([np.empty((width, 0), np.uint8), *parts])
+        fields.append(planes.T.ravel().view(kind))
+    sizes = np.array([part.shape[1] for part in parts], np.int64)
     return [np.repeat(rows["sender"].to_numpy(), sizes), *fields]
 
 
@@ -132,14 +138,6 @@ class Block:
         return np.where(repeated[at] == slots, np.append(counts, np.uint32(1))[at], np.uint32(1))
 
 
-def _sum_reports(bucket: tuple[pa.Scalar, ...], reports: pa.Table) -> pa.Table:
-    blocks, keys, counts = unpack(reports, key=np.uint32, count=np.uint32)
-    numbers = np.unique(keys, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(numbers, counts), 2**32 - 1).astype(np.uint32)[numbers]
-    repeated = totals > 1
-    return pack(bucket[0].as_py(), blocks[repeated], key=keys[repeated], count=totals[repeated])
-
-
 class Blocks:
     """A corpus dealt into blocks of about ``block_bytes``; rows with one id share a block."""
 
@@ -169,8 +167,20 @@ class Blocks:
         return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(later_pass, schema)
 
     def count(
-        self, hashes_of: Callable[[Block], np.ndarray], answers: DataFrame | None = None
+        self,
+        hashes_of: Callable[[Block], np.ndarray],
+        answers: DataFrame | None = None,
+        *,
+        up_to: int = 2**32 - 1,
     ) -> DataFrame:
-        """Count the hashes of all blocks. The result answers :meth:`Block.occurrences`."""
+        """Count each hash of all blocks, ``up_to`` a number, for :meth:`Block.occurrences`."""
+
+        def add_up(bucket: tuple[pa.Scalar, ...], reports: pa.Table) -> pa.Table:
+            blocks, keys, counts = unpack(reports, key=np.uint32, count=np.uint32)
+            numbers = np.unique(keys, return_inverse=True)[1]
+            totals = np.minimum(np.bincount(numbers, counts), up_to).astype(np.uint32)[numbers]
+            told = totals > 1
+            return pack(bucket[0].as_py(), blocks[told], key=keys[told], count=totals[told])
+
         reports = self.apply(lambda block: block.report(hashes_of(block)), _COUNTS, answers)
-        return reports.groupBy("receiver").applyInArrow(_sum_reports, _COUNTS)
+        return reports.groupBy("receiver").applyInArrow(add_up, _COUNTS)

@@ -56,7 +56,7 @@ def _first_places(block: Block, length: int) -> pa.Table:
     places = _candidates(block, length)
     high, low = (_hashes_at(block, places, length, lane) for lane in (0, 1))
     firsts = np.flatnonzero(~_seen_before(high, low))
-    firsts = firsts[np.argsort(high[firsts])]
+    firsts = firsts[np.argsort(block.bucket_of(high[firsts]), kind="stable")]
     high, low, places = high[firsts], low[firsts], places[firsts].astype(np.uint32)
     ids = block.doc_ids.fill_null(0).to_numpy()[block.words.text[places]]
     return pack(block.number, block.bucket_of(high), high=high, low=low, doc_id=ids, place=places)
@@ -126,7 +126,7 @@ def remove_repeated_passages(
 
     blocks, repeated = Blocks(docs, block_bytes), None
     for length in lengths[:-1]:
-        repeated = blocks.count(partial(_candidate_hashes, length=length), repeated)
+        repeated = blocks.count(partial(_candidate_hashes, length=length), repeated, up_to=2)
     firsts = blocks.apply(partial(_first_places, length=window), _FIRSTS, repeated)
     beaten = firsts.groupBy("receiver").applyInArrow(_beaten_places, _BEATEN)
     result = blocks.apply(partial(_cut, length=window), _RESULT, beaten)
