@@ -112,6 +112,33 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
+def _window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of every run of ``size`` words, each made from those of its two halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def joined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - size // 2, F.lit(0))
+        left, right = F.slice(halves, 1, count), F.slice(halves, 1 + size // 2, count)
+        return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
+
+    return bind(_window_hashes(words, (size + 1) // 2), joined)
+
+
+def _count_each(wanted: Column, terms: Column) -> Column:
+    """How often each of the ``wanted`` words is among the terms, with one lookup per term."""
+
+    def numbered(listed: Column) -> Column:
+        return F.array_remove(F.transform(terms, lambda term: F.find_in_set(term, listed)), 0)
+
+    def tally(found: Column) -> Column:
+        return F.transform(
+            wanted, lambda _, at: F.size(found) - F.size(F.array_remove(found, at + 1))
+        )
+
+    return bind(bind(F.array_join(wanted, ","), numbered), tally)
+
+
 def _repeat_words(windows: Column, size: int) -> Column:
     """How many words the windows that occur more than once cover."""
 
@@ -150,7 +177,7 @@ def apply_quality_rules(
     rows = salted_join(rows, profiles.languages, ["lang"], "left", spread_by="text")
     rows = with_computed(rows, words=text.words("text"), terms=text.terms("text"))
     words, terms = F.col("words"), F.col("terms")
-    windows = text.shingles(words, rules.repeat_window)
+    windows = _window_hashes(words, rules.repeat_window)
     rows = with_computed(
         rows,
         n_words=F.size(words),
@@ -159,9 +186,7 @@ def apply_quality_rules(
         n_dup_lines=bind(text.lines("text"), text.count_repeats),
         n_repeat_words=bind(windows, lambda own: _repeat_words(own, rules.repeat_window)),
         n_terms=F.size(terms),
-        common_counts=F.transform(
-            "common_words", lambda word: F.size(terms) - F.size(F.array_remove(terms, word))
-        ),
+        common_counts=_count_each(F.col("common_words"), terms),
     ).withColumns({name: F.col(name).cast("bigint") for name in COUNTS})
 
     n_chars, n_terms = F.length("text"), F.col("n_terms")

@@ -3,6 +3,8 @@
 Those that take an array mention it several times, so give them a column that is already computed.
 """
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def character_shares(text: Column | str, word_chars: Column) -> Column:
         symbols = F.length(F.regexp_replace(rest, "|".join(_MARKED_CLASSES.values()), ""))
         return F.array(word_chars - F.length(rest), length - word_chars, *marked, symbols)
 
-    return bind(bind(F.regexp_replace(or_empty(text), _PLAIN, ""), counts), shares)
+    # ASCII goes first, as it is several times quicker to test for than a Unicode category.
+    thinned = F.regexp_replace(or_empty(text), f"[{ascii_lowercase} ]+", "")
+    return bind(bind(F.regexp_replace(thinned, _PLAIN, ""), counts), shares)
 
 
 def total(numbers: Column) -> Column:
