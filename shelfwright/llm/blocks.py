@@ -72,7 +72,7 @@ class Words:
 def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
     """A row for each of the sorted ``receivers`` that holds its part of the fields as bytes.
 
-    All first bytes come first, and so on, so that the shuffle compresses the zeros of small numbers.
+    Bytes are grouped by significance, so that the shuffle compresses the zeros of small numbers.
     """
     distinct, firsts = np.unique(receivers, return_index=True)
     parts = list(pairwise([*firsts, len(receivers)]))

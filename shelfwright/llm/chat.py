@@ -1,8 +1,8 @@
 """Conversations as training windows of whole turns within a token budget.
 
-A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of the turns' tokens decide
-where each window ends. Every window repeats the opening system turn and a little history, and only
-an assistant text that is new in its window lies under the loss mask.
+A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of the turns' tokens
+decide where each window ends. Every window repeats the opening system turn and a little history,
+and only an assistant text that is new in its window lies under the loss mask.
 """
 
 import base64

@@ -72,7 +72,7 @@ def _fingerprints(rows: DataFrame, stride: str, *kept: str) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The stored places ``doc, item, length, start`` where an item may begin, with a ``distance``."""
+    """The stored places ``doc, item, length, start`` where an item may begin."""
     fitting = (f"WHEN size(words) >= {w + s} THEN {w}" for w, s in reversed(SIZE_CLASSES.items()))
     classed = items.selectExpr("*", "size(words) AS length", f"CASE {' '.join(fitting)} END width")
     stored = materialize(_fingerprints(_with_features(classed), "1", "item", "length"))
@@ -176,13 +176,15 @@ def find_leaks(
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Add ``contaminated``, the number ``n_items`` of :func:`find_leaks` and their best ``similarity``.
+    """Add ``contaminated``, the ``n_items`` of :func:`find_leaks` and their best ``similarity``.
 
     Each row is judged by its own text, whatever its id. Without a leak, as for a null or empty text
     or an empty benchmark, the results are false, 0 and 0.
     """
     leaks = _leaks(docs, benchmark, search).groupBy("doc")
-    summary = materialize(leaks.agg(F.expr("count(*) n_items"), F.expr("max(similarity) similarity")))
+    summary = materialize(
+        leaks.agg(F.expr("count(*) n_items"), F.expr("max(similarity) similarity"))
+    )
     rows = set_aside(docs, "doc_id", "text").withColumn("doc", document_key())
     marked = rows.join(broadcast_if_few(summary), "doc", "left").withColumns(
         {

@@ -103,5 +103,7 @@ def parse_mention(mention: Column) -> Column:
             F.regexp_extract(mention, pattern, group).alias(name)
             for group, name in enumerate(("lead", "value", "tail"), 1)
         )
-        cases.append(F.when(mention.rlike(pattern), F.struct(F.lit(own.kind).alias("kind"), *parts)))
+        cases.append(
+            F.when(mention.rlike(pattern), F.struct(F.lit(own.kind).alias("kind"), *parts))
+        )
     return F.coalesce(*cases)

@@ -65,7 +65,9 @@ def _matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -
 
     texts = with_computed(docs.select("doc_id", "text"), doc=document_key(), words=_words("text"))
     hits = texts.selectExpr("doc", "words", "posexplode(words) AS (at, word)").join(index, "word")
-    around = hits.selectExpr("*", "explode(array(at - at % stride - stride, at - at % stride)) start")
+    around = hits.selectExpr(
+        "*", "explode(array(at - at % stride - stride, at - at % stride)) start"
+    )
     blocks = with_computed(
         around.where("start >= 0"), block=F.expr("slice(words, start + 1, 2 * stride)")
     )

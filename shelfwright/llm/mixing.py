@@ -96,16 +96,20 @@ def _with_copies(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Add each document's ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
+    """Add a document's ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
 
     A document is taken as often as the whole part of its source's rate says, and once more with the
     probability of the fraction. Null and empty texts have the size 0 and are sampled like the
     others; a source without any word gets no copies. Repeated rows count each and draw alike.
     """
-    return put_back(_with_copies(docs, weights, mix), docs, "size", "source_size", "target", "copies")
+    return put_back(
+        _with_copies(docs, weights, mix), docs, "size", "source_size", "target", "copies"
+    )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each document as often as :func:`plan_mix` says, with a ``copy_no`` from 1."""
     numbers = F.expr("explode(if(copies > 0, sequence(1, copies), NULL))")
-    return put_back(_with_copies(docs, weights, mix).withColumn("copy_no", numbers), docs, "copy_no")
+    return put_back(
+        _with_copies(docs, weights, mix).withColumn("copy_no", numbers), docs, "copy_no"
+    )

@@ -42,7 +42,9 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         per(F.size(doubled), words),
         per(text.count_repeats(lines), lines),
     )
-    return with_computed(rows, statistics=F.concat(shape, text.character_shares("text", word_chars)))
+    return with_computed(
+        rows, statistics=F.concat(shape, text.character_shares("text", word_chars))
+    )
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class FourierFeatures:
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         """A row of features for each list of statistics; the last feature is the constant 1."""
         values = statistics.flatten().to_numpy().reshape(-1, len(self.mean))
-        angles = np.clip((values - self.mean) / self.spread, -_FURTHEST, _FURTHEST) @ self.frequencies
+        standard = np.clip((values - self.mean) / self.spread, -_FURTHEST, _FURTHEST)
+        angles = standard @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(values))])
 
@@ -122,9 +125,13 @@ def _calibration_curve(
     def left_out(statistics: pa.Array, label: pa.Array) -> pa.Array:
         rows = features(statistics)
         leverage = np.einsum("ij,ij->i", rows @ inverse, rows)
-        return pa.array(np.clip((rows @ weights - leverage * label.to_numpy()) / (1 - leverage), -1, 2))
+        return pa.array(
+            np.clip((rows @ weights - leverage * label.to_numpy()) / (1 - leverage), -1, 2)
+        )
 
-    steps = examples.select(F.round(left_out("statistics", "label") / _SCORE_STEP).alias("step"), "label")
+    steps = examples.select(
+        F.round(left_out("statistics", "label") / _SCORE_STEP).alias("step"), "label"
+    )
     counted = sorted(steps.groupBy("step").agg(F.sum("label"), F.count("*")).collect())
     step, positives, count = np.transpose(counted or [(0, 1, 2)])
     return step * _SCORE_STEP, isotonic_fit(positives, count)

@@ -2,7 +2,7 @@
 
 Symbol spam, shouting and tables shift the character classes; keyword lists, gibberish and text in
 another language shift the common words. Both shifts are measured as Jensen-Shannon distances, from
-0 to 1. Everything is built-in expressions within a row, apart from the small join with the profiles.
+0 to 1. Everything is built-in expressions within a row, apart from the join with the profiles.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,9 @@ class LanguageProfiles:
     any_characters: list[float] | None
 
 
-def fit_profiles(docs: DataFrame, common_words: int = 20, min_terms: int = 2000) -> LanguageProfiles:
+def fit_profiles(
+    docs: DataFrame, common_words: int = 20, min_terms: int = 2000
+) -> LanguageProfiles:
     """Profile every ``lang`` of which the documents hold ``min_terms`` words, from all documents.
 
     A character class gets the median of its shares in the texts, which junk hardly moves.
@@ -151,7 +153,9 @@ def _repeat_words(windows: Column, size: int) -> Column:
 
     def covered(starts: Column) -> Column:
         return text.total(
-            F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(size)))
+            F.transform(
+                starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(size))
+            )
         )
 
     placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
@@ -191,7 +195,9 @@ def apply_quality_rules(
 
     n_chars, n_terms = F.length("text"), F.col("n_terms")
     usual = F.coalesce("usual_characters", F.lit(profiles.any_characters).cast("array<double>"))
-    of_characters = jensen_shannon_distance(text.character_shares("text", F.col("word_chars")), usual)
+    of_characters = jensen_shannon_distance(
+        text.character_shares("text", F.col("word_chars")), usual
+    )
     of_words = jensen_shannon_distance(
         _word_shares(F.col("common_counts"), n_terms), F.col("usual_words")
     )

@@ -56,7 +56,9 @@ def surrogate_key(spark: SparkSession) -> str:
 def train_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A toxicity model of those ``docs`` that are labelled and not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity_model(labelled_texts(docs, labels.where(~in_fold(*_TOXICITY_FOLD)), "toxic"))
+    return fit_toxicity_model(
+        labelled_texts(docs, labels.where(~in_fold(*_TOXICITY_FOLD)), "toxic")
+    )
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float, *more: str) -> DataFrame:
@@ -79,7 +81,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is kept; ``base_failed`` if its length or repeats already rule it out."""
+    """Whether each document is kept; ``base_failed`` if its length or repeats rule it out."""
     docs = read_documents(spark, data_dir)
     return quality_rules.apply_quality_rules(docs, quality_rules.fit_profiles(docs)).selectExpr(
         "doc_id",

@@ -13,17 +13,34 @@ from shelfwright.llm.chat import WindowBudget, audit_windows, choose_spans, form
 from tests import models
 from tests.support import assert_same_rows, rows_of
 
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURNS = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 BUDGET = WindowBudget(max_tokens=220, history_turns=2, history_tokens=90, section_turns=16)
 SYSTEM = ("system", "Be brief.")
 
 
 def awkward_turns() -> list[tuple]:
     rng, roles = Random(1), ("assistant", "user")
-    rows = [(1, 0, *SYSTEM), *((1, at, roles[at % 2], f"{at} " + "é" * rng.randrange(20)) for at in range(1, 96))]
-    rows += [(2, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok<"), (2, 1, "assistant", "<\\|😀|>")]
-    rows += [(3, 0, *SYSTEM), (3, 1, "user", "x" * 300_000), (3, 2, "assistant", "long"), (4, 15, *SYSTEM)]
-    rows += [(5, 0, None, None), (5, None, "assistant", "last"), (5, -3, "tool\n<|im_end|>", ""), (5, 1, "assistant", "")]
+    rows = [
+        (1, 0, *SYSTEM),
+        *((1, at, roles[at % 2], f"{at} " + "é" * rng.randrange(20)) for at in range(1, 96)),
+    ]
+    rows += [
+        (2, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok<"), (2, 1, "assistant", "<\\|😀|>")
+    ]
+    rows += [
+        (3, 0, *SYSTEM),
+        (3, 1, "user", "x" * 300_000),
+        (3, 2, "assistant", "long"),
+        (4, 15, *SYSTEM),
+    ]
+    rows += [
+        (5, 0, None, None),
+        (5, None, "assistant", "last"),
+        (5, -3, "tool\n<|im_end|>", ""),
+        (5, 1, "assistant", ""),
+    ]
     rows += [(6, 0, *SYSTEM)] * 2 + [(6, 1, "assistant", f"tie {at % 50}") for at in range(80)]
     return rows + [(7, 15, *SYSTEM), (7, 16, "assistant", "next"), (None, 0, "assistant", "no id")]
 
@@ -56,7 +73,9 @@ def test_spans_by_hand():
 def test_every_turn_reads_back_once_and_every_answer_is_learnt_once(spark, byte_vocabulary):
     rows, expected = awkward_turns(), []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id)
+        own = sorted(
+            (t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id
+        )
         answers = "".join(text for *_, role, text in own if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected.append(
@@ -76,12 +95,20 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, byte_vo
     windows = rows_of(formatted(spark, awkward_turns(), byte_vocabulary))
     assert [row["conv_id"] for row in windows if row["n_tokens"] > BUDGET.max_tokens] == [3]
     for row in windows:
-        learnt = bytes(token for token, masked in zip(row["input_ids"], row["loss_mask"], strict=True) if masked)
-        assert learnt.decode() == "".join(row["text"][s["start"] : s["end"]] for s in row["loss_spans"])
+        learnt = bytes(
+            token
+            for token, masked in zip(row["input_ids"], row["loss_mask"], strict=True)
+            if masked
+        )
+        assert learnt.decode() == "".join(
+            row["text"][s["start"] : s["end"]] for s in row["loss_spans"]
+        )
         assert row["input_ids"].count(256) == len(chat.parse_turns(row["text"]))
         assert row["over_budget"] == (len(row["input_ids"]) > BUDGET.max_tokens)
     seen = []
-    for row in sorted(models.grouped(windows, "conv_id")[1], key=lambda r: (r["section"], r["window"])):
+    for row in sorted(
+        models.grouped(windows, "conv_id")[1], key=lambda r: (r["section"], r["window"])
+    ):
         turns = chat.parse_turns(row["text"])
         history = turns[1 : row["n_repeated"]]
         assert turns[0] == SYSTEM
@@ -92,7 +119,9 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, byte_vo
 def test_the_end_marker_can_be_learnt(spark, byte_vocabulary):
     rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
     (row,) = rows_of(formatted(spark, rows, byte_vocabulary, WindowBudget(learn_end=True)))
-    assert [token for token, masked in zip(row["input_ids"], row["loss_mask"]) if masked] == [98, 257]
+    assert [
+        token for token, masked in zip(row["input_ids"], row["loss_mask"]) if masked
+    ] == [98, 257]
 
 
 def test_no_turns_give_no_windows(spark, byte_vocabulary):

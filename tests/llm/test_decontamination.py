@@ -20,10 +20,14 @@ def benchmark(spark, rows: list[tuple]):
 
 
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
-    hashes = spark.range(64).selectExpr("transform(sequence(0, id % 16 * 2), i -> xxhash64(id, i)) h")
+    hashes = spark.range(64).selectExpr(
+        "transform(sequence(0, id % 16 * 2), i -> xxhash64(id, i)) h"
+    )
     for row in rows_of(with_simhash(hashes.selectExpr("h", "h AS features"), "features", "print")):
         votes = [sum(feature >> bit & 1 for feature in row["h"]) for bit in range(64)]
-        assert row["print"] == signed(sum((2 * n > len(row["h"])) << at for at, n in enumerate(votes)))
+        assert row["print"] == signed(
+            sum((2 * n > len(row["h"])) << at for at, n in enumerate(votes))
+        )
 
 
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(3, 2), HammingIndex(7, 8)])
@@ -33,7 +37,9 @@ def test_fingerprints_within_the_radius_share_a_key(spark, index):
     pairs = spark.range(1).select(F.explode(F.lit(flips)).alias("flips"))
     stored = index.stored_keys(F.xxhash64("flips"), F.lit(9))
     wanted = F.xxhash64("flips").bitwiseXOR(F.col("flips"))
-    meets = (F.count_if(F.arrays_overlap(stored, index.lookup_keys(wanted, F.lit(f)))) for f in (9, 5))
+    meets = (
+        F.count_if(F.arrays_overlap(stored, index.lookup_keys(wanted, F.lit(f)))) for f in (9, 5)
+    )
     assert tuple(pairs.agg(*meets).first()) == (300, 0)
 
 
@@ -58,7 +64,12 @@ def test_edits_instructions_and_odd_rows(spark):
     odd_items = [(None, joined(prose(98, 20))), (0, joined(items[0])), (95, None), (96, "the of")]
     table = benchmark(spark, [*enumerate(map(joined, items)), *odd_items])
     edited = [
-        (at, joined(prose(500 + at, at), items[at][:17], ["changed"][: at % 3], items[at][18 - at % 3 // 2 :]))
+        (at, joined(
+            prose(500 + at, at),
+            items[at][:17],
+            ["changed"][: at % 3],
+            items[at][18 - at % 3 // 2 :],
+        ))
         for at in range(60)
     ]
     leaking = [
@@ -70,7 +81,9 @@ def test_edits_instructions_and_odd_rows(spark):
     ]
     clean = [(102, "same id, other text"), (None, "no id"), (103, None), (104, ""), (105, "the of")]
     clean += [(106, joined(instruction, prose(106, 8))), (107, joined(items[19][:35]))]
-    clean += [(108, joined(sorted(items[3]))), (109, joined(items[4][:22], prose(109, 99), items[4][22:]))]
+    clean += [
+        (108, joined(sorted(items[3]))), (109, joined(items[4][:22], prose(109, 99), items[4][22:]))
+    ]
     marked = rows_of(mark_contaminated(documents(spark, edited + leaking + clean), table))
     flagged = {(row["doc_id"], row["text"]): row for row in marked if row["contaminated"]}
     assert len(marked) == len(edited + leaking + clean)

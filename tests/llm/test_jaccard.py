@@ -28,7 +28,9 @@ def awkward_rows() -> list[tuple]:
             texts.append(joined(words))
     texts += [joined(prose(1, 400)[at : at + 74]) for at in range(0, 300, 10)]
     texts += [joined(prose(2, 30_000)), joined(prose(2, 26_000)), joined(prose(2, 19_000))]
-    texts += [None, None, "", " \n", "Two words", "two\tWORDS", "É", "é", "x x x x x", "x x x x x x"]
+    texts += [
+        None, None, "", " \n", "Two words", "two\tWORDS", "É", "é", "x x x x x", "x x x x x x"
+    ]
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts))
     return rows + [rows[30], (None, texts[30]), (None, None)]
 
@@ -79,7 +81,9 @@ def test_sets_that_just_link_share_a_signature(threshold, combination_size):
         order = [rng.getrandbits(63) for _ in range(int(common / join.ratio))]
         # The hardest case: the sets differ in what comes first.
         differing = rng.sample(order[: len(order) - common + rng.randrange(3)], len(order) - common)
-        rare, split = set(order[: rng.randrange(len(differing) + 2)]), rng.randint(0, len(differing))
+        rare, split = set(
+            order[: rng.randrange(len(differing) + 2)]
+        ), rng.randint(0, len(differing))
         x, y = (
             [shingle for shingle in order if shingle not in lacking]
             for lacking in (set(differing[:split]), set(differing[split:]))

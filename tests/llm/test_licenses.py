@@ -23,7 +23,9 @@ def test_the_filters_lose_no_block(spark, threshold):
         for doc_id, words in enumerate(texts)
         for number, own, stride in ((at, set(w), max(len(w), 8)) for at, w in enumerate(wordings))
         for start in range(0, len(words), stride)
-        if (common := len(own & set(words[start : start + 2 * stride]))) >= ceil(threshold * len(own))
+        if (
+            common := len(own & set(words[start : start + 2 * stride]))
+        ) >= ceil(threshold * len(own))
     ]
     docs = documents(spark, list(enumerate(map(joined, texts))))
     blocks = find_license_blocks(docs, [Template("any", joined(w)) for w in wordings], threshold)
@@ -49,7 +51,9 @@ def test_labels_and_places_of_awkward_documents(spark):
     for row in scanned:
         starts = [place["start"] for place in row["phrase_places"]]
         assert (row["labels"], starts) == cases[row["doc_id"], row["text"]]
-        assert 0.9 <= row["score"] < 1 if row["doc_id"] == 4 else row["score"] == bool(row["labels"])
+        assert 0.9 <= row["score"] < 1 if row["doc_id"] == 4 else row["score"] == bool(
+            row["labels"]
+        )
     assert_passed_through(scanned, "score")
 
 

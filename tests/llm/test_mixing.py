@@ -40,7 +40,12 @@ def test_the_excess_is_shared_again_until_all_fit(spark, given, targets):
 
 def test_copies_follow_the_plan_however_the_rows_are_spread(spark):
     rows = [(at, "w " * (at % 7), None, "hot" if at % 2 else None) for at in range(3000)]
-    rows += [(None, None, None, "hot"), rows[1], (-1, "w " * 50_000, None, "long"), (-2, "", None, "blank")]
+    rows += [
+        (None, None, None, "hot"),
+        rows[1],
+        (-1, "w " * 50_000, None, "long"),
+        (-2, "", None, "blank"),
+    ]
     docs, given = documents(spark, rows), weights(spark, "('hot', 8), (NULL, 3), ('long', 110)")
     plan = rows_of(plan_mix(docs, given))
     assert len(plan) == len(rows)
@@ -48,7 +53,9 @@ def test_copies_follow_the_plan_however_the_rows_are_spread(spark):
         own = [row for row in plan if row["source"] == source]
         rate = own[0]["target"] / own[0]["source_size"]
         assert {row["copies"] for row in own} == {int(rate), int(rate) + 1}
-        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.08)
+        assert sum(
+            r["size"] * r["copies"] for r in own
+        ) == pytest.approx(own[0]["target"], rel=0.08)
     with as_on_large_data(spark):
         mixed = rows_of(mix_sources(docs.repartition(5), given))
     assert Counter((row["doc_id"], row["copy_no"]) for row in mixed) == Counter(

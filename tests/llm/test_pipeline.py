@@ -11,7 +11,9 @@ from tests.support import rows_of
 def write_corpus(spark, path, rows: list[tuple], toxic: dict[int, int], items: list[str]) -> str:
     documents(spark, rows).write.parquet(str(path / "documents.parquet"))
     labels = {"doc_id": pa.array(toxic, pa.int64()), "toxic": pa.array(toxic.values(), pa.int32())}
-    benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
+    benchmark = {
+        "item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())
+    }
     pq.write_table(pa.table(labels), path / "labels.parquet")
     pq.write_table(pa.table(benchmark), path / "benchmark.parquet")
     return str(path)
@@ -20,9 +22,18 @@ def write_corpus(spark, path, rows: list[tuple], toxic: dict[int, int], items: l
 def test_every_stage_takes_effect(spark, tmp_path):
     item = joined(prose(999, 30))
     clean = {at: joined(prose(at, 80)) for at in range(300)}
-    toxic = {at: joined(prose(at, 40), "grumblox", prose(9 * at, 9), "snarfwit") for at in range(300, 350)}
+    toxic = {
+        at: joined(prose(at, 40), "grumblox", prose(9 * at, 9), "snarfwit")
+        for at in range(300, 350)
+    }
     going = {400: clean[1].upper(), 401: clean[2] + " more", 402: joined(prose(402, 200), item)}
-    staying = {403: None, 404: "", 405: joined(prose(405, 40_000)), 406: "ask kim@example.org", None: "no id"}
+    staying = {
+        403: None,
+        404: "",
+        405: joined(prose(405, 40_000)),
+        406: "ask kim@example.org",
+        None: "no id",
+    }
     rows = [*(clean | toxic | going | staying).items(), (3, clean[3]), (403, None)]
     labels = dict.fromkeys(clean, 0) | dict.fromkeys(range(300, 345), 1)
 

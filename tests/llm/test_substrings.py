@@ -27,12 +27,16 @@ def kept_by_scan(rows: list[tuple], window: int) -> list[tuple]:
 @pytest.mark.parametrize("window, shortest", [(20, 5), (13, 1), (1, 5)])
 def test_every_later_window_goes(spark, window, shortest):
     rng, passage, long = Random(1), prose(0, 45), prose(1, 60_000)
-    rows = [(at, joined(prose(at, at % 9), passage[at % 30 :], prose(-at, 3))) for at in range(2, 70)]
+    rows = [
+        (at, joined(prose(at, at % 9), passage[at % 30 :], prose(-at, 3))) for at in range(2, 70)
+    ]
     rows += [(at, joined(rng.choices("ab", [9, 1], k=at - 70))) for at in range(70, 130)]
     rows += [(-5, joined(passage[:19])), (200, joined(long, long[100:900])), (201, joined(long))]
     rows += [(300, None), (301, ""), (302, " \t\v\n"), (None, joined(passage)), (None, None)]
     rows += [(303, joined(prose(303, 25), "é\u00a0日本"))] * 2 + [(303, joined("A", prose(303, 30)))]
-    cut = remove_repeated_passages(documents(spark, rows), window, shortest=shortest, block_bytes=50_000)
+    cut = remove_repeated_passages(
+        documents(spark, rows), window, shortest=shortest, block_bytes=50_000
+    )
     found = []
     for row in rows_of(cut):
         gone = [at for span in row["removed"] for at in range(span["start"], span["end"])]
@@ -47,7 +51,9 @@ def test_the_rest_keeps_its_layout_and_case_counts(spark):
     assert [cut[at]["text"] for at in (1, 2, 3)] == ["a b c", "x\n\ny\nz", "A b c"]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, joined(prose(2, 50)))]], ids=["empty", "unique"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None), (2, joined(prose(2, 50)))]], ids=["empty", "unique"]
+)
 def test_without_candidates_nothing_goes(spark, rows):
     cut = rows_of(remove_repeated_passages(documents(spark, rows)))
     assert [row["n_removed"] for row in cut] == [0] * len(rows)
