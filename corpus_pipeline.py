@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and update ``n_chars``; a row without any, or without text, is unchanged."""
+    """Replace personal data and update ``n_chars``; other rows, null texts too, are unchanged."""
     rows = set_aside(docs, "doc_id", "text", "n_chars")
     replaced = replace_personal_data(rows, queries.surrogate_key(spark))
     n_chars = F.expr("if(n_replaced > 0, length(text), n_chars)")
