@@ -1,8 +1,8 @@
 """Element, attribute and text lookups on browser-serialised HTML, as column expressions.
 
-A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so one ends
-at the closing tag that balances its opening tag. Counting the tags of its name finds that, at any
-depth, without a document tree or a trip to Python.
+A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so one
+ends at the closing tag that balances its opening tag. Counting the tags of its name finds that, at
+any depth, without a document tree or a trip to Python.
 
 Apply :func:`visible_markup` to a page before anything else.
 """
@@ -108,7 +108,8 @@ def _with_elements(
         # The count is the depth while the element is open, and from then on its end, negated.
         def follow(count: Column, mark: Column) -> Column:
             counts = (count > 0) & (mark["start"] > element["start"])
-            deeper = F.when(count + mark["step"] > 0, count + mark["step"]).otherwise(-mark["start"])
+            depth = count + mark["step"]
+            deeper = F.when(depth > 0, depth).otherwise(-mark["start"])
             return F.when(counts & (mark["name"] == element["name"]), deeper).otherwise(count)
 
         def end(count: Column) -> Column:
@@ -126,7 +127,9 @@ def _with_elements(
             return use(pieces, bind(marks, elements))
 
         names = F.regexp_extract_all(F.array_join(tags, ""), F.lit(f"<({_TAG_NAME})"), 1)
-        before_tags = F.format_string(r"(?=</?(?:%s)[\s>])", F.array_join(F.array_distinct(names), "|"))
+        before_tags = F.format_string(
+            r"(?=</?(?:%s)[\s>])", F.array_join(F.array_distinct(names), "|")
+        )
         return bind(F.split(markup, before_tags), used)
 
     return bind(F.array_distinct(all_tags(markup, selector)), cut)
@@ -179,15 +182,16 @@ def _named_text(name: Column) -> Column:
     """What a named entity stands for, or null. The commonest come last, where the search begins."""
     names = sorted((n[:-1] for n in html5 if n.endswith(";")), key=lambda n: n in name2codepoint)
     table = "".join(f"&{n};{html5[n + ';'].encode().hex()}" for n in names)
-    after = F.call_function("substring_index", F.lit(table), F.format_string("&%s;", name), F.lit(-1))
+    after = F.call_function(
+        "substring_index", F.lit(table), F.format_string("&%s;", name), F.lit(-1)
+    )
     return F.unhex(F.regexp_substr(F.substring_index(after, "&", 1), F.lit(".+"))).cast("string")
 
 
 def _decode_leading_entity(piece: Column) -> Column:
     def meaning(name: Column) -> Column:
-        code_point = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10)).otherwise(
-            F.substring(name, 2, 9)
-        )
+        hexadecimal = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10))
+        code_point = hexadecimal.otherwise(F.substring(name, 2, 9))
         numbered = F.when(name.startswith("#"), bind(code_point.cast("bigint"), _character))
         return numbered.when(name != "", _named_text(name))
 

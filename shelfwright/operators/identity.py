@@ -23,7 +23,7 @@ def _keys(records: DataFrame) -> DataFrame:
 
 
 def invalid_jans(records: DataFrame) -> DataFrame:
-    """The records, cleaned, whose JAN is no valid bar code, with the first ``problem`` that applies."""
+    """The records, cleaned, whose JAN is no valid bar code, with their first ``problem``."""
     unpadded = F.regexp_extract(F.translate("jan", " \u3000\r\n", ""), "[0-9]+", 0)
     clean = clean_records(records.withColumn("digits", F.length(unpadded)))
     digit = "(ascii(substr(jan, -at, 1)) - ascii('0')) * if(at % 2 = 0, 3, 1)"

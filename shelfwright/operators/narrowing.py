@@ -64,7 +64,9 @@ def finer_searches(refused: DataFrame, pages: DataFrame) -> DataFrame:
         "params", lambda name, _: (name != "page") & ~F.array_contains(F.map_keys(changed), name)
     )
     finer = refused.withColumn("changed", F.explode("refinements")).select(
-        urls.build_url(urls.address(F.col("request_url")), F.map_concat(kept, changed)).alias("url"),
+        urls.build_url(
+            urls.address(F.col("request_url")), F.map_concat(kept, changed)
+        ).alias("url"),
         F.col("params.maker_name").alias("maker"),
         F.expr(_NEXT_LEVEL),
         F.col("page_id").alias("parent_page_id"),

@@ -134,7 +134,8 @@ def pack_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     last = "element_at(entries, -1)"
     taken = f"b.exits[least({last}.filled, {cap}) - 1]"
     chained = f"""aggregate(blocks, array(struct(0L AS ranges, {cap}L AS filled)), (entries, b) ->
-        array_append(entries, struct({last}.ranges + {taken}.ranges AS ranges, {taken}.filled AS filled)))"""
+        array_append(entries,
+                     struct({last}.ranges + {taken}.ranges AS ranges, {taken}.filled AS filled)))"""
     entries = (
         blocks.selectExpr(*keys, f"struct(block, {exits} AS exits) AS summary")
         .groupBy(*keys)

@@ -1,7 +1,7 @@
 """The streaming jobs, each run until it has caught up with its table.
 
-Given the same ``output_dir`` again, a job resumes and reads only the files added since. A backlog is
-taken ``batch_files`` files at a time, which is all that a failure makes it do again.
+Given the same ``output_dir`` again, a job resumes and reads only the files added since. A backlog
+is taken ``batch_files`` files at a time, which is all that a failure makes it do again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,10 @@ def _pages_on_all_cores(spark: SparkSession, data_dir: str, batch_files: int) ->
 
 
 def stream_record_writer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Append each record to its worker's CP932 output; returns the text written for each."""
     job = records.RecordWriter(RunFolder(output_folder(spark, output_dir, "stream_record_writer")))
@@ -33,7 +36,10 @@ def stream_record_writer(
 
 
 def stream_first_seen_jan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The first record of each raw JAN."""
     job = records.FirstSeenJans(output_folder(spark, output_dir, "stream_first_seen_jan"))
@@ -41,7 +47,10 @@ def stream_first_seen_jan(
 
 
 def stream_new_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each product that the snapshot lacks, as soon as a sellable record of it arrives."""
     folder = output_folder(spark, output_dir, "stream_new_products")
@@ -50,7 +59,10 @@ def stream_new_products(
 
 
 def stream_latest_offer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Every product's latest price, cost and stock."""
     job = records.LatestOffers(output_folder(spark, output_dir, "stream_latest_offer"))
@@ -58,7 +70,10 @@ def stream_latest_offer(
 
 
 def stream_page_harvest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """The records of the products on sale, extracted as their pages arrive."""
     job = pages.PageHarvest(output_folder(spark, output_dir, "stream_page_harvest"))
@@ -66,7 +81,10 @@ def stream_page_harvest(
 
 
 def stream_search_completion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Every search's progress, and whether all its pages have arrived."""
     job = pages.SearchCompletion(output_folder(spark, output_dir, "stream_search_completion"))
@@ -74,7 +92,10 @@ def stream_search_completion(
 
 
 def stream_crawl_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each worker's fetches and failures per hour."""
     job = pages.CrawlProgress(output_folder(spark, output_dir, "stream_crawl_progress"))
@@ -82,7 +103,10 @@ def stream_crawl_progress(
 
 
 def stream_worker_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Each worker's stretches of uninterrupted crawling."""
     job = pages.WorkerSessions(output_folder(spark, output_dir, "stream_worker_sessions"))

@@ -58,16 +58,19 @@ class RecordWriter(StreamJob):
         Reading it fails if a worker's output files do not hold as many bytes as the ledger says.
         """
         backup = read_worker_files(self.run.backup / "output")
+        output = read_worker_files(self.run.output)
         stored = (
             backup.selectExpr("process_no", "length(line) AS backed_up", "0 AS unwritten")
             .union(self.ledger.read().selectExpr("process_no", "NULL", "length(line) + 1"))
-            .union(read_worker_files(self.run.output).selectExpr("process_no", "NULL", "-1 - length(line)"))
+            .union(output.selectExpr("process_no", "NULL", "-1 - length(line)"))
         )
         mismatch = "raise_error(concat('the ledger differs from the output of worker ', process_no))"
         return stored.groupBy("process_no").agg(
             F.expr("count(backed_up) AS backup_lines"),
             F.expr("coalesce(sum(backed_up), 0) AS backup_bytes"),
-            F.expr(f"if(sum(unwritten) = 0, count_if(unwritten > 0), {mismatch}) AS current_records"),
+            F.expr(
+                f"if(sum(unwritten) = 0, count_if(unwritten > 0), {mismatch}) AS current_records"
+            ),
         )
 
 

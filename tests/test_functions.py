@@ -105,7 +105,10 @@ def test_url_normalisation_agrees_with_urllib(spark):
         ('<div class="x">' + "<div>" * 500 + "a" + "</div>" * 500 + "b</div>c", "ab"),
         ('<div title="幅<10cm" class="x">a</div>b', "a"),
         ('<div class="x"><b title="</div>">a</b><i title=\'<!--\'>b</i></div>c<!-- -->', "ab"),
-        ('<p title="<div class=x>">no</p><script>a="<"</script><div class="x">b="<i>c</i></div>', 'b="c'),
+        (
+            '<p title="<div class=x>">no</p><script>a="<"</script><div class="x">b="<i>c</i></div>',
+            'b="c',
+        ),
         ('<div class="x">&lpar;&fjlig;&NewLine;&Lt;&lt;</div>', "(fj\n≪<"),
     ],
     ids=range(18),

@@ -273,7 +273,9 @@ def finer_by_hand(tables) -> list[dict]:
         for change in changes:
             url = f"{page['search_key'].split('?')[0]}?{urlencode(sorted((params | change).items()))}"
             parent = {"parent_page_id": page["page_id"], "process_no": page["process_no"]}
-            found.setdefault(url, {"url": url, "maker": params["maker_name"], "level": level} | parent)
+            found.setdefault(
+                url, {"url": url, "maker": params["maker_name"], "level": level} | parent
+            )
     return [found[url] for url in found.keys() - {page["search_key"] for page in fetched}]
 
 
