@@ -177,7 +177,11 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     systems = heads.groupBy("conv").agg(F.expr("min(struct(section, head)) AS first"))
     openings = heads.join(systems.where("first.head.role = 'system'"), "conv").selectExpr(
-        "conv.conv_id", "section", "first.head.*", "true AS opens", "first.section < section borrowed"
+        "conv.conv_id",
+        "section",
+        "first.head.*",
+        "true AS opens",
+        "first.section < section AS borrowed",
     )
     history = own.where(f"pmod(turn, {size}) >= {size - budget.history_turns}").withColumn(
         "section", F.col("section") + 1
