@@ -64,7 +64,7 @@ class RecordWriter(StreamJob):
             .union(self.ledger.read().selectExpr("process_no", "NULL", "length(line) + 1"))
             .union(output.selectExpr("process_no", "NULL", "-1 - length(line)"))
         )
-        mismatch = "raise_error(concat('the ledger differs from the output of worker ', process_no))"
+        mismatch = "raise_error(concat('the ledger differs from the files of worker ', process_no))"
         return stored.groupBy("process_no").agg(
             F.expr("count(backed_up) AS backup_lines"),
             F.expr("coalesce(sum(backed_up), 0) AS backup_bytes"),

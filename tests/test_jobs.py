@@ -271,7 +271,8 @@ def finer_by_hand(tables) -> list[dict]:
         else:
             continue
         for change in changes:
-            url = f"{page['search_key'].split('?')[0]}?{urlencode(sorted((params | change).items()))}"
+            url = page["search_key"].split("?")[0] + "?"
+            url += urlencode(sorted((params | change).items()))
             parent = {"parent_page_id": page["page_id"], "process_no": page["process_no"]}
             found.setdefault(
                 url, {"url": url, "maker": params["maker_name"], "level": level} | parent
