@@ -135,11 +135,15 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     Counting contexts rather than uses lets a text weigh once, however often it was copied.
     """
     terms = F.col("terms")
+
+    def in_context(word: Column, at: Column) -> Column:
+        context = F.xxhash64(F.get(terms, at - 1), word, F.get(terms, at + 1))
+        return F.struct(word.alias("word"), context.alias("context"))
+
     used = with_computed(examples, terms=text.terms("text")).select(
-        "*", F.posexplode(terms).alias("at", "word")
+        "label", "calibrates", F.inline(F.transform(terms, in_context))
     )
-    context = F.xxhash64(F.get(terms, F.col("at") - 1), "word", F.get(terms, F.col("at") + 1))
-    contexts = F.approx_count_distinct(context, 0.1).alias("count")
+    contexts = F.approx_count_distinct("context", 0.1).alias("count")
     return used.groupBy("word", "label", "calibrates").agg(contexts)
 
 
