@@ -77,7 +77,7 @@ BY_HAND = {
         [
             ("a", 0, 5_000_000, 1, 15, False),
             ("a", 5_000_001, 10_000_000, 1, 15, False),
-            ("b", 0, 9, 20, 22, True),
+            ("b", 10, 19, 20, 22, True),
         ],
     ),
     planning.maker_crawl_coverage: (
