@@ -5,10 +5,9 @@ listings are thus counted before anything is shuffled, and no key can have more
 searchable prices, however many listings it has.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -165,14 +164,27 @@ def pack_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     )
 
 
+def _look_ahead(histogram: Histogram, low: int, cap: int) -> Histogram:
+    """The prices from ``low`` on, until they exceed the cap and cover the narrowest range.
+
+    Any range that reaches further is refused whatever else it holds.
+    """
+    hits = 0
+    for price, count in histogram:
+        if price >= low:
+            yield price, count
+            hits += count
+            if hits > cap and price >= low + MIN_PRICE_SPAN:
+                return
+
+
 def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
-    prices, counts = zip(*histogram)
-    cheaper = [0, *accumulate(counts)]
     low, end = key["band_lo"], key["band_hi"]
     wanted, range_no, refusals = end // 2, 1, 0
+    ahead = list(_look_ahead(histogram, low, cap))
     while low <= end:
         high = min(max(wanted, low + MIN_PRICE_SPAN), end)
-        hits = cheaper[bisect_right(prices, high)] - cheaper[bisect_left(prices, low)]
+        hits = sum(count for price, count in ahead if price <= high)
         if hits > cap and high - low > MIN_PRICE_SPAN:
             refusals += 1
             wanted = high // 2 if range_no == 1 else high - WALK_STEP * refusals**2
@@ -180,6 +192,7 @@ def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
             yield range_no, low, high, hits, refusals + 1
             range_no, refusals = range_no + 1, 0
             low, wanted = high + 1, high + WALK_STEP * range_no**3
+            ahead = list(_look_ahead(chain(ahead, histogram), low, cap))
 
 
 def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
@@ -189,6 +202,8 @@ def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     step for each range found, and backs off by a square step for each refusal. A range too narrow
     to cut is reported ``over_full`` and the walk goes on, so the ranges tile the band, empty ones
     included. ``requests`` counts the searches that a range took.
+
+    The prices stream past in order; the walk holds only those that can decide its next range.
     """
     columns = "range_no bigint, price_lo bigint, price_hi bigint, hits bigint, requests bigint"
     ranges = _scan_histograms(histogram, keys, partial(_walk, cap), columns)

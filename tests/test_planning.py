@@ -2,10 +2,12 @@
 
 import re
 from itertools import pairwise
+from random import Random
 
 import pytest
 
 from shelfwright.operators.price_ranges import walk_ranges
+from shelfwright.operators.segments import CatalogSplit
 from shelfwright.operators.worklists import share_by_size
 from shelfwright.queries import lines, planning, sql
 from shelfwright.shop import price_ladder
@@ -96,6 +98,32 @@ def test_a_square_cut_may_take_more_than_half_of_a_narrow_range(spark):
     ]
 
 
+def test_the_walk_counts_every_listing_of_a_dense_search(spark):
+    rng = Random(3)
+    counts = {price: rng.choice([1, 1, 2, 30]) for price in rng.sample(range(301, 3001), 900)}
+    prices = [(301, 3000, *entry) for entry in counts.items()]
+    histogram = spark.createDataFrame(prices, "band_lo long, band_hi long, price long, hits long")
+    ranges = rows_of(walk_ranges(histogram, ["band_lo", "band_hi"], 20))
+    assert sum(row["hits"] for row in ranges) == sum(counts.values())
+    for row in ranges:
+        covered = range(row["price_lo"], row["price_hi"] + 1)
+        assert row["hits"] == sum(counts.get(price, 0) for price in covered)
+        assert row["hits"] <= 20 or len(covered) <= 11
+
+
+def test_the_overlap_report_reads_the_listings_once(spark, odd):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    listings = spark.read.parquet(f"{odd.dir}/site_listings.parquet")
+    assert rows_of(CatalogSplit(listings.mapInArrow(counted, listings.schema)).overlap())
+    assert read.value == len(odd["site_listings"])
+
+
 def assert_balanced(assigned: list[dict], workers: int) -> None:
     total = sum(row["listings"] for row in assigned)
     for worker, makers in models.grouped(assigned, "worker").items():
