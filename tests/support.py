@@ -120,15 +120,13 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def rows_exploded(result: DataFrame) -> int:
-    """Compute the result, and count the rows that all generators of its plan put out."""
-    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        result.collect()
+def plan_metric(result: DataFrame, operator: str, metric: str) -> int:
+    """A metric summed over such operators, once ``result`` was collected with a fixed plan."""
     nodes = [result._jdf.queryExecution().executedPlan()]
     for node in nodes:
         nodes += [node.children().apply(at) for at in range(node.children().size())]
-    generators = (node for node in nodes if node.nodeName() == "Generate")
-    return sum(node.metrics().apply("numOutputRows").value() for node in generators)
+    own = (node for node in nodes if node.nodeName() == operator)
+    return sum(node.metrics().apply(metric).value() for node in own)
 
 
 class Stopped(Exception):
