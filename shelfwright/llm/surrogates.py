@@ -2,7 +2,8 @@
 
 Each distinct entity of the corpus draws a surrogate from an HMAC of its value. A draw that equals
 a real value or another entity's surrogate is drawn again, so what was distinct stays distinct and
-what was the same stays the same, in every document and every spelling.
+what was the same stays the same, in every document and every spelling. Texts that mention nothing
+go straight from the scan to the result; only the others are stored and joined.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.text import bind, constant_map
+from shelfwright.functions.text import bind, constant_map, or_empty
 from shelfwright.llm import entities
 from shelfwright.llm.columns import document_key, put_back, set_aside
 from shelfwright.scaling.keyed import salted_join
@@ -152,11 +153,7 @@ def _spelt_like(value: Column, kind: Column, surrogate: Column) -> Column:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each mention, numbered by ``at`` within its ``doc``, with the ``entity`` that it spells."""
     text, kind, value = F.col("text"), F.col("kind"), F.col("value")
-    texts = with_computed(
-        docs.select("doc_id", "text").where(entities.has_entity(text)),
-        doc=document_key(),
-        names=entities.name_words(text),
-    )
+    texts = with_computed(docs.select("doc", "text"), names=entities.name_words(text))
     found = F.regexp_extract_all(text, entities.mention_pattern(F.col("names")), 0)
     mentions = texts.select("doc", F.posexplode(found).alias("at", "mention"))
     entity = (
@@ -186,7 +183,9 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
         raise ValueError("key must not be empty")
     key = key.encode() if isinstance(key, str) else key
     kind, value = F.col("kind"), F.col("value")
-    mentions = materialize(_mentions(docs))
+    rows, has_entity = set_aside(docs, "doc_id", "text"), entities.has_entity(or_empty("text"))
+    affected = materialize(rows.where(has_entity).withColumn("doc", document_key()))
+    mentions = materialize(_mentions(affected))
     surrogates = assign_surrogates(mentions.where(kind != "given_name"), key)
     new_value = F.when(
         kind == "given_name", constant_map(_given_name_surrogates(key))[value]
@@ -203,10 +202,12 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     )
     release(mentions)
 
-    rows = set_aside(docs, "doc_id", "text").withColumn("doc", document_key())
+    every_row = affected.join(changes, "doc", "left").unionByName(
+        rows.where(~has_entity), allowMissingColumns=True
+    )
     gaps = F.split("text", entities.mention_pattern(F.col("names")))
     rewritten = F.when(F.isnotnull("replacements"), _interleaved(gaps, F.col("replacements")))
-    replaced = rows.join(changes, "doc", "left").withColumns(
+    replaced = every_row.withColumns(
         {
             "text": rewritten.otherwise(F.col("text")),
             "n_replaced": F.coalesce(F.array_size("replacements"), F.lit(0)).cast("bigint"),
