@@ -5,7 +5,7 @@ template must hold one of its few rarest words, so blocks are only cut around th
 A block is dropped if it has too few template words at all (length filter), or too few from that
 word on in the order (positional filter), and the overlap of the rest is counted (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). All of this is built-in
-expressions and a broadcast of the templates; no text is shuffled.
+expressions and a broadcast of the templates; the search shuffles no text.
 """
 
 import re

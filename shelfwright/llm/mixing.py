@@ -102,14 +102,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     probability of the fraction. Null and empty texts have the size 0 and are sampled like the
     others; a source without any word gets no copies. Repeated rows count each and draw alike.
     """
-    return put_back(
-        _with_copies(docs, weights, mix), docs, "size", "source_size", "target", "copies"
-    )
+    planned = _with_copies(docs, weights, mix)
+    return put_back(planned, docs, "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each document as often as :func:`plan_mix` says, with a ``copy_no`` from 1."""
     numbers = F.expr("explode(if(copies > 0, sequence(1, copies), NULL))")
-    return put_back(
-        _with_copies(docs, weights, mix).withColumn("copy_no", numbers), docs, "copy_no"
-    )
+    copies = _with_copies(docs, weights, mix).withColumn("copy_no", numbers)
+    return put_back(copies, docs, "copy_no")

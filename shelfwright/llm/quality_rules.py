@@ -195,12 +195,10 @@ def apply_quality_rules(
 
     n_chars, n_terms = F.length("text"), F.col("n_terms")
     usual = F.coalesce("usual_characters", F.lit(profiles.any_characters).cast("array<double>"))
-    of_characters = jensen_shannon_distance(
-        text.character_shares("text", F.col("word_chars")), usual
-    )
-    of_words = jensen_shannon_distance(
-        _word_shares(F.col("common_counts"), n_terms), F.col("usual_words")
-    )
+    own_characters = text.character_shares("text", F.col("word_chars"))
+    own_words = _word_shares(F.col("common_counts"), n_terms)
+    of_characters = jensen_shannon_distance(own_characters, usual)
+    of_words = jensen_shannon_distance(own_words, F.col("usual_words"))
     rows = with_computed(
         rows,
         character_distance=F.when(n_chars >= max(rules.min_chars, 1), of_characters),

@@ -56,9 +56,8 @@ def surrogate_key(spark: SparkSession) -> str:
 def train_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A toxicity model of those ``docs`` that are labelled and not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity_model(
-        labelled_texts(docs, labels.where(~in_fold(*_TOXICITY_FOLD)), "toxic")
-    )
+    training = labels.where(~in_fold(*_TOXICITY_FOLD))
+    return fit_toxicity_model(labelled_texts(docs, training, "toxic"))
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float, *more: str) -> DataFrame:

@@ -43,9 +43,8 @@ def keyed_digest(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 of a string, in hexadecimal."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(
-        F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256
-    )
+    hashed_once = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, hashed_once), 256)
 
 
 def _given_name_surrogates(key: bytes) -> dict[str, str]:

@@ -165,9 +165,8 @@ def _lexicon(counts: DataFrame, rules: LexiconRules) -> Lexicon:
     )
     other_toxic = 1 - sum(row["toxic"] for row in telling) / (all_toxic + 1)
     other_clean = 1 - sum(row["clean"] for row in telling) / (all_clean + 1)
-    return Lexicon(
-        {row["word"]: row["log_odds"] for row in telling}, log(other_toxic / other_clean)
-    )
+    log_odds = {row["word"]: row["log_odds"] for row in telling}
+    return Lexicon(log_odds, log(other_toxic / other_clean))
 
 
 def _extreme_value_law(scanned: DataFrame) -> tuple[float, float, float]:

@@ -119,9 +119,8 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, byte_vo
 def test_the_end_marker_can_be_learnt(spark, byte_vocabulary):
     rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
     (row,) = rows_of(formatted(spark, rows, byte_vocabulary, WindowBudget(learn_end=True)))
-    assert [
-        token for token, masked in zip(row["input_ids"], row["loss_mask"]) if masked
-    ] == [98, 257]
+    learnt = [token for token, masked in zip(row["input_ids"], row["loss_mask"]) if masked]
+    assert learnt == [98, 257]
 
 
 def test_no_turns_give_no_windows(spark, byte_vocabulary):

@@ -81,9 +81,8 @@ def test_sets_that_just_link_share_a_signature(threshold, combination_size):
         order = [rng.getrandbits(63) for _ in range(int(common / join.ratio))]
         # The hardest case: the sets differ in what comes first.
         differing = rng.sample(order[: len(order) - common + rng.randrange(3)], len(order) - common)
-        rare, split = set(
-            order[: rng.randrange(len(differing) + 2)]
-        ), rng.randint(0, len(differing))
+        rare = set(order[: rng.randrange(len(differing) + 2)])
+        split = rng.randint(0, len(differing))
         x, y = (
             [shingle for shingle in order if shingle not in lacking]
             for lacking in (set(differing[:split]), set(differing[split:]))

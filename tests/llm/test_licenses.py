@@ -1,5 +1,6 @@
 """License scans against a comparison of every block with every template."""
 
+from itertools import product
 from math import ceil
 from random import Random
 
@@ -18,15 +19,14 @@ def test_the_filters_lose_no_block(spark, threshold):
     rng, vocabulary = Random(5), [f"w{at}" for at in range(40)]
     wordings = [rng.choices(vocabulary[:25], k=length) for length in (1, 3, 4, 9, 14, 22)]
     texts = [rng.choices(vocabulary, range(1, 41), k=rng.randrange(120)) for _ in range(60)]
-    expected = [
-        {"doc_id": doc_id, "template": number, "start": start, "containment": common / len(own)}
-        for doc_id, words in enumerate(texts)
-        for number, own, stride in ((at, set(w), max(len(w), 8)) for at, w in enumerate(wordings))
-        for start in range(0, len(words), stride)
-        if (
-            common := len(own & set(words[start : start + 2 * stride]))
-        ) >= ceil(threshold * len(own))
-    ]
+    expected = []
+    for (doc_id, words), (number, wording) in product(enumerate(texts), enumerate(wordings)):
+        own, stride = set(wording), max(len(wording), 8)
+        for start in range(0, len(words), stride):
+            common = len(own & set(words[start : start + 2 * stride]))
+            if common >= ceil(threshold * len(own)):
+                block = {"doc_id": doc_id, "template": number, "start": start}
+                expected.append(block | {"containment": common / len(own)})
     docs = documents(spark, list(enumerate(map(joined, texts))))
     blocks = find_license_blocks(docs, [Template("any", joined(w)) for w in wordings], threshold)
     assert_same_rows(blocks.select(*expected[0]), expected)
@@ -51,9 +51,10 @@ def test_labels_and_places_of_awkward_documents(spark):
     for row in scanned:
         starts = [place["start"] for place in row["phrase_places"]]
         assert (row["labels"], starts) == cases[row["doc_id"], row["text"]]
-        assert 0.9 <= row["score"] < 1 if row["doc_id"] == 4 else row["score"] == bool(
-            row["labels"]
-        )
+        if row["doc_id"] == 4:
+            assert 0.9 <= row["score"] < 1
+        else:
+            assert row["score"] == bool(row["labels"])
     assert_passed_through(scanned, "score")
 
 

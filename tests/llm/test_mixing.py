@@ -53,9 +53,8 @@ def test_copies_follow_the_plan_however_the_rows_are_spread(spark):
         own = [row for row in plan if row["source"] == source]
         rate = own[0]["target"] / own[0]["source_size"]
         assert {row["copies"] for row in own} == {int(rate), int(rate) + 1}
-        assert sum(
-            r["size"] * r["copies"] for r in own
-        ) == pytest.approx(own[0]["target"], rel=0.08)
+        taken = sum(row["size"] * row["copies"] for row in own)
+        assert taken == pytest.approx(own[0]["target"], rel=0.08)
     with as_on_large_data(spark):
         mixed = rows_of(mix_sources(docs.repartition(5), given))
     assert Counter((row["doc_id"], row["copy_no"]) for row in mixed) == Counter(
