@@ -12,6 +12,7 @@ from shelfwright.operators.dedup import POLICIES
 from shelfwright.operators.worklists import DEFAULT_WORKERS, build_maker_list, distinct_in_order
 from shelfwright.plans import refresh
 from shelfwright.plans.discovery import discover_searches
+from shelfwright.plans.frontier import complete_makers, plan_next_requests
 from shelfwright.plans.full_run import run_crawl
 from shelfwright.plans.harvest import harvest_pages
 from shelfwright.plans.narrowing import narrow_searches
@@ -63,15 +64,17 @@ def _rules(args: argparse.Namespace) -> refresh.ExportRules:
     )
 
 
+def _maker_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.maker_list:
+        return build_maker_list(read_table(spark, args.tables, "maker_suggestions"))
+    saved = Folder(spark, args.maker_list)
+    if not saved.exists():
+        raise FileNotFoundError(saved.path)
+    return distinct_in_order(read_list(saved).toDF("line_id", "maker"), "maker", "line_id")
+
+
 def _discovery_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
-    if args.maker_list:
-        saved = Folder(spark, args.maker_list)
-        if not saved.exists():
-            raise FileNotFoundError(saved.path)
-        makers = distinct_in_order(read_list(saved).toDF("line_id", "maker"), "maker", "line_id")
-    else:
-        makers = build_maker_list(read_table(spark, args.tables, "maker_suggestions"))
-    listings = read_table(spark, args.tables, "site_listings")
+    makers, listings = _maker_list(spark, args), read_table(spark, args.tables, "site_listings")
     return {"maker_list": makers, "listings": listings, "cap": args.cap, "workers": args.workers}
 
 
@@ -104,6 +107,25 @@ def _narrow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return narrow_searches(RunFolder(Folder(spark, args.root)), read_pages(spark, args.tables))
 
 
+def _frontier(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Resume or start a run and write each worker's list of URLs to fetch next."""
+    makers, (run, lists) = _maker_list(spark, args), _run_and_lists(spark, args)
+    run.begin()
+    fetched = read_pages(spark, args.tables, missing_ok=True)
+    listed = read_table(spark, args.tables, "search_urls", missing_ok=True)
+    return plan_next_requests(
+        run, fetched, listed, makers, workers=args.workers, shop=_shop(args), inherited=lists
+    )
+
+
+def _complete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the searches that the shop answered in full and mark the finished makers done."""
+    makers, run = _maker_list(spark, args), RunFolder(Folder(spark, args.root))
+    run.begin()
+    fetched = read_pages(spark, args.tables, missing_ok=True)
+    return complete_makers(run, fetched, makers, workers=args.workers, shop=_shop(args))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Resume or start a whole run: discover searches, harvest their pages, export."""
     inputs, (run, lists) = _discovery_inputs(spark, args), _run_and_lists(spark, args)
@@ -168,12 +190,16 @@ def _add_rule_options(command: argparse.ArgumentParser, rules: refresh.ExportRul
     _add_shop_options(command)
 
 
-def _add_discovery_options(command: argparse.ArgumentParser) -> None:
+def _add_maker_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--maker-list", help="a saved list to use instead of the suggestions")
-    command.add_argument("--cap", type=int, default=RESULT_CAP)
     command.add_argument("--workers", type=int, default=DEFAULT_WORKERS)
 
 
+def _add_discovery_options(command: argparse.ArgumentParser) -> None:
+    _add_maker_options(command)
+    command.add_argument("--cap", type=int, default=RESULT_CAP)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; the chosen job is ``args.job``."""
     parser = argparse.ArgumentParser(prog="shelfwright")
@@ -195,7 +221,11 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--require-complete", action="store_true", help="do not export while searches are open"
     )
-    for command in (run, discover, add("harvest", _harvest, "tables", "root")):
+    frontier = add("frontier", _frontier, "tables", "root")
+    for command in (frontier, add("complete", _complete, "tables", "root")):
+        _add_maker_options(command)
+        _add_shop_options(command)
+    for command in (run, discover, frontier, add("harvest", _harvest, "tables", "root")):
         command.add_argument(
             "--resume", action="store_true", help="carry on from the lists and lines in TABLES"
         )

@@ -9,6 +9,8 @@ from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import repeat_numbered
 from shelfwright.storage import materialize
 
+FETCH_FACTS = ("fetched_at", "search_key", "page_no", "page_count", "state", "answered")
+
 _RECENCY = "struct(fetched_at, page_id)"
 
 
@@ -43,8 +45,11 @@ def search_progress(progress: DataFrame) -> DataFrame:
 
 def pages_to_refetch(pages: DataFrame) -> DataFrame:
     """The page numbers that a search's latest counter announces and no fetch has answered."""
-    facts = ("fetched_at", "search_key", "page_no", "page_count", "state", "answered")
-    fetches = materialize(once_per_page(describe_fetches(pages), *facts))
+    return unanswered_pages(materialize(once_per_page(describe_fetches(pages), *FETCH_FACTS)))
+
+
+def unanswered_pages(fetches: DataFrame) -> DataFrame:
+    """The same, from a stored table with the ``FETCH_FACTS`` of each distinct page."""
     counted_at = f"if(state = 'ok' AND page_count IS NOT NULL, {_RECENCY}, NULL)"
     searches = fetches.groupBy("search_key").agg(
         F.expr(f"greatest(max_by(page_count, {counted_at}), 1) AS pages")

@@ -37,20 +37,35 @@ def _refinements() -> Column:
     )
 
 
-def refused_searches(pages: DataFrame) -> DataFrame:
-    """The first over-full page of each search, from pages that have their ``state``.
+def with_refinements(requests: DataFrame) -> DataFrame:
+    """Add the search of ``request_url``, its ``stage`` and the ``refinements`` that narrow it.
 
-    Its ``refinements`` are null if the search cannot be narrowed: it has no maker, lies beyond the
-    highest price, or is by kana within a price range that is unreadable or too small to halve.
+    They are null if the search cannot be narrowed: it has no maker, lies beyond the highest price,
+    or is by kana within a price range that is unreadable or too small to halve.
     """
-    refused = pages.where("state = 'over_full'").select("page_id", "process_no", "request_url")
-    keyed = with_search(refused, "request_url").drop("params")
-    firsts = first_per_key(keyed, ["search_key"], "page_id").drop("search_key")
     narrowable = F.col("params.maker_name").isNotNull() & ~beyond_price_limit().eqNullSafe(True)
-    staged = with_search(firsts, "request_url").withColumn("stage", search_stage())
+    staged = with_search(requests, "request_url").withColumn("stage", search_stage())
     return staged.withColumn("refinements", F.when(narrowable, _refinements()))
 
 
+def with_finer_url(searches: DataFrame) -> DataFrame:
+    """Repeat each row of :func:`with_refinements` with the ``url`` of each finer search."""
+    changed = F.col("changed")
+    kept = F.map_filter(
+        "params", lambda name, _: (name != "page") & ~F.array_contains(F.map_keys(changed), name)
+    )
+    url = urls.build_url(urls.address(F.col("request_url")), F.map_concat(kept, changed))
+    refined = searches.withColumn("changed", F.explode("refinements"))
+    return refined.withColumn("url", url).drop("changed", "refinements")
+
+
+def refused_searches(pages: DataFrame) -> DataFrame:
+    """Each search's first over-full page, with its refinements, from pages with their ``state``."""
+    refused = pages.where("state = 'over_full'").select("page_id", "process_no", "request_url")
+    keyed = with_search(refused, "request_url").drop("params")
+    return with_refinements(first_per_key(keyed, ["search_key"], "page_id").drop("search_key"))
+
+
 def search_keys(listed: DataFrame) -> DataFrame:
     """As ``url``, the distinct search keys of the URLs in a table of one column."""
     keyed = with_search(listed.toDF("listed").distinct(), "listed")
@@ -59,14 +74,8 @@ def search_keys(listed: DataFrame) -> DataFrame:
 
 def finer_searches(refused: DataFrame, pages: DataFrame) -> DataFrame:
     """Each refinement of :func:`refused_searches` once, unless one of ``pages`` asked for it."""
-    changed = F.col("changed")
-    kept = F.map_filter(
-        "params", lambda name, _: (name != "page") & ~F.array_contains(F.map_keys(changed), name)
-    )
-    finer = refused.withColumn("changed", F.explode("refinements")).select(
-        urls.build_url(
-            urls.address(F.col("request_url")), F.map_concat(kept, changed)
-        ).alias("url"),
+    finer = with_finer_url(refused).select(
+        "url",
         F.col("params.maker_name").alias("maker"),
         F.expr(_NEXT_LEVEL),
         F.col("page_id").alias("parent_page_id"),

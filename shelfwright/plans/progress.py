@@ -28,7 +28,7 @@ def _handed_over(done_list: Folder) -> DataFrame:
     lacks; their own tables say what they have done.
     """
     lines = read_list_lines(done_list)
-    copied = lines.line_id.file.rlike(r"/done_\w+/(?:pass|narrowing)-\d+/")
+    copied = lines.line_id.file.rlike(r"/done_\w+/(?:pass|narrowing|completion)-\d+/")
     return list_entries(lines.where(~copied)).select("entry")
 
 
@@ -60,9 +60,9 @@ class Progress(NamedTuple):
             _handed_over(run.done_urls)
             .union(Passes.of_harvest(run).read_published("finished", "url string"))
             .union(Passes.of_narrowing(run).read_published("finished", "url string")),
-            _handed_over(run.done_makers).union(
-                Passes.of_discovery(run).read_published("makers", "maker string")
-            ),
+            _handed_over(run.done_makers)
+            .union(Passes.of_discovery(run).read_published("makers", "maker string"))
+            .union(Passes.of_completion(run).read_published("makers", "maker string")),
             parse_lines(read_worker_files(run.output)).selectExpr("jan AS entry"),
         )
         return cls(*(mine.union(more) for mine, more in zip(own, inherited))) if inherited else own
@@ -99,10 +99,15 @@ class Passes:
     def of_narrowing(cls, run: RunFolder) -> "Passes":
         return cls(run.current / "narrowing", run.done_urls, "narrowing-")
 
-    def run(self, decide: Callable[[str], None], apply: Callable[[str], None]) -> None:
+    @classmethod
+    def of_completion(cls, run: RunFolder) -> "Passes":
+        return cls(run.current / "completion", run.done_makers, "completion-")
+
+    def run(self, decide: Callable[[str], None], apply: Callable[[str], None]) -> str:
         """Complete any pass that was stopped, from its stored decision, and then do a new one.
 
-        ``decide(path)`` writes the pass's tables and ``apply(name)`` publishes them.
+        ``decide(path)`` writes the pass's tables and ``apply(name)`` publishes them. Returns the
+        name of the new pass.
         """
         decided = self.folder.names(self.prefix)
         for name in sorted(set(decided) - set(self.done_list.names(self.prefix))):
@@ -110,6 +115,7 @@ class Passes:
         name = f"{self.prefix}{len(decided) + 1:06d}"
         self.folder.publish(name, decide)
         apply(name)
+        return name
 
     def read(self, table: str, schema: str, name: str | None = None) -> DataFrame:
         """A table of the pass ``name`` or, without one, of all passes together."""

@@ -47,13 +47,16 @@ class ExportRules:
             catalog = catalog.where("cost IS DISTINCT FROM 0")
         return keep_profitable(catalog) if self.margin_test else catalog
 
-    def deliver(self, records: DataFrame, exports: Folder, *order: str) -> DataFrame:
-        """Apply the rules, write the dated export under ``exports`` and read it back."""
+    def export(self, records: DataFrame, exports: Folder, *order: str) -> Folder:
+        """Apply the rules and write the dated export under ``exports``."""
         catalog = self.apply(records, *order)
         if self.in_order:
             catalog = in_file_order(catalog, *order)
-        export = write_export(catalog, exports, charset=self.charset)
-        return read_export(export, self.charset)
+        return write_export(catalog, exports, charset=self.charset)
+
+    def deliver(self, records: DataFrame, exports: Folder, *order: str) -> DataFrame:
+        """Write the :meth:`export` and read it back."""
+        return read_export(self.export(records, exports, *order), self.charset)
 
 
 EVERY_PRODUCT = ExportRules()

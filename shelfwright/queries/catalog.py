@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from shelfwright.operators import reports
 from shelfwright.operators.cleaning import clean_records, keep_profitable, margin_verdict
 from shelfwright.operators.dedup import keep_first
-from shelfwright.plans.refresh import SELLABLE_ONLY
+from shelfwright.operators.lines import parse_lines
+from shelfwright.plans.refresh import SELLABLE_ONLY, ExportRules
 from shelfwright.queries.common import output_folder, read_clean, read_records
 from shelfwright.schema import CATALOG_FIELDS, RECORD_FIELDS
 from shelfwright.shop import DEFAULT_SHOP, Shop
-from shelfwright.sources.tables import save_table, table_path
+from shelfwright.sources.export import read_numbered_export
+from shelfwright.sources.tables import read_table, save_table, table_path
 
 
 def clean_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,19 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return SELLABLE_ONLY.deliver(records, exports, "ingest_seq")
 
 
+def export_arrival_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver the workers' products in the order of their arrival, and return the numbered rows.
+
+    Each JAN stands where its first record stood, so buyers can compare two exports line by line.
+    """
+    records = parse_lines(read_table(spark, data_dir, "worker_lines"))
+    exports = output_folder(spark, output_dir, "export_arrival_order")
+    export = ExportRules(in_order=True).export(records, exports, "process_no", "line_id")
+    return read_numbered_export(export)
+
+
 def export_charset_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The characters that the Shift-JIS export drops, and whether CP932 would keep them."""
     return reports.charset_loss(read_clean(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.operators import price_ranges, reports, worklists
 from shelfwright.operators.segments import CatalogSplit, maker_price_histogram, triage_makers
 from shelfwright.plans.discovery import discover_searches
+from shelfwright.plans.frontier import complete_makers, plan_next_requests
 from shelfwright.plans.progress import Progress
 from shelfwright.queries.common import (
     output_folder,
@@ -14,7 +15,7 @@ from shelfwright.queries.common import (
 )
 from shelfwright.shop import RESULT_CAP
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.tables import read_table, save_table
+from shelfwright.sources.tables import read_pages, read_table, save_table
 
 
 def maker_triage(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
@@ -99,3 +100,37 @@ def search_discovery(
         workers=workers,
         inherited=Progress.of_tables(spark, data_dir),
     )
+
+
+def crawl_frontier(
+    spark: SparkSession,
+    data_dir: str,
+    workers: int = worklists.DEFAULT_WORKERS,
+    resume: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """List all that each worker must request next; without ``resume``, nothing counts as done."""
+    archived = Progress.of_tables(spark, data_dir)
+    return plan_next_requests(
+        RunFolder(output_folder(spark, output_dir, "crawl_frontier")),
+        read_pages(spark, data_dir, missing_ok=True),
+        read_table(spark, data_dir, "search_urls", missing_ok=True),
+        worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions")),
+        workers=workers,
+        inherited=archived if resume else archived.restarted(),
+    )
+
+
+def maker_completion(
+    spark: SparkSession,
+    data_dir: str,
+    workers: int = worklists.DEFAULT_WORKERS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Follow each maker's searches through the shop's answers, and mark finished makers done."""
+    return complete_makers(
+        RunFolder(output_folder(spark, output_dir, "maker_completion")),
+        read_pages(spark, data_dir, missing_ok=True),
+        worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions")),
+        workers=workers,
+    )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.charsets import SHIFT_JIS, keep_encodable
 from shelfwright.functions.text import or_empty, replace
+from shelfwright.scaling.ordering import with_position
 from shelfwright.schema import EXPORT_HEADERS, require_columns
 from shelfwright.sources.csv_files import csv_reader, csv_writer
+from shelfwright.sources.worker_files import place_in_file
 from shelfwright.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -54,11 +56,22 @@ def _table_columns(charset: str) -> list[Column]:
     return [read(name, header).alias(name) for name, header in EXPORT_HEADERS.items()]
 
 
-def read_export(location: Folder, charset: str = SHIFT_JIS) -> DataFrame:
-    """The fourteen columns of an export file or folder, found by their headers."""
+def _scan(location: Folder, charset: str) -> DataFrame:
     rows = csv_reader(location.spark, charset).csv(location.path, header=True)
     require_columns(rows, EXPORT_HEADERS.values())
-    return rows.select(_table_columns(charset))
+    return rows
+
+
+def read_export(location: Folder, charset: str = SHIFT_JIS) -> DataFrame:
+    """The fourteen columns of an export file or folder, found by their headers."""
+    return _scan(location, charset).select(_table_columns(charset))
+
+
+def read_numbered_export(location: Folder, charset: str = SHIFT_JIS) -> DataFrame:
+    """The same after ``row_no``, each row's place from 1 in the parts taken by name."""
+    rows = _scan(location, charset).select(place_in_file().alias("place"), *_table_columns(charset))
+    placed = with_position(rows, "position", order="place")
+    return placed.selectExpr("position + 1 AS row_no", *EXPORT_HEADERS)
 
 
 def require_unique_jans(catalog: DataFrame) -> None:

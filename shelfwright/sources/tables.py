@@ -30,9 +30,10 @@ def read_table(
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, data_dir: str, *, missing_ok: bool = False) -> DataFrame:
     """The fetched result pages, ready for HTML extraction."""
-    return use_all_cores(read_table(spark, data_dir, "result_pages"), "page_id")
+    pages = read_table(spark, data_dir, "result_pages", missing_ok=missing_ok)
+    return use_all_cores(pages, "page_id")
 
 
 class VersionedTable:

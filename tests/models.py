@@ -11,6 +11,7 @@ from itertools import pairwise
 from urllib.parse import parse_qs, unquote, urlencode, urlparse
 
 from shelfwright.schema import CATALOG_FIELDS, RECORD_FIELDS
+from shelfwright.shop import KANA, PART_CHARS, price_ladder
 from tests.support import Tables
 
 NO_CODE = "0" * 13
@@ -309,3 +310,51 @@ def resumed_records(tables: Tables) -> list[dict]:
         for part, line in enumerate(line_text(card).split("\n"))
     ]
     return parsed(old + new)
+
+
+def unanswered_pages(tables: Tables) -> list[dict]:
+    """The announced pages of each search that no fetch has answered."""
+    missing = []
+    for key, fetches in grouped(pages(tables), "search_key").items():
+        counts = [f["page_count"] for f in fetches if f["state"] == "ok"]
+        announced = [1, *(count for count in counts if count is not None)][-1]
+        for page_no in range(1, max(announced, 1) + 1):
+            states = [fetch["state"] for fetch in fetches if fetch["page_no"] == page_no]
+            if not set(states) & set(ANSWERED):
+                row = {"attempts": len(states), "last_state": [None, *states][-1]}
+                missing.append({"search_key": key, "page_no": page_no, **row})
+    return missing
+
+
+def narrowed(page: dict) -> list[dict]:
+    """The ``url``, ``maker`` and ``level`` of each search that narrows the page's."""
+    params = {k: v for k, v in parameters(page["request_url"]).items() if k != "page"}
+    bounds = ("base_price_over", "base_price_under")
+    low, high = (number(params.get(bound), 999) for bound in bounds)
+    if "maker_name" not in params or (high or 0) > 10_000_000:
+        return []
+    if bounds[1] not in params:
+        level, changes = "band", [dict(zip(bounds, band)) for band in price_ladder()]
+    elif "part_number" not in params:
+        level, changes = "char", [{"part_number": char} for char in PART_CHARS]
+    elif "keyword" not in params:
+        level = "kana"
+        changes = [{"keyword": kana, "haiban": 1, "keyword_pattern": 2} for kana in KANA]
+    elif None not in (low, high) and high - low > 10:
+        halves = [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
+        level, changes = "price", [dict(zip(bounds, half)) for half in halves]
+    else:
+        return []
+    address = page["search_key"].split("?")[0]
+    urls = (f"{address}?{urlencode(sorted((params | change).items()))}" for change in changes)
+    return [{"url": url, "maker": params["maker_name"], "level": level} for url in urls]
+
+
+def finer_searches(tables: Tables) -> list[dict]:
+    """The unrequested searches that narrow an over-full one, each with its first parent."""
+    found, fetched = {}, sorted(pages(tables), key=lambda page: page["page_id"])
+    for page in (page for page in fetched if page["state"] == "over_full"):
+        parent = {"parent_page_id": page["page_id"], "process_no": page["process_no"]}
+        for search in narrowed(page):
+            found.setdefault(search["url"], search | parent)
+    return [found[url] for url in found.keys() - {page["search_key"] for page in fetched}]

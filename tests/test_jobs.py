@@ -19,7 +19,6 @@ from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import ExportRules, diff_exports, reclean_file, refresh_catalog
 from shelfwright.queries import catalog, pages, planning, snapshots, sql
 from shelfwright.schema import RECORD_SCHEMA
-from shelfwright.shop import KANA, PART_CHARS, price_ladder
 from shelfwright.sources.export import read_export
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
@@ -250,38 +249,8 @@ def test_a_query_from_the_command_line(spark, odd, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result/version-00000001"), expected)
 
 
-def finer_by_hand(tables) -> list[dict]:
-    found, fetched = {}, sorted(models.pages(tables), key=lambda page: page["page_id"])
-    for page in (page for page in fetched if page["state"] == "over_full"):
-        params = {k: v for k, v in models.parameters(page["request_url"]).items() if k != "page"}
-        bounds = ("base_price_over", "base_price_under")
-        low, high = (models.number(params.get(bound), 999) for bound in bounds)
-        if "maker_name" not in params or (high or 0) > 10_000_000:
-            continue
-        if bounds[1] not in params:
-            level, changes = "band", [dict(zip(bounds, band)) for band in price_ladder()]
-        elif "part_number" not in params:
-            level, changes = "char", [{"part_number": char} for char in PART_CHARS]
-        elif "keyword" not in params:
-            level = "kana"
-            changes = [{"keyword": kana, "haiban": 1, "keyword_pattern": 2} for kana in KANA]
-        elif None not in (low, high) and high - low > 10:
-            halves = [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
-            level, changes = "price", [dict(zip(bounds, half)) for half in halves]
-        else:
-            continue
-        for change in changes:
-            url = page["search_key"].split("?")[0] + "?"
-            url += urlencode(sorted((params | change).items()))
-            parent = {"parent_page_id": page["page_id"], "process_no": page["process_no"]}
-            found.setdefault(
-                url, {"url": url, "maker": params["maker_name"], "level": level} | parent
-            )
-    return [found[url] for url in found.keys() - {page["search_key"] for page in fetched}]
-
-
 def test_next_searches(spark, tables):
-    assert_same_rows(pages.next_searches(spark, tables.dir), finer_by_hand(tables))
+    assert_same_rows(pages.next_searches(spark, tables.dir), models.finer_searches(tables))
 
 
 def refused_page(page_id: int, query: str) -> dict:
@@ -351,3 +320,15 @@ def test_an_export_in_arrival_order(spark, odd, folder, tmp_path):
     firsts = models.first_per_jan(odd["raw_records"], "ingest_seq")
     assert len(parts) > 1
     assert delivered == [row["jan"] for row in sorted(firsts, key=lambda r: r["ingest_seq"])]
+
+
+def test_the_rows_of_an_export_are_numbered_as_their_records_arrived(spark, tables, folder):
+    records = models.parsed(tables["worker_lines"])
+    firsts = models.first_per_jan(records, "process_no", "line_id")
+    arrival = {row["jan"]: (row["process_no"], row["line_id"]) for row in firsts}
+    rows = models.exported(records, "process_no", "line_id", margin_test=False)
+    rows.sort(key=lambda row: arrival[row["jan"]])
+    expected = [{"row_no": row_no, **row} for row_no, row in enumerate(rows, 1)]
+    assert_same_rows(catalog.export_arrival_order(spark, tables.dir, folder.path), expected)
+    part = next(Path(folder.path).glob("csv/*/*.csv/part-*"))
+    assert len(part.read_text("cp932").partition("\n")[0].split(",")) == 14

@@ -103,16 +103,7 @@ def test_outcomes(spark, tables):
 
 
 def test_pages_to_refetch(spark, tables):
-    expected = []
-    for key, fetches in models.grouped(models.pages(tables), "search_key").items():
-        counts = [f["page_count"] for f in fetches if f["state"] == "ok"]
-        announced = [1, *(count for count in counts if count is not None)][-1]
-        for page_no in range(1, max(announced, 1) + 1):
-            states = [fetch["state"] for fetch in fetches if fetch["page_no"] == page_no]
-            if not set(states) & set(models.ANSWERED):
-                row = {"attempts": len(states), "last_state": [None, *states][-1]}
-                expected.append({"search_key": key, "page_no": page_no, **row})
-    assert_same_rows(pages.pages_to_refetch(spark, tables.dir), expected)
+    assert_same_rows(pages.pages_to_refetch(spark, tables.dir), models.unanswered_pages(tables))
 
 
 def test_reconciliation(spark, tables):
