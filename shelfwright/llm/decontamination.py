@@ -1,53 +1,47 @@
 """Finding benchmark items inside documents, with built-in expressions only.
 
-Each item is put in the size class with the widest window that it can fill. Documents are
-fingerprinted in windows of each width in use, a stride apart, and items at every offset, so a copy
-always lines up with some window. Fingerprints within the Hamming radius make a candidate, and the
-stretch of the document that would hold the whole item is then compared with it exactly.
+Each item is indexed under its heaviest shingles, so many that the others together stay below the
+threshold. Every leak thus holds an indexed shingle, however it was edited. Documents are looked up
+at every word, and all stretches around a hit are then compared with the item exactly.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.columns import document_key, put_back, set_aside
-from shelfwright.llm.simhash import MAX_FEATURES, HammingIndex, with_simhash
 from shelfwright.llm.text import shingles, terms
 from shelfwright.scaling.keyed import first_per_key, salted_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.scaling.sizes import BROADCAST_ROWS, broadcast_if_few
 from shelfwright.storage import materialize, release
 
-# Window width and stride of each size class, in words. An item needs as many words as their sum.
-SIZE_CLASSES = {1: 1, 3: 2, 5: 3, 9: 4, 15: 5, 23: 7, MAX_FEATURES: 9}
-
-# Words up to this length are hashed together with the next one. Alone, the few commonest words of a
-# language would outvote the others and make unrelated windows look alike.
-_SHORT_WORD = 3
-# Candidates that put an item within so many words of each other are verified as one.
-_SAME_PLACE = 8
+# A stretch has so many words and an eighth of the item to spare on each side, for inserted words.
+_MARGIN = 8
+# Similarities are rounded to so many decimals.
+_DECIMALS = 9
+_PLACE = ("doc", "item", "first", "last")
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """When a document counts as holding an item, and how widely to search.
+    """When a document counts as holding an item.
 
     Texts are compared as lower-case runs of letters and digits. An item's shingles of
     ``shingle_words`` words weigh less the more items have them, which discounts shared
-    instructions. The similarity is the share of that weight which one item-sized stretch of the
-    document holds, and ``threshold`` of it makes a leak.
+    instructions. The similarity is the share of that weight which one stretch of the document
+    holds, and ``threshold`` of it makes a leak. A stretch may begin at any word, and is longer than
+    the item by about a quarter and 16 words.
 
-    Unchanged copies are always found, and edited ones if a window stays within the radius of
-    ``index``. The index is broadcast in shards of about ``shard_rows``, one pass over the documents
-    each. For many thousands of items, ``HammingIndex(radius=3, blocks=2)`` is more selective.
+    Every leak is found. The index is broadcast in shards of about ``shard_rows``, one pass over the
+    documents each.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
-    index: HammingIndex = HammingIndex()
     shard_rows: int = BROADCAST_ROWS
 
     def __post_init__(self):
@@ -55,70 +49,68 @@ class LeakSearch:
             raise ValueError(f"settings out of range: {self}")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add a hash for each of the ``words``; the last depends on what follows them."""
-    features = f"""zip_with(words, slice(words, 2, size(words)),
-        (word, next) -> xxhash64(word, if(length(word) <= {_SHORT_WORD}, next, NULL)))"""
-    return with_computed(rows, features=F.expr(features))
-
-
-def _fingerprints(rows: DataFrame, stride: str, *kept: str) -> DataFrame:
-    """``start`` and ``fingerprint`` of each row's windows of ``width``, ``stride`` words apart."""
-    starts = f"if(size(features) > width, sequence(0, size(features) - 1 - width, {stride}), NULL)"
-    windows = rows.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        *kept, "width", "start", "slice(features, start + 1, width) AS window"
-    )
-    return with_simhash(windows, "window", "fingerprint")
-
-
-def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The stored places ``doc, item, length, start`` where an item may begin."""
-    fitting = (f"WHEN size(words) >= {w + s} THEN {w}" for w, s in reversed(SIZE_CLASSES.items()))
-    classed = items.selectExpr("*", "size(words) AS length", f"CASE {' '.join(fitting)} END width")
-    stored = materialize(_fingerprints(_with_features(classed), "1", "item", "length"))
-    entries, widths = stored.selectExpr("count(*)", "collect_set(width)").first()
-    shards = max(1, ceil(entries * search.index.keys_per_entry / search.shard_rows))
-
-    texts = _with_features(
-        with_computed(docs.select("doc_id", "text"), doc=document_key(), words=terms("text"))
-    )
-    classes = F.map_from_arrays(
-        *(F.lit(side).cast("array<int>") for side in (widths, [SIZE_CLASSES[w] for w in widths]))
-    )
-    sized = texts.select("doc", "features", F.explode(classes).alias("width", "stride"))
-    signed = F.col("fingerprint"), F.col("width")
-    lookups = _fingerprints(sized, "stride", "doc").withColumn(
-        "key", F.explode(search.index.lookup_keys(*signed))
-    )
-    index = stored.withColumn("key", F.explode(search.index.stored_keys(*signed))).selectExpr(
-        "key", "item", "length", "start AS offset", "fingerprint AS wanted"
+def _candidates(docs: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """The stored places ``doc, item, first, last``: ranges of shingles that may hold a leak."""
+    with_lighter = F.expr("sum(weight) OVER (PARTITION BY item ORDER BY weight, shingle)")
+    index = materialize(
+        weights.withColumn("with_lighter", with_lighter)
+        .where(F.col("with_lighter") >= search.threshold - 10**-_DECIMALS)
+        .selectExpr("xxhash64(shingle) AS key", "item", "span")
     )
+    shards = max(1, ceil(index.count() / search.shard_rows))
+    texts = with_computed(docs.select("doc_id", "text"), doc=document_key(), words=terms("text"))
+    runs = F.posexplode(shingles(F.col("words"), search.shingle_words)).alias("at", "shingle")
+    lookups = texts.select("doc", runs).selectExpr("doc", "at", "xxhash64(shingle) AS key")
 
     def search_shard(shard: int) -> DataFrame:
-        own = index.where(f"pmod(xxhash64(item, offset), {shards}) = {shard}")
-        near = (
+        own = index.where(f"pmod(xxhash64(item, key), {shards}) = {shard}")
+        return materialize(
             lookups.join(F.broadcast(own), "key")
-            .withColumn("distance", F.expr("bit_count(fingerprint ^ wanted)"))
-            .where(F.col("distance") <= search.index.radius)
-            .selectExpr("doc", "item", "length", "start - offset AS start", "distance")
-            .withColumn("place", F.floor(F.col("start") / _SAME_PLACE))
+            .groupBy("doc", "item", F.expr("at DIV span"))
+            .agg(
+                F.expr("greatest(min(at - span + 1), 0) AS first"),
+                F.expr("max(at + span - 1) AS last"),
+            )
+            .select(*_PLACE)
         )
-        return materialize(first_per_key(near, ["doc", "item", "place"], "distance", "start"))
 
     found = reduce(DataFrame.union, map(search_shard, range(shards)))
-    release(stored)
+    release(index)
     return found
 
 
 def _shingle_weights(items: DataFrame, size: int) -> DataFrame:
-    """``item, shingle, weight``: inverse item frequencies that sum to one for each item."""
+    """``item, span, shingle, weight``: inverse item frequencies that sum to one for each item.
+
+    The span is the number of shingles in a stretch that is compared with the item.
+    """
     own = items.select(
-        "item", F.explode(F.array_distinct(shingles(F.col("words"), size))).alias("shingle")
+        "item",
+        F.expr(f"int(size(words) + 2 * ({_MARGIN} + size(words) DIV 8) - {size - 1}) AS span"),
+        F.explode(F.array_distinct(shingles(F.col("words"), size))).alias("shingle"),
     )
     rarity = own.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     weighted = salted_join(own, rarity, ["shingle"], spread_by="item")
     share = "rarity / sum(rarity) OVER (PARTITION BY item) AS weight"
-    return materialize(weighted.selectExpr("item", "shingle", share))
+    return materialize(weighted.selectExpr("item", "span", "shingle", share))
+
+
+def _similarities(hits: DataFrame) -> DataFrame:
+    """``doc, item, similarity, first_word`` of the stretch that begins at each of a place's hits.
+
+    As a stretch slides along, a hit counts from when it is the first of its shingle in the stretch
+    until the stretch has passed it. A running total of these changes gives every similarity.
+    """
+    previous = F.lag("at").over(Window.partitionBy(*_PLACE, "shingle").orderBy("at"))
+    counted = hits.withColumn("enters", F.greatest(previous, F.expr("at - span")) + 1)
+    changes = counted.selectExpr(*_PLACE, "stack(2, enters, weight, at, -weight) AS (at, change)")
+    in_order = Window.partitionBy(*_PLACE).orderBy("at", F.desc("change"))
+    held = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        changes.withColumn("similarity", F.round(held, _DECIMALS))
+        .where("change < 0")
+        .selectExpr("doc", "item", "similarity", "at AS first_word")
+    )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -128,33 +120,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
             F.xxhash64("item_id", "text").alias("item"), "item_id", terms("text").alias("words")
         ).where(F.size("words") >= search.shingle_words)
     )
-    candidates = _candidates(docs, items, search)
+    weights = _shingle_weights(items, search.shingle_words)
+    candidates = _candidates(docs, weights, search)
     places = candidates.groupBy("doc").agg(
-        F.expr("collect_set(struct(item, length, start)) AS places")
+        F.expr("collect_set(struct(item, first, last)) AS places")
     )
     suspects = docs.select(document_key().alias("doc"), "text").join(
         broadcast_if_few(candidates.select("doc")), "doc", "left_semi"
     )
     texts = with_computed(suspects.dropDuplicates(["doc"]).join(places, "doc"), words=terms("text"))
-    # The margin leaves room for inserted words and for the spread within one place.
-    margin = f"int({_SAME_PLACE} + length DIV 8)"
-    first = f"greatest(start - {margin}, 0)"
-    stretch = F.expr(f"slice(words, {first} + 1, length + 2 * {margin})")
-    stretches = with_computed(texts.selectExpr("doc", "words", "inline(places)"), stretch=stretch)
-    runs = with_computed(stretches, runs=shingles(F.col("stretch"), search.shingle_words))
-    found = materialize(
-        runs.selectExpr("*", "explode(array_distinct(runs)) AS shingle").selectExpr(
-            "doc", "item", "start", "shingle", f"{first} + array_position(runs, shingle) - 1 AS at"
-        )
-    )
+    passage = F.expr(f"slice(words, first + 1, last - first + {search.shingle_words})")
+    passages = with_computed(texts.selectExpr("doc", "words", "inline(places)"), passage=passage)
+    runs = F.posexplode(shingles(F.col("passage"), search.shingle_words)).alias("at", "shingle")
+    found = materialize(passages.select(*_PLACE, runs).withColumn("at", F.expr("first + at")))
 
-    weights = _shingle_weights(items, search.shingle_words)
-    verified = (
-        salted_join(found, weights, ["item", "shingle"], spread_by="doc")
-        .groupBy("doc", "item", "start")
-        .agg(F.expr("round(sum(weight), 9) AS similarity"), F.expr("min(at) AS first_word"))
-        .where(F.col("similarity") >= search.threshold)
-    )
+    hits = salted_join(found, weights, ["item", "shingle"], spread_by="doc")
+    verified = _similarities(hits).where(F.col("similarity") >= search.threshold)
     best = materialize(first_per_key(verified, ["doc", "item"], -F.col("similarity"), "first_word"))
     release(found, weights)
     return salted_join(best, items.select("item", "item_id"), ["item"], spread_by="doc")

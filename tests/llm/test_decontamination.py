@@ -1,5 +1,7 @@
 """SimHash, its index, and the search for benchmark items."""
 
+from collections import Counter
+from math import log1p
 from random import Random
 
 import pytest
@@ -19,6 +21,45 @@ def benchmark(spark, rows: list[tuple]):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
+def leaks_by_search(texts: list[list[str]], items: list[list[str]], search: LeakSearch) -> dict:
+    """The best similarity and first word of each leak, from trying every stretch of every text."""
+
+    def runs(words: list[str]) -> list[tuple]:
+        return list(zip(*(words[at:] for at in range(search.shingle_words))))
+
+    holders = Counter(run for item in items for run in set(runs(item)))
+    shingled, leaks = [runs(text) for text in texts], {}
+    for item_id, item in enumerate(items):
+        rarity = {run: log1p(len(items) / holders[run]) for run in runs(item)}
+        whole, width = sum(rarity.values()), len(item) + 2 * (8 + len(item) // 8)
+        for doc_id, text in enumerate(texts):
+            held = {
+                at: round(sum(rarity.get(r, 0) for r in set(runs(text[at:][:width]))) / whole, 9)
+                for at, run in enumerate(shingled[doc_id])
+                if run in rarity
+            }
+            if held and max(held.values()) >= search.threshold:
+                leaks[doc_id, item_id] = (max(held.values()), max(held, key=held.get))
+    return leaks
+
+
+def edited_copies(item: list[str], rng: Random) -> list[list[str]]:
+    """Damaged copies of an item, made up for the test."""
+    at, other = rng.sample(range(len(item)), 2)
+    cut = max(len(item) // 5, 1)
+    return [
+        [*item[:at], "changed", *item[at + 1 :]],
+        [*item[:at], "inserted", *item[at:]],
+        item[:at] + item[at + 1 :],
+        ["changed" if place in (at, other) else word for place, word in enumerate(item)],
+        item[cut:],
+        item[:-cut],
+        item[at:] + item[:at],
+        item[:at] + ["apart"] * rng.randint(10, 40) + item[at:],
+        item[:at] * 4 + item[other:],
+    ]
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     hashes = spark.range(64).selectExpr(
         "transform(sequence(0, id % 16 * 2), i -> xxhash64(id, i)) h"
@@ -57,6 +98,27 @@ def test_copies_of_every_size_are_found_at_every_offset(spark):
     ]
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(0.5, 3, shard_rows=150)])
+def test_edited_copies_of_every_size_and_offset_agree_with_brute_force(spark, search):
+    items = [prose(length, length) for length in (5, 7, 8, 12, 15, 19, 20, 29, 30, 39, 40, 59, 90)]
+    items += [prose(99, 20) + prose(100 + at, 8) for at in range(3)] + [prose(98, 7) * 4]
+    rng = Random(2)
+    texts = [
+        prose(1000 + offset, offset) + copy + prose(2000 + offset, offset % 3)
+        for item in items
+        for offset in range(10)
+        for copy in edited_copies(item, rng)
+    ]
+    docs = documents(spark, list(enumerate(map(joined, texts))))
+    table = benchmark(spark, list(enumerate(map(joined, items))))
+    leaks = rows_of(find_leaks(docs, table, search))
+    found = {(r["doc_id"], r["item_id"]): (r["similarity"], r["first_word"]) for r in leaks}
+    expected = leaks_by_search(texts, items, search)
+    assert not found.keys() - expected.keys()
+    assert len(leaks) == len(expected)
+    assert found == expected
+
+
 def test_edits_instructions_and_odd_rows(spark):
     instruction = prose(99, 40)
     items = [prose(at, 40 + at % 20) for at in range(60)]
