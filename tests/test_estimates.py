@@ -9,10 +9,11 @@ from statistics import mean, median
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwright.learning.matching import ProductMatcher
 from shelfwright.operators.sketches import estimate_distinct_products
 from shelfwright.queries import estimates, sql
 from tests import models
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 
 def reported(tmp_path) -> dict:
@@ -202,3 +203,29 @@ def test_no_variant_of_a_product_is_out_of_reach(spark, crawl, tmp_path):
     assert {row["ingest_seq"]: row["matched_jan"] for row in rows_of(matches)} == {
         seq: record["jan"] for seq, record in wanted.items()
     }
+
+
+def test_a_rarely_seen_product_is_told_apart_by_its_prices(spark):
+    # All products and their codes are made up for the test.
+    def product(number: int, key: object, list_price: int | None, cost: int | None) -> dict:
+        own = {field: f"{field}-{key}" for field in ("part_no", "name", "order_no", "image_url")}
+        prices = {"list_price": list_price and str(list_price), "cost": cost and str(cost)}
+        return {"jan": f"45{number:011d}", "maker": "棚屋"} | own | prices
+
+    lookalikes = [product(n, n // 2, 1000 + n, 500 + n) for n in range(100, 300)]
+    often = [product(10 + at, key, 900, 500) for at, key in enumerate("abcd")]
+    often += [product(20, "c", 800, 500), product(21, "c", 900, 400), product(22, "d", 800, 500)]
+    rare = [product(1 + at, key, 800, 400) for at, key in enumerate("abc")]
+    rare.append(product(4, "d", 800, None))
+    changes = [{"cost": None}, {"list_price": None}, {"name": None}, {"cost": "400"}]
+    uncoded = [
+        record | change | {"ingest_seq": -1 - at, "jan": None}
+        for at, (record, change) in enumerate(zip(rare, changes))
+    ]
+    coded = [record | {"ingest_seq": seq} for seq, record in enumerate(lookalikes * 5)]
+    matcher = ProductMatcher(
+        frame(spark, "raw_records", coded + uncoded),
+        frame(spark, "prior_snapshot", often * 5 + rare),
+    )
+    best = rows_of(matcher.decisions.where("ingest_seq < 0").orderBy(-matcher.decisions.ingest_seq))
+    assert [row["best"]["candidate"] for row in best] == [record["jan"] for record in rare]
