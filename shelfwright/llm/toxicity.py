@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm import text
 from shelfwright.llm.columns import put_back, set_aside
+from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.storage import materialize, release
 
@@ -27,6 +28,7 @@ from shelfwright.storage import materialize, release
 _CALIBRATION_SHARE = 3
 _SEGMENT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("log_odds", pa.float64())])
 _SCAN = "n_terms int, segments array<struct<start: int, end: int, log_odds: double>>"
+_ENTRIES = "array<struct<word: string, log_odds: double>>"
 
 
 class _Candidate(NamedTuple):
@@ -55,24 +57,46 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the telling words, and the negative one of any ``other`` word."""
+    """The log-odds of the telling words, and the negative one of any ``other`` word.
+
+    Telling words that ``log_odds`` has no room for are in the stored table ``overflow``.
+    """
 
     log_odds: dict[str, float]
     other: float
+    overflow: DataFrame | None = None
+
+    def _with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the ``entries`` of the overflow for the words of the text; null without any."""
+        if self.overflow is None:
+            return rows.withColumn("entries", F.lit(None).cast(_ENTRIES))
+        keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+        used = keyed.select("text_hash", F.explode(text.terms("text")).alias("word")).distinct()
+        entries = materialize(
+            salted_join(used, self.overflow, ["word"], spread_by="text_hash")
+            .groupBy("text_hash")
+            .agg(F.expr("collect_list(struct(word, log_odds)) AS entries"))
+        )
+        task = F.spark_partition_id()
+        return salted_join(keyed, entries, ["text_hash"], "left", spread_by=task).drop("text_hash")
 
     def scan(self, rows: DataFrame) -> DataFrame:
         """Add the ``n_terms`` of the text and its maximal ``segments``."""
+        log_odds, other = self.log_odds, self.other
 
         @F.arrow_udf(_SCAN)
-        def search(terms: pa.Array) -> pa.Array:
-            known = pc.index_in(terms.flatten(), pa.array(self.log_odds, terms.type.value_type))
-            scores = np.array([*self.log_odds.values(), self.other])[known.fill_null(-1).to_numpy()]
+        def search(terms: pa.Array, entries: pa.Array) -> pa.Array:
+            more_words, more_odds = entries.flatten().flatten()
+            words = pa.concat_arrays([pa.array(log_odds, more_words.type), more_words])
+            odds = np.concatenate([[*log_odds.values()], more_odds.to_numpy(), [other]])
+            scores = odds[pc.index_in(terms.flatten(), words).fill_null(-1).to_numpy()]
             sizes = terms.value_lengths()
             texts = np.split(scores, np.cumsum(sizes.to_numpy())[:-1])
             segments = pa.array(map(maximal_segments, texts), pa.list_(_SEGMENT))
             return pa.StructArray.from_arrays([sizes, segments], ["n_terms", "segments"])
 
-        return rows.select("*", F.inline(F.array(search(text.terms("text")))))
+        scanned = F.inline(F.array(search(text.terms("text"), "entries")))
+        return self._with_entries(rows).select("*", scanned).drop("entries")
 
 
 @dataclass(frozen=True)
@@ -120,7 +144,7 @@ class LexiconRules:
 
     Every word gets ``prior`` imagined uses, shared between the labels like all words. It enters the
     lexicon with log-odds of ``min_log_odds`` that lie ``min_z`` standard errors above zero.
-    ``max_words`` bounds the model, which every task receives; the surest words are kept.
+    Every task receives the ``max_words`` surest words; any others reach their texts by a join.
     """
 
     prior: float = 2.0
@@ -154,19 +178,22 @@ def _lexicon(counts: DataFrame, rules: LexiconRules) -> Lexicon:
         return Lexicon({}, -1.0)
     toxic = F.col("toxic") + rules.prior * all_toxic / (all_toxic + all_clean)
     clean = F.col("clean") + rules.prior * all_clean / (all_toxic + all_clean)
-    telling = (
+    telling = materialize(
         counts.groupBy("word")
         .agg(*by_label)
         .withColumn("log_odds", F.log(toxic / all_toxic) - F.log(clean / all_clean))
         .withColumn("z", F.col("log_odds") / F.sqrt(1 / toxic + 1 / clean))
         .where((F.col("log_odds") >= rules.min_log_odds) & (F.col("z") >= rules.min_z))
-        .orderBy(F.desc("z"), "word")
-        .take(rules.max_words)
     )
-    other_toxic = 1 - sum(row["toxic"] for row in telling) / (all_toxic + 1)
-    other_clean = 1 - sum(row["clean"] for row in telling) / (all_clean + 1)
-    log_odds = {row["word"]: row["log_odds"] for row in telling}
-    return Lexicon(log_odds, log(other_toxic / other_clean))
+    n_words, in_toxic, in_clean = telling.selectExpr("count(*)", "sum(toxic)", "sum(clean)").first()
+    other_toxic = 1 - (in_toxic or 0) / (all_toxic + 1)
+    other_clean = 1 - (in_clean or 0) / (all_clean + 1)
+    surest = telling.orderBy(F.desc("z"), "word").limit(rules.max_words).select("word", "log_odds")
+    log_odds, overflow = dict(surest.collect()), None
+    if n_words > rules.max_words:
+        overflow = materialize(telling.select("word", "log_odds").join(surest, "word", "left_anti"))
+    release(telling)
+    return Lexicon(log_odds, log(other_toxic / other_clean), overflow)
 
 
 def _extreme_value_law(scanned: DataFrame) -> tuple[float, float, float]:
@@ -214,6 +241,8 @@ def fit_toxicity_model(examples: DataFrame, rules: LexiconRules = LexiconRules()
     counts = materialize(_word_counts(examples))
     trial = _lexicon(counts.where("NOT calibrates"), rules)
     law = _extreme_value_law(trial.scan(examples.where("calibrates")))
+    if trial.overflow is not None:
+        release(trial.overflow)
     model = ToxicityModel(_lexicon(counts, rules), *law)
     release(counts)
     return model
