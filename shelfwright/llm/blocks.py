@@ -53,7 +53,8 @@ class Words:
         ).dictionary_encode()
         digests = b"".join(map(xxh3_128_digest, spelt.dictionary.to_numpy(zero_copy_only=False)))
         self._vocabulary = np.frombuffer(digests, np.uint64).reshape(-1, 2)
-        self._codes = spelt.indices.to_numpy()
+        #: For each word, a number that exactly the words equal to it have too.
+        self.codes = spelt.indices.to_numpy()
 
     def windows(self, length: int, lane: int = 0) -> np.ndarray:
         """A 64-bit hash of the ``length`` words from each word on; lanes 0 and 1 are independent.
@@ -61,7 +62,7 @@ class Words:
         A window is hashed from its two halves. The hash means nothing where ``room`` is too small.
         """
         if length == 1:
-            return self._vocabulary[:, lane][self._codes]
+            return self._vocabulary[:, lane][self.codes]
         halves = self.windows((length + 1) // 2, lane)
         mixed = halves * np.uint64(0x9E3779B97F4A7C15) + np.roll(halves, -(length // 2))
         mixed ^= mixed >> _HALF

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm import mixing, quality_rules
+from shelfwright.llm.alignment import count_links, score_alignments
 from shelfwright.llm.decontamination import mark_contaminated
 from shelfwright.llm.jaccard import jaccard_groups
 from shelfwright.llm.labels import in_fold, labelled_texts
 from shelfwright.llm.licenses import scan_licenses
+from shelfwright.llm.packing import cut_pieces, pack_pieces
 from shelfwright.llm.quality_model import fit_quality_model
 from shelfwright.llm.substrings import remove_repeated_passages
 from shelfwright.llm.surrogates import replace_personal_data
@@ -139,3 +141,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     digest = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = cut_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two vocabularies, and a digest of its groups."""
+    docs = read_documents(spark, data_dir)
+    scored = score_alignments(docs, count_links(docs))
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    return scored.withColumn("groups_sha256", digest).drop("groups")
