@@ -75,7 +75,8 @@ def _diagonal_lengths(
     skipped, lanes, width = np.zeros_like(at), np.arange(len(at)), 1
     while len(lanes):
         probe = (at[lanes] + skipped[lanes])[:, None] + np.arange(width)
-        same = ends_a.take(probe, mode="clip") == ends_b.take(probe + shift[lanes, None], mode="clip")
+        opposite = probe + shift[lanes, None]
+        same = ends_a.take(probe, mode="clip") == ends_b.take(opposite, mode="clip")
         same &= probe < stop[lanes, None]
         whole = same.all(axis=1)
         skipped[lanes] += np.where(whole, width, same.argmin(axis=1))
@@ -190,7 +191,7 @@ def _map_alignments(
     schema: str,
     *more: str,
 ) -> DataFrame:
-    """Stream each partition's portions and their alignments through ``work``, which gives columns."""
+    """Stream each partition's portions and alignments through ``work``, which gives columns."""
     paths = vocabulary_path(tokenizers.a, BYTE_BPE), vocabulary_path(tokenizers.b, PIECE_BPE)
     loaders = [share_encoder(docs.sparkSession, path) for path in paths]
 
@@ -267,7 +268,8 @@ def _with_rare_totals(
             unknown = known.get_indexer(pairs) < 0
             links = {"row": owners(np.diff(bounds)), "pair": pairs, "links": weights}
             own = pa.table(links).filter(unknown).group_by(["row", "pair"], use_threads=False)
-            row, pair, total = (c.combine_chunks() for c in own.aggregate([("links", "sum")]).columns)
+            summed = own.aggregate([("links", "sum")])
+            row, pair, total = (column.combine_chunks() for column in summed.columns)
             yield {"doc": rows["doc"].take(row), "pair": pair, "links": total}
 
     keyed = texts.withColumn("doc", document_key())
@@ -316,7 +318,8 @@ def score_alignments(
             n_links, n_best, count_sum = (
                 np.diff(bounds_of(weights * value)[bounds]) for value in (1, best[at], n_docs[at])
             )
-            if (highest := max(side.ids.max(initial=0) for side in alignment.sides)) >= len(numerals):
+            highest = max(side.ids.max(initial=0) for side in alignment.sides)
+            if highest >= len(numerals):
                 numerals = pa.array([b"%d," % n for n in range(2 * highest + 1)], pa.large_binary())
             yield {
                 "doc_id": rows["doc_id"],

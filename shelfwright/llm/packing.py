@@ -101,7 +101,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Combination
 
 
 def _slots(plan: list[Combination]) -> pa.Table:
-    """For each length of each combination, the ranks of the pieces that it takes and their place."""
+    """For each length of each combination, the ranks of the pieces it takes and their place."""
     slots, taken, sequence = [], Counter(), 0
     for pieces, repeats in plan:
         offset = 0

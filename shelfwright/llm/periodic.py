@@ -113,7 +113,8 @@ def runs_in(symbols: np.ndarray, rule: RunRule = RunRule()) -> list[Run]:
         for root, period in zip(roots.tolist(), lengths[roots].tolist()):
             if root + period > reached.get(period, 0):
                 start = root - _common_extension(backwards, size - root - period, size - root)
-                end = reached[period] = root + period + _common_extension(ranks, root, root + period)
+                end = root + period + _common_extension(ranks, root, root + period)
+                reached[period] = end
                 if end - start >= max(rule.min_words, rule.min_repeats * period):
                     found.add(Run(start, end - start, period))
     return sorted(found, key=lambda run: (run.start, run.period))
@@ -182,7 +183,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
         portions = (_examine(texts[own].to_pylist(), rule) for own in portions_of(texts))
         return pa.array([row for portion in portions for row in portion], arrow_type)
 
-    rows = set_aside(docs, "text").withColumn("found", examine(F.expr("binary(coalesce(text, ''))")))
+    found = examine(F.expr("binary(coalesce(text, ''))"))
+    rows = set_aside(docs, "text").withColumn("found", found)
     collapsed = rows.select("*", "found.*").withColumn(
         "text", F.expr("coalesce(string(collapsed), text)")
     )

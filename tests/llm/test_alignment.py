@@ -115,7 +115,7 @@ def test_scores_do_not_depend_on_how_many_pairs_are_broadcast(spark, broadcast_p
 
 
 def test_an_endless_group_is_not_expanded_into_its_links(spark):
-    text = "B" + "o" * 200_000
+    text = "B" + "o" * 300_000
     docs, groups = documents(spark, [(1, text)]), plain_groups(text)
     [row] = rows_of(score_alignments(docs, count_links(docs)))
     assert row["count_sum"] == row["n_links"] == sum(len(a) * len(b) for a, b in groups) > 10**9

@@ -49,7 +49,8 @@ def test_every_sequence_is_the_fullest_that_the_rest_allows(around_longest):
     for _ in range(300):
         capacity = rng.randint(1, 40)
         left = sorted(rng.choices([rng.randint(1, capacity) for _ in range(5)], k=10))
-        for pieces, repeats in minimum_slack(Counter(left), capacity, around_longest=around_longest):
+        plan = minimum_slack(Counter(left), capacity, around_longest=around_longest)
+        for pieces, repeats in plan:
             for _ in range(repeats):
                 seed, free = (left[-1], left[:-1]) if around_longest else (0, left)
                 sums = {seed + sum(c) for n in range(len(free) + 1) for c in combinations(free, n)}
@@ -88,7 +89,8 @@ def test_odd_documents_read_back_from_their_sequences(spark):
         found += [{**p, "ids": ids[p["offset"] :][: p["length"]]} for p in sequence["pieces"]]
     pieces = grouped(sorted(found, key=lambda piece: piece["piece"]), "doc_id")
     for doc_id, text in rows:
-        assert [n for own in pieces[doc_id] for n in own["ids"]] == [*byte_ids(text or "", False), 7]
+        ids = [number for own in pieces[doc_id] for number in own["ids"]]
+        assert ids == [*byte_ids(text or "", False), 7]
         assert all(own["length"] == 64 for own in pieces[doc_id][1:])
 
 
