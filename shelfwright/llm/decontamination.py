@@ -1,20 +1,25 @@
 """Finding benchmark items inside documents, with built-in expressions only.
 
-Each item is indexed under its heaviest shingles, so many that the others together stay below the
-threshold. Every leak thus holds an indexed shingle, however it was edited. Documents are looked up
-at every word, and all stretches around a hit are then compared with the item exactly.
+At every word of a document, windows of the items' sizes get a SimHash fingerprint. A multi-index of
+Hamming blocks returns all item fingerprints within the radius, and the stretches around such a hit
+are compared with the item exactly, by weighted shingles.
+
+No radius holds every edited copy, and very short items have no useful fingerprint. So the same
+index also lists each item's heaviest shingles, so many that the others together stay below the
+threshold. Every leak holds one of those, which catches the rest.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.columns import document_key, put_back, set_aside
-from shelfwright.llm.text import shingles, terms
-from shelfwright.scaling.keyed import first_per_key, salted_join
+from shelfwright.llm.simhash import HammingIndex, with_simhash
+from shelfwright.llm.text import terms_in_any_script
+from shelfwright.scaling.keyed import salted_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.scaling.sizes import BROADCAST_ROWS, broadcast_if_few
 from shelfwright.storage import materialize, release
@@ -23,76 +28,135 @@ from shelfwright.storage import materialize, release
 _MARGIN = 8
 # Similarities are rounded to so many decimals.
 _DECIMALS = 9
-_PLACE = ("doc", "item", "first", "last")
+_PLACE = ("doc", "item", "first", "last", "by_simhash")
+# Window sizes in pairs of neighbouring words. An item takes the largest that it fills.
+_WINDOWS = (7, 15, 31)
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """When a document counts as holding an item.
 
-    Texts are compared as lower-case runs of letters and digits. An item's shingles of
-    ``shingle_words`` words weigh less the more items have them, which discounts shared
-    instructions. The similarity is the share of that weight which one stretch of the document
-    holds, and ``threshold`` of it makes a leak. A stretch may begin at any word, and is longer than
-    the item by about a quarter and 16 words.
+    A word is a lower-case run of letters and digits, or one character of a script without spaces.
+    An item's shingles of ``shingle_words`` words weigh less the more items have them, which
+    discounts shared instructions; a shorter item is one shingle. The similarity is the share of
+    that weight which one stretch of the document holds, and ``threshold`` of it makes a leak. A
+    stretch may begin at any word, and is longer than the item by about a quarter and 16 words.
 
-    Every leak is found. The index is broadcast in shards of about ``shard_rows``, one pass over the
-    documents each.
+    Every leak is found, whatever the ``hamming`` radius. The index is broadcast in shards of about
+    ``shard_rows``, one pass over the documents each.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
     shard_rows: int = BROADCAST_ROWS
+    hamming: HammingIndex = HammingIndex()
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.shingle_words < 2 or self.shard_rows < 1:
             raise ValueError(f"settings out of range: {self}")
 
 
-def _candidates(docs: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
-    """The stored places ``doc, item, first, last``: ranges of shingles that may hold a leak."""
+def _shingles(words: Column, width: Column) -> Column:
+    starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: F.array_join(F.slice(words, at + 1, width), " "))
+
+
+def _shingle_key(word_hash: str, width: str, search: LeakSearch) -> Column:
+    """A shingle's key, from SQL for the hash of its word ``{k}``. No block's key is negative."""
+    places = range(search.shingle_words)
+    hashes = (f"if({k} < {width}, {word_hash.format(k=k)}, NULL)" for k in places)
+    return F.expr(f"xxhash64({', '.join(hashes)}) | shiftleft(1L, 63)")
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Replace ``words`` by their ``hashes`` and by ``features``, one per word and the next."""
+    hashed = with_computed(texts, hashes=F.expr("transform(words, word -> xxhash64(word))"))
+    pairs = F.expr("transform(hashes, (own, at) -> xxhash64(own, get(hashes, at + 1)))")
+    return with_computed(hashed.drop("words"), features=pairs)
+
+
+def _index(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """The items by ``key``, each with its ``probe``: a window's size, or minus a shingle's width.
+
+    An item is listed with the ``stored`` fingerprints of windows that cover it and overlap by half.
+    """
+    largest = f"array_max(filter(array{_WINDOWS}, size -> size < size(words))) AS probe"
+    sized = _with_features(items.selectExpr("*", largest).where("probe IS NOT NULL"))
+    starts = "array_distinct(sequence(0, room, (probe + 1) DIV 2) || array(room))"
+    windows = sized.selectExpr("*", "size(hashes) - 1 - probe AS room").selectExpr(
+        "item", "width", "span", "probe", "features", f"explode(cast({starts} AS array<int>)) AS at"
+    )
+    keys = search.hamming.stored_keys(F.col("stored"), F.col("probe"))
+    blocks = with_simhash(windows, "features", "stored", "at", "probe").select(
+        F.explode_outer(keys).alias("key"), "item", "width", "span", "probe", "stored"
+    )
     with_lighter = F.expr("sum(weight) OVER (PARTITION BY item ORDER BY weight, shingle)")
-    index = materialize(
-        weights.withColumn("with_lighter", with_lighter)
+    heaviest = (
+        weights.withColumns({"with_lighter": with_lighter, "words": F.split("shingle", " ")})
         .where(F.col("with_lighter") >= search.threshold - 10**-_DECIMALS)
-        .selectExpr("xxhash64(shingle) AS key", "item", "span")
+        .withColumn("key", _shingle_key("xxhash64(words[{k}])", "width", search))
+        .selectExpr("key", "item", "width", "span", "-width", "NULL")
     )
+    return materialize(blocks.union(heaviest))
+
+
+def _candidates(docs: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
+    """The stored places: ranges of shingles of an item's ``width`` that may hold a leak."""
     shards = max(1, ceil(index.count() / search.shard_rows))
-    texts = with_computed(docs.select("doc_id", "text"), doc=document_key(), words=terms("text"))
-    runs = F.posexplode(shingles(F.col("words"), search.shingle_words)).alias("at", "shingle")
-    lookups = texts.select("doc", runs).selectExpr("doc", "at", "xxhash64(shingle) AS key")
+    probes = F.lit([row.probe for row in index.select("probe").distinct().collect()])
+    texts = with_computed(docs.select("doc_id", "text"), words=terms_in_any_script("text"))
+    windows = (
+        _with_features(with_computed(texts, doc=document_key()).select("doc", "words"))
+        .selectExpr("*", "posexplode(hashes) AS (at, word)")
+        .withColumn("probe", F.explode(probes.cast("array<int>")))
+        .where("at + if(probe > 0, probe + 1, -probe) <= size(hashes)")
+    )
+    keys = F.when(
+        F.col("probe") > 0, search.hamming.lookup_keys(F.col("print"), F.col("probe"))
+    ).otherwise(F.array(_shingle_key("hashes[at + {k}]", "-probe", search)))
+    lookups = with_simhash(windows, "features", "print", "at", "probe").select(
+        "doc", "at", "print", F.explode(keys).alias("key")
+    )
 
     def search_shard(shard: int) -> DataFrame:
         own = index.where(f"pmod(xxhash64(item, key), {shards}) = {shard}")
         return materialize(
             lookups.join(F.broadcast(own), "key")
-            .groupBy("doc", "item", F.expr("at DIV span"))
+            .where(f"probe < 0 OR bit_count(print ^ stored) <= {search.hamming.radius}")
+            .withColumn("by_simhash", F.col("probe") > 0)
+            .groupBy("doc", "item", "width", "by_simhash", F.expr("at DIV span"))
             .agg(
                 F.expr("greatest(min(at - span + 1), 0) AS first"),
                 F.expr("max(at + span - 1) AS last"),
             )
-            .select(*_PLACE)
+            .select(*_PLACE, "width")
         )
 
-    found = reduce(DataFrame.union, map(search_shard, range(shards)))
-    release(index)
-    return found
+    return reduce(DataFrame.union, map(search_shard, range(shards)))
 
 
-def _shingle_weights(items: DataFrame, size: int) -> DataFrame:
-    """``item, span, shingle, weight``: inverse item frequencies that sum to one for each item.
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The distinct items with their ``words``, and the ``width`` of their shingles.
 
-    The span is the number of shingles in a stretch that is compared with the item.
+    The ``span`` is the number of shingles in a stretch that is compared with the item.
     """
-    own = items.select(
-        "item",
-        F.expr(f"int(size(words) + 2 * ({_MARGIN} + size(words) DIV 8) - {size - 1}) AS span"),
-        F.explode(F.array_distinct(shingles(F.col("words"), size))).alias("shingle"),
-    )
+    distinct = benchmark.select("item_id", "text").distinct()
+    worded = with_computed(distinct, words=terms_in_any_script("text")).where("size(words) > 0")
+    sized = worded.selectExpr("*", f"least(size(words), {search.shingle_words}) AS width")
+    span = f"int(size(words) + 2 * ({_MARGIN} + size(words) DIV 8) - width + 1) AS span"
+    item = "xxhash64(item_id, text) AS item"
+    return materialize(sized.selectExpr(item, "item_id", "words", "width", span))
+
+
+def _shingle_weights(items: DataFrame) -> DataFrame:
+    """Each item's ``shingle`` and ``weight``: inverse item frequencies that sum to one."""
+    distinct = F.array_distinct(_shingles(F.col("words"), F.col("width")))
+    own = items.select("item", "width", "span", F.explode(distinct).alias("shingle"))
     rarity = own.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     weighted = salted_join(own, rarity, ["shingle"], spread_by="item")
     share = "rarity / sum(rarity) OVER (PARTITION BY item) AS weight"
-    return materialize(weighted.selectExpr("item", "span", "shingle", share))
+    return materialize(weighted.selectExpr("item", "width", "span", "shingle", share))
 
 
 def _similarities(hits: DataFrame) -> DataFrame:
@@ -109,35 +173,38 @@ def _similarities(hits: DataFrame) -> DataFrame:
     return (
         changes.withColumn("similarity", F.round(held, _DECIMALS))
         .where("change < 0")
-        .selectExpr("doc", "item", "similarity", "at AS first_word")
+        .selectExpr("doc", "item", "similarity", "at AS first_word", "by_simhash")
     )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    distinct = benchmark.select("item_id", "text").distinct()
-    items = materialize(
-        distinct.select(
-            F.xxhash64("item_id", "text").alias("item"), "item_id", terms("text").alias("words")
-        ).where(F.size("words") >= search.shingle_words)
-    )
-    weights = _shingle_weights(items, search.shingle_words)
-    candidates = _candidates(docs, weights, search)
+    items = _items(benchmark, search)
+    weights = _shingle_weights(items)
+    index = _index(items, weights, search)
+    candidates = _candidates(docs, index, search)
     places = candidates.groupBy("doc").agg(
-        F.expr("collect_set(struct(item, first, last)) AS places")
+        F.expr("collect_set(struct(item, first, last, by_simhash, width)) AS places")
     )
     suspects = docs.select(document_key().alias("doc"), "text").join(
         broadcast_if_few(candidates.select("doc")), "doc", "left_semi"
     )
-    texts = with_computed(suspects.dropDuplicates(["doc"]).join(places, "doc"), words=terms("text"))
-    passage = F.expr(f"slice(words, first + 1, last - first + {search.shingle_words})")
-    passages = with_computed(texts.selectExpr("doc", "words", "inline(places)"), passage=passage)
-    runs = F.posexplode(shingles(F.col("passage"), search.shingle_words)).alias("at", "shingle")
+    texts = suspects.dropDuplicates(["doc"]).join(places, "doc")
+    worded = with_computed(texts, words=terms_in_any_script("text"))
+    passage = F.expr("slice(words, first + 1, last - first + width)")
+    passages = with_computed(worded.selectExpr("doc", "words", "inline(places)"), passage=passage)
+    runs = F.posexplode(_shingles(F.col("passage"), F.col("width"))).alias("at", "shingle")
     found = materialize(passages.select(*_PLACE, runs).withColumn("at", F.expr("first + at")))
 
     hits = salted_join(found, weights, ["item", "shingle"], spread_by="doc")
     verified = _similarities(hits).where(F.col("similarity") >= search.threshold)
-    best = materialize(first_per_key(verified, ["doc", "item"], -F.col("similarity"), "first_word"))
-    release(found, weights)
+    best = materialize(
+        verified.groupBy("doc", "item").agg(
+            F.expr("max(similarity) AS similarity"),
+            F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
+            F.expr("bool_or(by_simhash) AS by_simhash"),
+        )
+    )
+    release(found, weights, index)
     return salted_join(best, items.select("item", "item_id"), ["item"], spread_by="doc")
 
 
@@ -146,12 +213,14 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id, text``) that it holds.
 
-    The columns are ``doc_id``, ``item_id``, the ``similarity`` of the best stretch and its
-    ``first_word``, from 0, that matches. Repeated rows of either table count once, and null ids are
-    reported as null. An item that is null or shorter than a shingle matches nothing.
+    The columns are ``doc_id``, ``item_id``, the ``similarity`` of the best stretch, its
+    ``first_word``, from 0, that matches, and whether the leak was found ``by_simhash``. Of equally
+    good stretches the first wins. Repeated rows of either table count once, and null ids are
+    reported as null. An item without words matches nothing; one of a single word matches every text
+    that has it, so leave out items that are mere phrases.
     """
     leaks = _leaks(docs, benchmark, search)
-    return leaks.select("doc.doc_id", "item_id", "similarity", "first_word")
+    return leaks.select("doc.doc_id", "item_id", "similarity", "first_word", "by_simhash")
 
 
 def mark_contaminated(

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 MAX_FEATURES = 31
 
 
-def with_simhash(rows: DataFrame, features: str, name: str) -> DataFrame:
-    """Replace an array of 64-bit ``features`` by their majority in each bit.
+def with_simhash(
+    rows: DataFrame, features: str, name: str, start: str = "0", size: str | None = None
+) -> DataFrame:
+    """Add the majority in each bit of ``size`` 64-bit ``features`` from ``start``, by default all.
 
-    The array must have an odd length of at most ``MAX_FEATURES``. All 64 bits are counted at once
-    by full adders, each of which turns three words of one weight into a sum of that weight and a
-    carry of the next. Missing features vote for and against in turn.
+    The size must be odd and at most ``MAX_FEATURES``. All 64 bits are counted at once by full
+    adders, each of which turns three words of one weight into a sum of that weight and a carry of
+    the next. Missing features vote for and against in turn.
     """
-    kept = [column for column in rows.columns if column != features]
-    wires = {0: [f"coalesce(get({features}, {at}), {-(at % 2)}L)" for at in range(MAX_FEATURES)]}
+    kept, size = rows.columns, size or f"size({features})"
+    places = range(MAX_FEATURES)
+    votes = (f"if({at} < {size}, {features}[{start} + {at}], {-(at % 2)}L)" for at in places)
+    wires = {0: [f"coalesce({vote}, 0L)" for vote in votes]}
     top = MAX_FEATURES.bit_length() - 1
     while top not in wires:
         named = {

@@ -15,6 +15,11 @@ from shelfwright.functions.text import bind, or_empty
 _PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\s]+"
 _MARKED_CLASSES = {"capital": r"\p{Lu}", "digit": r"\p{N}", "punctuation": "[.,;:'\"()、。-]"}
 CHARACTER_CLASSES = ("letter", "space", *_MARKED_CLASSES, "symbol")
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
 
 
 def words(text: Column | str) -> Column:
@@ -27,6 +32,13 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def terms_in_any_script(text: Column | str) -> Column:
+    """The same, but each character of a script without spaces is a term by itself."""
+    letter = r"\p{L}\p{M}\p{N}"
+    term = f"[a-z0-9[{letter}&&[^{_UNSPACED}]]]+|[{letter}]"
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(term), 0)
+
+
 def shingles(tokens: Column, size: int) -> Column:
     """Every run of ``size`` consecutive tokens as one string, in order and with repeats."""
     starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))

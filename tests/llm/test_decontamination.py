@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.llm import queries
 from shelfwright.llm.decontamination import LeakSearch, find_leaks, mark_contaminated
 from shelfwright.llm.simhash import HammingIndex, with_simhash
 from tests.llm.corpus import assert_passed_through, documents, joined, prose
@@ -94,11 +95,11 @@ def test_copies_of_every_size_are_found_at_every_offset(spark):
     table = benchmark(spark, [(length, joined(words)) for length, words in items.items()])
     leaks = rows_of(find_leaks(documents(spark, rows), table, LeakSearch(shard_rows=30_000)))
     assert sorted(tuple(leak.values()) for leak in leaks) == [
-        (doc_id, length, 1.0, at) for doc_id, (length, at) in enumerate(places)
+        (doc_id, length, 1.0, at, length >= 8) for doc_id, (length, at) in enumerate(places)
     ]
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(0.5, 3, shard_rows=150)])
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(0.5, 3, shard_rows=1200)])
 def test_edited_copies_of_every_size_and_offset_agree_with_brute_force(spark, search):
     items = [prose(length, length) for length in (5, 7, 8, 12, 15, 19, 20, 29, 30, 39, 40, 59, 90)]
     items += [prose(99, 20) + prose(100 + at, 8) for at in range(3)] + [prose(98, 7) * 4]
@@ -117,13 +118,14 @@ def test_edited_copies_of_every_size_and_offset_agree_with_brute_force(spark, se
     assert not found.keys() - expected.keys()
     assert len(leaks) == len(expected)
     assert found == expected
+    assert 0.5 < sum(leak["by_simhash"] for leak in leaks) / len(leaks) < 1
 
 
 def test_edits_instructions_and_odd_rows(spark):
     instruction = prose(99, 40)
     items = [prose(at, 40 + at % 20) for at in range(60)]
     items += [instruction + prose(at, 8) for at in range(60, 90)]
-    odd_items = [(None, joined(prose(98, 20))), (0, joined(items[0])), (95, None), (96, "the of")]
+    odd_items = [(None, joined(prose(98, 20))), (0, joined(items[0])), (95, None), (96, "?!")]
     table = benchmark(spark, [*enumerate(map(joined, items)), *odd_items])
     edited = [
         (at, joined(
@@ -159,3 +161,29 @@ def test_edits_instructions_and_odd_rows(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contaminated(documents(spark, [(1, joined(prose(1, 50)))]), benchmark(spark, []))
     assert [row["contaminated"] for row in rows_of(marked)] == [False]
+
+
+def test_an_empty_corpus_has_no_leaks(spark):
+    assert not rows_of(mark_contaminated(documents(spark, []), benchmark(spark, [(1, "an item")])))
+
+
+def test_short_items_and_items_without_spaces(spark):
+    japanese = "日本で一番高い山は富士山ですが、二番目に高い山の名前と、その標高をメートルで答えなさい。理由も三十字以内で書くこと。"
+    items = ["Who wrote Moby Dick?", "Define osmosis, please", "Ulan Bator", "Zymurgy"]
+    items += [japanese, "水とは"]
+    texts = [*items, *(f"Quiz 7: {item.upper()} (2 points)" for item in items)]
+    texts += [f"次の問題です{japanese.replace('三十', '四十')}以上"]
+    texts += ["Who wrote Moby or Dick?", "Bator Ulan", "水と油は"]
+    docs = documents(spark, list(enumerate(texts)))
+    leaks = find_leaks(docs, benchmark(spark, list(enumerate(items))))
+    found = sorted((leak["doc_id"], leak["item_id"]) for leak in rows_of(leaks))
+    assert found == [*((doc_id, doc_id % 6) for doc_id in range(12)), (12, 4)]
+
+
+def test_the_query_flags_every_document_with_a_verbatim_item(spark, crawl):
+    items = [row["text"] for row in crawl["benchmark"]]
+    leaking = {doc["doc_id"] for doc in crawl["documents"] if any(i in doc["text"] for i in items)}
+    marked = rows_of(queries.benchmark_contamination(spark, crawl.dir))
+    flagged = {row["doc_id"] for row in marked if row["contaminated"]}
+    assert len(marked) == len(crawl["documents"])
+    assert leaking and leaking <= flagged and len(flagged) <= 1.1 * len(leaking)
