@@ -1,10 +1,13 @@
 """Recognising personal data and secrets in text, with built-in regular expressions."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwright.functions.text import bind
+
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Anna Barbara Camille Carmen Claudia Elizabeth Emily Emma Isabel
@@ -35,22 +38,31 @@ class Format(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY = r"\+(?:\d{1,3}[ .-]|\d)"
+_ASSIGNED = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+_NO_VERSION = r"(?<!(?i:version|ver\.|release|build|firmware|section|chapter):? )"
+_NO_ORDER = r"(?<!(?i:order|invoice|tracking|serial|reference)(?i: number| no\.?| id)?:? #?)"
+_CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 # Where two formats match at the same place, the earlier one counts.
 FORMATS = (
+    # The lengths are the longest that addresses and domain labels may have.
     Format(
         "email",
         r"[\p{LC}\d][\p{LC}\w.%+-]{0,63}+@[\p{LC}\d-]{1,63}(?:\.[\p{LC}\d-]{1,63}){0,8}",
         tail=r"\.\p{LC}{2,24}",
     ),
+    Format("secret", r"[!#-&(-~]{5,}[\w=]", lead=rf"""{_ASSIGNED}(?:= ?["']?|: ?["'])"""),
+    # After a bare colon, a short word without a digit is more likely prose.
+    Format("secret", r"(?=\S{0,11}\d|\S{12})[!#-&(-~]{5,}[\w=]", lead=f"{_ASSIGNED}: ?"),
+    Format("secret", r"[\w.~+/-]{15,}\w=*", lead=r"AKIA|gh[pousr]_|sk-|xox[abp]-|(?i:bearer) "),
+    Format("card", rf"(?=\d{{4}}){_NO_ORDER}(?:\d{{15,16}}|{_CARD_GROUPS})"),
+    Format("national_id", r"\d{3}-\d{2}-\d{4}"),
+    Format("ip_address", rf"(?=\d)(?<!\d\.){_NO_VERSION}(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Format(
-        "secret",
-        r"""(?=\S{0,63}\d)[!#-&(-~]{5,}[\w=]""",
-        lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
+        "ipv6_address",
+        r"(?=\p{XDigit}{3,4}:)(?=[a-fA-F:]*\d)"
+        rf"(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})",
     ),
-    Format("secret", r"[\w-]{15,}\w", lead=r"AKIA|gh[pousr]_|sk-|xox[abp]-"),
-    Format("card", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
-    Format("national_id", r"\d{3}-\d{2}-\d{4}"),
-    Format("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Format("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", lead=f"(?:{_COUNTRY})?"),
     Format("phone", r"(?=(?:[ .()-]{0,2}\d){8})\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}", lead=_COUNTRY),
     Format("phone", r"(?=[\d-]{12})0\d{1,4}-\d{1,4}-\d{4}"),
@@ -58,52 +70,99 @@ FORMATS = (
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _JAPANESE = "|".join(JAPANESE_SURNAMES)
-_CAPITALISED = r"\p{Lu}(?:\p{Ll}{0,20}['’-]?\p{Lu})?\p{Ll}{1,30}"
-_TITLE = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Sra|Sr)\.?|Herr|Frau) "
+_CAPITALISED = r"\p{Lu}(?:\p{Ll}*+['’-]?\p{Lu})*+\p{Ll}++"
+_TITLES = {
+    "female": "Mrs|Ms|Miss|Mme|Sra|Frau",
+    "male": "Mr|Sr|Herr",
+    None: "Dr|Prof",
+}
+_TITLE = rf"(?:{'|'.join(_TITLES.values())})\.? "
+# Small words inside names. They identify nobody and stay as they are.
+_PARTICLE = "(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el|ter|zu) "
+# Capitalised words that end a name, as in a headline.
+_NO_NAME = rf"(?:The|An|And|Or|But|In|On|At|Of|For|To|By|With|From|Is|Was|Has|He|She|It)\b|{_TITLE}"
+_NAME_WORD = rf"(?:\p{{Lu}}\. |{_PARTICLE})*+(?!{_NO_NAME}){_CAPITALISED}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}(?:{_CAPITALISED} )?"
-    rf"|(?:(?:{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?){_CAPITALISED}"
+    rf"(?=\p{{Lu}})(?:(?:{_TITLE})++|(?:{_GIVEN}) ){_NAME_WORD}(?: {_NAME_WORD})*+"
     rf"|(?=\p{{Lo}})(?:{_JAPANESE})(?:[ 　]?(?:{_GIVEN})|(?=様|さん|氏))"
 )
-# The endings that tell the gender of Russian and Greek family names are kept.
-_NAME_FORMATS = (
-    Format("given_name", _GIVEN),
-    Format("surname", r"\p{L}{2,}?", tail="ова?|ева?|ина?|ский|ская|ος|ου|ης|η|ας|α"),
-    Format("surname", ".+"),
-)
+_CAPITALS = r"\p{Lu}(?:['’-]?\p{Lu})++"
+_ANY_NAME_WORD = rf"{_CAPITALISED}|{_CAPITALS}|(?=\p{{Lo}})(?:{_JAPANESE}|{_GIVEN})"
+# The endings that tell the gender of Russian and Greek family names and patronymics are kept.
+_RUSSIAN_ENDING = "[ое]вна|[ое]вич|ова?|ева?|ина?|ский|ская"
+_FAMILY_ENDING = f"{_RUSSIAN_ENDING}|ος|ου|ης|η|ας|α"
+# Failing a title or a listed name, these endings make a name female.
+_FEMALE_ENDING = r"(?:[aаяαη]|ine|ette|elle|ie)\z"
 _IDENTIFIER = "|".join(f"(?:{f.lead})(?:{f.value})(?:{f.tail})" for f in FORMATS)
-_BEFORE, _AFTER = r"(?<![\p{LC}\d])(?:", r")(?![\p{LC}\d])"
+
+
+def _standing_alone(*patterns: str) -> str:
+    return rf"(?<![\p{{LC}}\d])(?:{'|'.join(patterns)})(?![\p{{LC}}\d])"
 
 
 def has_entity(text: Column) -> Column:
-    """Whether the text mentions any entity."""
-    return text.rlike(f"{_BEFORE}{_IDENTIFIER}|{_FULL_NAME}{_AFTER}")
+    """Whether the text may mention an entity."""
+    return text.rlike(_standing_alone(_IDENTIFIER, _FULL_NAME))
+
+
+def _gender(name: Column, first_word: Column) -> Column:
+    """A full name's gender by its title, else by a listed given name, else by its first word."""
+    signs = [(own, rf"(?:{titles})\.? ") for own, titles in _TITLES.items() if own]
+    signs += [(own, _standing_alone(*names)) for (_, own), names in GIVEN_NAMES.items()]
+    signs += [("female", r"[ое]вна(?!\p{L})"), ("male", r"[ое]вич(?!\p{L})")]
+    by_ending = F.when(first_word.rlike(_FEMALE_ENDING), "female").otherwise("male")
+    return F.coalesce(*(F.when(name.rlike(sign), own) for own, sign in signs), by_ending)
 
 
 def name_words(text: Column) -> Column:
-    """The words of the names that a title, an honorific or a known given name marks as such."""
-    names = F.regexp_extract_all(text, F.lit(f"{_BEFORE}{_FULL_NAME}{_AFTER}"), 0)
-    untitled = F.regexp_replace(F.array_join(names, " "), rf"\b{_TITLE}", "")
-    word = F.lit(f"{_CAPITALISED}|{_JAPANESE}|{_GIVEN}")
-    return F.array_distinct(F.regexp_extract_all(untitled, word, 0))
+    """The words of the names that a title, an honorific or a known given name marks as such.
 
+    Each is a lower-case ``word`` with its ``role``: 'given_name' if it is listed, 'female_name' or
+    'male_name' for other given names, and 'surname'.
+    """
 
-def mention_pattern(names: Column) -> Column:
-    """A pattern for all identifiers and for these :func:`name_words`, even standing alone."""
-    longest_first = F.sort_array(names, asc=False)
-    return F.concat(F.concat_ws("|", F.lit(_BEFORE + _IDENTIFIER), longest_first), F.lit(_AFTER))
+    def with_roles(name: Column, words: Column) -> Column:
+        def described(word: Column, at: Column, gender: Column) -> Column:
+            is_last = (at == F.size(words) - 1) | word.rlike(rf"(?:{_RUSSIAN_ENDING}|\p{{Lo}})\z")
+            role = F.when(word.rlike(rf"\A(?:{_GIVEN})\z"), "given_name").when(is_last, "surname")
+            given = F.concat(gender, F.lit("_name"))
+            return F.struct(F.lower(word).alias("word"), role.otherwise(given).alias("role"))
 
+        gender = _gender(name, F.get(words, 0))
+        return bind(gender, lambda own: F.transform(words, lambda w, at: described(w, at, own)))
 
-def parse_mention(mention: Column) -> Column:
-    """The ``kind``, ``lead``, ``value`` and ``tail`` of a match of :func:`mention_pattern`."""
-    cases = []
-    for own in FORMATS + _NAME_FORMATS:
+    def words_of(name: Column) -> Column:
+        untitled = F.regexp_replace(name, rf"\A(?:{_TITLE})++", "")
+        words = F.regexp_extract_all(untitled, F.lit(_ANY_NAME_WORD), 0)
+        return bind(words, lambda own: with_roles(name, own))
+
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(_standing_alone(_FULL_NAME)), 0))
+    return F.flatten(F.transform(names, words_of))
+
+
+def cut_at_mentions(cut: Callable[[Column], Column], has_names: Column) -> Column:
+    """``cut(pattern)`` for all identifiers and, in a text with names, all words that may be one.
+
+    The pattern is a constant, so its cost does not grow with the number of names in a text.
+    """
+    with_words = F.lit(_standing_alone(_IDENTIFIER, _ANY_NAME_WORD))
+    return F.when(has_names, cut(with_words)).otherwise(cut(F.lit(_standing_alone(_IDENTIFIER))))
+
+
+def parse_mention(mention: Column, role: Column) -> Column:
+    """The ``kind``, ``lead``, ``value`` and ``tail`` of an identifier or a word with a ``role``."""
+
+    def parsed(kind: Column, applies: Column, own: Format) -> Column:
         pattern = rf"\A({own.lead})({own.value})({own.tail})\z"
         parts = (
             F.regexp_extract(mention, pattern, group).alias(name)
             for group, name in enumerate(("lead", "value", "tail"), 1)
         )
-        cases.append(
-            F.when(mention.rlike(pattern), F.struct(F.lit(own.kind).alias("kind"), *parts))
-        )
-    return F.coalesce(*cases)
+        return F.when(applies & mention.rlike(pattern), F.struct(kind.alias("kind"), *parts))
+
+    inflected = Format("surname", ".{2,}?", tail=f"(?iu:{_FAMILY_ENDING})")
+    return F.coalesce(
+        parsed(role, role == "surname", inflected),
+        parsed(role, role.isNotNull(), Format("name", ".+")),
+        *(parsed(F.lit(own.kind), F.lit(True), own) for own in FORMATS),
+    )

@@ -34,6 +34,13 @@ _ALPHABETS = (
     "βγδζθκλμνξπρσςτφχψ",
     "".join(dict.fromkeys("".join(entities.JAPANESE_SURNAMES))),
 )
+# How an invented given name ends, by script and gender.
+_ENDINGS = {
+    r"\p{IsCyrillic}": {"female_name": "ика", "male_name": "мир"},
+    r"\p{IsGreek}": {"female_name": "ίνα", "male_name": "ιος"},
+    "": {"female_name": "ina", "male_name": "ert"},
+}
+_INVENTED = ("female_name", "male_name")
 _NUMBERS = ("card", "national_id", "phone")
 # After so many collisions in a row a format counts as used up, and surrogates grow by a digit.
 _DRAWS_PER_LENGTH = 8
@@ -53,7 +60,7 @@ def _given_name_surrogates(key: bytes) -> dict[str, str]:
     for names in entities.GIVEN_NAMES.values():
         ring = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         surrogates.update(zip(ring, ring[1:] + ring[:1]))
-    return surrogates
+    return {old.lower(): new.lower() for old, new in surrogates.items()}
 
 
 def _scrambled(value: Column, seed: Column) -> Column:
@@ -72,7 +79,7 @@ def _scrambled(value: Column, seed: Column) -> Column:
 
     chars = F.split(F.lower(value), "")
     return bind(
-        value.rlike(r"\A\p{XDigit}{8,}\z"),
+        value.rlike(r"\A(?=.{8}|.*::)[\p{XDigit}:]+\z"),
         lambda is_hex: F.array_join(F.transform(chars, lambda c, at: redraw(is_hex, c, at)), ""),
     )
 
@@ -97,6 +104,13 @@ def _ip_address(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
 
 
+def _gendered(scrambled: Column, kind: Column) -> Column:
+    """The scrambled given name with its last letters replaced by an ending of its gender."""
+    endings = [(script, constant_map(by_gender)[kind]) for script, by_gender in _ENDINGS.items()]
+    ending = F.coalesce(*(F.when(scrambled.rlike(script), own) for script, own in endings))
+    return F.concat(F.left(scrambled, F.greatest(F.length(scrambled) - 3, F.lit(3))), ending)
+
+
 def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     """A ``surrogate`` for each ``kind, entity``."""
     kind, entity, seed, scrambled = map(F.col, ("kind", "entity", "seed", "scrambled"))
@@ -108,6 +122,7 @@ def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
         F.when(kind == "card", _with_check_digit(number))
         .when(kind == "phone", number)
         .when(kind == "ip_address", _ip_address(entity, seed))
+        .when(kind.isin(*_INVENTED), _gendered(scrambled, kind))
         .otherwise(scrambled)
     )
     extra = (F.pmod(F.xxhash64(F.lit(at), seed), 10) for at in range(attempt // _DRAWS_PER_LENGTH))
@@ -146,31 +161,45 @@ def _spelt_like(value: Column, kind: Column, surrogate: Column) -> Column:
         lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     laid_out = _interleaved(F.split(value, "[0-9]"), chars)
-    return F.when(kind.isin(*_NUMBERS), laid_out).otherwise(F.array_join(cased, ""))
+    spelt = F.when(kind.isin(*_NUMBERS), laid_out).when(value == F.upper(value), F.upper(surrogate))
+    return spelt.otherwise(F.array_join(cased, ""))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Each mention, numbered by ``at`` within its ``doc``, with the ``entity`` that it spells."""
-    text, kind, value = F.col("text"), F.col("kind"), F.col("value")
-    texts = with_computed(docs.select("doc", "text"), names=entities.name_words(text))
-    found = F.regexp_extract_all(text, entities.mention_pattern(F.col("names")), 0)
-    mentions = texts.select("doc", F.posexplode(found).alias("at", "mention"))
+    """Each possible mention, numbered by ``at`` within its ``doc``, and the ``entity`` it spells.
+
+    The ``kind`` is null for a word that is no name in its document, and for a row of digits that
+    only has the length of a card number, but neither its grouping nor its check digit.
+    """
+    kind, value, has_names = F.col("kind"), F.col("value"), F.size("names") > 0
+    name_words = docs.select("doc", F.inline("names"))
+    named = name_words.groupBy("doc", "word").agg(F.expr("min(role) AS role"))
+    found = entities.cut_at_mentions(lambda own: F.regexp_extract_all("text", own, 0), has_names)
+    mentions = docs.select("doc", F.posexplode(found).alias("at", "mention"))
+    words = mentions.withColumn("word", F.lower("mention"))
+    with_roles = words.join(named, ["doc", "word"], "left")
+    parts = entities.parse_mention(F.col("mention"), F.col("role"))
+    parsed = with_computed(with_roles, parts=parts).select("doc", "at", "mention", "parts.*")
+    is_bare_card = (kind == "card") & value.rlike(r"\A\d+\z")
     entity = (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"\D", ""))
-        .when(kind.isin("email", "surname"), F.lower(value))
-        .otherwise(value)
+        .when(kind == "secret", value)
+        .otherwise(F.lower(value))
     )
-    parsed = F.inline(F.array(entities.parse_mention(F.col("mention"))))
-    return mentions.select("*", parsed).withColumn("entity", entity)
+    checked = F.when(is_bare_card, F.when(value == _with_check_digit(value), kind)).otherwise(kind)
+    return parsed.withColumns({"entity": entity, "kind": checked})
 
 
 def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card and id numbers, and secrets in ``text``.
 
     A surrogate has the length, script, capitals and separators of the original. Cards have a valid
-    check digit, addresses valid numbers, and names keep their gender. A name that is recognised
-    once in a document is also replaced where a part of it stands alone. Only if the corpus nearly
-    exhausts a format do surrogates get longer. Adds ``n_replaced`` and the sorted ``kinds``.
+    check digit and addresses valid numbers. A given name keeps its gender, as a list, a title or
+    its ending tells it. A name runs from a title or a listed given name through all capitalised
+    words and particles that follow. Once it is recognised in a document, its words are also
+    replaced where they stand alone or in capitals. Only short given names, and a format that the
+    corpus nearly exhausts, get longer surrogates. Version and order numbers stay, and so do
+    ungrouped digits without a card's check digit. Adds ``n_replaced`` and the sorted ``kinds``.
 
     The same ``key`` and corpus give the same surrogates. Whoever has the key can test guesses, and
     it can be read from query plans, so keep it and Spark's event logs private.
@@ -183,34 +212,34 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     key = key.encode() if isinstance(key, str) else key
     kind, value = F.col("kind"), F.col("value")
     rows, has_entity = set_aside(docs, "doc_id", "text"), entities.has_entity(or_empty("text"))
-    affected = materialize(rows.where(has_entity).withColumn("doc", document_key()))
+    found = {"doc": document_key(), "names": entities.name_words(F.col("text"))}
+    affected = materialize(rows.where(has_entity).withColumns(found))
     mentions = materialize(_mentions(affected))
     surrogates = assign_surrogates(mentions.where(kind != "given_name"), key)
-    new_value = F.when(
-        kind == "given_name", constant_map(_given_name_surrogates(key))[value]
-    ).otherwise(_spelt_like(value, kind, F.col("surrogate")))
+    listed = constant_map(_given_name_surrogates(key))[F.col("entity")]
+    new_value = F.concat("lead", _spelt_like(value, kind, F.col("surrogate")), "tail")
+    reported = F.when(kind.isin(*_INVENTED), "given_name").otherwise(kind)
     changes = materialize(
         salted_join(mentions, surrogates, ["kind", "entity"], "left", spread_by="doc")
-        .withColumn("new", F.concat("lead", new_value, "tail"))
+        .withColumn("surrogate", F.when(kind == "given_name", listed).otherwise(F.col("surrogate")))
+        .withColumn("new", F.when(kind.isNull(), F.col("mention")).otherwise(new_value))
+        .withColumn("kind", reported)
         .groupBy("doc")
-        .agg(
-            F.expr("array_sort(collect_set(struct(at, new))).new AS replacements"),
-            F.expr("collect_set(if(kind IN ('given_name', 'surname'), mention, NULL)) AS names"),
-            F.expr("array_sort(collect_set(kind)) AS kinds"),
-        )
+        .agg(F.expr("sort_array(collect_set(struct(at, new, kind))) AS changes"))
     )
     release(mentions)
 
     every_row = affected.join(changes, "doc", "left").unionByName(
         rows.where(~has_entity), allowMissingColumns=True
     )
-    gaps = F.split("text", entities.mention_pattern(F.col("names")))
-    rewritten = F.when(F.isnotnull("replacements"), _interleaved(gaps, F.col("replacements")))
+    gaps = entities.cut_at_mentions(lambda own: F.split("text", own), F.size("names") > 0)
+    rewritten = F.when(F.isnotnull("changes"), _interleaved(gaps, F.col("changes.new")))
+    kinds = F.coalesce(F.array_compact("changes.kind"), F.array())
     replaced = every_row.withColumns(
         {
             "text": rewritten.otherwise(F.col("text")),
-            "n_replaced": F.coalesce(F.array_size("replacements"), F.lit(0)).cast("bigint"),
-            "kinds": F.coalesce("kinds", F.array()),
+            "n_replaced": F.size(kinds).cast("bigint"),
+            "kinds": F.sort_array(F.array_distinct(kinds)),
         }
     )
     return put_back(replaced, docs, "n_replaced", "kinds")
