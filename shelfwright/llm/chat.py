@@ -6,33 +6,35 @@ and only an assistant text that is new in its window lies under the loss mask.
 """
 
 import base64
-import os
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import accumulate, batched, chain, count, groupby
 from operator import itemgetter
-from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwright.scaling.sizes import deal_out
+from shelfwright.llm.vocabularies import vocabulary_path
+from shelfwright.scaling.sizes import broadcast_if_few, deal_out
+from shelfwright.storage import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TURN = re.compile(rf"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
+# Merging takes quadratic time within a run, so a text is encoded in parts around these.
+_LONG_RUN = re.compile(r"(\S{1024}|\s{1024})")
 _ROWS_PER_BATCH = 256
 _WINDOWS = """conv_id bigint, section bigint, window int, n_repeated int, n_tokens int,
               over_budget boolean, text string, loss_spans array<struct<start: int, end: int>>,
@@ -46,8 +48,9 @@ class WindowBudget:
     """The size of the windows.
 
     A window has up to ``max_tokens``. It repeats up to ``history_turns`` earlier turns, as far as
-    they fit in ``history_tokens`` and leave room for a new turn. A new window also starts at every
-    multiple of ``section_turns`` in the turn numbers, so that many tasks can share an endless
+    they fit in ``history_tokens`` and leave room for a new turn. A window that starts with an
+    answer repeats its question whenever the two fit, whatever those limits. A new window also
+    starts after about every ``section_turns`` turns, so that many tasks can share an endless
     conversation. With ``learn_end`` the token mask also covers the marker that ends an answer.
     """
 
@@ -61,6 +64,11 @@ class WindowBudget:
         if self.max_tokens < 1 or not 0 <= self.history_turns < self.section_turns:
             raise ValueError(f"settings out of range: {self}")
 
+    @property
+    def look_back(self) -> int:
+        """The most turns that a window repeats, besides the system turn."""
+        return max(self.history_turns, 1)
+
 
 def escape(text: str) -> str:
     """Put one more backslash inside every ``<|``, so that a text cannot spell a marker."""
@@ -98,22 +106,25 @@ def _encode(row: dict, encoding: tiktoken.Encoding) -> _Turn:
         return _Piece(text, encoding.encode(text, allowed_special="all"))
 
     body = escape(row["text"])
-    # Merging takes quadratic time within a run, so endless runs are encoded in parts.
-    parts = re.split(r"(\S{1024}|\s{1024})", body) if len(body) > 4096 else [body]
-    ids = [token for part in parts for token in encoding.encode_ordinary(part)]
+    ids = [token for part in _LONG_RUN.split(body) for token in encoding.encode_ordinary(part)]
     opening, closing = marked(f"{START}{quote(row['role'])}\n"), marked(f"{END}\n")
     return _Turn(row["role"] == "assistant", opening, _Piece(body, ids), closing)
 
 
 def choose_spans(
-    sizes: Sequence[int], first: int, room: int, budget: WindowBudget
+    sizes: Sequence[int], first: int, room: int, budget: WindowBudget, answers: Container[int] = ()
 ) -> Iterator[tuple[int, int, int]]:
-    """Cut the turns from ``first`` on into windows of ``room`` tokens: ``history, start, end``."""
+    """Cut the turns from ``first`` on into windows of ``room`` tokens: ``history, start, end``.
+
+    ``answers`` are the places of the turns that need the one before them.
+    """
     before = [0, *accumulate(sizes)]
     start = first
     while start < len(sizes):
         spare = max(min(budget.history_tokens, room - sizes[start]), 0)
         history = max(bisect_left(before, before[start] - spare), start - budget.history_turns)
+        if start in answers and start > 0 and sizes[start - 1] + sizes[start] <= room:
+            history = min(history, start - 1)
         end = max(bisect_right(before, before[history] + room) - 1, start + 1)
         yield history, start, end
         start = end
@@ -151,27 +162,53 @@ def _section_windows(
         if part == 0 and batch[0]["opens"]:
             system = [_encode(batch[0], encoding)]
             opening, batch = [] if batch[0]["borrowed"] else system, batch[1:]
-        carried = turns[max(len(turns) - budget.history_turns, 0) :]
+        carried = turns[max(len(turns) - budget.look_back, 0) :]
         turns = carried + [_encode(row, encoding) for row in batch]
         first = len(carried) + sum(row["borrowed"] for row in batch)
         room = budget.max_tokens - sum(turn.size for turn in system)
-        spans = list(choose_spans([turn.size for turn in turns], first, room, budget))
+        answers = {at for at, turn in enumerate(turns) if turn.is_answer}
+        spans = list(choose_spans([turn.size for turn in turns], first, room, budget, answers))
         for history, start, end in spans or [(0, 0, 0)] * len(opening):
             repeated = [] if opening else system + turns[history:start]
             yield _render(repeated, opening + turns[start:end], budget) | {"window": next(numbers)}
             opening = []
 
 
+def _plan_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """For each ``block`` of turn numbers in a long conversation, its ``section`` by rank.
+
+    A block joins the section in which its first turn falls, so gaps in the numbers part nothing.
+    Its turns numbered ``lent_from`` or higher are also the history of the ``next_section``.
+    """
+    size, back = budget.section_turns, budget.look_back
+    blocks = turns.groupBy("conv", "block").agg(
+        F.expr("count(*) AS turns"),
+        F.expr(f"slice(sort_array(collect_set(turn), false), 1, {back}) AS last_turns"),
+    )
+    in_order = Window.partitionBy("conv").orderBy("block")
+    ranked = blocks.withColumn("rank", F.sum("turns").over(in_order) - F.col("turns"))
+    last_turns = f"slice(sort_array(flatten(collect_list(last_turns)), false), 1, {back})"
+    sections = ranked.groupBy("conv", F.expr(f"rank DIV {size} AS section")).agg(
+        F.expr("collect_list(block) AS blocks"), F.expr(f"array_min({last_turns}) AS lent_from")
+    )
+    following = F.lead("section").over(Window.partitionBy("conv").orderBy("section"))
+    chained = sections.withColumn("next_section", following)
+    several = chained.where("section > 0 OR next_section > 0")
+    return materialize(several.withColumn("block", F.explode("blocks")).drop("blocks"))
+
+
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """The turns by section, each section after copies of the system turn and of its history."""
     size = budget.section_turns
-    own = turns.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        f"coalesce(turn DIV {size} - int(turn % {size} < 0), {2**63 - 1}) AS section",
-        "bigint(turn) AS turn",
+    blocked = turns.selectExpr(
+        "struct(bigint(conv_id) AS conv_id) AS conv",
+        f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-    )
+    ).withColumn("block", F.expr(f"turn DIV {size} - int(turn % {size} < 0)"))
+    plan = broadcast_if_few(_plan_sections(blocked, budget))
+    planned = blocked.join(plan, ["conv", "block"], "left").fillna(0, ["section"])
+    own = planned.select("conv.conv_id", "section", "turn", "role", "text")
     heads = own.groupBy(F.struct("conv_id").alias("conv"), "section").agg(
         F.expr("min(struct(turn, role, if(role = 'system', text, NULL) AS text)) AS head")
     )
@@ -183,8 +220,8 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         "true AS opens",
         "first.section < section AS borrowed",
     )
-    history = own.where(f"pmod(turn, {size}) >= {size - budget.history_turns}").withColumn(
-        "section", F.col("section") + 1
+    history = planned.where("turn >= lent_from AND next_section > 0").select(
+        "conv.conv_id", "next_section", "turn", "role", "text"
     )
     return openings.union(history.selectExpr("*", "false", "true")).union(
         own.selectExpr("*", "false", "false")
@@ -229,10 +266,11 @@ def format_conversations(
     that does not fit gets a window to itself that is marked ``over_budget``.
 
     A null role or text counts as empty. Turns with the same number are all kept, ordered by role
-    and text, and those without a number come last, in windows of their own. Rows without a
-    ``conv_id`` form one conversation. Other columns are ignored, and no turns give no windows.
+    and text, and those without a number come last. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and no turns give no windows. In any text, a run of
+    white space or of other characters is encoded 1,024 characters at a time.
     """
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
+    path = vocabulary_path(vocabulary, "byte_bpe_50k.tiktoken")
     rank_file = turns.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def windows(rows: Iterator[dict]) -> Iterator[dict]:

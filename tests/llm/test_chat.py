@@ -70,6 +70,42 @@ def test_spans_by_hand():
     assert spans == [(0, 0, 3), (1, 3, 5), (5, 5, 6), (6, 6, 7), (7, 7, 8)]
 
 
+def test_spans_agree_with_trying_every_history_and_end():
+    rng = Random(2)
+    for _ in range(2000):
+        sizes, room = rng.choices(range(1, 12), k=12), rng.randint(1, 25)
+        answers = set(rng.sample(range(12), 6))
+        budget = WindowBudget(history_turns=rng.randrange(4), history_tokens=rng.randrange(12))
+        expected, start = [], 0
+        while start < len(sizes):
+            histories = [
+                at
+                for at in range(start)
+                if sum(sizes[at : start + 1]) <= room
+                if (at == start - 1 and start in answers)
+                or (
+                    start - at <= budget.history_turns
+                    and sum(sizes[at:start]) <= budget.history_tokens
+                )
+            ]
+            history = min(histories, default=start)
+            ends = [end for end in range(start + 1, 13) if sum(sizes[history:end]) <= room]
+            expected.append((history, start, start := max(ends, default=start + 1)))
+        assert list(choose_spans(sizes, 0, room, budget, answers)) == expected
+
+
+def test_an_answer_keeps_its_question_across_gaps_windows_and_sections(spark, byte_vocabulary):
+    rows = [(1, 1000, "user", "question"), (1, 2000, "assistant", "answer")]
+    exchange = ("user", "q" * 100), ("assistant", "a" * 40)
+    rows += [(2, 777 * at, *exchange[at % 2]) for at in range(1, 60)]
+    windows = rows_of(formatted(spark, rows, byte_vocabulary))
+    assert sum(row["conv_id"] == 1 for row in windows) == 1
+    assert {row["section"] for row in windows} == {0, 1, 2, 3}
+    for row in windows:
+        is_first = (row["section"], row["window"]) == (0, 0)
+        assert is_first or row["n_repeated"] or chat.parse_turns(row["text"])[0][0] == "user"
+
+
 def test_every_turn_reads_back_once_and_every_answer_is_learnt_once(spark, byte_vocabulary):
     rows, expected = awkward_turns(), []
     for conv_id in {row[0] for row in rows}:
