@@ -11,7 +11,6 @@ lost task is recomputed with the same result.
 
 from collections.abc import Callable
 from functools import cached_property
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from shelfwright.llm.post import Post, message_schema, unpack
 from shelfwright.scaling.sizes import shuffle_tasks
 
-# A task needs about 30 times this much memory. Larger blocks pack better on a very large corpus.
+# A task needs about 30 times this much memory.
 BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 32
-_COUNTS = "sender int, receiver int, key binary, count binary"
+_COUNTS = {"key": np.uint32, "count": np.uint32}
 _HALF = np.uint64(32)
 
 
@@ -70,42 +70,13 @@ class Words:
         return mixed ^ (mixed >> _HALF)
 
 
-def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """A row for each of the sorted ``receivers`` that holds its part of the fields as bytes.
-
-    Bytes are grouped by significance, so that the shuffle compresses the zeros of small numbers.
-    """
-    distinct, firsts = np.unique(receivers, return_index=True)
-    parts = list(pairwise([*firsts, len(receivers)]))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        planes = values.view(np.uint8).reshape(-1, values.itemsize).T.copy()
-        return pa.array([planes[:, start:end].tobytes() for start, end in parts], pa.binary())
-
-    ends = {"sender": np.full(len(distinct), sender, np.int32), "receiver": distinct.astype("i4")}
-    return pa.table(ends | {name: packed(values) for name, values in fields.items()})
-
-
-def unpack(rows: pa.Table, **types: type) -> list[np.ndarray]:
-    """The sender of each packed record, in ascending order, and then the named fields."""
-    rows = rows.sort_by("sender")
-    fields = []
-    for name, kind in types.items():
-        width = np.dtype(kind).itemsize
-        parts = [np.frombuffer(own, np.uint8).reshape(width, -1) for own in rows[name].to_numpy()]
-        planes = np.hstack([np.empty((width, 0), np.uint8), *parts])
-        fields.append(planes.T.ravel().view(kind))
-    sizes = np.array([part.shape[1] for part in parts], np.int64)
-    return [np.repeat(rows["sender"].to_numpy(), sizes), *fields]
-
-
 class Block:
     """The documents of one block, by id and then text, with the buckets' answers to it."""
 
-    def __init__(self, number: int, buckets: int, rows: pa.Table, answers: pa.Table | None):
+    def __init__(self, number: int, post: Post, rows: pa.Table, answers: pa.Table | None):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = number
-        self.buckets = buckets
+        self.post = post
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.texts = rows["text"].to_pylist()
         self.answers = answers
@@ -116,7 +87,7 @@ class Block:
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket that each hash is sent to."""
-        return (hashes >> _HALF) * np.uint64(self.buckets) >> _HALF
+        return (hashes >> _HALF) * np.uint64(self.post.nodes) >> _HALF
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return self.bucket_of(hashes) << _HALF | hashes.astype(np.uint32)
@@ -124,7 +95,8 @@ class Block:
     def report(self, hashes: np.ndarray) -> pa.Table:
         """How often each of the hashes is among them, packed for the buckets."""
         slots, counts = np.unique(self._slots(hashes), return_counts=True)
-        return pack(self.number, slots >> _HALF, key=slots.astype("u4"), count=counts.astype("u4"))
+        fields = {"key": slots.astype(np.uint32), "count": counts.astype(np.uint32)}
+        return self.post.pack(self.number, slots >> _HALF, **fields)
 
     def occurrences(self, hashes: np.ndarray) -> np.ndarray:
         """How often all blocks together reported each hash that this one did.
@@ -132,7 +104,7 @@ class Block:
         Hashes are told apart by their bucket and 32 more bits, so a count is never too low and is
         the same in all blocks, but about one in 5,000 is too high.
         """
-        buckets, keys, counts = unpack(self.answers, key=np.uint32, count=np.uint32)
+        buckets, keys, counts = unpack(self.answers, **_COUNTS)
         repeated = np.append(buckets.astype(np.uint64) << _HALF | keys, ~np.uint64(0))
         slots = self._slots(hashes)
         at = np.searchsorted(repeated, slots)
@@ -145,21 +117,22 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        self._count = max(ceil(size / block_bytes), shuffle_tasks(docs.sparkSession))
-        block = f"int(pmod(xxhash64(doc_id, if(doc_id IS NULL, text, NULL)), {self._count}))"
+        #: The post between the blocks and equally many buckets.
+        self.post = Post.between(max(ceil(size / block_bytes), shuffle_tasks(docs.sparkSession)))
+        block = f"int(pmod(xxhash64(doc_id, if(doc_id IS NULL, text, NULL)), {self.post.nodes}))"
         self._rows = texts.selectExpr(block, "doc_id", "text")
 
     def apply(
         self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame | None = None
     ) -> DataFrame:
         """The rows that ``work`` makes of each block, given the ``answers`` addressed to it."""
-        count = self._count
+        post = self.post
 
         def first_pass(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return work(Block(key[0].as_py(), count, rows, None))
+            return work(Block(key[0].as_py(), post, rows, None))
 
         def later_pass(key: tuple[pa.Scalar, ...], rows: pa.Table, got: pa.Table) -> pa.Table:
-            return work(Block(key[0].as_py(), count, rows, got))
+            return work(Block(key[0].as_py(), post, rows, got))
 
         # Named anew, because the answers derive from these very rows.
         blocks = self._rows.toDF("block", "doc_id", "text").groupBy("block")
@@ -175,13 +148,15 @@ class Blocks:
         up_to: int = 2**32 - 1,
     ) -> DataFrame:
         """Count each hash of all blocks, ``up_to`` a number, for :meth:`Block.occurrences`."""
+        post, schema = self.post, message_schema(_COUNTS)
 
         def add_up(bucket: tuple[pa.Scalar, ...], reports: pa.Table) -> pa.Table:
-            blocks, keys, counts = unpack(reports, key=np.uint32, count=np.uint32)
+            blocks, keys, counts = unpack(reports, **_COUNTS)
             numbers = np.unique(keys, return_inverse=True)[1]
             totals = np.minimum(np.bincount(numbers, counts), up_to).astype(np.uint32)[numbers]
             told = totals > 1
-            return pack(bucket[0].as_py(), blocks[told], key=keys[told], count=totals[told])
+            return post.pack(bucket[0].as_py(), blocks[told], key=keys[told], count=totals[told])
 
-        reports = self.apply(lambda block: block.report(hashes_of(block)), _COUNTS, answers)
-        return reports.groupBy("receiver").applyInArrow(add_up, _COUNTS)
+        reports = self.apply(lambda block: block.report(hashes_of(block)), schema, answers)
+        totals = post.deliver(reports, _COUNTS).groupBy("receiver").applyInArrow(add_up, schema)
+        return post.deliver(totals, _COUNTS)

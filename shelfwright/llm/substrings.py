@@ -13,10 +13,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwright.llm.blocks import BLOCK_BYTES, Block, Blocks, pack, unpack
+from shelfwright.llm.blocks import BLOCK_BYTES, Block, Blocks
+from shelfwright.llm.post import Post, message_schema, unpack
 
-_FIRSTS = "sender int, receiver int, high binary, low binary, doc_id binary, place binary"
-_BEATEN = "sender int, receiver int, place binary"
+_FIRSTS = {"high": np.uint64, "low": np.uint64, "doc_id": np.int64, "place": np.uint32}
+_BEATEN = {"place": np.uint32}
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = """doc_id bigint, text binary, n_words bigint, n_removed bigint,
              removed array<struct<start: bigint, end: bigint>>"""
@@ -59,17 +60,21 @@ def _first_places(block: Block, length: int) -> pa.Table:
     firsts = firsts[np.argsort(block.bucket_of(high[firsts]), kind="stable")]
     high, low, places = high[firsts], low[firsts], places[firsts].astype(np.uint32)
     ids = block.doc_ids.fill_null(0).to_numpy()[block.words.text[places]]
-    return pack(block.number, block.bucket_of(high), high=high, low=low, doc_id=ids, place=places)
+    buckets = block.bucket_of(high)
+    return block.post.pack(block.number, buckets, high=high, low=low, doc_id=ids, place=places)
 
 
-def _beaten_places(bucket: tuple[pa.Scalar, ...], firsts: pa.Table) -> pa.Table:
+def _beaten_places(firsts: DataFrame, post: Post) -> DataFrame:
     """Tell the blocks which of their first places another block has in an earlier document."""
-    blocks, high, low, ids, places = unpack(
-        firsts, high=np.uint64, low=np.uint64, doc_id=np.int64, place=np.uint32
-    )
-    by_id = np.argsort(ids)
-    beaten = np.sort(by_id[_seen_before(high[by_id], low[by_id])])
-    return pack(bucket[0].as_py(), blocks[beaten], place=places[beaten])
+
+    def judge(bucket: tuple[pa.Scalar, ...], rivals: pa.Table) -> pa.Table:
+        blocks, high, low, ids, places = unpack(rivals, **_FIRSTS)
+        by_id = np.argsort(ids)
+        beaten = np.sort(by_id[_seen_before(high[by_id], low[by_id])])
+        return post.pack(bucket[0].as_py(), blocks[beaten], place=places[beaten])
+
+    buckets = post.deliver(firsts, _FIRSTS).groupBy("receiver")
+    return post.deliver(buckets.applyInArrow(judge, message_schema(_BEATEN)), _BEATEN)
 
 
 def _cut(block: Block, length: int) -> pa.Table:
@@ -127,7 +132,7 @@ def remove_repeated_passages(
     blocks, repeated = Blocks(docs, block_bytes), None
     for length in lengths[:-1]:
         repeated = blocks.count(partial(_candidate_hashes, length=length), repeated, up_to=2)
-    firsts = blocks.apply(partial(_first_places, length=window), _FIRSTS, repeated)
-    beaten = firsts.groupBy("receiver").applyInArrow(_beaten_places, _BEATEN)
+    firsts = blocks.apply(partial(_first_places, length=window), message_schema(_FIRSTS), repeated)
+    beaten = _beaten_places(firsts, blocks.post)
     result = blocks.apply(partial(_cut, length=window), _RESULT, beaten)
     return result.withColumn("text", result["text"].cast("string"))
