@@ -5,7 +5,9 @@ in that order, so only a prefix of each set is indexed. A rare shingle is a sign
 Frequent ones, such as boilerplate, would bring many strangers together; they are split into
 classes and indexed as combinations within their class, and the prefix is extended to make up for
 it (Wang et al., "Local Similarity Search for Unstructured Text", SIGMOD 2016). Sets that share a
-signature are then compared exactly, as sets of 64-bit hashes.
+signature are then compared exactly, as sets of 64-bit hashes. Texts from one template share many
+signatures without being alike, so a bitmap of each set first bounds the overlap, before any pair is
+shuffled.
 """
 
 from collections import defaultdict
@@ -35,6 +37,10 @@ _SETS = "doc_id bigint, size bigint, digest binary, n_rare int, shared array<big
 # One class per so many shingles of a prefix. More classes make for fewer combinations in a longer
 # prefix.
 _SHINGLES_PER_CLASS = 4
+# The 64-bit words of a bitmap. It fills up, and rules out less, beyond about 1,000 shingles.
+_BITMAP_WORDS = 16
+# Tells the sets of rows apart that share an id.
+_SET_ID = "xxhash64(digest) AS set_id"
 _MAY_LINK = "size <= other.max_partner AND other.size <= max_partner"
 
 
@@ -196,14 +202,30 @@ def _meet_leaders(sets: DataFrame) -> DataFrame:
     return salted_join(members, leaders, ["signature"], spread_by="doc_id")
 
 
-def _meet_strangers(labelled: DataFrame) -> DataFrame:
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each set's number of shingles that no other has, and ``bits`` that the rest are hashed to."""
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap(shared: pa.Array) -> pa.Array:
+        bits = np.zeros((len(shared), 64 * _BITMAP_WORDS), bool)
+        row = np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy())
+        bits[row, shared.flatten().to_numpy() % bits.shape[1]] = True
+        bounds = np.arange(len(shared) + 1) * _BITMAP_WORDS
+        return pa.ListArray.from_arrays(bounds, np.packbits(bits).view(np.int64))
+
+    described = sets.withColumn("bits", bitmap("shared"))
+    return described.selectExpr("doc_id", _SET_ID, "size - size(shared) AS n_unique", "bits")
+
+
+def _meet_strangers(labelled: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Let the postings of each signature meet those with another ``label``.
 
     Postings with the signature's commonest label only wait to be met, so a large group costs
     nothing within itself. Of two linked sets, the smaller could link to one of its own size too:
-    postings that cannot are never brought together.
+    postings that cannot are never brought together. Every bit in which two bitmaps differ stands
+    for a shingle that only one of the sets has, so too many of them rule the pair out.
     """
-    postings = labelled.selectExpr("label", "doc_id", "size", "inline(signatures)")
+    postings = labelled.selectExpr("label", "doc_id", _SET_ID, "size", "inline(signatures)")
     contested = (
         postings.groupBy("signature", "label")
         .count()
@@ -211,18 +233,24 @@ def _meet_strangers(labelled: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(count, label)).label AS commonest"), F.expr("count(*) AS labels"))
         .where("labels > 1")
     )
-    waiting = materialize(
-        salted_join(postings, contested, ["signature"], spread_by="doc_id").withColumn(
-            "roomy", F.expr("max_partner >= size")
-        )
-    )
+    rivals = materialize(salted_join(postings, contested, ["signature"], spread_by="doc_id"))
+    involved = broadcast_if_few(rivals.select("doc_id").distinct())
+    bitmaps = materialize(_bitmaps(sets.join(involved, "doc_id", "left_semi")))
+    described = rivals.join(bitmaps, ["doc_id", "set_id"])
+    waiting = described.withColumn("roomy", F.expr("max_partner >= size"))
     visiting = waiting.where("label != commonest").selectExpr(
         "signature",
-        "struct(label, doc_id, size, max_partner) AS other",
+        "struct(label, doc_id, size, max_partner, n_unique, bits) AS other",
         "explode(if(roomy, array(true, false), array(true))) AS roomy",
     )
     met = salted_join(waiting, visiting, ["signature", "roomy"], spread_by="doc_id")
-    return met.where("label != other.label")
+    words = range(_BITMAP_WORDS)
+    differing = " + ".join(f"bit_count(bits[{at}] ^ other.bits[{at}])" for at in words)
+    above, below = join.ratio.as_integer_ratio()
+    return met.where("label != other.label").where(
+        f"({differing} + n_unique + other.n_unique) * {below + above}L"
+        f" <= (size + other.size) * {below - above}L"
+    )
 
 
 def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -243,7 +271,7 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     known = connected_components(to_leaders)
     labelled = sets.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-    across = _verified(_meet_strangers(labelled), sets, join)
+    across = _verified(_meet_strangers(labelled, sets, join), sets, join)
     links = across.select("a", "b").union(known).union(members.select("doc_id", "representative"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     release(sets, to_leaders, across)
@@ -258,7 +286,8 @@ def jaccard_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
     This is for inspecting a selection: n near copies have up to n (n - 1) / 2 links.
     """
     members, sets = _index(docs, join)
-    links = _verified(_meet_strangers(sets.withColumn("label", F.col("doc_id"))), sets, join)
+    apart = sets.withColumn("label", F.col("doc_id"))
+    links = _verified(_meet_strangers(apart, sets, join), sets, join)
     release(members, sets)
     return links
 
@@ -266,7 +295,8 @@ def jaccard_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep one row of each of the :func:`jaccard_groups`, with all its columns.
 
-    That is the row with the lowest id, and then the lowest text. Rows without an id all stay.
+    That is the row with the lowest id, then the lowest text, and then the lowest other columns as
+    JSON. Rows without an id all stay.
     """
     groups = jaccard_groups(docs, join).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id", "component_id").count()
@@ -275,4 +305,5 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     single = rows.join(broadcast_if_few(decided.select("doc_id")), "doc_id", "left_anti")
     shared_ids = decided.where("doc_id = component_id").select("doc_id")
     tied = rows.join(broadcast_if_few(shared_ids), "doc_id", "left_semi")
-    return put_back(single.unionByName(first_per_key(tied, ["doc_id"], F.struct("text"))), docs)
+    firsts = first_per_key(tied, ["doc_id"], "text", F.to_json(F.struct(*tied.columns)))
+    return put_back(single.unionByName(firsts), docs)

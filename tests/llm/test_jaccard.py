@@ -2,14 +2,15 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from shelfwright.llm import queries
+from shelfwright.llm import jaccard, queries
 from shelfwright.llm.jaccard import JaccardJoin, jaccard_groups, jaccard_links, prefix_signatures
 from shelfwright.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.corpus import documents, joined, prose, stated
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -103,3 +104,26 @@ def test_frequent_shingles_are_only_indexed_together():
 def test_the_query_equals_its_sql(spark, crawl):
     result = queries.near_duplicate_groups(spark, crawl.dir)
     assert_same_rows(result, stated(crawl, NEAR_DUPLICATE_GROUPS_SQL))
+
+
+def test_texts_from_one_template_are_not_all_compared(spark):
+    rng, template = Random(1), prose(1, 200, common=[])
+    texts = [
+        joined([w + str(rng.randrange(3)) if at % 10 == 5 else w for at, w in enumerate(template)])
+        for _ in range(1000)
+    ]
+    sets, component = list(map(shingle_set, texts)), list(range(len(texts)))
+    for (a, x), (b, y) in combinations(enumerate(sets), 2):
+        if 7 * len(x & y) >= 3 * (len(x) + len(y)):
+            low, high = sorted((component[a], component[b]))
+            component = [low if own == high else own for own in component]
+    compared = []
+    with patch.object(jaccard, "release", lambda *tables: compared.extend(tables)):
+        groups = jaccard_groups(documents(spark, list(enumerate(texts))))
+    assert [row["component_id"] for row in rows_of(groups.orderBy("doc_id"))] == component
+    assert sum(pairs.count() for pairs in compared if pairs.columns == ["a", "b"]) < 30 * len(texts)
+
+
+def test_rows_that_tie_in_id_and_text_are_told_apart_by_their_other_columns(spark):
+    docs = documents(spark, [(1, "same", lang) for lang in ("fr", "de", "en", "de")])
+    assert [row["lang"] for row in rows_of(jaccard.drop_near_duplicates(docs))] == ["de"]
