@@ -1,14 +1,16 @@
 """Element, attribute and text lookups on browser-serialised HTML, as column expressions.
 
 A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every element, so one
-ends at the closing tag that balances its opening tag. Counting the tags of its name finds that, at
-any depth, without a document tree or a trip to Python.
+ends at the closing tag that balances its opening tag. A running depth pairs all tags of a page at
+once: sorted by depth, each opening tag is followed by its closing one. That works at any depth,
+without a document tree or a trip to Python. An element that holds no other of its name needs none
+of it, as it ends at the next such tag.
 
 Apply :func:`visible_markup` to a page before anything else.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -25,8 +27,10 @@ _ENTITY = r"\A&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z0-9]+);"
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _CODE = r"<(script|style)[\s>].*?(?:</\1\s*>|\z)"
 # After an opening tag: everything up to the next tag of the same name.
-_UP_TO_NAMESAKE = r"[^<]*+(?:<(?!/?\2[\s>])[^<]*+)*+"
-_TAG, _CONTENT = 1, 4
+_UP_TO_NAMESAKE = r"[^<]*+(?:<(?!/?(?i:\2)[\s/>])[^<]*+)*+"
+# The elements that have no closing tag.
+_VOID = "area base br col embed hr img input link meta source track wbr"
+_TAG, _NAME, _CONTENT = 1, 2, 4
 
 
 def _opening_tag(selector: str) -> str:
@@ -84,92 +88,174 @@ def all_tags(markup: Column, selector: str) -> Column:
 
 def first_tag(markup: Column, selector: str) -> Column:
     """The opening tag of the first matching element, or null."""
-    return F.get(all_tags(markup, selector), 0)
+    found = F.regexp_extract(markup, _opening_tag(selector), _TAG)
+    return bind(found, lambda tag: F.when(tag != "", tag))
+
+
+def _packed(high: Column, low: Column) -> Column:
+    """Two numbers as one that sorts by the first; numbers sort much faster than structs."""
+    return F.shiftleft(high.cast("bigint"), 32) + low
+
+
+def _high(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def _low(packed: Column) -> Column:
+    return packed.bitwiseAND(2**31 - 1).cast("int")
+
+
+def _piece_of(mark: Column) -> Column:
+    """A mark is twice the number of a piece, and one more if the piece starts by closing."""
+    return F.shiftright(_low(mark), 1)
+
+
+def _places(values: Column, test: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(values, lambda value, at: F.when(test(value), at)))
+
+
+def _by_depth(marks: Column, *, closing_inside: bool) -> Column:
+    """The places of the marks, by depth and then by place.
+
+    The running depth needs no loop: the k-th opening mark, at place i, has i - k closing ones
+    before it. With ``closing_inside`` a closing mark counts for the depth that it leaves.
+    """
+    opening, closing = (_places(marks, lambda mark: mark % 2 == kind) for kind in (0, 1))
+    keys = F.concat(
+        F.transform(opening, lambda at, k: _packed(2 * k - at + 1, at)),
+        F.transform(closing, lambda at, k: _packed(at - 2 * k - int(not closing_inside), at)),
+    )
+    return F.transform(F.sort_array(keys), _low)
 
 
 def _with_elements(
-    markup: Column, selector: str, use: Callable[[Column, Column], Column]
+    markup: Column, opening: Column, use: Callable[[Column, Column], Column]
 ) -> Column:
-    """``use(pieces, elements)`` for the markup cut before each tag of a matching element's name.
+    """``use(pieces, elements)`` for the elements whose opening tag matches the pattern.
 
-    An element has its opening ``tag``, the piece that this is the ``start`` of, and the piece at
-    its ``end``, which begins with its closing tag or lies past the last if it is never closed.
+    The pieces are the markup cut before each tag with the name of such an element. An element, in
+    document order, packs its first piece and the one after its last.
     """
 
-    def describe(piece: Column, at: Column, tags: Column) -> Column:
-        return F.struct(
-            at.alias("start"),
-            F.get(F.filter(tags, lambda tag: piece.startswith(tag)), 0).alias("tag"),
-            F.regexp_extract(piece, rf"\A</?({_TAG_NAME})", 1).alias("name"),
-            F.when(piece.startswith("</"), -1).otherwise(1).alias("step"),
-        )
+    def paired(pieces: Column, names: Column) -> Column:
+        def mark(piece: Column, at: Column) -> Column:
+            name = F.lower(F.regexp_extract(piece, rf"\A</?({_TAG_NAME})", 1))
+            number = F.when(F.size(names) > 1, F.array_position(names, name)).otherwise(1)
+            return _packed(number, 2 * at + piece.startswith("</").cast("int"))
 
-    def with_end(element: Column, marks: Column) -> Column:
-        # The count is the depth while the element is open, and from then on its end, negated.
-        def follow(count: Column, mark: Column) -> Column:
-            counts = (count > 0) & (mark["start"] > element["start"])
-            depth = count + mark["step"]
-            deeper = F.when(depth > 0, depth).otherwise(-mark["start"])
-            return F.when(counts & (mark["name"] == element["name"]), deeper).otherwise(count)
+        def element(own: Column, following: Column) -> Column:
+            closed = (following % 2 == 1) & (_high(following) == _high(own)) & (following > own)
+            is_void = F.array_contains(F.split(F.lit(_VOID), " "), F.get(names, _high(own) - 1))
+            end = F.when(is_void, _piece_of(own)).when(closed, _piece_of(following))
+            wanted = (own % 2 == 0) & F.regexp_like(pieces[_piece_of(own)], opening)
+            return F.when(wanted, _packed(_piece_of(own), end.otherwise(F.size(pieces))))
 
-        def end(count: Column) -> Column:
-            return F.when(count < 0, -count).otherwise(F.size(marks))
+        def elements(marks: Column) -> Column:
+            in_pairs = F.transform(_by_depth(marks, closing_inside=True), lambda at: marks[at])
 
-        return element.withField("end", F.aggregate(marks, F.lit(1), follow, end))
+            def each_with_next(chain: Column) -> Column:
+                return F.transform(chain, lambda own, at: element(own, F.get(chain, at + 1)))
 
-    def elements(marks: Column) -> Column:
-        opened = F.filter(marks, lambda mark: mark["tag"].isNotNull())
-        return F.transform(opened, lambda element: with_end(element, marks))
+            return bind(in_pairs, each_with_next)
 
-    def cut(tags: Column) -> Column:
-        def used(pieces: Column) -> Column:
-            marks = F.transform(pieces, lambda piece, at: describe(piece, at, tags))
-            return use(pieces, bind(marks, elements))
+        found = bind(F.sort_array(F.transform(pieces, mark)), elements)
+        return use(pieces, F.sort_array(F.array_compact(found)))
 
-        names = F.regexp_extract_all(F.array_join(tags, ""), F.lit(f"<({_TAG_NAME})"), 1)
-        before_tags = F.format_string(
-            r"(?=</?(?:%s)[\s>])", F.array_join(F.array_distinct(names), "|")
-        )
-        return bind(F.split(markup, before_tags), used)
+    def cut(names: Column) -> Column:
+        before_tags = F.concat(F.lit("(?=</?(?i:"), F.array_join(names, "|"), F.lit(r")[\s/>])"))
+        return bind(F.split(markup, before_tags), lambda pieces: paired(pieces, names))
 
-    return bind(F.array_distinct(all_tags(markup, selector)), cut)
+    names = F.transform(F.regexp_extract_all(markup, opening, _NAME), lambda name: F.lower(name))
+    return bind(F.array_distinct(names), cut)
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The pieces from ``start`` up to ``end``, without the tag that they begin with."""
+    joined = F.array_join(F.slice(pieces, start + 1, end - start), "")
+    return F.regexp_extract(joined, rf"(?s)\A</?{_TAG_NAME}{_TAG_REST}(.*)", 1)
+
+
+def _marked_content(selector: str) -> str:
+    """A pattern for '>' and an element's content, if that ends at the next tag of its name.
+
+    Otherwise, or if the element might be void, the group ends in '<' and the tags must be paired.
+    """
+    if selector.partition(".")[0].lower() in ("", *_VOID.split()):
+        return rf"{_opening_tag(selector)}(?<=(<)[^<]{_ANY_LENGTH})"
+    return rf"{_opening_tag(selector)}(?<=(?=(>{_UP_TO_NAMESAKE}(?:<(?!/))?))>)"
+
+
+def _needs_pairing(marked: Column) -> Column:
+    return marked.endswith("<")
+
+
+def _unmarked(marked: Column) -> Column:
+    return F.substr(marked, F.lit(2))
+
+
+def first_contents(markup: Column, selectors: Sequence[str]) -> Column:
+    """For each selector, the content of the first matching element or null."""
+
+    def first(pieces: Column, elements: Column) -> Column:
+        return bind(F.get(elements, 0), lambda own: _between(pieces, _high(own), _low(own)))
+
+    def content(marked: Column, opening: Column) -> Column:
+        nested = F.when(_needs_pairing(marked), _with_elements(markup, opening, first))
+        return nested.when(marked != "", _unmarked(marked))
+
+    marked = (F.regexp_extract(markup, _marked_content(own), _CONTENT) for own in selectors)
+    return F.zip_with(F.array(*marked), F.lit(list(map(_opening_tag, selectors))), content)
+
+
+def first_content(markup: Column, selector: str) -> Column:
+    """The content of the first matching element, or null."""
+    return bind(markup, lambda own: first_contents(own, [selector])[0])
 
 
 def all_contents(markup: Column, selector: str) -> Column:
     """The content of every matching element, nested ones too, in document order."""
 
     def contents(pieces: Column, elements: Column) -> Column:
-        def content(element: Column) -> Column:
-            own = F.slice(pieces, element["start"] + 1, element["end"] - element["start"])
-            return F.substr(F.array_join(own, ""), F.length(element["tag"]) + 1)
+        return F.transform(elements, lambda own: _between(pieces, _high(own), _low(own)))
 
-        return F.transform(elements, content)
+    def whole(marked: Column) -> Column:
+        nested = _with_elements(markup, F.lit(_opening_tag(selector)), contents)
+        flat = F.transform(marked, _unmarked)
+        return F.when(F.exists(marked, _needs_pairing), nested).otherwise(flat)
 
-    # Where no element holds another of its own name, each ends at the next such tag.
-    opening = _opening_tag(selector)
-    flat = F.regexp_extract_all(markup, F.lit(f"{opening}(?=({_UP_TO_NAMESAKE}))"), _CONTENT)
-    is_nested = markup.rlike(rf"{opening}{_UP_TO_NAMESAKE}<\2")
-    return F.when(is_nested, _with_elements(markup, selector, contents)).otherwise(flat)
+    return bind(F.regexp_extract_all(markup, F.lit(_marked_content(selector)), _CONTENT), whole)
 
 
-def first_content(markup: Column, selector: str) -> Column:
-    """The content of the first matching element, or null."""
-    return F.get(all_contents(markup, selector), 0)
+def own_contents(markup: Column, selector: str) -> Column:
+    """The same without the matching elements inside each, so no markup is returned twice.
 
+    The starts and ends of the elements cut the markup into stretches. Sorted by depth, the
+    stretches of one element stand together, headed by the one that opens it.
+    """
 
-def emptied(markup: Column, selector: str) -> Column:
-    """The markup without the content of the elements that a selector with a class matches."""
+    def contents(pieces: Column, marks: Column, order: Column, heads: Column) -> Column:
+        def stretch(at: Column) -> Column:
+            return _between(pieces, _piece_of(marks[at]), _piece_of(marks[at + 1]))
 
-    def outside(pieces: Column, elements: Column) -> Column:
-        def kept(piece: Column, at: Column) -> Column:
-            owner = F.get(F.filter(elements, lambda e: at.between(e["start"], e["end"] - 1)), 0)
-            return F.when(owner.isNull(), piece).when(owner["start"] == at, owner["tag"])
+        def content(head: Column, n: Column) -> Column:
+            length = F.coalesce(F.get(heads, n + 1), F.size(order)) - head
+            text = F.array_join(F.transform(F.slice(order, head + 1, length), stretch), "")
+            return F.struct(order[head].alias("place"), text.alias("text"))
 
-        return F.array_join(F.transform(pieces, kept), "")
+        return F.sort_array(F.transform(heads, content))["text"]
 
-    return _with_elements(
-        markup, selector, lambda pieces, found: bind(found, lambda own: outside(pieces, own))
-    )
+    def by_owner(pieces: Column, marks: Column) -> Column:
+        def headed(order: Column) -> Column:
+            heads = _places(order, lambda at: marks[at] % 2 == 0)
+            return bind(heads, lambda own: contents(pieces, marks, order, own))
+
+        return bind(_by_depth(marks, closing_inside=False), headed)
+
+    def stretches(pieces: Column, elements: Column) -> Column:
+        ends = F.transform(elements, lambda own: F.array(2 * _high(own), 2 * _low(own) + 1))
+        return bind(F.sort_array(F.flatten(ends)), lambda marks: by_owner(pieces, marks))
+
+    return _with_elements(markup, F.lit(_opening_tag(selector)), stretches)
 
 
 def _character(code_point: Column) -> Column:

@@ -31,6 +31,7 @@ ON_SALE = "選択"
 DISCONTINUED = "廃番"
 
 _TEXT_PARTS = (TITLE, CART_BUTTON, *LABELS)
+_PARTS = (*_TEXT_PARTS, PICTURE, SPECIFICATION)
 
 
 def _value_after(text: Column, label: str, outranked_by: list[str]) -> Column:
@@ -40,10 +41,19 @@ def _value_after(text: Column, label: str, outranked_by: list[str]) -> Column:
     return F.substr(or_null(F.regexp_extract(text, pattern, 1)), F.lit(2))
 
 
+@cache
+def _cards() -> Column:
+    return html.own_contents(F.col("markup"), CARD)
+
+
+@cache
+def _parts() -> Column:
+    return html.first_contents(F.col("card"), _PARTS)
+
+
 @cache
 def _part_texts() -> Column:
-    parts = F.array(*(html.first_content(F.col("card"), part) for part in _TEXT_PARTS))
-    return F.transform(parts, html.text_of)
+    return F.transform(F.slice("_parts", 1, len(_TEXT_PARTS)), html.text_of)
 
 
 @cache
@@ -56,7 +66,7 @@ def _card_columns() -> dict[str, Column]:
     }
 
     def link(part: str, tag: str, name: str) -> Column:
-        return html.attribute(html.first_tag(html.first_content(F.col("card"), part), tag), name)
+        return html.attribute(html.first_tag(F.col("_parts")[_PARTS.index(part)], tag), name)
 
     title = F.split(replace(strip(text[TITLE]), "\n"), TITLE_SEPARATOR, 2)
     on_sale = text[CART_BUTTON].contains(ADD_TO_CART)
@@ -84,13 +94,10 @@ def extract_cards(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     ``keep_empty``, a page without cards keeps one row whose ``card_no`` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    found = explode(html.all_contents(F.col("markup"), CARD)).alias("card_no", "card")
-    card = F.col("card")
-    own = F.when(card.contains(CARD[1:]), html.emptied(card, CARD)).otherwise(card)
-    cards = with_markup(pages).select("*", found)
-    numbered = cards.withColumns({"card_no": F.col("card_no") + 1, "card": own})
-    records = with_computed(numbered, _texts=_part_texts()).withColumns(_card_columns())
-    return records.drop("card", "_texts")
+    cards = with_markup(pages).select("*", explode(_cards()).alias("card_no", "card"))
+    texts = with_computed(with_computed(cards, _parts=_parts()), _texts=_part_texts())
+    records = texts.withColumns({"card_no": F.col("card_no") + 1, **_card_columns()})
+    return records.drop("card", "_parts", "_texts")
 
 
 def on_sale(cards: DataFrame) -> DataFrame:
