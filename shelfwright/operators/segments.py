@@ -229,6 +229,32 @@ class CatalogSplit:
             plan = plan.unionByName(named, allowMissingColumns=True)
         return self._flagged(plan.selectExpr(*_RANGE, _PART_CHAR, _KANA, "level", "hits"))
 
+    def matches(self, segments: DataFrame) -> DataFrame:
+        """Each of the plan's segments with a ``part_char``, once for every listing that it matches.
+
+        Returns the segment's conditions, the ``listing_id``, and the lowest price of its ``band``.
+        A listing only meets the ranges on its own path of halves, each with all its searches.
+        """
+        # Searches are numbered by their kana from 1, so that bit 0 can stand for "any name".
+        char, kana = f"instr('{PART_CHARS}', part_char) - 1", f"nvl(instr('{KANA}', kana), 0)"
+        search = f"struct({char} AS c, {kana} AS k)"
+        ranges = segments.groupBy(*_RANGE).agg(F.expr(f"collect_list({search}) AS searches"))
+        places = with_halving_path(self._crowded(self._banded)).selectExpr(
+            "listing_id",
+            "maker",
+            "chars",
+            "kanas",
+            "price_lo AS band",
+            "inline(path) AS (price_lo, price_hi)",
+        )
+        matching = "filter(searches, s -> getbit(chars, s.c) & getbit(kanas * 2 + 1, s.k) = 1)"
+        return (
+            salted_join(places, ranges, _RANGE, spread_by="listing_id")
+            .selectExpr(*_RANGE, "band", "listing_id", f"inline({matching})")
+            .selectExpr("*", "c AS char_no", "k - 1 AS kana_no")
+            .selectExpr(*_RANGE, _PART_CHAR, _KANA, "band", "listing_id")
+        )
+
     def _out_of_reach(self) -> DataFrame:
         """The listings of over-full bands that even their narrowest searches cannot return.
 
