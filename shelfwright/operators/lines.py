@@ -36,16 +36,21 @@ def _line_text() -> Column:
     return strip(decode_dropping(F.col("line"), CP932))
 
 
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_text``: the ``line`` without undecodable bytes and outer white space."""
+    allow_japanese_charsets(lines.sparkSession)
+    return with_computed(lines, line_text=_line_text())
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_text``, ``field_count``, ``image_at`` and any ``reason`` for a rejection."""
-    allow_japanese_charsets(lines.sparkSession)
     text = F.col("line_text")
 
     def commas(part: Column) -> Column:
         return F.octet_length(part) - F.octet_length(replace(part, ","))
 
     measured = with_computed(
-        with_computed(lines, line_text=_line_text()),
+        decode_lines(lines),
         field_count=commas(text) + 1,
         image_at=F.when(text.contains(IMAGE_MARK), commas(F.substring_index(text, IMAGE_MARK, 1))),
     )
@@ -102,6 +107,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _split_accepted(lines).select("line_id", "process_no", *RECORD_FIELDS)
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add to every line the ``reason`` for rejecting it or, if there is none, its eleven fields."""
+    return _with_fields(inspect_lines(lines)).select(*lines.columns, "reason", *RECORD_FIELDS)
+
+
 def suspect_amounts(lines: DataFrame) -> DataFrame:
     """Parsed lines whose amounts may be wrong: ``473,274,283,964`` reads in three ways."""
     ambiguous = F.col("amounts").rlike(rf"\A[^,]*+(?:,{_GROUP}){{3,}}+\z")

@@ -1,12 +1,18 @@
 """The workers' output lines and the lists that an interrupted run leaves behind."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators import lines, worklists
+from shelfwright.operators import line_repair, lines, worklists
 from shelfwright.plans.progress import done_entries
-from shelfwright.queries.common import output_folder
-from shelfwright.sources.lists import write_list
+from shelfwright.queries.common import output_folder, read_records
+from shelfwright.scaling.sizes import use_all_cores
+from shelfwright.sources.lists import altered_makers, write_maker_list
 from shelfwright.sources.tables import read_table, save_table
+from shelfwright.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,27 @@ def line_format_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.format_losses(read_table(spark, data_dir, "raw_records"))
 
 
+def lines_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The likeliest fields of the workers' lines (role 'file') and of known records' ('test').
+
+    The former are stored in ``records``. The latter are repaired from their text like any other
+    line, and the shares of them that come back exactly are stored in ``accuracy``.
+    """
+    output = output_folder(spark, output_dir, "lines_repair")
+    raw = use_all_cores(read_table(spark, data_dir, "worker_lines"), "line_id")
+    known = line_repair.known_lines(use_all_cores(read_records(spark, data_dir), "ingest_seq"))
+    tests = known.selectExpr("'test' AS role", "ingest_seq AS source_id", "line_text", "truth")
+    written = lines.decode_lines(raw).selectExpr("'file'", "line_id", "line_text", "NULL")
+    texts = tests.union(written)
+    model = line_repair.fit_line_model(texts)
+    repaired = materialize(line_repair.repair_lines(texts, model).drop("line_text"))
+    records = repaired.where("role = 'file'").drop("role", "truth")
+    save_table(records.withColumnRenamed("source_id", "line_id"), output / "records")
+    for case in save_table(line_repair.repair_accuracy(repaired), output / "accuracy").collect():
+        logger.info("%s: %d of %d lines restored", case.comma_in, case.restored, case.lines)
+    return repaired.drop("truth")
+
+
 def checkpoint_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the workers' lists of finished makers and URLs."""
     entries = done_entries(spark, data_dir, "done_makers", "done_urls")
@@ -49,13 +76,16 @@ def saved_maker_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def maker_list_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The distinct suggested makers in the order first seen, saved as a CP932 list."""
+    """The distinct suggested makers in the order first seen, saved as a CP932 list.
+
+    The names that CP932 cannot spell are reported in the table ``altered``.
+    """
     output = output_folder(spark, output_dir, "maker_list_build")
     suggestions = read_table(spark, data_dir, "maker_suggestions")
     makers = save_table(worklists.build_maker_list(suggestions), output / "makers")
-    (output / "list").publish_version(
-        lambda to: write_list(makers, to, "maker", header="name", order="position")
-    )
+    (output / "list").publish_version(lambda to: write_maker_list(makers, to))
+    if altered := save_table(altered_makers(makers), output / "altered").count():
+        logger.warning("%d makers lose characters in the saved list", altered)
     return makers
 
 

@@ -10,7 +10,7 @@ from shelfwright.functions.charsets import (
     keep_encodable,
 )
 from shelfwright.operators.worklists import entries_below_header
-from shelfwright.sources.csv_files import csv_writer
+from shelfwright.sources.csv_files import csv_reader, csv_writer
 from shelfwright.sources.tables import empty_table
 from shelfwright.sources.worker_files import in_file_order, place_in_file
 from shelfwright.storage import Folder
@@ -39,6 +39,25 @@ def write_list(
     csv_writer(entries, CP932).partitionBy(*lists).csv(path, header=header is not None)
 
 
+def write_maker_list(makers: DataFrame, path: str) -> None:
+    """Write each ``maker`` by its ``position`` as CSV, in which quotes keep even a line break."""
+    names = in_file_order(makers, "position").select(keep_encodable(F.col("maker"), CP932))
+    csv_writer(names.toDF("name"), CP932).csv(path, header=True)
+
+
+def altered_makers(makers: DataFrame) -> DataFrame:
+    """The makers with characters that CP932 lacks, and what a list has ``saved_as`` their name."""
+    saved = makers.withColumn("saved_as", keep_encodable(F.col("maker"), CP932))
+    return saved.where("saved_as != maker")
+
+
+def read_maker_list(location: Folder) -> DataFrame:
+    """``line_id, maker`` from the first column of CSV as :func:`write_maker_list` writes it."""
+    reader = csv_reader(location.spark, CP932).schema("maker string")
+    scan = reader.csv(location.path, header=True, multiLine=True, recursiveFileLookup=True)
+    return scan.select(place_in_file().alias("line_id"), "maker")
+
+
 def read_list(location: Folder) -> DataFrame:
     """``line_id, entry`` from the first column of lists with a header; a missing list is empty."""
     lines = read_list_lines(location).withColumn("file", F.col("line_id.file"))

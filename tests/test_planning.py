@@ -11,7 +11,7 @@ from shelfwright.operators.segments import CatalogSplit
 from shelfwright.operators.worklists import share_by_size
 from shelfwright.queries import lines, planning, sql
 from shelfwright.shop import price_ladder
-from shelfwright.sources.lists import read_list
+from shelfwright.sources.lists import read_maker_list, write_maker_list
 from tests import models
 from tests.support import assert_same_rows, rows_of
 
@@ -167,6 +167,16 @@ def test_a_fresh_run_visits_all_usable_urls(spark, odd):
 
 def test_the_saved_maker_list_reads_back_in_order(spark, tables, folder):
     makers = rows_of(lines.maker_list_build(spark, tables.dir, folder.path).orderBy("position"))
-    saved = rows_of(read_list((folder / "list").latest_version()).orderBy("line_id"))
-    one_line = [re.sub("[\r\n]", "", models.within(row["maker"], "cp932")) for row in makers]
-    assert [row["entry"] for row in saved] == one_line
+    saved = rows_of(read_maker_list((folder / "list").latest_version()).orderBy("line_id"))
+    expected = [row | {"saved_as": models.within(row["maker"], "cp932")} for row in makers]
+    assert [row["maker"] for row in saved] == [row["saved_as"] for row in expected]
+    altered = spark.read.parquet((folder / "altered").latest_version().path)
+    assert_same_rows(altered, [row for row in expected if row["saved_as"] != row["maker"]])
+
+
+def test_makers_that_differ_in_a_line_break_stay_apart(spark, folder):
+    names = ["改行", "改\n行", "改\r行", "改\r\n行", "\n", " ", '"a,b"\n', "name", "#1"]
+    makers = spark.createDataFrame(list(enumerate(names)), "position bigint, maker string")
+    write_maker_list(makers, (folder / "list").path)
+    saved = rows_of(read_maker_list(folder / "list").orderBy("line_id"))
+    assert [row["maker"] for row in saved] == names
