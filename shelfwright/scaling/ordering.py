@@ -1,6 +1,7 @@
 """Running totals and positions over sequences that are too long for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,34 @@ def blocks_of(rows: DataFrame, column: str) -> list[Column]:
     return [F.shiftright(F.col(column).cast("bigint"), bits) for bits in (40, 16)]
 
 
+def _with_prefix(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    nothing: Column,
+    order: Sequence[Column | str],
+    blocks: Sequence[Column],
+    by: Sequence[str],
+) -> DataFrame:
+    """Add the ``aggregate`` of all earlier values; ``combine`` makes one of two such results."""
+
+    def accumulate(level: DataFrame, keys: list[str], within: Sequence[Column | str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*within)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        local = level.withColumn(name, F.coalesce(aggregate("_value").over(earlier), nothing))
+        if len(keys) == len(by):
+            return local
+        totals = level.groupBy(*keys).agg(aggregate("_value").alias("_value"))
+        offsets = accumulate(totals, keys[:-1], keys[-1:]).selectExpr(*keys, f"{name} AS _offset")
+        return local.join(offsets, keys).withColumn(name, combine(F.col(name), F.col("_offset")))
+
+    block_columns = {f"_block{depth}": block for depth, block in enumerate(blocks)}
+    valued = rows.withColumns({**block_columns, "_value": value})
+    return accumulate(valued, [*by, *block_columns], order).select(*rows.columns, name)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -32,20 +61,15 @@ def with_running_total(
     Rows count in the order of ``blocks``, coarse to fine, and then of ``order``. They are only
     sorted within their finest block; each coarser level sees one total per block.
     """
+    return _with_prefix(rows, name, weight, F.sum, add, F.lit(0), order, blocks, by)
 
-    def accumulate(level: DataFrame, keys: list[str], within: Sequence[Column | str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*within)
-        so_far = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        summed = level.withColumn(name, so_far - F.col("_weight"))
-        if len(keys) == len(by):
-            return summed
-        totals = level.groupBy(*keys).agg(F.expr("sum(_weight) AS _weight"))
-        offsets = accumulate(totals, keys[:-1], keys[-1:]).selectExpr(*keys, f"{name} AS _offset")
-        return summed.join(offsets, keys).withColumn(name, F.expr(f"{name} + _offset"))
 
-    block_columns = {f"_block{depth}": block for depth, block in enumerate(blocks)}
-    weighted = rows.withColumns({**block_columns, "_weight": weight})
-    return accumulate(weighted, [*by, *block_columns], order).select(*rows.columns, name)
+def with_earlier_max(
+    rows: DataFrame, name: str, value: str, *, order: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the highest ``value`` of the ``by`` group's rows with a lower ``order``, or null."""
+    blocks, nothing = blocks_of(rows, order), F.lit(None)
+    return _with_prefix(rows, name, F.col(value), F.max, F.greatest, nothing, [order], blocks, by)
 
 
 def with_position(rows: DataFrame, name: str, *, order: str, by: Sequence[str] = ()) -> DataFrame:

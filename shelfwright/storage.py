@@ -6,7 +6,9 @@ file system with atomic renames and one writing job per location.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: "WeakKeyDictionary[DataFrame, Folder]" = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,11 @@ class Folder:
     def _fs(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system, as a catalog needs it."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
         return self._fs.exists(self._hadoop_path)
@@ -59,6 +67,15 @@ class Folder:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden child to write to; what is still there at the block's end is discarded."""
+        staged = self / "_staging" / uuid4().hex
+        try:
+            yield staged
+        finally:
+            staged._fs.delete(staged._hadoop_path, True)
+
     def publish(self, name: str, write: Callable[[str], None]) -> "Folder":
         """Make the child ``name`` appear whole, filled by ``write(path)``.
 
@@ -66,13 +83,9 @@ class Folder:
         """
         target = self / name
         if not target.exists():
-            staged = self / "_staging" / uuid4().hex
-            try:
+            with self.staging() as staged:
                 write(staged.path)
                 staged.move_to(target)
-            except Exception:
-                staged._fs.delete(staged._hadoop_path, True)
-                raise
         return target
 
     def latest_version(self) -> "Folder | None":
@@ -110,7 +123,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, cuts the lineage and gives the optimiser true sizes. Spark may
     therefore drop the shuffle files behind it at once. The table itself is removed by
-    :func:`release` or when the application ends.
+    :func:`release`, by a :func:`scratch_scope`, or when the application ends.
     """
     spark = rows.sparkSession
     table = shared_folder(spark, "scratch")
@@ -122,6 +135,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     table._fs.deleteOnExit(table._hadoop_path)
     _scratch_folders[stored] = table
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -131,3 +145,14 @@ def release(*tables: DataFrame) -> None:
         folder = _scratch_folders.pop(table)
         folder._fs.delete(folder._hadoop_path, True)
         folder._fs.cancelDeleteOnExit(folder._hadoop_path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release at the block's end all that it materialised, so an endless job fills no disk."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*(table for table in made if table in _scratch_folders))
