@@ -18,6 +18,8 @@ from shelfwright.storage import Folder
 logger = logging.getLogger(__name__)
 
 _NUMBERS = ("stock", "proper_stock")
+# The columns of an export that has been read back.
+EXPORT_SCHEMA = ", ".join(f"{c} {'bigint' if c in _NUMBERS else 'string'}" for c in EXPORT_HEADERS)
 # Columns that cleaning fills with digits or fixed words, which Shift-JIS always holds.
 _ENCODABLE = ("jan", "made_to_order", "special_order", "order_unit", *_NUMBERS)
 # Amounts are delivered as text, so that "ask us" reaches the buyer too.
