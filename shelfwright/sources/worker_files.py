@@ -7,7 +7,7 @@ from shelfwright.sources.tables import empty_table
 from shelfwright.storage import Folder
 
 # A worker's file is called output_<n>.txt, or lies directly in a folder called process_no=<n>.
-_WORKER_IN_PATH = r"/(?:output_(?=-?\d+\.txt$)|process_no=(?=-?\d+/[^/]+$))(-?\d+)"
+WORKER_IN_PATH = r"/(?:output_(?=-?\d+\.txt$)|process_no=(?=-?\d+/[^/]+$))(-?\d+)"
 _LINES_SCHEMA = (
     "line_id struct<file: string, split: bigint, row: bigint>, process_no bigint, line binary"
 )
@@ -53,8 +53,8 @@ def read_worker_files(folder: Folder) -> DataFrame:
     if not folder.exists():
         return empty_table(folder.spark, _LINES_SCHEMA)
     path = F.col("_metadata.file_path")
-    scan = _scan(folder).where(path.rlike(_WORKER_IN_PATH))
-    return _as_lines(scan, F.regexp_extract(path, _WORKER_IN_PATH, 1))
+    scan = _scan(folder).where(path.rlike(WORKER_IN_PATH))
+    return _as_lines(scan, F.regexp_extract(path, WORKER_IN_PATH, 1))
 
 
 def read_merged_file(location: Folder) -> DataFrame:
