@@ -20,6 +20,12 @@ def describe_fetches(pages: DataFrame) -> DataFrame:
     return fetches.withColumn("answered", F.col("state").isin(*ANSWERED_STATES))
 
 
+def stored_fetches(pages: DataFrame) -> DataFrame:
+    """A stored table of each distinct page's worker, ``request_url`` and ``FETCH_FACTS``."""
+    described = describe_fetches(pages)
+    return materialize(once_per_page(described, "process_no", "request_url", *FETCH_FACTS))
+
+
 def page_progress(fetches: DataFrame) -> DataFrame:
     """Per search and page number: was it ``answered``, and the most pages that it announced.
 
@@ -45,11 +51,11 @@ def search_progress(progress: DataFrame) -> DataFrame:
 
 def pages_to_refetch(pages: DataFrame) -> DataFrame:
     """The page numbers that a search's latest counter announces and no fetch has answered."""
-    return unanswered_pages(materialize(once_per_page(describe_fetches(pages), *FETCH_FACTS)))
+    return unanswered_pages(stored_fetches(pages))
 
 
 def unanswered_pages(fetches: DataFrame) -> DataFrame:
-    """The same, from a stored table with the ``FETCH_FACTS`` of each distinct page."""
+    """The same, from :func:`stored_fetches`."""
     counted_at = f"if(state = 'ok' AND page_count IS NOT NULL, {_RECENCY}, NULL)"
     searches = fetches.groupBy("search_key").agg(
         F.expr(f"greatest(max_by(page_count, {counted_at}), 1) AS pages")

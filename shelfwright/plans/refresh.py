@@ -15,6 +15,7 @@ from shelfwright.schema import RECORD_FIELDS
 from shelfwright.shop import DEFAULT_SHOP, Shop
 from shelfwright.sources.export import AMOUNT_TEXTS, read_export, write_export
 from shelfwright.sources.run_folder import RunState
+from shelfwright.sources.snapshot import replace_snapshot
 from shelfwright.sources.tables import save_table
 from shelfwright.sources.worker_files import in_file_order, read_merged_file, read_worker_files
 from shelfwright.storage import Folder, materialize
@@ -76,7 +77,7 @@ def refresh_catalog(
         raise FileNotFoundError(output.path)
     state = RunState(exports / "state")
     state.mark_interrupted()
-    records = save_table(parse_lines(read_worker_files(output)), snapshot)
+    records = replace_snapshot(parse_lines(read_worker_files(output)), snapshot)
     delivered = rules.deliver(records, exports, "process_no", "line_id")
     state.mark_finished()
     return delivered

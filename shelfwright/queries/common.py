@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.cleaning import clean_records
 from shelfwright.scaling.sizes import use_all_cores
-from shelfwright.schema import CATALOG_FIELDS, RECORD_SCHEMA
-from shelfwright.sources.tables import VersionedTable, read_table, table_path
+from shelfwright.schema import CATALOG_FIELDS
+from shelfwright.sources.snapshot import Snapshot
+from shelfwright.sources.tables import read_table, table_path
 from shelfwright.storage import Folder, shared_folder
 
 logger = logging.getLogger(__name__)
@@ -25,12 +26,14 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_records")
 
 
+def prior_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The last run's snapshot, if any: a plain table, or one that the refresh job replaces."""
+    return Snapshot.latest(Folder(spark, table_path(data_dir, "prior_snapshot")))
+
+
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last run's raw records, if any: a plain table, or one that the refresh job replaces."""
-    replaced = VersionedTable(Folder(spark, table_path(data_dir, "prior_snapshot")), RECORD_SCHEMA)
-    if replaced.exists():
-        return replaced.read()
-    return read_table(spark, data_dir, "prior_snapshot", missing_ok=True)
+    """Its raw records."""
+    return prior_snapshot(spark, data_dir).records()
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators import delta, history, reports
-from shelfwright.queries.common import output_folder, read_clean, read_records, read_snapshot
-from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
+from shelfwright.queries.common import (
+    output_folder,
+    prior_snapshot,
+    read_clean,
+    read_records,
+    read_snapshot,
+)
+from shelfwright.schema import RECORD_FIELDS
 from shelfwright.sources.lists import write_list
-from shelfwright.sources.tables import VersionedTable, save_table
+from shelfwright.sources.snapshot import Snapshot, replace_snapshot
+from shelfwright.sources.tables import save_table
 from shelfwright.storage import Folder
 
 
-def _snapshot_table(folder: Folder, data_dir: str) -> VersionedTable:
+def _snapshot_table(folder: Folder, data_dir: str) -> Folder:
     """The snapshot table in ``folder``, started from the last run's records if it is missing."""
-    table = VersionedTable(folder, RECORD_SCHEMA)
-    if not table.exists():
-        table.replace(read_snapshot(folder.spark, data_dir))
-    return table
+    if not folder.latest_version():
+        save_table(read_snapshot(folder.spark, data_dir), folder)
+    return folder
 
 
 def new_product_urls(
@@ -25,7 +31,8 @@ def new_product_urls(
     """The part numbers that the snapshot lacks; their pages are saved as a list to visit."""
     records = read_records(spark, data_dir).select("part_no", "ingest_seq", "maker", "item_url")
     output = output_folder(spark, output_dir, "new_product_urls")
-    new = save_table(delta.new_parts(records, read_snapshot(spark, data_dir)), output / "parts")
+    known = prior_snapshot(spark, data_dir).parts()
+    new = save_table(delta.new_parts(records, known, "ingest_seq"), output / "parts")
     to_visit = new.where("item_url != ''")
     (output / "urls").publish_version(lambda to: write_list(to_visit, to, "item_url", header="URL"))
     return new
@@ -41,16 +48,15 @@ def snapshot_replace(
 ) -> DataFrame:
     """Replace the snapshot table with this run's records; returns its records with their copies."""
     table = _snapshot_table(output_folder(spark, output_dir, "snapshot_replace"), data_dir)
-    stored = table.replace(read_records(spark, data_dir).select(*RECORD_FIELDS))
+    stored = replace_snapshot(read_records(spark, data_dir).select(*RECORD_FIELDS), table)
     return stored.groupBy(*RECORD_FIELDS).agg(F.expr("count(*) AS copies"))
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a partial run into the snapshot table; returns its rows with their ``origin``."""
     table = _snapshot_table(output_folder(spark, output_dir, "snapshot_upsert"), data_dir)
-    return save_table(
-        delta.merge_by_part(table.read(), read_records(spark, data_dir)), table.folder
-    )
+    merged = delta.merge_by_part(Snapshot.latest(table).records(), read_records(spark, data_dir))
+    return replace_snapshot(merged, table)
 
 
 def snapshot_symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,28 @@
 """The streaming jobs, each run until it has caught up with its table.
 
 Given the same ``output_dir`` again, a job resumes and reads only the files added since. A backlog
-is taken ``batch_files`` files at a time, which is all that a failure makes it do again.
+is taken ``batch_files`` files at a time or, where the order of its rows matters, in ranges of about
+``batch_rows`` rows. One such batch is all that a failure makes the job do again.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.queries.common import output_folder, read_snapshot
+from shelfwright.queries.common import output_folder, prior_snapshot
 from shelfwright.scaling.sizes import leaves_cores_idle
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_table
-from shelfwright.streaming import pages, records
+from shelfwright.streaming import deadlines, expiry, pages, records
+from shelfwright.streaming.intake import BATCH_ROWS
 from shelfwright.streaming.job import stream_table
 
 BATCH_FILES = 1000
 
 
-def _pages_on_all_cores(spark: SparkSession, data_dir: str, batch_files: int) -> DataFrame:
+def _pages_on_all_cores(
+    spark: SparkSession, data_dir: str, batch_files: int | None = None
+) -> DataFrame:
     """The page stream for a job that reads HTML before its first shuffle."""
     stream = stream_table(spark, data_dir, "result_pages", batch_files)
     if leaves_cores_idle(read_table(spark, data_dir, "result_pages")):
@@ -39,23 +45,24 @@ def stream_first_seen_jan(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_files: int = BATCH_FILES,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """The first record of each raw JAN."""
-    job = records.FirstSeenJans(output_folder(spark, output_dir, "stream_first_seen_jan"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
+    folder = output_folder(spark, output_dir, "stream_first_seen_jan")
+    job = records.FirstSeenJans(folder, batch_rows)
+    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
 
 
 def stream_new_products(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_files: int = BATCH_FILES,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Each product that the snapshot lacks, as soon as a sellable record of it arrives."""
     folder = output_folder(spark, output_dir, "stream_new_products")
-    job = records.NewProducts(folder, read_snapshot(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records", batch_files))
+    job = records.NewProducts(folder, prior_snapshot(spark, data_dir).parts(), batch_rows)
+    return job.catch_up(stream_table(spark, data_dir, "raw_records"))
 
 
 def stream_latest_offer(
@@ -111,3 +118,34 @@ def stream_worker_sessions(
     """Each worker's stretches of uninterrupted crawling."""
     job = pages.WorkerSessions(output_folder(spark, output_dir, "stream_worker_sessions"))
     return job.catch_up(stream_table(spark, data_dir, "result_pages", batch_files))
+
+
+def stream_expiring_jans(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: timedelta = expiry.LATENESS,
+    batch_rows: int = BATCH_ROWS,
+) -> DataFrame:
+    """Whether each card is late, or is its worker's first or a repeat of that JAN on that day."""
+    folder = output_folder(spark, output_dir, "stream_expiring_jans")
+    job = expiry.ExpiringJans(folder, lateness, batch_rows=batch_rows)
+    return job.catch_up(_pages_on_all_cores(spark, data_dir))
+
+
+def stream_overdue_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_limit: timedelta = deadlines.TIME_LIMIT,
+    crawl_is_over: bool = True,
+    batch_rows: int = BATCH_ROWS,
+) -> DataFrame:
+    """The announced pages that were not fetched in time.
+
+    Unless the ``crawl_is_over``, the last deadlines stay open and the job can take further pages.
+    """
+    folder = output_folder(spark, output_dir, "stream_overdue_pages")
+    job = deadlines.OverduePages(folder, time_limit, batch_rows=batch_rows)
+    job.start(_pages_on_all_cores(spark, data_dir), availableNow=True).awaitTermination()
+    return job.close() if crawl_is_over else job.read()

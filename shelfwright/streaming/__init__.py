@@ -1,4 +1,5 @@
 """Structured Streaming jobs over arriving records and pages.
 
-Rows can be days late and still have to count, so no job uses a watermark.
+Rows can be days late and mostly still have to count, so only the jobs in ``expiry`` and
+``deadlines`` have watermarks and forget old state.
 """

@@ -31,3 +31,23 @@ def first_arrivals(batch: DataFrame, key: str, order: str) -> DataFrame:
         F.expr("count_if(_total IS NULL) = max(_total) AS _new"),
     )
     return keys.where("_new").select("_row.*")
+
+
+def track_lowest(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Like :func:`count_arrivals`, but the state also keeps each key's lowest ``order``."""
+    totals = stream.groupBy(key).agg(F.expr("count(*) AS _total"), F.min(order).alias("_lowest"))
+    return stream.unionByName(totals, allowMissingColumns=True)
+
+
+def lowest_arrivals(batch: DataFrame, key: str, order: str) -> DataFrame:
+    """From a batch of :func:`track_lowest`, the rows that are their key's lowest so far.
+
+    A row ``supersedes`` an earlier batch's if it came out of order.
+    """
+    columns = batch.drop("_total", "_lowest").columns
+    keys = batch.groupBy(key).agg(
+        F.min_by(F.struct(*columns), order).alias("_row"),
+        F.expr("max(_lowest) AS _lowest"),
+        F.expr("count_if(_total IS NULL) < max(_total) AS supersedes"),
+    )
+    return keys.where(f"_row.{order} = _lowest").select("_row.*", "supersedes")

@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.scaling.keyed import first_per_key
 from shelfwright.schema import TABLE_SCHEMAS
-from shelfwright.storage import Folder
+from shelfwright.storage import Folder, scratch_scope
 
 # An upsert table is rewritten as a whole once it consists of this many parts.
 MAX_PARTS = 32
-# So many keys of a batch are looked up in a table; for more, scanning it is cheaper.
-MAX_LOOKUPS = 1000
 
 
 def stream_table(
@@ -28,18 +26,30 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def pruned_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """As much of a stored table as a join with the batch on ``key`` needs.
+def start_query(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: Folder,
+    output_mode: str,
+    **trigger,
+) -> StreamingQuery:
+    """Hand each batch and its number to ``handle``, with the checkpoint in ``folder``."""
 
-    If the table is sorted by the key, a small batch reads only the Parquet pages with its keys.
-    """
-    keys = [row[0] for row in batch.select(key).distinct().take(MAX_LOOKUPS + 1)]
-    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_LOOKUPS else table
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(checkpointLocation=(folder / "checkpoint").path)
 
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables in one folder."""
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -57,10 +67,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint; ``trigger`` is Spark's."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        changes = self.transform(stream)
+        return start_query(changes, self.store, self.folder, self.output_mode, **trigger)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -106,10 +114,15 @@ class SummaryTable(BatchTable):
         self.merge = merge
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if earlier := self._parts_before(batch_id):
-            rows = rows.unionByName(self._read_parts(earlier[-1:]))
+        if earlier := self.before(batch_id):
+            rows = rows.unionByName(earlier)
         return super().write(self.merge(rows), batch_id)
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as the batches before this one left it, if there were any."""
+        earlier = self._parts_before(batch_id)
+        return self._read_parts(earlier[-1:]) if earlier else None
+
     def read(self) -> DataFrame:
         return self._read_parts(self.folder.names("batch-")[-1:])
 
@@ -136,11 +149,6 @@ class UpsertTable(BatchTable):
         rows = self._read_parts(names)
         return (self._latest(rows) if len(names) > 1 else rows).drop("_batch")
 
-    def keys_before(self, batch_id: int) -> DataFrame | None:
-        """The keys of the batches before this one, if there were any; a key may recur."""
-        earlier = self._current(self._parts_before(batch_id))
-        return self._read_parts(earlier).select(*self.keys) if earlier else None
-
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, -F.col("_batch"))
 

@@ -8,14 +8,15 @@ from shelfwright.functions.charsets import CP932, allow_japanese_charsets
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.cleaning import clean_records, has_code, keep_profitable
 from shelfwright.operators.dedup import keep_first
-from shelfwright.operators.delta import part_numbers, with_unknown_part
 from shelfwright.operators.lines import format_lines
+from shelfwright.scaling.key_sets import KeySet
 from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.worker_files import read_worker_files, write_worker_files
-from shelfwright.storage import Folder, materialize, release
-from shelfwright.streaming.first_arrivals import count_arrivals, first_arrivals
-from shelfwright.streaming.job import BatchTable, StreamJob, UpsertTable, pruned_for
+from shelfwright.storage import Folder
+from shelfwright.streaming.first_arrivals import lowest_arrivals, track_lowest
+from shelfwright.streaming.intake import BATCH_ROWS, OrderedJob
+from shelfwright.streaming.job import BatchTable, StreamJob, UpsertTable
 
 
 class RecordWriter(StreamJob):
@@ -74,50 +75,51 @@ class RecordWriter(StreamJob):
         )
 
 
-class FirstSeenJans(StreamJob):
-    """Keep the first record of each raw JAN, null counting as ''."""
+class FirstSeenJans(OrderedJob):
+    """Append the record with the lowest ``ingest_seq`` of each raw JAN, null counting as ''.
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.records = BatchTable(folder / "records")
+    The known JANs are in the state store. Should a record reach the table only after a later one of
+    its JAN was passed on, it is appended too, marked with ``supersedes``, and takes its place.
+    """
+
+    order = ("ingest_seq",)
+    table_name = "records"
+
+    def __init__(self, folder: Folder, batch_rows: int = BATCH_ROWS):
+        super().__init__(folder, batch_rows)
+        self.passed = BatchTable(folder / self.table_name)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_arrivals(stream.withColumn("jan", or_empty("jan")), "jan")
+        return track_lowest(stream.withColumn("jan", or_empty("jan")), "jan", "ingest_seq")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.records.write(first_arrivals(changes, "jan", "ingest_seq"), batch_id)
+        self.passed.write(lowest_arrivals(changes, "jan", "ingest_seq"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.records.read()
+        passed = self.passed.read()
+        if not passed.where("supersedes").isEmpty():
+            passed = keep_first(passed, "ingest_seq")
+        return passed.drop("supersedes")
 
 
-class NewProducts(StreamJob):
-    """Announce each JAN once, with its first sellable record whose part number is new.
+class NewProducts(FirstSeenJans):
+    """Announce each clean JAN once, with its first sellable record whose part number is new.
 
-    The snapshot's part numbers and the compacted announcements are stored in key order, and a batch
-    looks its own keys up in them.
+    Neither the ``known_parts`` nor the announced JANs are ever shuffled for a batch. If the former
+    are not a snapshot's index already, the job buckets them once, for its whole life.
     """
 
-    def __init__(self, folder: Folder, snapshot: DataFrame):
-        super().__init__(folder)
-        self.known_parts = materialize(part_numbers(snapshot).orderBy("part_no"))
-        self.products = UpsertTable(folder / "products", ["jan"])
+    table_name = "products"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where("part_no != ''")
+    def __init__(self, folder: Folder, known_parts: KeySet, batch_rows: int = BATCH_ROWS):
+        super().__init__(folder, batch_rows)
+        if not known_parts.buckets:
+            known_parts = KeySet.load(folder.publish("known_parts", known_parts.save), "part_no")
+        self.known_parts = known_parts
 
-    def store(self, changes: DataFrame, batch_id: int) -> None:
-        known = pruned_for(changes, self.known_parts, "part_no")
-        unknown = with_unknown_part(changes, known, spread_by="ingest_seq")
-        sellable = keep_profitable(clean_records(unknown)).select("ingest_seq", *CATALOG_FIELDS)
-        new = firsts = materialize(keep_first(sellable, "ingest_seq"))
-        if (announced := self.products.keys_before(batch_id)) is not None:
-            new = firsts.join(pruned_for(firsts, announced, "jan"), "jan", "left_anti")
-        self.products.write(new.select(sellable.columns), batch_id)
-        release(firsts)
-
-    def read(self) -> DataFrame:
-        return self.products.read()
+    def admit(self, backlog: DataFrame, number: int) -> DataFrame:
+        new = self.known_parts.all_unknown(backlog.where("part_no != ''"), spread_by="ingest_seq")
+        return keep_profitable(clean_records(new)).select("ingest_seq", *CATALOG_FIELDS)
 
 
 class LatestOffers(StreamJob):

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -65,6 +66,15 @@ def write_tables(path: Path, **tables: list[dict]) -> Tables:
     return Tables(path)
 
 
+def deliver(directory: Path, table: str, number: int, rows: list[dict]) -> None:
+    """Add a whole file to the table; a file stream takes files in the order of their ``number``."""
+    hidden = directory / f"{table}.parquet" / "_arriving"
+    hidden.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -129,6 +139,21 @@ def plan_metric(result: DataFrame, operator: str, metric: str) -> int:
     return sum(node.metrics().apply(metric).value() for node in own)
 
 
+def shuffled_scans(result: DataFrame) -> list[str]:
+    """The names of the stored tables that pass through an exchange in the plan of ``result``."""
+
+    def visit(node, shuffled: bool) -> Iterator[str]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from visit(node.initialPlan(), shuffled)
+        if kind == "FileSourceScanExec" and shuffled:
+            yield node.relation().location().rootPaths().head().getName()
+        for at in range(node.children().size()):
+            yield from visit(node.children().apply(at), shuffled or "Exchange" in kind)
+
+    return list(visit(result._jdf.queryExecution().executedPlan(), False))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -1,38 +1,28 @@
 """Streams give the batch result, whatever the batch borders, stops and repeated deliveries."""
 
-import os
 from datetime import timedelta
 from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 
 from shelfwright.queries import sql, streams
+from shelfwright.queries.common import prior_snapshot
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.sources.tables import read_table
 from shelfwright.streaming import pages, records
 from shelfwright.streaming.job import UpsertTable, stream_table
 from tests import models
 from tests.odd_tables import START
 from tests.support import (
     Tables,
-    arrow_table,
     assert_same_rows,
+    deliver,
     rows_of,
     stop_before_publishing,
     write_tables,
 )
 
 
-def deliver(directory: Path, table: str, number: int, rows: list[dict]) -> None:
-    """Add a file to the table; a stream takes files in the order of their ``number``."""
-    file = directory / f"{table}.parquet" / f"{number}.parquet"
-    file.parent.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), file)
-    os.utime(file, (1_700_000_000 + number,) * 2)
-
-
 def run_with_stops(spark, job, directory: Path, table: str, rows: list[dict], last_step: str):
     """Feed three batches; the second is stopped before ``last_step`` and has to be repeated."""
     third = len(rows) // 3 + 1
@@ -160,7 +150,7 @@ def test_first_seen_jans_with_stops(spark, odd, folder, tmp_path):
 
 
 def test_new_products_with_stops(spark, odd, folder, tmp_path):
-    job = records.NewProducts(folder / "job", read_table(spark, odd.dir, "prior_snapshot"))
+    job = records.NewProducts(folder / "job", prior_snapshot(spark, odd.dir).parts())
     result = run_with_stops(spark, job, tmp_path, "raw_records", in_sequence(odd), "products/batch")
     assert_same_rows(result, odd.sql(sql.statement("stream_new_products")))
 
