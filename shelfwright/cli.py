@@ -11,6 +11,7 @@ from shelfwright.functions.charsets import CP932, SHIFT_JIS
 from shelfwright.operators.dedup import POLICIES
 from shelfwright.operators.worklists import DEFAULT_WORKERS, build_maker_list, distinct_in_order
 from shelfwright.plans import refresh
+from shelfwright.plans.archive import ExportHistory
 from shelfwright.plans.discovery import discover_searches
 from shelfwright.plans.frontier import complete_makers, plan_next_requests
 from shelfwright.plans.full_run import run_crawl
@@ -30,11 +31,13 @@ from shelfwright.queries import (
 )
 from shelfwright.session import build_session
 from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
-from shelfwright.sources.lists import read_list
+from shelfwright.sources.growing_files import follow_worker_files
+from shelfwright.sources.lists import read_maker_list
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_pages, read_table, save_table
 from shelfwright.sources.worker_files import write_worker_files
 from shelfwright.storage import Folder
+from shelfwright.streaming.lines import LineSorter
 
 _MODULES = (catalog, duplicates, estimates, lines, pages, planning, searches, snapshots, streams)
 QUERIES = {
@@ -70,7 +73,7 @@ def _maker_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     saved = Folder(spark, args.maker_list)
     if not saved.exists():
         raise FileNotFoundError(saved.path)
-    return distinct_in_order(read_list(saved).toDF("line_id", "maker"), "maker", "line_id")
+    return distinct_in_order(read_maker_list(saved), "maker", "line_id")
 
 
 def _discovery_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -113,9 +116,8 @@ def _frontier(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run.begin()
     fetched = read_pages(spark, args.tables, missing_ok=True)
     listed = read_table(spark, args.tables, "search_urls", missing_ok=True)
-    return plan_next_requests(
-        run, fetched, listed, makers, workers=args.workers, shop=_shop(args), inherited=lists
-    )
+    options = {"workers": args.workers, "shop": _shop(args), "attempt_limit": args.attempt_limit}
+    return plan_next_requests(run, fetched, listed, makers, inherited=lists, **options).requests
 
 
 def _complete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -127,7 +129,7 @@ def _complete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Resume or start a whole run: discover searches, harvest their pages, export."""
+    """Resume or start a whole run: discover, harvest, queue the new products' pages, export."""
     inputs, (run, lists) = _discovery_inputs(spark, args), _run_and_lists(spark, args)
     return run_crawl(
         run,
@@ -135,6 +137,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         rules=_rules(args),
         inherited=lists,
         require_complete=args.require_complete,
+        attempt_limit=args.attempt_limit,
         **inputs,
     )
 
@@ -162,6 +165,21 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.diff_exports(*folders, _CHARSETS[args.charset])
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the exports under ARCHIVE/csv that are not loaded yet to the history table."""
+    history = ExportHistory(Folder(spark, args.history))
+    return history.load(Folder(spark, args.archive), _CHARSETS[args.charset])
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Sort the lines that the workers finished since the last call into records and rejects."""
+    job = LineSorter(Folder(spark, args.output))
+    stream = follow_worker_files(Folder(spark, args.worker_files))
+    if args.every:
+        job.start(stream, processingTime=args.every).awaitTermination()
+    return job.catch_up(stream)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query and store its rows in OUTPUT/result."""
     query = QUERIES[args.name]
@@ -229,6 +247,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--resume", action="store_true", help="carry on from the lists and lines in TABLES"
         )
+    for command in (run, frontier):
+        command.add_argument(
+            "--attempt-limit", type=int, help="give a page up after so many failures"
+        )
     add("narrow", _narrow, "tables", "root")
     for command, rules in (
         (add("refresh", _refresh, "worker-files", "snapshot", "exports"), refresh.EVERY_PRODUCT),
@@ -237,6 +259,9 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         _add_rule_options(command, rules)
     _add_charset_option(add("diff", _diff, "older", "newer", "exports"))
+    _add_charset_option(add("history", _history, "archive", "history"))
+    follow = add("follow", _follow, "worker-files", "output")
+    follow.add_argument("--every", help="keep running, and look this often, such as '10 seconds'")
     add("query", _query, "tables", "output").add_argument("name", choices=sorted(QUERIES))
     return parser
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import urls
-from shelfwright.operators.fetches import FETCH_FACTS, describe_fetches, unanswered_pages
+from shelfwright.operators.fetches import unanswered_pages
 from shelfwright.operators.narrowing import (
     refused_searches,
     search_keys,
     with_finer_url,
     with_refinements,
 )
-from shelfwright.operators.pages import once_per_page, with_state
+from shelfwright.operators.pages import with_state
 from shelfwright.operators.searches import with_search
 from shelfwright.operators.worklists import skip_done, usable_urls
 from shelfwright.scaling.keyed import first_per_key, salted_join
@@ -29,7 +29,7 @@ def maker_url(shop: Shop = DEFAULT_SHOP) -> Column:
 
 
 def requests_to_make(
-    pages: DataFrame,
+    fetches: DataFrame,
     listed: DataFrame,
     done_urls: DataFrame,
     makers: DataFrame,
@@ -42,9 +42,9 @@ def requests_to_make(
     open URL of ``listed`` (``url_id, process_no, url``), or 'maker' if it is the first search of
     one of ``makers`` (``maker, worker``). A search is left out once it is an ``entry`` of
     ``done_urls`` and no other spelling of it is open; its finer searches still count.
+
+    ``fetches`` are the ``stored_fetches`` so far; they give ``attempts`` and ``last_state``.
     """
-    described = once_per_page(describe_fetches(pages), "process_no", "request_url", *FETCH_FACTS)
-    fetches = materialize(described)
     requested = fetches.groupBy("search_key").agg(F.expr("max_by(process_no, page_id) process_no"))
     open_urls = with_search(skip_done(usable_urls(listed), "url", done_urls), "url")
     todo = materialize(open_urls.select("search_key", "process_no", "url_id"))
@@ -67,14 +67,55 @@ def requests_to_make(
         first_per_key(wished, ["search_key"], "rank", "place", "process_no")
         .join(requested, "search_key", "left_anti")
         .join(finished, "search_key", "left_anti")
-        .selectExpr("search_key", "1L AS page_no", "reason", "process_no")
+        .selectExpr("search_key", "1L AS page_no", "reason", "process_no", "0L AS attempts")
     )
     unfinished = requested.join(finished, "search_key", "left_anti")
     again = salted_join(unanswered_pages(fetches), unfinished, ["search_key"], spread_by="page_no")
-    wanted = new.union(again.selectExpr("search_key", "page_no", "'refetch'", "process_no"))
+    wanted = new.unionByName(again.selectExpr("*", "'refetch' AS reason"), allowMissingColumns=True)
     # A search key has exactly one '?', as any other is escaped.
     url = "if(page_no = 1, search_key, replace(search_key, '?', '?page=' || page_no || '&')) AS url"
-    return wanted.selectExpr("search_key", "page_no", url, "reason", "process_no")
+    return wanted.selectExpr(
+        "search_key", "page_no", url, "reason", "process_no", "attempts", "last_state"
+    )
+
+
+def is_given_up(attempt_limit: int | None) -> Column:
+    """Whether an unanswered page has used up its ``attempts``; without a limit none has."""
+    if attempt_limit is None:
+        return F.lit(False)
+    if attempt_limit < 1:
+        raise ValueError("a page needs at least one attempt")
+    return F.col("attempts") >= attempt_limit
+
+
+def search_standing(
+    requests: DataFrame, fetches: DataFrame, attempt_limit: int | None
+) -> DataFrame:
+    """Account for every search that has ``fetches`` or unanswered pages among ``requests``.
+
+    Its ``status`` is 'open' while a page is pending, 'done' if none was given up, 'partial' if
+    others were answered, and otherwise 'lost'.
+    """
+    given_up = is_given_up(attempt_limit)
+    wanted = requests.select(
+        "search_key", (~given_up).alias("pending"), given_up.alias("given_up")
+    )
+    fetched = fetches.groupBy("search_key", "page_no").agg(
+        F.expr("bool_or(answered) AS good"), F.expr("count_if(NOT answered) AS failed")
+    )
+    searches = (
+        wanted.unionByName(fetched, allowMissingColumns=True)
+        .groupBy("search_key")
+        .agg(
+            *(F.count_if(kind).alias(f"{kind}_pages") for kind in ("good", "pending", "given_up")),
+            F.expr("coalesce(sum(failed), 0) AS failed_fetches"),
+        )
+    )
+    status = """CASE WHEN pending_pages > 0 THEN 'open'
+                     WHEN given_up_pages = 0 THEN 'done'
+                     WHEN good_pages > 0 THEN 'partial'
+                     ELSE 'lost' END AS status"""
+    return searches.selectExpr("search_key", status, *searches.columns[1:])
 
 
 def _answered_searches(pages: DataFrame) -> DataFrame:

@@ -1,27 +1,42 @@
 """The jobs between two rounds of a crawl that does not know the shop's catalogue."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.frontier import count_by_status, reached_searches, requests_to_make
+from shelfwright.operators.fetches import stored_fetches
+from shelfwright.operators.frontier import (
+    count_by_status,
+    is_given_up,
+    reached_searches,
+    requests_to_make,
+    search_standing,
+)
 from shelfwright.operators.narrowing import search_keys
 from shelfwright.operators.worklists import DEFAULT_WORKERS, share_in_ranges, skip_done
 from shelfwright.plans.progress import Passes, Progress
 from shelfwright.shop import DEFAULT_SHOP, Shop
 from shelfwright.sources.lists import read_list, write_list
 from shelfwright.sources.run_folder import RunFolder
-from shelfwright.storage import release, write_and_read
+from shelfwright.storage import materialize, release, write_and_read
 
 logger = logging.getLogger(__name__)
 
-_REQUESTS = "search_key string, page_no bigint, url string, reason string, process_no bigint"
 _COMPLETION = """maker string, split_searches bigint, stuck_searches bigint,
     fitting_searches bigint, empty_searches bigint, open_searches bigint, done boolean"""
 _LAST_URL_ID = 2**63 - 1
 
 
+class Frontier(NamedTuple):
+    """The pages still to fetch, those given up with their attempts, and every search's status."""
+
+    requests: DataFrame
+    given_up: DataFrame
+    searches: DataFrame
+
+
 def _own_todo_urls(run: RunFolder) -> DataFrame:
     """The run's to-do lists, ranked behind all others; a list of no worker goes to worker 0."""
     worker = F.regexp_extract("line_id.file", r"/worker=(-?\d+)/[^/]+$", 1).try_cast("bigint")
@@ -41,26 +56,41 @@ def plan_next_requests(
     workers: int = DEFAULT_WORKERS,
     shop: Shop = DEFAULT_SHOP,
     inherited: Progress | None = None,
-) -> DataFrame:
-    """Write down everything that each worker has to request next, and return it.
+    attempt_limit: int | None = None,
+) -> Frontier:
+    """Write down everything that each worker has to request next.
 
     The to-do URLs are ``listed`` and the run's own; what is done is told by the run's lists and the
-    ``inherited`` ones. Each call publishes a new version of ``current/frontier``, with the table
-    ``requests`` and the workers' ``lists``. A version appears whole and supersedes the one before,
-    so a stop neither loses nor doubles a URL.
+    ``inherited`` ones. A page that has failed ``attempt_limit`` times is given up: it is reported
+    and no longer listed, so that a crawl with dead pages comes to an end.
+
+    Each call publishes a new version of ``current/frontier``, with the tables of :class:`Frontier`
+    and the workers' ``lists``. A version appears whole and supersedes the one before, so a stop
+    neither loses nor doubles a URL.
     """
-    progress = Progress.of_run(run, inherited)
+    progress, given_up = Progress.of_run(run, inherited), is_given_up(attempt_limit)
     makers = skip_done(share_in_ranges(maker_list, workers), "maker", progress.done_makers)
-    todo = listed.unionByName(_own_todo_urls(run))
-    requests = requests_to_make(pages, todo, progress.done_urls, makers, shop)
+    todo, fetches = listed.unionByName(_own_todo_urls(run)), stored_fetches(pages)
+    wanted = materialize(requests_to_make(fetches, todo, progress.done_urls, makers, shop))
+    tables = Frontier(
+        requests=wanted.where(~given_up).drop("attempts", "last_state"),
+        given_up=wanted.where(given_up).drop("reason"),
+        searches=search_standing(wanted, fetches, attempt_limit),
+    )._asdict()
 
     def write(path: str) -> None:
-        stored = write_and_read(requests, f"{path}/requests")
-        lists = stored.withColumnRenamed("process_no", "worker")
+        for name, table in tables.items():
+            table.write.parquet(f"{path}/{name}")
+        lists = tables["requests"].withColumnRenamed("process_no", "worker")
         write_list(lists, f"{path}/lists", "url", header="URL", per="worker")
 
-    version = (run.current / "frontier").publish_version(write)
-    return pages.sparkSession.read.schema(_REQUESTS).parquet((version / "requests").path)
+    version, spark = (run.current / "frontier").publish_version(write), run.root.spark
+    release(wanted, fetches)
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(tables[name].schema).parquet((version / name).path)
+
+    return Frontier(*map(stored, tables))
 
 
 def complete_makers(

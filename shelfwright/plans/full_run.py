@@ -1,12 +1,13 @@
-"""The whole run: discover, harvest, refresh."""
+"""The whole run: discover, harvest, queue the new products, refresh."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from shelfwright.operators.worklists import DEFAULT_WORKERS
+from shelfwright.plans.delta import queue_product_pages
 from shelfwright.plans.discovery import discover_searches
-from shelfwright.plans.harvest import harvest_pages, open_urls
+from shelfwright.plans.harvest import close_out, harvest_pages, open_urls
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import EVERY_PRODUCT, ExportRules, refresh_catalog
 from shelfwright.shop import RESULT_CAP
@@ -30,6 +31,7 @@ def run_crawl(
     rules: ExportRules = EVERY_PRODUCT,
     inherited: Progress | None = None,
     require_complete: bool = False,
+    attempt_limit: int | None = None,
 ) -> DataFrame:
     """Resume the interrupted run in ``run`` or start a fresh one, and take it to its export.
 
@@ -38,7 +40,9 @@ def run_crawl(
 
     Searches that are still open after the harvest are counted in the log. With ``require_complete``
     they stop the run before it replaces the snapshot; it stays interrupted, to be resumed once
-    their pages are fetched.
+    their pages are fetched or have failed ``attempt_limit`` times.
+
+    The pages of products that the last snapshot lacks go on the next run's to-do lists.
     """
     if (maker_list is None) != (listings is None):
         raise ValueError("discovery needs both the maker list and the listings")
@@ -56,8 +60,12 @@ def run_crawl(
             inherited=inherited,
         )
     harvest_pages(run, pages, inherited=inherited)
-    if still_open := open_urls(Progress.of_run(run, inherited)).count():
+    todo = open_urls(Progress.of_run(run, inherited))
+    if attempt_limit is not None:
+        todo = close_out(run, todo, pages, attempt_limit)
+    if still_open := todo.count():
         if require_complete:
             raise OpenSearchesError(f"{still_open} searches are still open")
         logger.warning("%d searches are still open; the export lacks their products", still_open)
+    queue_product_pages(run, inherited)
     return refresh_catalog(run.output, run.snapshot, run.root, rules)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from shelfwright.functions import urls
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.cards import on_sale, scan_pages
-from shelfwright.operators.fetches import describe_fetches, page_progress, search_progress
+from shelfwright.operators.fetches import (
+    describe_fetches,
+    page_progress,
+    search_progress,
+    stored_fetches,
+    unanswered_pages,
+)
+from shelfwright.operators.frontier import is_given_up, search_standing
 from shelfwright.operators.lines import format_lines
 from shelfwright.operators.pages import lost_sessions
 from shelfwright.operators.searches import with_search
@@ -18,6 +25,7 @@ from shelfwright.scaling.sizes import broadcast_if_few
 from shelfwright.schema import RECORD_FIELDS, RECORD_SCHEMA
 from shelfwright.sources.lists import write_list
 from shelfwright.sources.run_folder import RunFolder
+from shelfwright.sources.tables import save_table
 from shelfwright.sources.worker_files import write_worker_files
 from shelfwright.storage import materialize
 
@@ -38,6 +46,18 @@ def _pages_of(searches: DataFrame, pages: DataFrame) -> DataFrame:
     return keyed.join(wanted, "search", "left_semi").drop("search")
 
 
+def close_out(run: RunFolder, todo: DataFrame, pages: DataFrame, attempt_limit: int) -> DataFrame:
+    """Those of the :func:`open_urls` that have a page left to try.
+
+    The pages that have failed ``attempt_limit`` times are reported in ``current/given_up``.
+    """
+    fetches = stored_fetches(_pages_of(todo, pages))
+    missing = materialize(unanswered_pages(fetches))
+    save_table(missing.where(is_given_up(attempt_limit)), run.current / "given_up")
+    closed = search_standing(missing, fetches, attempt_limit).where("status != 'open'")
+    return salted_join(todo, closed, ["search_key"], "left_anti", spread_by="url")
+
+
 def _new_records(cards: DataFrame, written_jans: DataFrame, harvested: DataFrame) -> DataFrame:
     """The cards on sale whose JAN no worker has written and that no earlier pass has taken."""
     keyed = on_sale(cards).withColumn("entry", or_empty("jan"))

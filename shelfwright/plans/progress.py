@@ -103,6 +103,10 @@ class Passes:
     def of_completion(cls, run: RunFolder) -> "Passes":
         return cls(run.current / "completion", run.done_makers, "completion-")
 
+    @classmethod
+    def of_delta(cls, run: RunFolder) -> "Passes":
+        return cls(run.current / "delta", run.next_todo_urls, "delta-")
+
     def run(self, decide: Callable[[str], None], apply: Callable[[str], None]) -> str:
         """Complete any pass that was stopped, from its stored decision, and then do a new one.
 

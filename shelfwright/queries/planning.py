@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import price_ranges, reports, worklists
+from shelfwright.operators.cover import reduced_plan
 from shelfwright.operators.segments import CatalogSplit, maker_price_histogram, triage_makers
 from shelfwright.plans.discovery import discover_searches
-from shelfwright.plans.frontier import complete_makers, plan_next_requests
+from shelfwright.plans.frontier import Frontier, complete_makers, plan_next_requests
 from shelfwright.plans.progress import Progress
 from shelfwright.queries.common import (
     output_folder,
@@ -16,6 +17,7 @@ from shelfwright.queries.common import (
 from shelfwright.shop import RESULT_CAP
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_pages, read_table, save_table
+from shelfwright.storage import Folder
 
 
 def maker_triage(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
@@ -47,6 +49,14 @@ def search_plan(
     return save_table(segments, output_folder(spark, output_dir, "search_plan"), "over_full")
 
 
+def search_cover(
+    spark: SparkSession, data_dir: str, cap: int = RESULT_CAP, output_dir: str | None = None
+) -> DataFrame:
+    """Store few of the plan's searches that still reach every listing that the plan reaches."""
+    cover = reduced_plan(CatalogSplit(read_listing_texts(spark, data_dir), cap))
+    return save_table(cover, output_folder(spark, output_dir, "search_cover"))
+
+
 def plan_uncovered(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The listings that no planned search can return, and why."""
     return CatalogSplit(read_listing_texts(spark, data_dir), cap).uncovered()
@@ -102,6 +112,19 @@ def search_discovery(
     )
 
 
+def _plan_round(root: Folder, data_dir: str, resume: bool, **options) -> Frontier:
+    spark = root.spark
+    archived = Progress.of_tables(spark, data_dir)
+    return plan_next_requests(
+        RunFolder(root),
+        read_pages(spark, data_dir, missing_ok=True),
+        read_table(spark, data_dir, "search_urls", missing_ok=True),
+        worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions")),
+        inherited=archived if resume else archived.restarted(),
+        **options,
+    )
+
+
 def crawl_frontier(
     spark: SparkSession,
     data_dir: str,
@@ -110,15 +133,21 @@ def crawl_frontier(
     output_dir: str | None = None,
 ) -> DataFrame:
     """List all that each worker must request next; without ``resume``, nothing counts as done."""
-    archived = Progress.of_tables(spark, data_dir)
-    return plan_next_requests(
-        RunFolder(output_folder(spark, output_dir, "crawl_frontier")),
-        read_pages(spark, data_dir, missing_ok=True),
-        read_table(spark, data_dir, "search_urls", missing_ok=True),
-        worklists.build_maker_list(read_table(spark, data_dir, "maker_suggestions")),
-        workers=workers,
-        inherited=archived if resume else archived.restarted(),
-    )
+    root = output_folder(spark, output_dir, "crawl_frontier")
+    return _plan_round(root, data_dir, resume, workers=workers).requests
+
+
+def crawl_close_out(
+    spark: SparkSession,
+    data_dir: str,
+    attempt_limit: int | None = 1,
+    workers: int = worklists.DEFAULT_WORKERS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give up the pages that keep failing; tells if each search is open, done, partial or lost."""
+    root = output_folder(spark, output_dir, "crawl_close_out")
+    options = {"workers": workers, "attempt_limit": attempt_limit}
+    return _plan_round(root, data_dir, resume=True, **options).searches
 
 
 def maker_completion(

@@ -7,6 +7,7 @@
     current/output/                  the workers' lines
     current/todo_urls/               searches to fetch, per worker
     current/done_urls/, done_makers/
+    queued/run-00000003/             product pages that join that run's to-do lists
     backup/before-run-00000002/      what current/ held when that run started
     snapshot/                        the uncleaned records of the last refresh
     csv/                             the dated exports
@@ -28,6 +29,11 @@ class RunState:
         last = int(finished[-1].removeprefix("run-").removesuffix(".finished")) if finished else 0
         return f"run-{last + 1:08d}"
 
+    @property
+    def next_run(self) -> str:
+        """The name of the run after that."""
+        return f"run-{int(self.run.removeprefix('run-')) + 1:08d}"
+
     def is_interrupted(self) -> bool:
         """Whether a run has started and not finished."""
         return (self.folder / f"{self.run}.interrupted").exists()
@@ -59,15 +65,22 @@ class RunFolder:
         """Where the run under way keeps what the run before it had written."""
         return self.root / "backup" / f"before-{self.state.run}"
 
+    @property
+    def next_todo_urls(self) -> Folder:
+        """Where the run under way leaves URLs for the run after it."""
+        return self.root / "queued" / self.state.next_run
+
     def begin(self) -> bool:
         """Resume an interrupted run (returning true) or start a fresh one.
 
         A fresh start backs up and empties the workers' output and lists with a single rename,
-        whatever their size.
+        whatever their size. Its to-do lists start with what the run before has queued for it.
         """
-        if self.state.is_interrupted():
-            return True
-        if self.current.exists():
-            self.current.move_to(self.backup)
-        self.state.mark_interrupted()
-        return False
+        resumed = self.state.is_interrupted()
+        if not resumed:
+            if self.current.exists():
+                self.current.move_to(self.backup)
+            self.state.mark_interrupted()
+        if (queued := self.root / "queued" / self.state.run).exists():
+            queued.move_to(self.todo_urls / "queued")
+        return resumed

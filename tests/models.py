@@ -102,6 +102,18 @@ def exported(records: Iterable[dict], *order: str, margin_test: bool) -> list[di
     ]
 
 
+def export_history(exports: dict[str, list[dict]]) -> list[dict]:
+    """The rows of each day's export, compared with the latest earlier one that has their JAN."""
+    rows, latest = [], {}
+    for day in sorted(exports):
+        for row in exports[day]:
+            previous_day, previous = latest.get(row["jan"], (None, None))
+            change = "first" if previous is None else "same" if row == previous else "changed"
+            rows.append({"export_day": day, **row, "previous_day": previous_day, "change": change})
+            latest[row["jan"]] = day, row
+    return rows
+
+
 def line_text(record: dict) -> str:
     return within(",".join(record[field] or "" for field in RECORD_FIELDS), "cp932")
 
@@ -151,6 +163,16 @@ def numbered(tables: Tables) -> list[dict]:
     ]
 
 
+def placed_lines(tables: Tables) -> list[dict]:
+    """Every line with its place in its worker's file; a rejected one has null fields."""
+    rows, sizes = [], defaultdict(int)
+    for row in sorted(tables["worker_lines"], key=lambda row: row["line_id"]):
+        place = {"byte_offset": sizes[row["process_no"]], "byte_count": len(row["line"])}
+        sizes[row["process_no"]] += len(row["line"]) + 1
+        rows.append(dict.fromkeys(RECORD_FIELDS) | read_line(row) | place)
+    return rows
+
+
 def parameters(url: str) -> dict[str, str]:
     query = url.partition("#")[0].partition("?")[2]
     return {name: unquote(values[0]) for name, values in parse_qs(query).items()}
@@ -312,6 +334,19 @@ def resumed_records(tables: Tables) -> list[dict]:
     return parsed(old + new)
 
 
+def product_pages(tables: Tables) -> list[dict]:
+    """The open pages of the resumed run's new part numbers, each with its first record."""
+    records = sorted(resumed_records(tables), key=lambda row: (row["process_no"], row["line_id"]))
+    known = {row["part_no"] or "" for row in tables["prior_snapshot"]}
+    new = [own[0] for part, own in grouped(records, "part_no").items() if part not in known]
+    done = done_entries(tables, "done_urls")
+    return [
+        {**own[0], "origin": ("written", "harvested")[own[0]["line_id"][0]], "new_parts": len(own)}
+        for url, own in grouped(new, "item_url").items()
+        if url and is_usable(url) and url not in done
+    ]
+
+
 def unanswered_pages(tables: Tables) -> list[dict]:
     """The announced pages of each search that no fetch has answered."""
     missing = []

@@ -90,6 +90,28 @@ def test_the_next_requests(spark, tables):
     assert_same_rows(planning.crawl_frontier(spark, tables.dir), requests_by_hand(tables))
 
 
+def test_closing_out_accounts_for_every_search(spark, tables, folder):
+    tried = {(row["search_key"], row["page_no"]): row for row in models.unanswered_pages(tables)}
+    wanted = [r | tried.get((r["search_key"], r["page_no"]), {}) for r in requests_by_hand(tables)]
+    requests = models.grouped(wanted, "search_key")
+    fetches = models.grouped(models.pages(tables), "search_key")
+    expected = []
+    for key in requests | fetches:
+        given_up = sum(bool(row.get("attempts")) for row in requests.get(key, []))
+        pending = len(requests.get(key, [])) - given_up
+        good = [p["page_no"] for p in fetches.get(key, []) if p["state"] in models.ANSWERED]
+        status = "open" if pending else "done" if not given_up else "partial" if good else "lost"
+        pages = {"good_pages": len(set(good)), "pending_pages": pending, "given_up_pages": given_up}
+        failed = len(fetches.get(key, [])) - len(good)
+        expected.append({"search_key": key, "status": status, **pages, "failed_fetches": failed})
+    assert_same_rows(planning.crawl_close_out(spark, tables.dir, output_dir=folder.path), expected)
+    version = (folder / "current" / "frontier").latest_version()
+    report = spark.read.parquet((version / "given_up").path)
+    assert_same_rows(report, [row for row in wanted if row.get("attempts")])
+    listed = read_list(version / "lists").selectExpr("entry AS url")
+    assert_same_rows(listed, [row for row in wanted if not row.get("attempts")])
+
+
 def test_the_makers_searches_by_status(spark, tables):
     assert_same_rows(planning.maker_completion(spark, tables.dir), completion_by_hand(tables))
 

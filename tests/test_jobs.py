@@ -2,6 +2,8 @@
 
 import csv
 import io
+import shutil
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlencode
@@ -11,6 +13,7 @@ import pytest
 
 from shelfwright import cli
 from shelfwright.plans import harvest
+from shelfwright.plans.archive import ExportHistory
 from shelfwright.plans.discovery import discover_searches
 from shelfwright.plans.full_run import OpenSearchesError, run_crawl
 from shelfwright.plans.harvest import harvest_pages
@@ -18,8 +21,8 @@ from shelfwright.plans.narrowing import narrow_searches
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import ExportRules, diff_exports, reclean_file, refresh_catalog
 from shelfwright.queries import catalog, pages, planning, snapshots, sql
-from shelfwright.schema import RECORD_SCHEMA
-from shelfwright.sources.export import read_export
+from shelfwright.schema import EXPORT_HEADERS, RECORD_SCHEMA
+from shelfwright.sources.export import read_export, write_export
 from shelfwright.sources.lists import read_list
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import VersionedTable, read_pages
@@ -332,3 +335,40 @@ def test_the_rows_of_an_export_are_numbered_as_their_records_arrived(spark, tabl
     assert_same_rows(catalog.export_arrival_order(spark, tables.dir, folder.path), expected)
     part = next(Path(folder.path).glob("csv/*/*.csv/part-*"))
     assert len(part.read_text("cp932").partition("\n")[0].split(",")) == 14
+
+
+def test_a_dead_page_holds_up_the_run_only_until_the_attempt_limit(spark, folder):
+    run, url = RunFolder(folder), SEARCH + "maker_name=a"
+    dead = [product_page(n, url + "&page=2", "") | {"html": None} for n in (2, 3)]
+    fetched = frame(spark, "result_pages", [product_page(1, url, "1", counter="全2件 1/2"), *dead])
+    options = {"inherited": listing(spark, url), "require_complete": True}
+    with pytest.raises(OpenSearchesError):
+        run_crawl(run, fetched, attempt_limit=3, **options)
+    assert run_crawl(run, fetched, attempt_limit=2, **options).count() == 1
+    report = spark.read.parquet((run.current / "given_up").latest_version().path)
+    lost = {"search_key": url, "page_no": 2, "attempts": 2, "last_state": "no_html"}
+    assert rows_of(report) == [lost]
+
+
+def test_exports_give_one_history_in_whatever_order_they_are_loaded(spark, odd, folder, tmp_path):
+    days = {f"2024030{n + 1}": odd["raw_records"][100 * n : 100 * n + 300] for n in range(3)}
+    for day, records in days.items():
+        catalog = ExportRules().apply(frame(spark, "raw_records", records), "ingest_seq")
+        write_export(catalog, folder / "all", datetime.strptime(day, "%Y%m%d"))
+    exports = {day: models.exported(days[day], "ingest_seq", margin_test=False) for day in days}
+    history = ExportHistory(folder / "history")
+    assert history.load(folder / "archive").count() == 0
+    for day in ("20240301", "20240303", "20240302"):
+        shutil.copytree(tmp_path / "all" / "csv" / day, tmp_path / "archive" / "csv" / day)
+        history.load(folder / "archive")
+    assert_same_rows(history.load(folder / "archive"), models.export_history(exports))
+    assert len(history.folder.names()) == 3
+
+    # A second export of the first day, as a single file with its columns in another order.
+    corrected = exports["20240301"][0] = exports["20240301"][0] | {"name": ' 訂正, "新" '}
+    with open(tmp_path / "archive/csv/20240301/120000000000.csv", "w", encoding="sjis") as file:
+        csv.DictWriter(file, sorted(EXPORT_HEADERS)).writerows([EXPORT_HEADERS, corrected])
+    with stop_before_publishing("/load-"):
+        history.load(folder / "archive")
+    cli.main(["history", f"--archive={tmp_path / 'archive'}", f"--history={history.folder.path}"])
+    assert_same_rows(history.read(), models.export_history(exports))
