@@ -48,6 +48,7 @@ _UNEXPECTED_KIND = 1e-4
 _ONE_UNSEEN_SHAPE = 1e-4
 _COMMA_IN_TEXT = 1e-2
 _SEPARATORS_IN_NUMBER = 0.3
+_SIGN_AT_NUMBER = 3e-2
 _SURPLUS_FIELDS = 5e-3
 
 # A bare number's shape is its length. Other short pieces are told apart by a hash of their
@@ -84,7 +85,7 @@ _ROLES = {
     "is_group": r"\A[0-9]{3}\z",
     "closes_number": r"\A[0-9]{3}(?![0-9])",
     "ends_in_digit": r"[0-9]\z",
-    "follows_blank": r"\A [^0-9]",
+    "starts_no_field": r"\A(?: [^0-9]|0[0-9]{2}[^0-9.])",
 }
 
 
@@ -98,7 +99,7 @@ class _Pieces(NamedTuple):
     is_group: np.ndarray
     closes_number: np.ndarray
     ends_in_digit: np.ndarray
-    follows_blank: np.ndarray
+    starts_no_field: np.ndarray
 
 
 def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
@@ -134,7 +135,9 @@ class LineModel:
                 return
             value = np.where(valid, value, 1) * 1000
             value += np.where(valid, _ahead(pieces.value, groups), 0)
-            score = np.log(by_digits[np.minimum(np.log10(value).astype(int) + 1, _MAX_DIGITS)])
+            digits = np.minimum(np.log10(value).astype(int) + 1, _MAX_DIGITS)
+            is_bare = (pieces.shape <= _MAX_DIGITS) & _ahead(pieces.is_group, groups)
+            score = np.log(by_digits[digits] * np.where(is_bare, 1, _SIGN_AT_NUMBER))
             yield groups + 1, np.where(valid, score, -np.inf), value
             is_open = is_open & _ahead(pieces.is_group, groups)
 
@@ -189,7 +192,7 @@ def _after_comma(pieces: _Pieces) -> np.ndarray:
     """The score of each piece as the continuation of a text, as in "Co., Ltd." or "1,000枚"."""
     is_text = pieces.kind == list(_KINDS).index("text")
     natural = is_text | (pieces.closes_number & _ahead(pieces.ends_in_digit, -1))
-    shape = np.where(pieces.follows_blank, np.sqrt(_ONE_UNSEEN_SHAPE), _ONE_UNSEEN_SHAPE)
+    shape = np.where(pieces.starts_no_field, np.sqrt(_ONE_UNSEEN_SHAPE), _ONE_UNSEEN_SHAPE)
     return np.log(_COMMA_IN_TEXT * np.where(natural, 1, _UNEXPECTED_KIND) * shape)
 
 
