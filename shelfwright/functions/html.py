@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import bind, replace
 
+# Names have to be bounded for use in a look-behind; one of over 100 characters is not matched.
 _TAG_NAME = r"[a-zA-Z][\w:-]{0,99}"
 _TAG_REST = r"""(?:>|(?:[^<>="']+|=\s*(?:"[^"]*"|'[^']*')?)*+>)"""
 _VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""

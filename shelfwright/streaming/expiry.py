@@ -127,7 +127,8 @@ class ExpiringJans(OrderedJob):
 
         scan = materialize(scan_pages(with_state(backlog), "fetched_at"))
         pages = self._with_clocks(scan.where("coalesce(card_no, 1) = 1").select(*_PAGE), number)
-        late = (F.col("fetched_at") < F.col("clock") - F.lit(self.lateness)).eqNullSafe(True)
+        behind = F.unix_micros("clock") - F.unix_micros("fetched_at")
+        late = (behind > self.lateness // _MICROSECOND).eqNullSafe(True)
         timely = pages.select("page_id", late.alias("late"))
         cards = on_sale(scan).select(*_CARD, *RECORD_FIELDS).join(timely, "page_id")
         cards = cards.withColumn("jan", or_empty("jan"))

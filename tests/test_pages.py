@@ -6,15 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwright.operators.cards import extract_cards
-from shelfwright.queries import pages
+from shelfwright.queries import pages, sql
 from shelfwright.schema import RECORD_FIELDS
+from shelfwright.storage import materialize
 from tests import models
 from tests.odd_tables import card_html, page_html
 from tests.support import assert_same_rows, frame, rows_of
 
 
 def test_cards(spark, tables):
-    assert_same_rows(pages.cards_extract(spark, tables.dir), models.cards(tables))
+    cards = materialize(pages.cards_extract(spark, tables.dir))
+    assert_same_rows(cards, models.cards(tables))
+    assert_same_rows(cards, tables.sql(sql.statement("cards_extract")))
 
 
 def cards_of(spark, html: str) -> list[dict]:
@@ -58,13 +61,17 @@ def test_incomplete_cards(spark, tables):
 
 def test_states_and_rejects(spark, tables, tmp_path):
     expected = models.pages(tables)
-    assert_same_rows(pages.page_states(spark, tables.dir, str(tmp_path)), expected)
+    states = pages.page_states(spark, tables.dir, str(tmp_path))
+    assert_same_rows(states, expected)
+    assert_same_rows(states, tables.sql(sql.statement("page_states")))
     lost = [page["page_id"] for page in expected if page["state"] in ("logged_out", "expired")]
     assert sorted(pq.read_table(tmp_path)["page_id"].to_pylist()) == sorted(lost)
 
 
 def test_hit_counts(spark, tables):
-    assert_same_rows(pages.page_hit_counts(spark, tables.dir), models.pages(tables))
+    counts = pages.page_hit_counts(spark, tables.dir)
+    assert_same_rows(counts, models.pages(tables))
+    assert_same_rows(counts, tables.sql(sql.statement("page_hit_counts")))
 
 
 def test_fan_out(spark, tables):

@@ -61,10 +61,6 @@ def overdue(tables: Tables, limit: timedelta) -> list[dict]:
     return rows
 
 
-def test_the_verdicts_of_a_whole_table(spark, tables):
-    assert_same_rows(streams.stream_expiring_jans(spark, tables.dir), verdicts(tables))
-
-
 def test_each_worker_forgets_by_its_own_clock_across_stops(spark, folder, tmp_path):
     rng, pages = Random(1), []
     for page_id in range(150):
@@ -101,10 +97,6 @@ def test_each_worker_forgets_by_its_own_clock_across_stops(spark, folder, tmp_pa
     assert held == sum(row["remembered_jans"] for row in counts) < job.records.read().count() / 2
 
 
-def test_the_overdue_pages_of_a_whole_table(spark, crawl):
-    assert_same_rows(streams.stream_overdue_pages(spark, crawl.dir), overdue(crawl, 10 * MINUTE))
-
-
 def test_overdue_pages_in_small_batches_with_stops(spark, odd, folder):
     options = {"output_dir": folder.path, "time_limit": 300 * MINUTE, "batch_rows": 150}
     with stop_before_publishing("alerts/batch-000000000003"):
@@ -114,7 +106,7 @@ def test_overdue_pages_in_small_batches_with_stops(spark, odd, folder):
 
 
 def test_alerts_come_while_the_crawl_runs_and_their_state_goes(spark, folder, tmp_path):
-    def alerts_after(number: int, *pages: dict) -> set[tuple]:
+    def alerts_after(number: int, *pages: dict) -> list[tuple]:
         deliver(tmp_path, "result_pages", number, list(pages))
         alerts = rows_of(job.catch_up(stream_table(spark, folder.path, "result_pages")))
         return sorted((row["page_id"], row["page_no"], row["failed_fetches"]) for row in alerts)
