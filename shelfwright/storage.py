@@ -67,6 +67,10 @@ class Folder:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Remove a working folder that the caller has only just made, with all that is in it."""
+        self._fs.delete(self._hadoop_path, True)
+
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new hidden child to write to; what is still there at the block's end is discarded."""
@@ -74,7 +78,7 @@ class Folder:
         try:
             yield staged
         finally:
-            staged._fs.delete(staged._hadoop_path, True)
+            staged.discard()
 
     def publish(self, name: str, write: Callable[[str], None]) -> "Folder":
         """Make the child ``name`` appear whole, filled by ``write(path)``.
@@ -143,7 +147,7 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned and that nothing reads again."""
     for table in tables:
         folder = _scratch_folders.pop(table)
-        folder._fs.delete(folder._hadoop_path, True)
+        folder.discard()
         folder._fs.cancelDeleteOnExit(folder._hadoop_path)
 
 

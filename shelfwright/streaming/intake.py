@@ -10,7 +10,7 @@ stateful query, which therefore sees one range per batch::
     intake/released/backlog-N-K/        the stream that the job reads
 
 A backlog appears whole, and a release is one rename, so a stop anywhere neither loses, doubles nor
-reorders a row.
+reorders a row. A range is discarded once its batch is committed, unless it is left from a stop.
 """
 
 from math import ceil
@@ -59,6 +59,7 @@ class OrderedJob(StreamJob):
 
     def feed(self, rows: DataFrame, name: str) -> None:
         """Run the job over admitted rows, range by range, unless it has had those of this name."""
+        is_resumed = (self.waiting / name).exists()
         ranges = self.waiting.publish(name, lambda path: self._cut(rows, path))
         self.released.create()
         reader = self.folder.spark.readStream.schema(rows.schema)
@@ -66,8 +67,13 @@ class OrderedJob(StreamJob):
         try:
             query.processAllAvailable()
             for part in ranges.names():
-                (ranges / part).move_to(self.released / f"{name}-{part.removeprefix('range=')}")
+                batch = self.released / f"{name}-{part.removeprefix('range=')}"
+                (ranges / part).move_to(batch)
                 query.processAllAvailable()
+                if not query.isActive:
+                    raise InterruptedError(f"the job was stopped before it had taken {batch.path}")
+                if not is_resumed:
+                    batch.discard()
             self.progress = query.recentProgress
         finally:
             query.stop()

@@ -33,7 +33,8 @@ def test_interleaved_files_with_reversed_times_and_stops(
         return [pq.read_table(part)["ingest_seq"].to_pylist() for part in sorted(job.glob(pattern))]
 
     taken, appended = sequence_numbers("intake/released/*"), sequence_numbers("*/batch-*")
-    assert len(taken) == len(appended) > 2 and max(map(len, taken)) < 1.3 * batch_rows
+    # Only the range that was finished before the first stop has been discarded.
+    assert len(taken) + 1 == len(appended) > 2 and max(map(len, taken)) < 1.3 * batch_rows
     firsts = sorted(row["ingest_seq"] for row in expected)
     assert [number for batch in appended for number in sorted(batch)] == firsts
 
@@ -55,4 +56,4 @@ def test_a_running_job_corrects_itself_for_a_record_that_comes_too_late(spark, f
     firsts = [record(1, "a"), record(6, "b"), record(8, "c")]
     assert_same_rows(job.read().select("ingest_seq", "jan"), firsts)
     assert [row["ingest_seq"] for row in rows_of(job.passed.read().where("supersedes"))] == [1]
-    assert not spark.streams.active
+    assert not spark.streams.active and not job.released.names()
