@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymise and mix.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables,
-and works on all that the stage before it kept.
+and works on all that the stage before it kept. Each one reads texts of any length whole, passes
+further columns through whatever they are called, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones rejects.
 
     A null or empty text scores like any other without a toxic word. Without labels, all stay.
+    A short toxic passage counts in a text of any length, and repeated rows go or stay together.
     """
     scored = queries.train_toxicity(docs, sf_dir).score(set_aside(docs, "text"))
     return put_back(scored.where(F.col("score") < queries.TOXIC_FROM), docs)
@@ -29,20 +31,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the lowest id of each group of exact and near copies, once.
 
-    Null and empty texts, and rows without an id, are copies of nothing and stay.
+    Null and empty texts, and rows without an id, are copies of nothing and stay. Rows that tie in
+    their id are told apart by their text and then by their other columns.
     """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, anywhere in their text.
+
+    Null and empty texts hold none. Each row is judged by its own text, even if its id is null or
+    repeated.
+    """
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     marked = mark_contaminated(set_aside(docs, "doc_id", "text"), benchmark)
     return put_back(marked.where("NOT contaminated"), docs)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and update ``n_chars``; other rows, null texts too, are unchanged."""
+    """Replace personal data and update ``n_chars``; other rows, null texts too, are unchanged.
+
+    No row goes, and repeated rows get the same surrogates.
+    """
     rows = set_aside(docs, "doc_id", "text", "n_chars")
     replaced = replace_personal_data(rows, queries.surrogate_key(spark))
     n_chars = F.expr("if(n_replaced > 0, length(text), n_chars)")
@@ -53,6 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample the documents to their sources' weights, and number the copies.
 
     A null source is a source of its own, and null and empty texts are sampled like the others.
+    Repeated rows count each and draw alike. A given column ``copy_no`` is replaced.
     """
     return mix_sources(docs, cycle_weights(docs, queries.SOURCE_WEIGHTS))
 
