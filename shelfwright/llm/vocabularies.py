@@ -2,9 +2,9 @@
 
 A vocabulary file is read on the driver and broadcast, so executors need no copy of it.
 
-Most tokenizers never let a token reach from one word into the space after it. Where the file shows
-that, texts are cut there and each distinct word is encoded once, which gives the same ids several
-times sooner. Any other tokenizer gets whole texts.
+Most tokenizers never let a token reach from a word into the space or punctuation after it. Where
+the file shows that, texts are cut there and each distinct word is encoded once, which gives the
+same ids several times sooner. Any other tokenizer gets whole texts.
 """
 
 import json
@@ -13,16 +13,18 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfwright.functions.text import WHITE_SPACE
-from shelfwright.llm.batches import cut_bytes, flat_bytes
+from shelfwright.llm.batches import bounds_of, cut_bytes, flat_bytes
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
@@ -31,10 +33,14 @@ ID_TYPE = np.dtype("<u4")
 
 # What stands for a space in a SentencePiece vocabulary.
 _PIECE_SPACE = "▁"
+# A word ends before one of these after an ASCII letter, and before a space or line feed after
+# anything but white space.
+_STOPS = ",.:;!?"
+_WORD_END = re.compile(f"[A-Za-z][{_STOPS}]|[^{WHITE_SPACE}{_PIECE_SPACE}][ \n{_PIECE_SPACE}]")
 # No piece has this character, so it keeps the space that a model adds apart from the text.
 _GUARD = chr(0xFFFF)
 # A task forgets the words that it has encoded once they take about this much memory.
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 
 
@@ -48,13 +54,16 @@ def vocabulary_path(path: str | None, default_name: str) -> Path:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 text of the spaces that follow a character other than white space."""
-    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
+    """The places in UTF-8 text at which a word ends."""
+    before, after = data[:-1], data[1:]
+    spaces = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))) + 1
     wide = np.flatnonzero(data[spaces - 1] >= 0x80)
     blanks = [int.from_bytes(blank.encode()) for blank in WHITE_SPACE + _PIECE_SPACE]
     last_three = data.take(spaces[wide, None] - [3, 2, 1], mode="clip") @ [1 << 16, 1 << 8, 1]
     after_blank = np.isin(last_three, blanks) | np.isin(last_three & 0xFFFF, blanks)
-    return np.delete(spaces, wide[after_blank])
+    stops = np.flatnonzero(np.logical_or.reduce([after == stop for stop in _STOPS.encode()]))
+    after_letter = np.char.isalpha(before[stops].view("S1"))
+    return np.concatenate([np.delete(spaces, wide[after_blank]), stops[after_letter] + 1])
 
 
 class Encoder(ABC):
@@ -93,12 +102,15 @@ class Encoder(ABC):
     def _look_up(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [word for word in words if word not in known]:
-            for word, ids in zip(new, self._encode_each([w.decode(errors="replace") for w in new])):
-                known[word] = packed = np.array(ids, ID_TYPE).tobytes()
-                self._known_bytes += len(word) + len(packed) + _ENTRY_BYTES
-        return pa.array([known[word] for word in words], pa.large_binary())
+        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        is_new = found.is_null()
+        new = list(compress(words, is_new.to_numpy(zero_copy_only=False).tolist()))
+        lists = self._encode_each([word.decode(errors="replace") for word in new]) if new else []
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        packed = cut_bytes(ids, bounds_of(list(map(len, lists))) * ID_TYPE.itemsize)
+        self._known.update(zip(new, packed.to_numpy(zero_copy_only=False)))
+        self._known_bytes += sum(map(len, new)) + ids.nbytes + len(new) * _ENTRY_BYTES
+        return pc.replace_with_mask(found, is_new, packed)
 
 
 class _JsonEncoder(Encoder):
@@ -119,7 +131,8 @@ class _JsonEncoder(Encoder):
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not any(
-                added["rstrip"] or " " in added["content"] for added in settings["added_tokens"]
+                added["rstrip"] or added["single_word"] or _WORD_END.search(added["content"])
+                for added in settings["added_tokens"]
             )
         )
 
@@ -145,9 +158,8 @@ class _PieceEncoder(Encoder):
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
         self._pieces = model.id_to_piece(list(range(len(model))))
-        spans_words = re.compile(f"[^{_PIECE_SPACE}]{_PIECE_SPACE}").search
         keeps_spaces = model.decode(model.encode("a  b ")) == "a  b "
-        super().__init__(by_word=keeps_spaces and not any(map(spans_words, self._pieces)))
+        super().__init__(by_word=keeps_spaces and not any(map(_WORD_END.search, self._pieces)))
 
     @cached_property
     def spellings(self) -> pa.Array:

@@ -18,6 +18,7 @@ needs_vocabularies = pytest.mark.skipif(
 _PARTS = [
     *[" "] * 25,
     *WHITE_SPACE,
+    *",.:;!?\n" * 3,
     *"the international tokenization Zebulon 2024 3.14 's 'll ' ... -- é ß 日本語 🌸 мир".split() * 3,
     *["<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>"],
     *["\0", "\x1c", chr(0x200B), chr(0x180E), "▁"],
