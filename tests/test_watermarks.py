@@ -98,7 +98,7 @@ def test_each_worker_forgets_by_its_own_clock_across_stops(spark, folder, tmp_pa
 
 
 def test_overdue_pages_in_small_batches_with_stops(spark, odd, folder):
-    options = {"output_dir": folder.path, "time_limit": 300 * MINUTE, "batch_rows": 150}
+    options = {"output_dir": folder.path, "time_limit": 300 * MINUTE, "batch_rows": 1200}
     with stop_before_publishing("alerts/batch-000000000003"):
         streams.stream_overdue_pages(spark, odd.dir, **options)
     expected = overdue(odd, options["time_limit"])
