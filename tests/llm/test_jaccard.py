@@ -127,3 +127,7 @@ def test_texts_from_one_template_are_not_all_compared(spark):
 def test_rows_that_tie_in_id_and_text_are_told_apart_by_their_other_columns(spark):
     docs = documents(spark, [(1, "same", lang) for lang in ("fr", "de", "en", "de")])
     assert [row["lang"] for row in rows_of(jaccard.drop_near_duplicates(docs))] == ["de"]
+
+
+def test_no_documents_give_no_groups(spark):
+    assert not rows_of(jaccard_groups(documents(spark, [])))

@@ -15,6 +15,19 @@ def weights(spark, values: str):
     return spark.sql(f"SELECT * FROM VALUES {values} AS given(source, weight)")
 
 
+def reshared(sizes: dict[str, int]) -> dict[str, float]:
+    """The query's targets, from handing the excess round until there is none."""
+    shares = {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}
+    targets, excess = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
+    while excess > 1e-6:
+        hungry = [source for source in sizes if targets[source] < 2 * sizes[source]]
+        for source in hungry:
+            targets[source] += excess * shares[source] / sum(map(shares.get, hungry))
+        excess = sum(max(targets[source] - 2 * sizes[source], 0) for source in sizes)
+        targets = {source: min(targets[source], 2 * sizes[source]) for source in sizes}
+    return targets
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     sources = ["", "Z", "a", "src10", "src2", "é", "\uffee", "😀", None]
     docs = documents(spark, [(1, "x", None, source) for source in sources[::-1] * 2])
@@ -74,3 +87,15 @@ def test_the_query_spends_the_budget_within_the_limits(spark, crawl):
     targets = [own[0]["target"] for own in models.grouped(mixed, "source").values()]
     assert sum(targets) == pytest.approx(1.5 * sum(sizes.values()))
     assert sum(row["taken"] for row in mixed) == pytest.approx(sum(targets), rel=0.05)
+    sources = models.grouped(mixed, "source")
+    totals = {source: sum(row["size"] for row in own) for source, own in sources.items()}
+    for source, target in reshared(totals).items():
+        own = sources[source]
+        extra = target / own[0]["source_size"] % 1
+        spread = (extra * (1 - extra) * sum(row["size"] ** 2 for row in own)) ** 0.5
+        assert own[0]["target"] == pytest.approx(target)
+        assert sum(row["taken"] for row in own) == pytest.approx(target, abs=4 * spread + 1)
+
+
+def test_no_documents_give_no_mix(spark):
+    assert not rows_of(mix_sources(documents(spark, []), weights(spark, "('a', 1)")))

@@ -1,5 +1,10 @@
 """The quality rules on hand-made texts and against SQL."""
 
+import re
+import unicodedata
+from collections import Counter
+from math import log2, sqrt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +16,7 @@ from shelfwright.llm.quality_rules import (
     jensen_shannon_distance,
 )
 from shelfwright.llm.statements import REPETITION_COUNTS_SQL
+from shelfwright.llm.text import CHARACTER_CLASSES
 from tests.llm.corpus import assert_passed_through, by_id, documents, joined, prose, stated
 from tests.support import assert_same_rows, rows_of
 
@@ -31,6 +37,36 @@ def test_the_distance_of_known_distributions(spark):
     assert tuple(found.first()) == pytest.approx((1, 0, 0.557923), abs=1e-6)
 
 
+def test_the_distances_of_documents_equal_those_of_counted_histograms(spark, profiles):
+    def distance(counts: list[int], usual: list[float]) -> float:
+        def entropy(shares) -> float:
+            return -sum(share * log2(share) for share in shares if share)
+
+        own = [count / sum(counts) for count in counts]
+        middle = entropy((p + q) / 2 for p, q in zip(own, usual))
+        return sqrt(middle - (entropy(own) + entropy(usual)) / 2)
+
+    def character_class(char: str) -> str:
+        by_category = {"Ll": "letter", "Lo": "letter", "Lu": "capital", "Nd": "digit"}
+        other = "space" if char.isspace() else "punctuation" if char in ".,-" else "symbol"
+        return by_category.get(unicodedata.category(char), other)
+
+    [english] = rows_of(profiles.languages.where("lang = 'en'"))
+    corpus = Counter(word for at in range(30) for word in prose(at, 300))
+    common = sorted(corpus, key=lambda word: (-corpus[word], word))[:20]
+    assert english["usual_words"][:-1] == pytest.approx([corpus[word] / 9000 for word in common])
+    extras = ["", "Été 2024, 日本 #1!\n", "THE-END. "]
+    texts = [extras[n % 3] * n + joined(prose(n, 90), prose(n, 3 * n, GERMAN)) for n in range(30)]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
+    for row in rows_of(apply_quality_rules(docs, profiles)):
+        classes = Counter(map(character_class, row["text"]))
+        terms = Counter(t if t in common else None for t in re.findall(r"\w+", row["text"].lower()))
+        by_class = distance([classes[c] for c in CHARACTER_CLASSES], english["usual_characters"])
+        by_word = distance([terms[word] for word in (*common, None)], english["usual_words"])
+        assert row["character_distance"] == pytest.approx(by_class)
+        assert row["word_distance"] == pytest.approx(by_word)
+
+
 def test_each_rule_rejects_its_own_junk(spark, profiles):
     cases = {
         (1, joined(prose(101, 400)), "en"): None,
