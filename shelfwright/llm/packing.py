@@ -30,8 +30,8 @@ CAPACITY = 2048
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS = ("length", "first_rank", "end_rank", "first_sequence", "repeats", "first_offset")
-# The pieces of one length are ranked in two to the power of this many blocks.
-_BLOCK_BITS = 12
+# The pieces of one length are ranked in blocks within blocks, by so many leading bits of a hash.
+_BLOCK_BITS = (6, 12)
 
 
 class Combination(NamedTuple):
@@ -181,7 +181,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "rank",
         F.lit(1),
         by=["length"],
-        blocks=[F.shiftright("draw", 64 - _BLOCK_BITS)],
+        blocks=[F.shiftright("draw", 64 - bits) for bits in _BLOCK_BITS],
         order=["draw"],
     )
     place = {
