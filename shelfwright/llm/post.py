@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MAX_FAN_OUT = 1024
+# A row then still holds about 70 of a block's hashes, and two hops reach 67 million groups.
+MAX_FAN_OUT = 8192
 
 Types = Mapping[str, type]
 
