@@ -73,10 +73,13 @@ class Words:
 class Block:
     """The documents of one block, by id and then text, with the buckets' answers to it."""
 
-    def __init__(self, number: int, post: Post, rows: pa.Table, answers: pa.Table | None):
+    def __init__(
+        self, number: int, post: Post, key_bits: int, rows: pa.Table, answers: pa.Table | None
+    ):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = number
         self.post = post
+        self._key_mask = np.uint64(2**key_bits - 1)
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.texts = rows["text"].to_pylist()
         self.answers = answers
@@ -90,7 +93,7 @@ class Block:
         return (hashes >> _HALF) * np.uint64(self.post.nodes) >> _HALF
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bucket_of(hashes) << _HALF | hashes.astype(np.uint32)
+        return self.bucket_of(hashes) << _HALF | hashes & self._key_mask
 
     def report(self, hashes: np.ndarray) -> pa.Table:
         """How often each of the hashes is among them, packed for the buckets."""
@@ -101,8 +104,8 @@ class Block:
     def occurrences(self, hashes: np.ndarray) -> np.ndarray:
         """How often all blocks together reported each hash that this one did.
 
-        Hashes are told apart by their bucket and 32 more bits, so a count is never too low and is
-        the same in all blocks, but about one in 5,000 is too high.
+        Hashes are told apart by their bucket and ``key_bits`` more, so a count is never too low and
+        is the same in all blocks. With 32 bits about one in 5,000 is too high, with 24 one in 20.
         """
         buckets, keys, counts = unpack(self.answers, **_COUNTS)
         repeated = np.append(buckets.astype(np.uint64) << _HALF | keys, ~np.uint64(0))
@@ -112,9 +115,16 @@ class Block:
 
 
 class Blocks:
-    """A corpus dealt into blocks of about ``block_bytes``; rows with one id share a block."""
+    """A corpus dealt into blocks of about ``block_bytes``; rows with one id share a block.
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    Counting shuffles ``key_bits`` of each hash. A bucket gets as many hashes as a block has,
+    however large the corpus is, so the same bits are equally exact at every size.
+    """
+
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, key_bits: int = 32):
+        if not 1 <= key_bits <= 32:
+            raise ValueError("a key has from 1 to 32 bits")
+        self._key_bits = key_bits
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         #: The post between the blocks and equally many buckets.
@@ -126,13 +136,13 @@ class Blocks:
         self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame | None = None
     ) -> DataFrame:
         """The rows that ``work`` makes of each block, given the ``answers`` addressed to it."""
-        post = self.post
+        post, key_bits = self.post, self._key_bits
 
         def first_pass(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return work(Block(key[0].as_py(), post, rows, None))
+            return work(Block(key[0].as_py(), post, key_bits, rows, None))
 
         def later_pass(key: tuple[pa.Scalar, ...], rows: pa.Table, got: pa.Table) -> pa.Table:
-            return work(Block(key[0].as_py(), post, rows, got))
+            return work(Block(key[0].as_py(), post, key_bits, rows, got))
 
         # Named anew, because the answers derive from these very rows.
         blocks = self._rows.toDF("block", "doc_id", "text").groupBy("block")

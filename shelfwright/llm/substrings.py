@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from shelfwright.llm.blocks import BLOCK_BYTES, Block, Blocks
 from shelfwright.llm.post import Post, message_schema, unpack
 
+# A window is extended by mistake only if both its halves collide, which about one in 400 does.
+_PRUNING_BITS = 24
 _FIRSTS = {"high": np.uint64, "low": np.uint64, "doc_id": np.int64, "place": np.uint32}
 _BEATEN = {"place": np.uint32}
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -129,7 +131,7 @@ def remove_repeated_passages(
     while lengths[0] > (half := (lengths[0] + 1) // 2) >= shortest:
         lengths.insert(0, half)
 
-    blocks, repeated = Blocks(docs, block_bytes), None
+    blocks, repeated = Blocks(docs, block_bytes, _PRUNING_BITS), None
     for length in lengths[:-1]:
         repeated = blocks.count(partial(_candidate_hashes, length=length), repeated, up_to=2)
     firsts = blocks.apply(partial(_first_places, length=window), message_schema(_FIRSTS), repeated)

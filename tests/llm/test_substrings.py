@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from shelfwright.llm import queries
+from shelfwright.llm import queries, substrings
 from shelfwright.llm.statements import REPEATED_PASSAGES_SQL
 from shelfwright.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import by_id, documents, joined, prose, stated
@@ -45,6 +45,16 @@ def test_every_later_window_goes(spark, window, shortest):
     assert sorted(found) == kept_by_scan(rows, window)
 
 
+@pytest.mark.parametrize("bits", [1, 9])
+def test_collisions_at_the_short_levels_change_nothing(spark, monkeypatch, bits):
+    monkeypatch.setattr(substrings, "_PRUNING_BITS", bits)
+    passage = prose(0, 45)
+    rows = [(at, joined(prose(at, 60), passage[at % 35 :], prose(-at, 9))) for at in range(1, 80)]
+    cut = rows_of(remove_repeated_passages(documents(spark, rows)))
+    kept = {str(row["doc_id"]): row["text"].encode().split() for row in cut}
+    assert kept == {doc_id: words for doc_id, _, _, words in kept_by_scan(rows, 20)}
+
+
 def test_the_rest_keeps_its_layout_and_case_counts(spark):
     rows = [(1, "a b c"), (2, "x\n\na  b\tc y\nz"), (3, "A b c")]
     cut = by_id(remove_repeated_passages(documents(spark, rows), 3))
