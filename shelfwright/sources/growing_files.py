@@ -1,8 +1,9 @@
 """The workers' files as a stream of lines, while they are still being appended to.
 
 Spark's file stream reads a file once and never looks at it again. This source's offset is instead
-the size of every file. The driver only lists the folder, and the executors read the bytes between
-two offsets in splits.
+the size of every file, and the executors read the bytes between two offsets in splits. With each
+size goes a checksum of the few bytes before it. That gives away a file which a fresh run has emptied
+and filled again, even if it is longer than the old one by the time the stream looks.
 
 A line belongs to the split that holds its line feed, and that split looks back for where the line
 began. So a half-written line is simply not there yet, and neither an append nor a split has to end
@@ -11,7 +12,9 @@ with a line or even with a character.
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -29,8 +32,11 @@ from shelfwright.storage import Folder
 SPLIT_BYTES = 32 << 20
 
 _LOOK_BACK_BYTES = 4096
+_SEALED_BYTES = 1024
+_UNREAD = {"size": 0, "seal": 0}
 
-Sizes = dict[str, int]
+# For each file, its ``size`` and the ``seal`` at that size.
+Offset = dict[str, dict[str, int]]
 
 
 @dataclass
@@ -38,6 +44,14 @@ class _Split(InputPartition):
     file: str
     start: int
     end: int
+    # The seal that ``start`` must have, if an earlier batch ended there.
+    seal: int | None
+
+
+def _seal(file: pa.NativeFile, position: int) -> int:
+    """A checksum of the last bytes before ``position``."""
+    start = max(position - _SEALED_BYTES, 0)
+    return zlib.crc32(file.read_at(position - start, start))
 
 
 def _line_start(file: pa.NativeFile, position: int) -> int:
@@ -57,24 +71,46 @@ class LineReader(DataSourceStreamReader):
     def __init__(self, path: str, split_bytes: int):
         self.uri = path if urlparse(path).scheme else os.path.abspath(path)
         self.split_bytes = split_bytes
+        self._seals: dict[tuple, int] = {}
 
-    def initialOffset(self) -> Sizes:
+    def initialOffset(self) -> Offset:
         return {}
 
-    def latestOffset(self) -> Sizes:
+    def latestOffset(self) -> Offset:
         files, root = FileSystem.from_uri(self.uri)
         found = files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
         own = (entry for entry in found if entry.is_file and re.search(WORKER_IN_PATH, entry.path))
-        return dict(sorted((entry.path.removeprefix(root), entry.size) for entry in own))
-
-    def partitions(self, start: Sizes, end: Sizes) -> list[_Split]:
-        if lost := [file for file, size in start.items() if end.get(file, 0) < size]:
-            raise OSError(f"{self.uri}{lost[0]} was shortened or removed after it had been read")
-        return [
-            _Split(file, first, min(first + self.split_bytes, size))
-            for file, size in end.items()
-            for first in range(start.get(file, 0), size, self.split_bytes)
-        ]
+        states = sorted((entry.path, entry.size, entry.mtime_ns) for entry in own)
+
+        def seal_of(state: tuple) -> int:
+            path, size, _ = state
+            with files.open_input_file(path) as file:
+                return _seal(file, size)
+
+        changed = [state for state in states if state not in self._seals]
+        with ThreadPoolExecutor() as pool:
+            seals = self._seals | dict(zip(changed, pool.map(seal_of, changed)))
+        self._seals = {state: seals[state] for state in states}
+        return {
+            path.removeprefix(root): {"size": size, "seal": seal}
+            for (path, size, _), seal in self._seals.items()
+        }
+
+    def partitions(self, start: Offset, end: Offset) -> list[_Split]:
+        splits = []
+        for file in start | end:
+            old, new = start.get(file, _UNREAD), end.get(file, _UNREAD)
+            if new["size"] < old["size"]:
+                raise OSError(f"{self.uri}{file} was shortened or removed after it had been read")
+            if new["size"] == old["size"] and new != old:
+                raise self._replaced(file)
+            for first in range(old["size"], new["size"], self.split_bytes):
+                seal = old["seal"] if first == old["size"] else None
+                splits.append(_Split(file, first, min(first + self.split_bytes, new["size"]), seal))
+        return splits
+
+    def _replaced(self, file: str) -> OSError:
+        return OSError(f"{self.uri}{file} was replaced after it had been read")
 
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(self.uri)
@@ -82,6 +118,8 @@ class LineReader(DataSourceStreamReader):
             own = file.read_at(split.end - split.start, split.start)
             if len(own) < split.end - split.start:
                 raise OSError(f"{self.uri}{split.file} was shortened while it was being read")
+            if split.seal is not None and split.seal != _seal(file, split.start):
+                raise self._replaced(split.file)
             finished, line_feed, _ = own.rpartition(b"\n")
             if not line_feed:
                 return
@@ -111,8 +149,8 @@ class GrowingWorkerFiles(DataSource):
 def follow_worker_files(folder: Folder, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """A stream of each finished ``line`` with its ``file``, ``process_no`` and ``byte_offset``.
 
-    Files may appear at any time but only ever grow; one that shrinks or vanishes stops the stream.
-    They are opened with Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
+    Files may appear at any time but only ever grow; one that shrinks, vanishes or is replaced stops
+    the stream. They are opened with Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
     """
     folder.spark.dataSource.register(GrowingWorkerFiles)
     reader = folder.spark.readStream.format(GrowingWorkerFiles.name())

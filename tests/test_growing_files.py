@@ -45,6 +45,27 @@ def test_a_file_that_shrinks_stops_the_stream(tmp_path):
         reader.partitions(before, reader.latestOffset())
 
 
+@pytest.mark.parametrize("content", [b"uno\ndos\n", b"uno\ndos\ntres\n", b"uno\ndos\nunfinished"])
+def test_a_file_that_is_replaced_by_one_no_shorter_stops_the_stream(tmp_path, content):
+    (file := tmp_path / "output_0.txt").write_bytes(b"one\ntwo\n")
+    before = LineReader(str(tmp_path), 3).latestOffset()
+    file.write_bytes(content)
+    restarted = LineReader(str(tmp_path), 3)
+    with pytest.raises(OSError, match="was replaced"):
+        new_lines(restarted, before, restarted.latestOffset())
+
+
+def test_a_restarted_job_does_not_mix_in_the_file_of_a_fresh_run(folder, tmp_path):
+    (file := tmp_path / "output" / "output_0.txt").parent.mkdir()
+    file.write_bytes(b"old run\n")
+    job, stream = LineSorter(folder / "job"), follow_worker_files(folder / "output")
+    assert job.catch_up(stream).count() == job.catch_up(stream).count() == 1
+    file.write_bytes(b"a fresh run\nthat got further\n")
+    with pytest.raises(Exception, match="was replaced"):
+        job.catch_up(stream)
+    assert job.read().count() == 1
+
+
 def test_records_and_rejects_across_appends_and_a_stop(odd, folder, tmp_path):
     expected, job = models.placed_lines(odd), LineSorter(folder / "job")
     stream = follow_worker_files(folder / "output", split_bytes=1500)
