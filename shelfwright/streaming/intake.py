@@ -57,10 +57,13 @@ class OrderedJob(StreamJob):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         return start_query(stream, self._take, self.folder / "intake", "append", **trigger)
 
-    def feed(self, rows: DataFrame, name: str) -> None:
-        """Run the job over admitted rows, range by range, unless it has had those of this name."""
+    def feed(self, rows: DataFrame, name: str, *, are_stored: bool = False) -> None:
+        """Run the job over admitted rows, range by range, unless it has had those of this name.
+
+        Cutting reads the rows up to three times, so it saves them first unless they ``are_stored``.
+        """
         is_resumed = (self.waiting / name).exists()
-        ranges = self.waiting.publish(name, lambda path: self._cut(rows, path))
+        ranges = self.waiting.publish(name, lambda path: self._cut(rows, path, are_stored))
         self.released.create()
         reader = self.folder.spark.readStream.schema(rows.schema)
         query = super().start(reader.parquet(self.released.path, recursiveFileLookup=True))
@@ -79,16 +82,20 @@ class OrderedJob(StreamJob):
             query.stop()
 
     def _take(self, backlog: DataFrame, number: int) -> None:
-        self.feed(self.admit(backlog, number), f"backlog-{number:012d}")
+        rows = self.admit(backlog, number)
+        self.feed(rows, f"backlog-{number:012d}", are_stored=rows is backlog)
 
-    def _cut(self, rows: DataFrame, path: str) -> None:
+    def _cut(self, rows: DataFrame, path: str, are_stored: bool) -> None:
+        only_range = Folder(self.folder.spark, path) / f"range={0:09d}"
         with self.waiting.staging() as unsorted:
-            stored = write_and_read(rows, unsorted.path)
+            stored = rows if are_stored else write_and_read(rows, unsorted.path)
             batches = ceil(stored.count() / self.batch_rows)
-            if batches <= 1:
-                unsorted.move_to(Folder(unsorted.spark, path) / f"range={0:09d}")
-                return
-            files = ceil(self.batch_rows / _ROWS_PER_FILE)
-            batch = F.expr(f"format_string('%09d', spark_partition_id() DIV {files})")
-            ranges = stored.repartitionByRange(batches * files, *self.order)
-            ranges.withColumn("range", batch).write.partitionBy("range").parquet(path)
+            if batches > 1:
+                files = ceil(self.batch_rows / _ROWS_PER_FILE)
+                batch = F.expr(f"format_string('%09d', spark_partition_id() DIV {files})")
+                ranges = stored.repartitionByRange(batches * files, *self.order)
+                ranges.withColumn("range", batch).write.partitionBy("range").parquet(path)
+            elif are_stored:
+                rows.write.parquet(only_range.path)
+            else:
+                unsorted.move_to(only_range)
