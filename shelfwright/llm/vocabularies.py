@@ -13,12 +13,13 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -37,6 +38,8 @@ _PIECE_SPACE = "▁"
 # anything but white space.
 _STOPS = ",.:;!?"
 _WORD_END = re.compile(f"[A-Za-z][{_STOPS}]|[^{WHITE_SPACE}{_PIECE_SPACE}][ \n{_PIECE_SPACE}]")
+# A space and Latin, Greek or Cyrillic letters, which a byte-level tokenizer merges as one unit.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]{1,64}$"
 # No piece has this character, so it keeps the space that a model adds apart from the text.
 _GUARD = chr(0xFFFF)
 # A task forgets the words that it has encoded once they take about this much memory.
@@ -95,11 +98,12 @@ class Encoder(ABC):
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = flat_bytes(distinct.take(words.indices))
+        ids, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         found = pa.array(list(map(self._known.get, words)), pa.large_binary())
@@ -135,6 +139,50 @@ class _JsonEncoder(Encoder):
                 for added in settings["added_tokens"]
             )
         )
+        self._merger = self._merger_of_plain_words(settings) if self.by_word else None
+
+    def _merger_of_plain_words(self, settings: dict) -> tiktoken.Encoding | None:
+        """The file's merges in ``tiktoken``, if that is sure to give plain words the same ids.
+
+        It joins any two neighbours that spell an entry, lowest id first, where the file lists pairs
+        in order. The two agree if the ids rise with the merges and every entry encodes to itself:
+        the only neighbours that can then spell it are the pair of its own merge.
+        """
+        model = settings["model"]
+        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        added = (token["content"].strip() for token in settings["added_tokens"])
+        if "merges" not in model or any(map(model.get, options)):
+            return None
+        if any(not content or content.isalpha() for content in added):
+            return None
+        ids, tokenize = model["vocab"], self._tokenizer.model.tokenize
+        singles = [entry for entry in ids if len(entry) == 1]
+        merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+        if len(singles) != 256 or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+            return None
+        if any(len(tokenize(entry)) > 1 for entry in merged):
+            return None
+        spelt = self.spellings.to_numpy(zero_copy_only=False)
+        ranks = {spelt[ids[entry]]: ids[entry] for entry in singles + merged}
+        return tiktoken.Encoding("", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        return pc.starts_with(self.spellings, " ").to_numpy(zero_copy_only=False)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """Plain words are merged all in one call, which is quicker than remembering them."""
+        if self._merger is None:
+            return super()._look_up(distinct)
+        is_plain = pc.match_substring_regex(distinct.view(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        text = flat_bytes(distinct.filter(is_plain))[0].tobytes().decode()
+        ids = np.array(self._merger.encode_ordinary(text), ID_TYPE)
+        bounds = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
+        others = super()._look_up(distinct.filter(~is_plain))
+        both = pa.concat_arrays([others, cut_bytes(ids, bounds * ID_TYPE.itemsize)])
+        numbers = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return both.take(numbers - 1)
 
     @cached_property
     def spellings(self) -> pa.Array:

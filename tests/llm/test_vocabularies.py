@@ -1,9 +1,12 @@
 """Encoding word by word gives the ids of the tokenizers' own libraries."""
 
+import json
 from itertools import pairwise
+from random import Random
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from shelfwright.llm import batches, vocabularies
 from shelfwright.llm.vocabularies import BYTE_BPE, PIECE_BPE, share_encoder, vocabulary_path
@@ -25,6 +28,36 @@ def test_byte_level_ids(spark, as_text):
     assert encoded(encoder, texts) == [byte_ids(text, as_text) for text in texts]
 
 
+def test_words_of_any_letters_and_every_entry_as_a_word(spark):
+    encoder, rng = share_encoder(spark, vocabulary_path(None, BYTE_BPE))(), Random(1)
+    entries = [entry.decode(errors="ignore").strip() for entry in encoder.spellings.to_pylist()]
+    texts = [f" {entry} {entry}{rng.choice(entries)}" for entry in entries]
+    texts += [f" a{chr(code)}b {chr(code) * 2}" for code in range(0x600)]
+    texts += [" " + "".join(rng.choices("aab", k=length)) for length in range(1, 80)]
+    assert encoded(encoder, texts) == [byte_ids(text, True) for text in texts]
+    assert encoded(encoder, [b" a\xffb \xc3"]) == [byte_ids(" a\ufffdb \ufffd", True)]
+    for only in ("", " plain words"):
+        assert encoder.encode(pa.array([only]))[0].tolist() == byte_ids(only, True)
+
+
+@pytest.mark.parametrize(
+    "merges, entries",
+    [
+        ([["b", "c"], ["a", "b"], ["ab", "c"]], ["bc", "ab", "abc"]),
+        ([["b", "c"], ["a", "b"]], ["ab", "bc"]),
+    ],
+    ids=["an entry that its merges never reach", "ids in another order than the merges"],
+)
+def test_irregular_merges_are_followed_as_listed(spark, tmp_path, merges, entries):
+    settings = json.loads(vocabulary_path(None, BYTE_BPE).read_bytes()) | {"added_tokens": []}
+    singles = [entry for entry in settings["model"]["vocab"] if len(entry) == 1]
+    ids = {entry: number for number, entry in enumerate(singles + entries)}
+    settings["model"] |= {"vocab": ids, "merges": merges}
+    (path := tmp_path / "irregular.json").write_text(json.dumps(settings))
+    expected = Tokenizer.from_file(str(path)).encode(" abc").ids
+    assert encoded(share_encoder(spark, path)(), [" abc"]) == [expected]
+
+
 def test_piece_ids_also_when_the_cache_is_emptied(spark, monkeypatch):
     monkeypatch.setattr(vocabularies, "_CACHE_BYTES", 1000)
     encoder = share_encoder(spark, vocabulary_path(None, PIECE_BPE))()
