@@ -6,6 +6,11 @@ cut the tokens into groups, and every A token of a group is linked with every B
 Mostly a group is one token of each. Such a diagonal run shows as equal stretches of the two arrays
 of token ends at the current index shift, and is skipped by comparing stretches of doubling length.
 Only the irregular group after it is walked token by token, which gives the next shift.
+
+Encoding is most of the work, so the aligned tokens are kept and all later steps start from them::
+
+    aligned = materialize(align_tokens(docs))
+    scores = score_alignments(aligned, count_links(aligned))
 """
 
 from collections.abc import Callable, Iterator
@@ -27,8 +32,8 @@ from shelfwright.llm.batches import (
     in_portions,
     owners,
     places_within,
+    portions_of,
 )
-from shelfwright.llm.columns import document_key
 from shelfwright.llm.vocabularies import (
     BYTE_BPE,
     PIECE_BPE,
@@ -47,9 +52,12 @@ _LONG_GROUP = 16
 # A pair of ids is one number, with room above it for the number of a text in its portion.
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
+# A stored token has room for its id and one more bit.
+_TOKEN_BYTES = 3
 
-_ALIGNED = """doc_id bigint, ids_a array<int>, ids_b array<int>,
-              group_sizes_a array<int>, group_sizes_b array<int>"""
+_ALIGNED = "doc_id bigint, tokens_a binary, tokens_b binary"
+_LISTED = """doc_id bigint, ids_a array<int>, ids_b array<int>,
+             group_sizes_a array<int>, group_sizes_b array<int>"""
 _SCORED = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint,
              count_sum bigint, groups string"""
 
@@ -115,6 +123,22 @@ class Side(NamedTuple):
     texts: np.ndarray
     groups: np.ndarray
 
+    def packed(self) -> pa.Array:
+        """Each text's tokens as bytes, in the form that :func:`align_tokens` describes."""
+        marked = (self.ids << 1).astype("<u4")
+        marked[self.groups[:-1]] |= 1
+        data = marked.view(np.uint8).reshape(-1, 4)[:, :_TOKEN_BYTES].flatten()
+        return cut_bytes(data, self.texts * _TOKEN_BYTES).cast("binary")
+
+    @classmethod
+    def unpacked(cls, tokens: pa.Array) -> "Side":
+        """Undo :meth:`packed`."""
+        data, bounds = flat_bytes(tokens)
+        marked = np.zeros(len(data) // _TOKEN_BYTES, "<u4")
+        marked.view(np.uint8).reshape(-1, 4)[:, :_TOKEN_BYTES] = data.reshape(-1, _TOKEN_BYTES)
+        groups = np.append(np.flatnonzero(marked & 1), len(marked))
+        return cls((marked >> 1).astype(np.int64), bounds // _TOKEN_BYTES, groups)
+
     def weighted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids to link, their weights, and the groups' bounds among them.
 
@@ -136,9 +160,16 @@ class Side(NamedTuple):
 
 
 class Alignment:
-    """The tokens and groups of several texts; one that a side cannot spell exactly has none."""
+    """The tokens and groups of several texts."""
+
+    def __init__(self, a: Side, b: Side):
+        self.a, self.b = a, b
+        #: Each text's bounds among the groups.
+        self.texts = np.searchsorted(a.groups, a.texts)
 
-    def __init__(self, texts: pa.Array, encoders: list[Encoder]):
+    @classmethod
+    def of_texts(cls, texts: pa.Array, encoders: list[Encoder]) -> "Alignment":
+        """Encode and align the texts; one that a side cannot spell exactly gets no tokens."""
         encoded, exact = [], pc.binary_length(texts).to_numpy() > len(b" ")
         for encoder in encoders:
             ids, bounds = encoder.encode(texts)
@@ -151,9 +182,7 @@ class Alignment:
             kept = slice(None) if exact.all() else np.repeat(exact, counts)
             tokens.append((ids[kept].astype(np.int64), bounds_of(counts * exact)))
             ends.append(np.cumsum(lengths[kept]))
-        self.a, self.b = (Side(*own, groups) for own, groups in zip(tokens, group_bounds(*ends)))
-        #: Each text's bounds among the groups.
-        self.texts = np.searchsorted(self.a.groups, self.a.texts)
+        return cls(*(Side(*own, groups) for own, groups in zip(tokens, group_bounds(*ends))))
 
     @cached_property
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,38 +213,51 @@ class Alignment:
         return pc.binary_replace_slice(closed, -1, 2**62, "").cast("string")
 
 
-def _map_alignments(
-    docs: DataFrame,
-    tokenizers: TokenizerPair,
-    work: Callable[[Iterator[tuple[pa.RecordBatch, Alignment]]], Iterator[dict]],
-    schema: str,
-    *more: str,
-) -> DataFrame:
-    """Stream each partition's portions and alignments through ``work``, which gives columns."""
+def align_tokens(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) -> DataFrame:
+    """For each row its ``doc_id`` and its grouped ``tokens_a`` and ``tokens_b``.
+
+    A token is three little-endian bytes: twice its id, plus one if it opens a group.
+    :func:`list_tokens` spells that out.
+
+    The strings of special tokens are plain text. A text that is null or empty, or that either
+    side's tokens do not spell byte for byte, has no tokens. Texts of any length are aligned whole,
+    repeated rows and rows without an id like all others. Other columns are ignored, and no rows
+    give no rows.
+    """
     paths = vocabulary_path(tokenizers.a, BYTE_BPE), vocabulary_path(tokenizers.b, PIECE_BPE)
     loaders = [share_encoder(docs.sparkSession, path) for path in paths]
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = None
         for rows in in_portions(batches):
             encoders = encoders or [load() for load in loaders]
             if max(len(encoder.spellings) for encoder in encoders) > _ID_MASK:
                 raise ValueError(f"a vocabulary has more than {_ID_MASK} ids")
-            yield rows, Alignment(rows["text"], encoders)
+            a, b = map(Side.packed, Alignment.of_texts(rows["text"], encoders).sides)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "tokens_a": a, "tokens_b": b})
 
-    texts = docs.selectExpr(
-        "bigint(doc_id) AS doc_id", "binary(' ' || coalesce(text, '')) AS text", *more
-    )
-    return texts.mapInArrow(lambda batches: map(pa.record_batch, work(aligned(batches))), schema)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(' ' || coalesce(text, '')) AS text")
+    return texts.mapInArrow(align, _ALIGNED)
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) -> DataFrame:
-    """For each row its ``doc_id``, ``ids_a`` and ``ids_b``, and how many of them each group has.
+def _map_alignments(
+    aligned: DataFrame,
+    work: Callable[[Iterator[tuple[pa.RecordBatch, Alignment]]], Iterator[dict]],
+    schema: str,
+    *more: str,
+) -> DataFrame:
+    """Stream each partition's portions and alignments through ``work``, which gives columns."""
 
-    The strings of special tokens are plain text. A text that is null or empty, or that either
-    side's tokens do not spell byte for byte, has no tokens. Texts of any length are aligned whole,
-    repeated rows and rows without an id like all others. Other columns are ignored.
-    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+        for rows in (batch[own] for batch in batches for own in portions_of(batch["tokens_a"])):
+            yield rows, Alignment(Side.unpacked(rows["tokens_a"]), Side.unpacked(rows["tokens_b"]))
+
+    tokens = aligned.select("doc_id", "tokens_a", "tokens_b", *more)
+    return tokens.mapInArrow(lambda batches: map(pa.record_batch, work(unpack(batches))), schema)
+
+
+def list_tokens(aligned: DataFrame) -> DataFrame:
+    """Each aligned row's ``doc_id``, ``ids_a`` and ``ids_b``, and how many each group has."""
 
     def work(portions: Iterator[tuple[pa.RecordBatch, Alignment]]) -> Iterator[dict]:
         def lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -230,10 +272,10 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) -
                 "group_sizes_b": lists(own.texts, np.diff(own.b.groups)),
             }
 
-    return _map_alignments(docs, tokenizers, work, _ALIGNED)
+    return _map_alignments(aligned, work, _LISTED)
 
 
-def count_links(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) -> DataFrame:
+def count_links(aligned: DataFrame) -> DataFrame:
     """A stored table of each linked ``id_a, id_b`` with the ``n_docs``, or rows, that link them.
 
     A pair is ``best`` if no other with its ``id_a`` is in more documents. Those pairs translate one
@@ -248,7 +290,7 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) ->
             firsts = np.flatnonzero(np.diff(once, prepend=-1))
             yield {"pair": once[firsts], "n_docs": np.diff(firsts, append=len(once))}
 
-    partial = _map_alignments(docs, tokenizers, work, "pair bigint, n_docs bigint")
+    partial = _map_alignments(aligned, work, "pair bigint, n_docs bigint")
     counts = partial.groupBy("pair").agg(F.expr("sum(n_docs) AS n_docs"))
     ids = f"int(shiftright(pair, {_ID_BITS})) AS id_a", f"int(pair & {_ID_MASK}) AS id_b"
     # An id has at most as many partners as the other vocabulary has ids.
@@ -257,7 +299,7 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair = TokenizerPair()) ->
 
 
 def _with_rare_totals(
-    texts: DataFrame, tokenizers: TokenizerPair, rare: DataFrame, common: Callable[[], pd.Index]
+    aligned: DataFrame, rare: DataFrame, common: Callable[[], pd.Index]
 ) -> DataFrame:
     """Add what the links that are not ``common`` bring to ``n_best`` and ``count_sum``."""
 
@@ -272,9 +314,9 @@ def _with_rare_totals(
             row, pair, total = (column.combine_chunks() for column in summed.columns)
             yield {"doc": rows["doc"].take(row), "pair": pair, "links": total}
 
-    keyed = texts.withColumn("doc", document_key())
+    keyed = aligned.selectExpr("*", "struct(doc_id, unhex(sha2(tokens_a, 256)) AS digest) AS doc")
     schema = f"doc {keyed.schema['doc'].dataType.simpleString()}, pair bigint, links bigint"
-    links = materialize(_map_alignments(keyed, tokenizers, work, schema, "doc").distinct())
+    links = materialize(_map_alignments(keyed, work, schema, "doc").distinct())
     totals = materialize(
         salted_join(links, rare, ["pair"], spread_by="doc")
         .groupBy("doc")
@@ -285,18 +327,14 @@ def _with_rare_totals(
 
 
 def score_alignments(
-    docs: DataFrame,
-    counts: DataFrame,
-    tokenizers: TokenizerPair = TokenizerPair(),
-    *,
-    broadcast_pairs: int = BROADCAST_ROWS,
+    aligned: DataFrame, counts: DataFrame, *, broadcast_pairs: int = BROADCAST_ROWS
 ) -> DataFrame:
     """How usual each document's links are, by the ``counts`` that :func:`count_links` gave.
 
     Returns for each row ``doc_id``, its numbers of tokens ``n_a`` and ``n_b``, ``n_groups``,
     ``n_links``, the ``n_best`` of them whose pair is best, the ``count_sum`` of their ``n_docs``,
-    and the ``groups`` as ``a1,a2|b1;a3|b2,b3``. Rows are read as in :func:`align_tokens`; one
-    without tokens gets zeros and ''. A pair that ``counts`` lacks counts 0.
+    and the ``groups`` as ``a1,a2|b1;a3|b2,b3``. Each row of :func:`align_tokens` is scored by
+    itself; one without tokens gets zeros and ''. A pair that ``counts`` lacks counts 0.
 
     The ``broadcast_pairs`` commonest pairs go to every task. If there are more, the links with
     those are listed in a further pass and joined, with the same result.
@@ -304,7 +342,7 @@ def score_alignments(
     keyed = counts.selectExpr(f"shiftleft(bigint(id_a), {_ID_BITS}) | id_b pair", "n_docs", "best")
     fits = counts.count() <= broadcast_pairs
     head = (keyed if fits else keyed.orderBy(F.desc("n_docs")).limit(broadcast_pairs)).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([own.to_numpy() for own in head.columns])
+    shared = counts.sparkSession.sparkContext.broadcast([own.to_numpy() for own in head.columns])
 
     def common() -> pd.Index:
         return pd.Index(shared.value[0])
@@ -332,9 +370,9 @@ def score_alignments(
                 "groups": alignment.written(numerals),
             }
 
-    texts = docs.select("doc_id", "text")
+    tokens = aligned.select("doc_id", "tokens_a", "tokens_b")
     if fits:
-        texts = texts.selectExpr("*", "0L AS n_best", "0L AS count_sum")
+        tokens = tokens.selectExpr("*", "0L AS n_best", "0L AS count_sum")
     else:
-        texts = _with_rare_totals(texts, tokenizers, keyed, common)
-    return _map_alignments(texts, tokenizers, work, _SCORED, "n_best", "count_sum")
+        tokens = _with_rare_totals(tokens, keyed, common)
+    return _map_alignments(tokens, work, _SCORED, "n_best", "count_sum")

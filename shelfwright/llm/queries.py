@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm import mixing, quality_rules
-from shelfwright.llm.alignment import count_links, score_alignments
+from shelfwright.llm.alignment import align_tokens, count_links, score_alignments
 from shelfwright.llm.decontamination import mark_contaminated
 from shelfwright.llm.jaccard import jaccard_groups
 from shelfwright.llm.labels import in_fold, labelled_texts
@@ -23,6 +23,7 @@ from shelfwright.llm.text import words
 from shelfwright.llm.toxicity import ToxicityModel, fit_toxicity_model
 from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.sources.tables import table_path
+from shelfwright.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +152,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens line up under two vocabularies, and a digest of its groups."""
-    docs = read_documents(spark, data_dir)
-    scored = score_alignments(docs, count_links(docs))
+    aligned = materialize(align_tokens(read_documents(spark, data_dir)))
+    scored = score_alignments(aligned, count_links(aligned))
     digest = F.expr("if(groups = '', '', sha2(groups, 256))")
     return scored.withColumn("groups_sha256", digest).drop("groups")

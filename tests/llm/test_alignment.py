@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 
 from shelfwright.llm import queries
-from shelfwright.llm.alignment import align_tokens, count_links, group_bounds, score_alignments
+from shelfwright.llm.alignment import (
+    Side,
+    align_tokens,
+    count_links,
+    group_bounds,
+    list_tokens,
+    score_alignments,
+)
+from shelfwright.storage import materialize
 from tests.llm.corpus import by_id, documents, joined, prose
 from tests.llm.tokens import (
     awkward_texts,
@@ -79,6 +87,11 @@ def plain_scores(rows: list[tuple]) -> list[dict]:
     ]
 
 
+def scores(spark, rows: list[tuple], **options):
+    aligned = materialize(align_tokens(documents(spark, rows)))
+    return score_alignments(aligned, count_links(aligned), **options)
+
+
 def test_skipping_finds_exactly_the_shared_ends():
     rng = Random(5)
     for _ in range(300):
@@ -96,9 +109,18 @@ def test_ends_that_part_and_meet_at_the_same_shift_are_not_skipped():
     assert 10 not in group_bounds(a, b)[0]
 
 
+@pytest.mark.parametrize(
+    "ids, texts, groups",
+    [([0, 2**21 - 1, 255, 256, 65536], [0, 0, 3, 3, 5], [0, 1, 3, 5]), ([], [0, 0], [0])],
+)
+def test_packed_tokens_read_back(ids, texts, groups):
+    side = Side(*(np.array(own, np.int64) for own in (ids, texts, groups)))
+    assert [own.tolist() for own in Side.unpacked(side.packed())] == [ids, texts, groups]
+
+
 def test_the_tokens_and_groups_of_odd_rows(spark):
     rows = [row for row in ODD_ROWS if row[0] != 8]
-    found = by_id(align_tokens(documents(spark, rows)))
+    found = by_id(list_tokens(align_tokens(documents(spark, rows))))
     for doc_id, text in rows:
         groups = plain_groups(text)
         for at, side in enumerate("ab"):
@@ -108,22 +130,19 @@ def test_the_tokens_and_groups_of_odd_rows(spark):
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 40, 1_000_000])
 def test_scores_do_not_depend_on_how_many_pairs_are_broadcast(spark, broadcast_pairs):
-    docs = documents(spark, ODD_ROWS)
     with as_on_large_data(spark):
-        scored = score_alignments(docs, count_links(docs), broadcast_pairs=broadcast_pairs)
+        scored = scores(spark, ODD_ROWS, broadcast_pairs=broadcast_pairs)
         assert_same_rows(scored, plain_scores(ODD_ROWS))
 
 
 def test_an_endless_group_is_not_expanded_into_its_links(spark):
     text = "B" + "o" * 300_000
-    docs, groups = documents(spark, [(1, text)]), plain_groups(text)
-    [row] = rows_of(score_alignments(docs, count_links(docs)))
+    [row], groups = rows_of(scores(spark, [(1, text)])), plain_groups(text)
     assert row["count_sum"] == row["n_links"] == sum(len(a) * len(b) for a, b in groups) > 10**9
 
 
 def test_no_documents_give_no_rows(spark):
-    docs = documents(spark, [])
-    assert not rows_of(align_tokens(docs)) + rows_of(score_alignments(docs, count_links(docs)))
+    assert not rows_of(list_tokens(align_tokens(documents(spark, [])))) + rows_of(scores(spark, []))
 
 
 def test_the_corpus(spark, crawl):
