@@ -11,21 +11,65 @@ stateful query, which therefore sees one range per batch::
 
 A backlog appears whole, and a release is one rename, so a stop anywhere neither loses, doubles nor
 reorders a row. A range is discarded once its batch is committed, unless it is left from a stop.
+
+The second query lives as long as the first. Its state therefore stays loaded on the executors, and
+a small backlog costs little however much the job remembers.
 """
 
+from collections.abc import Callable
+from contextlib import suppress
 from math import ceil
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
+from shelfwright.scaling.ranges import in_ranges
 from shelfwright.storage import Folder, write_and_read
 from shelfwright.streaming.job import StreamJob, start_query
 
 BATCH_ROWS = 100_000_000
 
-_ROWS_PER_FILE = 500_000
+# Where backlogs come at intervals, the second query mostly waits, and need not look any oftener.
+_PATIENT_TRIGGER = {"processingTime": "1 second"}
+
+
+class _LeadingQuery(StreamingQuery):
+    """A query that calls ``finish`` however it ends, and is only over once that has returned."""
+
+    def __init__(self, query: StreamingQuery, finish: Callable[[], None]):
+        def watch() -> None:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+            finish()
+
+        super().__init__(query._jsq)
+        self._watcher = Thread(target=watch, daemon=True)
+        self._watcher.start()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            return super().awaitTermination(timeout)
+        finally:
+            self._join_if_ended()
+
+    def processAllAvailable(self) -> None:
+        try:
+            super().processAllAvailable()
+        finally:
+            self._join_if_ended()
+
+    def stop(self) -> None:
+        super().stop()
+        self._watcher.join()
+
+    def _join_if_ended(self) -> None:
+        if not self.isActive or self.exception():
+            self._watcher.join()
 
 
 class OrderedJob(StreamJob):
@@ -44,8 +88,10 @@ class OrderedJob(StreamJob):
         self.batch_rows = batch_rows
         self.waiting = folder / "intake" / "waiting"
         self.released = folder / "intake" / "released"
-        #: Spark's reports on the latest backlog's batches, with the size of the state after each.
+        #: Spark's reports on the latest batches, with the size of the state after each.
         self.progress: list[StreamingQueryProgress] = []
+        self._own_query: StreamingQuery | None = None
+        self._own_trigger: dict[str, str] = {}
 
     def admit(self, backlog: DataFrame, number: int) -> DataFrame:
         """The rows that :meth:`transform` gets for a backlog. After a stop it may be asked again.
@@ -55,46 +101,61 @@ class OrderedJob(StreamJob):
         return backlog
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        return start_query(stream, self._take, self.folder / "intake", "append", **trigger)
+        self._own_trigger = _PATIENT_TRIGGER if "processingTime" in trigger else {}
+        intake = start_query(stream, self._take, self.folder / "intake", "append", **trigger)
+        return _LeadingQuery(intake, self._stop_own_query)
 
-    def feed(self, rows: DataFrame, name: str, *, are_stored: bool = False) -> None:
-        """Run the job over admitted rows, range by range, unless it has had those of this name.
-
-        Cutting reads the rows up to three times, so it saves them first unless they ``are_stored``.
-        """
-        is_resumed = (self.waiting / name).exists()
-        ranges = self.waiting.publish(name, lambda path: self._cut(rows, path, are_stored))
-        self.released.create()
-        reader = self.folder.spark.readStream.schema(rows.schema)
-        query = super().start(reader.parquet(self.released.path, recursiveFileLookup=True))
+    def feed(self, rows: DataFrame, name: str) -> None:
+        """Run an idle job over admitted rows, unless it has had those of this name."""
         try:
-            query.processAllAvailable()
-            for part in ranges.names():
-                batch = self.released / f"{name}-{part.removeprefix('range=')}"
-                (ranges / part).move_to(batch)
-                query.processAllAvailable()
-                if not query.isActive:
-                    raise InterruptedError(f"the job was stopped before it had taken {batch.path}")
-                if not is_resumed:
-                    batch.discard()
-            self.progress = query.recentProgress
+            self._work_off(rows, name, are_stored=False)
         finally:
-            query.stop()
+            self._stop_own_query()
 
     def _take(self, backlog: DataFrame, number: int) -> None:
         rows = self.admit(backlog, number)
-        self.feed(rows, f"backlog-{number:012d}", are_stored=rows is backlog)
+        self._work_off(rows, f"backlog-{number:012d}", are_stored=rows is backlog)
+
+    def _running_query(self, schema: StructType) -> StreamingQuery:
+        """The job's own query, once it has dealt with all that a stop left released."""
+        if self._own_query is None:
+            # Spark lets a folder vanish while it lists files only if the pattern names that folder.
+            ranges = self.folder.spark.readStream.schema(schema).parquet((self.released / "*").path)
+            self._own_query = super().start(ranges, **self._own_trigger)
+            self._own_query.processAllAvailable()
+        return self._own_query
+
+    def _stop_own_query(self) -> None:
+        query, self._own_query = self._own_query, None
+        if query is not None:
+            query.stop()
+
+    def _work_off(self, rows: DataFrame, name: str, *, are_stored: bool) -> None:
+        is_resumed = (self.waiting / name).exists()
+        query = self._running_query(rows.schema)
+        ranges = self.waiting.publish(name, lambda path: self._cut(rows, path, are_stored))
+        for part in ranges.names():
+            batch = self.released / f"{name}-{part.removeprefix('range=')}"
+            (ranges / part).move_to(batch)
+            # The first wait may be ended by a look at the folder that began before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError(f"the job was stopped before it had taken {batch.path}")
+            if not is_resumed:
+                batch.discard()
+        self.progress = query.recentProgress
 
     def _cut(self, rows: DataFrame, path: str, are_stored: bool) -> None:
+        """Cutting reads the rows up to three times, so it saves them unless they ``are_stored``."""
         only_range = Folder(self.folder.spark, path) / f"range={0:09d}"
         with self.waiting.staging() as unsorted:
             stored = rows if are_stored else write_and_read(rows, unsorted.path)
-            batches = ceil(stored.count() / self.batch_rows)
-            if batches > 1:
-                files = ceil(self.batch_rows / _ROWS_PER_FILE)
-                batch = F.expr(f"format_string('%09d', spark_partition_id() DIV {files})")
-                ranges = stored.repartitionByRange(batches * files, *self.order)
-                ranges.withColumn("range", batch).write.partitionBy("range").parquet(path)
+            n_rows = stored.count()
+            if n_rows > self.batch_rows:
+                ranges = in_ranges(stored, self.order, n_rows, ceil(n_rows / self.batch_rows))
+                named = ranges.withColumn("range", F.expr("lpad(string(range), 9, '0')"))
+                named.write.partitionBy("range").parquet(path)
             elif are_stored:
                 rows.write.parquet(only_range.path)
             else:

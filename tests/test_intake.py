@@ -1,5 +1,6 @@
 """The first-arrival streams give the same rows for any layout of files, in bounded batches."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -57,3 +58,33 @@ def test_a_running_job_corrects_itself_for_a_record_that_comes_too_late(spark, f
     assert_same_rows(job.read().select("ingest_seq", "jan"), firsts)
     assert [row["ingest_seq"] for row in rows_of(job.passed.read().where("supersedes"))] == [1]
     assert not spark.streams.active and not job.released.names()
+
+
+@pytest.mark.parametrize("trigger", [{}, {"processingTime": "200 milliseconds"}])
+def test_the_state_stays_loaded_from_one_backlog_to_the_next(spark, folder, trigger):
+    directory, job = Path(folder.path), FirstSeenJans(folder / "job")
+    query = job.start(stream_table(spark, folder.path, "raw_records"), **trigger)
+    try:
+        for n in range(3):
+            deliver(directory, "raw_records", n, [record(2 * n, "a"), record(2 * n + 1, str(n))])
+            while not (job.passed.folder / f"batch-{n:012d}").exists():
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    batches = [report for report in job.progress if report.numInputRows]
+    assert len({report.runId for report in batches}) == 1
+    assert [report.stateOperators[0].numRowsTotal for report in batches] == [2, 3, 4]
+    assert not spark.streams.active
+
+
+def test_a_job_that_is_stopped_through_the_session_leaves_no_query_behind(spark, folder):
+    job = FirstSeenJans(folder / "job")
+    deliver(Path(folder.path), "raw_records", 0, [record(1, "a")])
+    query = job.start(stream_table(spark, folder.path, "raw_records"))
+    query.processAllAvailable()
+    assert len(spark.streams.active) == 2
+    spark.streams.get(query.id).stop()
+    deadline = time.monotonic() + 60
+    while spark.streams.active and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not spark.streams.active
