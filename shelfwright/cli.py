@@ -31,7 +31,7 @@ from shelfwright.queries import (
 )
 from shelfwright.session import build_session
 from shelfwright.shop import DEFAULT_SHOP, RESULT_CAP, Shop
-from shelfwright.sources.growing_files import follow_worker_files
+from shelfwright.sources.growing_files import BATCH_BYTES, follow_worker_files
 from shelfwright.sources.lists import read_maker_list
 from shelfwright.sources.run_folder import RunFolder
 from shelfwright.sources.tables import read_pages, read_table, save_table
@@ -174,7 +174,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sort the lines that the workers finished since the last call into records and rejects."""
     job = LineSorter(Folder(spark, args.output))
-    stream = follow_worker_files(Folder(spark, args.worker_files))
+    stream = follow_worker_files(Folder(spark, args.worker_files), batch_bytes=args.batch_bytes)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     return job.catch_up(stream)
@@ -262,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_charset_option(add("history", _history, "archive", "history"))
     follow = add("follow", _follow, "worker-files", "output")
     follow.add_argument("--every", help="keep running, and look this often, such as '10 seconds'")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes a batch")
     add("query", _query, "tables", "output").add_argument("name", choices=sorted(QUERIES))
     return parser
 

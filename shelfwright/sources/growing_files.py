@@ -8,14 +8,19 @@ and filled again, even if it is longer than the old one by the time the stream l
 A line belongs to the split that holds its line feed, and that split looks back for where the line
 began. So a half-written line is simply not there yet, and neither an append nor a split has to end
 with a line or even with a character.
+
+Nor does a batch. It takes a bounded number of bytes, shared evenly among the files that have new
+ones, so a busy worker's backlog does not hold up the others. The offset says how many are left.
 """
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import ceil
 from urllib.parse import urlparse
 
 import numpy as np
@@ -25,17 +30,19 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.sources.worker_files import WORKER_IN_PATH
 from shelfwright.storage import Folder
 
 SPLIT_BYTES = 32 << 20
+BATCH_BYTES = 4096 * SPLIT_BYTES
 
 _LOOK_BACK_BYTES = 4096
 _SEALED_BYTES = 1024
 _UNREAD = {"size": 0, "seal": 0}
 
-# For each file, its ``size`` and the ``seal`` at that size.
+# For each file: the ``size`` that is taken, the ``seal`` there, and the bytes ``left`` after it.
 Offset = dict[str, dict[str, int]]
 
 
@@ -65,13 +72,25 @@ def _line_start(file: pa.NativeFile, position: int) -> int:
     return 0
 
 
+def fair_shares(wanted: dict[str, int], budget: int) -> dict[str, int]:
+    """Share out ``budget`` evenly, giving what the modest ones do not want to the others."""
+    shares = {}
+    for served, name in enumerate(sorted(wanted, key=wanted.get)):
+        shares[name] = min(wanted[name], ceil(budget / (len(wanted) - served)))
+        budget -= shares[name]
+    return shares
+
+
 class LineReader(DataSourceStreamReader):
     """The finished lines of the worker files under ``path``, at any depth."""
 
-    def __init__(self, path: str, split_bytes: int):
+    def __init__(self, path: str, split_bytes: int, batch_bytes: int = BATCH_BYTES):
         self.uri = path if urlparse(path).scheme else os.path.abspath(path)
         self.split_bytes = split_bytes
+        self.batch_bytes = batch_bytes
         self._seals: dict[tuple, int] = {}
+        # Where the last batch ended. After a restart, Spark first asks for the partitions there.
+        self._taken: Offset = {}
 
     def initialOffset(self) -> Offset:
         return {}
@@ -80,29 +99,39 @@ class LineReader(DataSourceStreamReader):
         files, root = FileSystem.from_uri(self.uri)
         found = files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
         own = (entry for entry in found if entry.is_file and re.search(WORKER_IN_PATH, entry.path))
-        states = sorted((entry.path, entry.size, entry.mtime_ns) for entry in own)
+        entries = {entry.path.removeprefix(root): entry for entry in own}
+        new = {
+            name: max(entries[name].size - self._taken.get(name, _UNREAD)["size"], 0)
+            for name in sorted(entries)
+        }
+        shares = fair_shares(new, self.batch_bytes)
+        left = {name: new[name] - shares[name] for name in new}
+        states = {
+            name: (entries[name].path, entries[name].size - left[name], entries[name].mtime_ns)
+            for name in new
+        }
 
         def seal_of(state: tuple) -> int:
             path, size, _ = state
             with files.open_input_file(path) as file:
                 return _seal(file, size)
 
-        changed = [state for state in states if state not in self._seals]
+        changed = [state for state in states.values() if state not in self._seals]
         with ThreadPoolExecutor() as pool:
             seals = self._seals | dict(zip(changed, pool.map(seal_of, changed)))
-        self._seals = {state: seals[state] for state in states}
+        self._seals = {state: seals[state] for state in states.values()}
         return {
-            path.removeprefix(root): {"size": size, "seal": seal}
-            for (path, size, _), seal in self._seals.items()
+            name: {"size": state[1], "seal": seals[state], "left": left[name]}
+            for name, state in states.items()
         }
 
     def partitions(self, start: Offset, end: Offset) -> list[_Split]:
-        splits = []
+        splits, self._taken = [], end
         for file in start | end:
             old, new = start.get(file, _UNREAD), end.get(file, _UNREAD)
             if new["size"] < old["size"]:
                 raise OSError(f"{self.uri}{file} was shortened or removed after it had been read")
-            if new["size"] == old["size"] and new != old:
+            if new["size"] == old["size"] and new["seal"] != old["seal"]:
                 raise self._replaced(file)
             for first in range(old["size"], new["size"], self.split_bytes):
                 seal = old["seal"] if first == old["size"] else None
@@ -143,17 +172,31 @@ class GrowingWorkerFiles(DataSource):
         return "file string, byte_offset bigint, line binary"
 
     def streamReader(self, schema) -> LineReader:
-        return LineReader(self.options["path"], int(self.options["split_bytes"]))
+        sizes = (int(self.options[name]) for name in ("split_bytes", "batch_bytes"))
+        return LineReader(self.options["path"], *sizes)
+
+
+def bytes_behind(query: StreamingQuery) -> int:
+    """How many bytes the followed files already had that the query's latest batch did not take."""
+    if query.lastProgress is None:
+        return 0
+    [source] = json.loads(query.lastProgress.json)["sources"]
+    return sum(file.get("left", 0) for file in (source["endOffset"] or {}).values())
 
 
-def follow_worker_files(folder: Folder, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def follow_worker_files(
+    folder: Folder, split_bytes: int = SPLIT_BYTES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A stream of each finished ``line`` with its ``file``, ``process_no`` and ``byte_offset``.
 
     Files may appear at any time but only ever grow; one that shrinks, vanishes or is replaced stops
     the stream. They are opened with Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
+    A batch takes at most ``batch_bytes`` new bytes, and a task ``split_bytes``.
     """
+    if min(split_bytes, batch_bytes) < 1:
+        raise ValueError("splits and batches need room for at least one byte")
     folder.spark.dataSource.register(GrowingWorkerFiles)
     reader = folder.spark.readStream.format(GrowingWorkerFiles.name())
-    lines = reader.load(folder.path.rstrip("/"), split_bytes=split_bytes)
+    lines = reader.load(folder.path.rstrip("/"), split_bytes=split_bytes, batch_bytes=batch_bytes)
     worker = F.regexp_extract("file", WORKER_IN_PATH, 1)
     return lines.withColumn("process_no", worker.cast("bigint"))

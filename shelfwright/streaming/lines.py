@@ -1,13 +1,18 @@
 """A streaming job over the lines that the workers are appending to their files."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.lines import judge_lines
 from shelfwright.schema import RECORD_FIELDS
+from shelfwright.sources.growing_files import bytes_behind
 from shelfwright.storage import Folder, materialize
 from shelfwright.streaming.job import BatchTable, StreamJob
 
+logger = logging.getLogger(__name__)
+
 _PLACE = ("process_no", "byte_offset", "byte_count")
 
 
@@ -33,8 +38,16 @@ class LineSorter(StreamJob):
         # Spark gives a Python source a single batch to catch up in, and a stopped batch uses it up.
         checkpoint = self.folder / "checkpoint"
         if set((checkpoint / "offsets").names()) - set((checkpoint / "commits").names()):
-            super().catch_up(stream)
-        return super().catch_up(stream)
+            self._run_batch(stream)
+        while behind := self._run_batch(stream):
+            logger.info("%d bytes of the workers' files are still to be read", behind)
+        return self.read()
+
+    def _run_batch(self, stream: DataFrame) -> int:
+        """Process one batch and return how many bytes it left for the next."""
+        query = self.start(stream, availableNow=True)
+        query.awaitTermination()
+        return bytes_behind(query)
 
     def read(self) -> DataFrame:
         lines = self.records.read().unionByName(self.quarantine.read(), allowMissingColumns=True)

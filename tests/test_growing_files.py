@@ -8,7 +8,7 @@ from shelfwright import cli
 from shelfwright.sources.growing_files import LineReader, follow_worker_files
 from shelfwright.streaming.lines import LineSorter
 from tests import models
-from tests.support import assert_same_rows, stop_before_publishing
+from tests.support import assert_same_rows, rows_of, stop_before_publishing
 
 
 def new_lines(reader: LineReader, start: dict, end: dict) -> list[tuple[int, bytes]]:
@@ -88,3 +88,37 @@ def test_records_and_rejects_across_appends_and_a_stop(odd, folder, tmp_path):
     cli.main(["follow", "--worker-files", str(tmp_path / "output"), "--output", job.folder.path])
     assert_same_rows(job.read(), expected)
     assert_same_rows(job.quarantine.read().drop("file"), [row for row in expected if row["reason"]])
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 10, 64])
+def test_a_batch_is_bounded_and_a_busy_worker_does_not_hold_up_the_others(tmp_path, batch_bytes):
+    contents = {0: b"a long line of worker 0\n" * 20, 1: b"1\n", 2: b"", 3: b"three\n" * 4}
+    for worker, content in contents.items():
+        (tmp_path / f"output_{worker}.txt").write_bytes(content)
+    offset, found, left = {}, [], sum(map(len, contents.values()))
+    while left:
+        restarted = LineReader(str(tmp_path), 7, batch_bytes)
+        restarted.partitions(offset, offset)
+        before, offset = offset, restarted.latestOffset()
+        taken = sum(split.end - split.start for split in restarted.partitions(before, offset))
+        assert taken == min(left, batch_bytes)
+        left -= taken
+        assert sum(file["left"] for file in offset.values()) == left
+        found += [line for _, line in new_lines(restarted, before, offset)]
+    assert sorted(found) == sorted(b"".join(contents.values()).splitlines())
+    assert set(found[7:]) == {b"a long line of worker 0"}
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_across_a_stop(folder, tmp_path):
+    (tmp_path / "output").mkdir()
+    for worker, lines in enumerate([25, 3]):
+        content = "表示,".encode("cp932") * 2 + b"\n" * lines
+        (tmp_path / "output" / f"output_{worker}.txt").write_bytes(content)
+    job = LineSorter(folder / "job")
+    stream = follow_worker_files(folder / "output", batch_bytes=17)
+    with stop_before_publishing("quarantine/batch-000000000001"):
+        job.catch_up(stream)
+    rows = rows_of(job.catch_up(stream))
+    places = sorted((row["process_no"], row["byte_offset"]) for row in rows)
+    assert places == [(0, 0), *((0, at) for at in range(11, 35)), (1, 0), (1, 11), (1, 12)]
+    assert len(job.quarantine.folder.names("batch-")) == 3
