@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfwright import storage
 from shelfwright.scaling import keyed
 from shelfwright.schema import TABLE_SCHEMAS
 from shelfwright.storage import Folder
@@ -154,6 +155,29 @@ def shuffled_scans(result: DataFrame) -> list[str]:
     return list(visit(result._jdf.queryExecution().executedPlan(), False))
 
 
+def broadcast_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that the plan of ``result`` sends through the driver."""
+    plan = result._jdf.queryExecution().executedPlan()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    broadcasts = (node for node in nodes if node.nodeName() == "BroadcastExchange")
+    return {name for node in broadcasts for name in node.schema().fieldNames()}
+
+
+@contextmanager
+def stored_steps() -> Iterator[list[DataFrame]]:
+    """The queries that are materialised within a block."""
+    steps, write_and_read = [], storage.write_and_read
+
+    def noting(rows: DataFrame, path: str) -> DataFrame:
+        steps.append(rows)
+        return write_and_read(rows, path)
+
+    with patch.object(storage, "write_and_read", noting):
+        yield steps
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

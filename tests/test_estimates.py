@@ -13,7 +13,14 @@ from shelfwright.learning.matching import ProductMatcher
 from shelfwright.operators.sketches import estimate_distinct_products
 from shelfwright.queries import estimates, sql
 from tests import models
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    broadcast_columns,
+    frame,
+    rows_of,
+    stored_steps,
+    write_tables,
+)
 
 
 def reported(tmp_path) -> dict:
@@ -160,6 +167,13 @@ def test_every_record_without_a_code_is_considered_for_a_match(spark, odd):
     assert "2999999999991" not in {row["matched_jan"] for row in rows_of(result)}
 
 
+def test_matching_sends_no_records_or_lookups_through_the_driver(spark, odd):
+    with stored_steps() as steps:
+        result = estimates.janless_product_matching(spark, odd.dir)
+    # The list of dummy codes is all that may be broadcast.
+    assert set().union(*map(broadcast_columns, [*steps, result])) <= {"jan"}
+
+
 @pytest.mark.parametrize("dummy_share", [0, 1 / 3])
 def test_hidden_jans_are_recovered(spark, crawl, tmp_path, dummy_share):
     codes = {row["ingest_seq"]: row["jan"] or "" for row in crawl["raw_records"][::20]}
