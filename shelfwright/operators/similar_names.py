@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import fold, ngrams, without_spaces
-from shelfwright.scaling.keyed import salted_join
+from shelfwright.scaling.keyed import shuffled_join
 from shelfwright.scaling.rows import with_computed
 from shelfwright.scaling.sizes import use_all_cores
 from shelfwright.storage import materialize
@@ -37,7 +37,7 @@ def _prefixes(names: DataFrame, threshold: float) -> DataFrame:
     rarest_first = Window.partitionBy("name_id").orderBy("names", "token")
     whole_name = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unshared = F.col("size") - F.count("*").over(whole_name)
-    ranked = salted_join(tokens, shared, ["token"], spread_by="name_id").select(
+    ranked = shuffled_join(tokens, shared, ["token"], spread_by="name_id").select(
         "token",
         "name_id",
         "size",
@@ -54,7 +54,7 @@ def _candidates(names: DataFrame, threshold: float) -> DataFrame:
     overlap_share = threshold / (1 + threshold) - _SLACK
     facts = "struct(name_id, size, unshared, rank, signature)"
     shorter = prefixes.where(f"size - rank >= size * {2 * overlap_share}D")
-    met = salted_join(
+    met = shuffled_join(
         prefixes.selectExpr("token", f"{facts} AS a"),
         shorter.selectExpr("token", f"{facts} AS b"),
         ["token"],
@@ -75,7 +75,7 @@ def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """``maker``, both names and the exact ``similarity`` of each candidate pair."""
     for side in "ab":
         texts = names.selectExpr(f"name_id AS {side}", f"struct(maker, name) AS of_{side}")
-        pairs = salted_join(pairs, texts, [side], spread_by=F.struct("a", "b"))
+        pairs = shuffled_join(pairs, texts, [side], spread_by=F.struct("a", "b"))
     # Tokens are hashes, so sharing one does not quite prove the same maker.
     pairs = pairs.where("of_a.maker = of_b.maker")
     grams = with_computed(pairs, grams_a=_grams("of_a.name"), grams_b=_grams("of_b.name"))
@@ -90,7 +90,7 @@ def _as_jan_pairs(alike: DataFrame, products: DataFrame) -> DataFrame:
     """Each pair of names as the pairs of JANs that bear them."""
     for side in "ab":
         jans = products.selectExpr("maker", f"name AS {side}", f"jan AS jan_{side}")
-        alike = salted_join(
+        alike = shuffled_join(
             jans, alike, ["maker", side], spread_by=f"jan_{side}", rows_per_salt=_ROWS_PER_SALT
         )
     return alike.where("a != b OR jan_a < jan_b").selectExpr(
