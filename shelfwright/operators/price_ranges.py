@@ -5,17 +5,19 @@ listings are thus counted before anything is shuffled, and no key can have more
 searchable prices, however many listings it has.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwright.scaling.rows import with_computed
+from shelfwright.scaling.sizes import shuffle_tasks
 from shelfwright.shop import MIN_PRICE_SPAN
 
 # The walk widens a range by this amount times a cube, and cuts it by this amount times a square.
@@ -23,8 +25,10 @@ WALK_STEP = 50
 
 _ROWS_PER_BATCH = 10_000
 _PRICES_PER_BLOCK = 2048
+_WALK_COLUMNS = ("range_no", "price_lo", "price_hi", "hits", "requests")
 
-Histogram = Iterator[tuple[int, int]]
+# Some keys, where each one's prices start, all those prices, and the running total of their hits.
+Histograms = tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]
 
 _WHOLE = "struct(price_lo AS lo, price_hi AS hi)"
 # One step for each halving that the widest part of the range can take.
@@ -88,34 +92,6 @@ def halve_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFra
     return final.selectExpr("*", f"hits > {cap} AS over_full")
 
 
-def _scan_histograms(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    scan: Callable[[dict, Histogram], Iterator[tuple]],
-    columns: str,
-) -> DataFrame:
-    """Run ``scan`` over each key's prices in ascending order; it yields rows of ``columns``."""
-    schema = StructType([*(histogram.schema[key] for key in keys), *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns))
-        )
-        results = (
-            key + result
-            for key, group in groupby(rows, key=lambda row: row[:-2])
-            for result in scan(dict(zip(keys, key)), (row[-2:] for row in group))
-        )
-        for chunk in batched(results, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    ordered = histogram.select(*keys, "price", "hits").repartition(*keys)
-    return ordered.sortWithinPartitions(*keys, "price").mapInArrow(scan_partition, schema)
-
-
 def pack_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
     """Fill each range up to the cap, from the lowest price on, which takes the fewest searches.
 
@@ -164,38 +140,92 @@ def pack_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     )
 
 
-def _look_ahead(histogram: Histogram, low: int, cap: int) -> Histogram:
-    """The prices from ``low`` on, until they exceed the cap and cover the narrowest range.
+def _walk(
+    low: int, end: int, prices: Sequence[int], cheaper: Sequence[int], cap: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """One band's ranges, as runs of equal ones: ``range_no, price_lo, width, requests, length``.
 
-    Any range that reaches further is refused whatever else it holds.
+    ``cheaper`` is a running total of the hits before each of the ascending ``prices``, and of all.
     """
-    hits = 0
-    for price, count in histogram:
-        if price >= low:
-            yield price, count
-            hits += count
-            if hits > cap and price >= low + MIN_PRICE_SPAN:
-                return
-
-
-def _walk(cap: int, key: dict, histogram: Histogram) -> Iterator[tuple]:
-    low, end = key["band_lo"], key["band_hi"]
-    wanted, range_no, refusals = end // 2, 1, 0
-    ahead = list(_look_ahead(histogram, low, cap))
+    wanted, range_no = end // 2, 1
     while low <= end:
-        high = min(max(wanted, low + MIN_PRICE_SPAN), end)
-        hits = sum(count for price, count in ahead if price <= high)
-        if hits > cap and high - low > MIN_PRICE_SPAN:
-            refusals += 1
-            wanted = high // 2 if range_no == 1 else high - WALK_STEP * refusals**2
-        else:
-            yield range_no, low, high, hits, refusals + 1
-            range_no, refusals = range_no + 1, 0
-            low, wanted = high + 1, high + WALK_STEP * range_no**3
-            ahead = list(_look_ahead(chain(ahead, histogram), low, cap))
-
-
-def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
+        narrowest = min(low + MIN_PRICE_SPAN, end)
+        overflow = bisect_right(cheaper, cheaper[bisect_left(prices, low)] + cap) - 1
+        widest = max(prices[overflow] - 1, narrowest) if overflow < len(prices) else end
+        high, requests, length = min(wanted, end), 1, 1
+        while high > widest:
+            refused = high
+            high = high // 2 if range_no == 1 else high - WALK_STEP * requests**2
+            requests += 1
+        width = max(high, narrowest) - low + 1
+        if wanted >= end and requests > 1 and high <= narrowest:
+            # Every further range starts at the band's end too, and is cut through the same bounds
+            # until the last refused one fits the cap or comes within the narrowest range.
+            fitting = bisect_left(cheaper, cheaper[bisect_right(prices, refused)] - cap)
+            length += (min(prices[fitting - 1], refused - width) - low) // width
+        yield range_no, low, width, requests, length
+        range_no, low = range_no + length, low + length * width
+        wanted = low - 1 + WALK_STEP * range_no**3
+
+
+def _whole_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[Histograms]:
+    """Recut ordered batches where a key ``opens``, so that no key's prices are torn apart."""
+    held = []
+
+    def hold(rows: pa.RecordBatch) -> None:
+        numbers = ["opens", "price", "hits"]
+        keys = rows.drop_columns(numbers).filter(rows["opens"])
+        held.append((keys, *(np.array(rows[name]) for name in numbers)))
+
+    def release() -> Histograms:
+        keys, *numbers = zip(*held)
+        held.clear()
+        opens, prices, hits = map(np.concatenate, numbers)
+        starts = np.append(np.flatnonzero(opens), len(opens))
+        return pa.Table.from_batches(keys), starts, prices, np.append(0, np.cumsum(hits))
+
+    for batch in batches:
+        if (opens := np.flatnonzero(np.array(batch["opens"]))).size:
+            hold(batch.slice(0, opens[-1]))
+            yield release()
+            batch = batch.slice(opens[-1])
+        hold(batch)
+    if held:
+        yield release()
+
+
+def _walk_partition(cap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each key's band, then spell its runs out and count their hits a batch at a time."""
+    for keys, starts, prices, cheaper in _whole_histograms(batches):
+        lows, ends = keys["band_lo"].to_numpy(), keys["band_hi"].to_numpy()
+        bands = zip(lows.tolist(), ends.tolist(), pairwise(starts.tolist()))
+        runs = [
+            (key, *run)
+            for key, (low, end, (a, b)) in enumerate(bands)
+            for run in _walk(low, end, prices.data[a:b], cheaper.data[a : b + 1], cap)
+        ]
+        if not runs:
+            continue
+        key, range_no, low, width, requests, length = np.array(runs).T
+        # With the keys' prices laid end to end, one binary search serves them all.
+        stride = np.ptp(np.concatenate([prices, lows, ends])) + 1
+        places = prices + np.repeat(np.arange(len(keys)) * stride, np.diff(starts))
+        first_row, total = np.cumsum(length) - length, length.sum()
+        for start in range(0, total, _ROWS_PER_BATCH):
+            rows = np.arange(start, min(start + _ROWS_PER_BATCH, total))
+            run = np.searchsorted(first_row, rows, "right") - 1
+            step = rows - first_row[run]
+            lo = low[run] + step * width[run]
+            hi = lo + width[run] - 1
+            a, b = (np.searchsorted(places, key[run] * stride + edge) for edge in (lo, hi + 1))
+            found = [range_no[run] + step, lo, hi, cheaper[b] - cheaper[a], requests[run]]
+            names = [*keys.column_names, *_WALK_COLUMNS]
+            yield from pa.table([*keys.take(key[run]).columns, *found], names).to_batches()
+
+
+def walk_ranges(
+    histogram: DataFrame, keys: Sequence[str], cap: int, tasks: int | None = None
+) -> DataFrame:
     """Cover ``band_lo..band_hi``, two of the keys, as a crawler that cannot see the counts would.
 
     It halves the upper bound until a first range fits. After that it reaches further by a cubic
@@ -203,8 +233,17 @@ def walk_ranges(histogram: DataFrame, keys: Sequence[str], cap: int) -> DataFram
     to cut is reported ``over_full`` and the walk goes on, so the ranges tile the band, empty ones
     included. ``requests`` counts the searches that a range took.
 
-    The prices stream past in order; the walk holds only those that can decide its next range.
+    A few prices in a wide band can take many thousands of ranges, so the keys are dealt out to a
+    fixed number of ``tasks`` rather than bundled by size. Each holds the prices of about one batch
+    of rows, or of one key, at a time.
     """
-    columns = "range_no bigint, price_lo bigint, price_hi bigint, hits bigint, requests bigint"
-    ranges = _scan_histograms(histogram, keys, partial(_walk, cap), columns)
+    in_order = Window.partitionBy("_key", *keys).orderBy("price")
+    # Rows sort faster by a number than by texts that most of them share.
+    keyed = histogram.withColumn("_key", F.xxhash64(*keys))
+    dealt = keyed.repartition(tasks or shuffle_tasks(histogram.sparkSession), "_key")
+    marked = dealt.withColumn("opens", F.row_number().over(in_order) == 1)
+    found = StructType.fromDDL(", ".join(f"{name} bigint" for name in _WALK_COLUMNS))
+    ranges = marked.selectExpr(*keys, "opens", "bigint(price) AS price", "hits").mapInArrow(
+        partial(_walk_partition, cap), StructType([*histogram.select(*keys).schema, *found])
+    )
     return ranges.selectExpr("*", f"hits > {cap} AS over_full")

@@ -18,7 +18,7 @@ from shelfwright.operators.price_ranges import (
     with_halving_path,
 )
 from shelfwright.scaling.keyed import salted_join
-from shelfwright.scaling.sizes import deal_out
+from shelfwright.scaling.sizes import deal_out, shuffle_tasks, stored_bytes
 from shelfwright.shop import (
     DEFAULT_SHOP,
     KANA,
@@ -36,6 +36,8 @@ _PART_CHAR = f"get(split('{PART_CHARS}', ''), char_no) AS part_char"
 _KANA = f"get(split('{KANA}', ''), kana_no) AS kana"
 # Prices this close together share most of their halves, and are summed up in the same task.
 _NEARBY_PRICES = 4096
+# About 100,000 listings with their bit sets, each of which is found by dozens of searches.
+_BANDED_BYTES_PER_TASK = 2 << 20
 
 
 def _ladder() -> str:
@@ -143,6 +145,12 @@ class CatalogSplit:
         """Stored, so that the texts are read once for all levels."""
         return materialize(self._with_bands())
 
+    @cached_property
+    def _tasks(self) -> int:
+        """How many ways to spread the steps that see a listing once for each of its searches."""
+        by_size = stored_bytes(self._banded) // _BANDED_BYTES_PER_TASK
+        return max(by_size, shuffle_tasks(self.listings.sparkSession))
+
     @cached_property
     def _makers(self) -> DataFrame:
         return self._per_maker(self._banded)
@@ -207,7 +215,7 @@ class CatalogSplit:
         band = ("price_lo AS band_lo", "price_hi AS band_hi")
         counts = _per_kana(self._price_counts())
         histogram = counts.selectExpr("maker", *band, _PART_CHAR, _KANA, "price", "hits")
-        return walk_ranges(histogram, histogram.columns[:-2], self.cap)
+        return walk_ranges(histogram, histogram.columns[:-2], self.cap, self._tasks)
 
     def segments(self) -> DataFrame:
         """The plan: every search that fits, and as ``over_full`` those that cannot be narrowed."""

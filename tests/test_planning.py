@@ -13,7 +13,7 @@ from shelfwright.queries import lines, planning, sql
 from shelfwright.shop import price_ladder
 from shelfwright.sources.lists import read_maker_list, write_maker_list
 from tests import models
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_the_price_ladder():
@@ -180,3 +180,32 @@ def test_makers_that_differ_in_a_line_break_stay_apart(spark, folder):
     write_maker_list(makers, (folder / "list").path)
     saved = rows_of(read_maker_list(folder / "list").orderBy("line_id"))
     assert [row["maker"] for row in saved] == names
+
+
+def walk_by_trials(low: int, end: int, counts: dict[int, int]) -> list[dict]:
+    ranges, wanted, requests = [], end // 2, 1
+    while low <= end:
+        high = min(max(wanted, low + 10), end)
+        hits = sum(count for price, count in counts.items() if low <= price <= high)
+        if hits > 20 and high - low > 10:
+            wanted, requests = high - 50 * requests**2 if ranges else high // 2, requests + 1
+        else:
+            found = {"range_no": len(ranges) + 1, "price_lo": low, "price_hi": high, "hits": hits}
+            ranges.append(found | {"requests": requests, "over_full": hits > 20})
+            low, wanted, requests = high + 1, high + 50 * (len(ranges) + 1) ** 3, 1
+    return ranges
+
+
+def test_long_walks_of_few_prices_are_spread_over_tasks_and_match_every_trial(spark):
+    rng, prices, expected = Random(4), [], []
+    for end in range(36_000, 36_024):
+        counts = {price: rng.choice([1, 4, 30]) for price in rng.sample(range(6001, end), 12)}
+        prices += [(6001, end, *entry) for entry in counts.items()]
+        band = {"band_lo": 6001, "band_hi": end}
+        expected += [band | found for found in walk_by_trials(6001, end, counts)]
+    histogram = spark.createDataFrame(prices, "band_lo long, band_hi long, price long, hits long")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        ranges = walk_ranges(histogram, ["band_lo", "band_hi"], 20)
+        assert_same_rows(ranges, expected)
+        loads = rows_of(ranges.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert max(load["count"] for load in loads) < len(expected) / 2
