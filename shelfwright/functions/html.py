@@ -4,7 +4,7 @@ A selector is ``tag``, ``.class`` or ``tag.class``. Serialised HTML closes every
 ends at the closing tag that balances its opening tag. A running depth pairs all tags of a page at
 once: sorted by depth, each opening tag is followed by its closing one. That works at any depth,
 without a document tree or a trip to Python. An element that holds no other of its name needs none
-of it, as it ends at the next such tag.
+of it, as it ends at the next such tag; nor do the usual cards, which nest only a few of them.
 
 Apply :func:`visible_markup` to a page before anything else.
 """
@@ -29,6 +29,8 @@ _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _CODE = r"<(script|style)[\s>].*?(?:</\1\s*>|\z)"
 # After an opening tag: everything up to the next tag of the same name.
 _UP_TO_NAMESAKE = r"[^<]*+(?:<(?!/?(?i:\2)[\s/>])[^<]*+)*+"
+# How deep a pattern follows the namesakes inside an element; deeper ones are paired by depth.
+_SHALLOW_DEPTH = 8
 # The elements that have no closing tag.
 _VOID = "area base br col embed hr img input link meta source track wbr"
 _TAG, _NAME, _CONTENT = 1, 2, 4
@@ -227,9 +229,35 @@ def all_contents(markup: Column, selector: str) -> Column:
     return bind(F.regexp_extract_all(markup, F.lit(_marked_content(selector)), _CONTENT), whole)
 
 
+def _shallow_element(selector: str) -> str:
+    """A pattern for a closed element whose namesakes nest at most ``_SHALLOW_DEPTH`` deep."""
+    content = _UP_TO_NAMESAKE
+    for _ in range(_SHALLOW_DEPTH):
+        content = rf"{_UP_TO_NAMESAKE}(?:<(?!/){content}</{_UP_TO_NAMESAKE})*+"
+    return rf"{_opening_tag(selector)}({content})</"
+
+
 def own_contents(markup: Column, selector: str) -> Column:
     """The same without the matching elements inside each, so no markup is returned twice.
 
+    If one pattern finds as many elements as there are opening tags, none is open or inside another.
+    """
+    names = F.regexp_extract_all(markup, F.lit(_opening_tag(selector)), _NAME)
+
+    def whole(shallow: Column) -> Column:
+        def are_all_found(own: Column) -> Column:
+            any_void = F.exists(own, lambda name: F.lower(name).isin(_VOID.split()))
+            return (F.array_size(own) == F.array_size(shallow)) & ~any_void
+
+        paired = _paired_own_contents(markup, selector)
+        return F.when(bind(names, are_all_found), shallow).otherwise(paired)
+
+    return bind(F.regexp_extract_all(markup, F.lit(_shallow_element(selector)), _CONTENT), whole)
+
+
+def _paired_own_contents(markup: Column, selector: str) -> Column:
+    """:func:`own_contents` of any markup.
+
     The starts and ends of the elements cut the markup into stretches. Sorted by depth, the
     stretches of one element stand together, headed by the one that opens it.
     """

@@ -100,7 +100,9 @@ def _counter_numbers() -> Column:
 
 def with_hit_counts(pages: DataFrame) -> DataFrame:
     """Add the URL's ``search_key`` and ``page_no``, and ``total_hits`` and ``page_count``."""
-    counted = with_search(with_markup(pages), "request_url").withColumn("_n", _counter_numbers())
+    if not {"params", "search_key"} <= set(pages.columns):
+        pages = with_search(with_markup(pages), "request_url")
+    counted = with_markup(pages).withColumn("_n", _counter_numbers())
     columns = {
         "page_no": F.coalesce(whole_number(F.col("params.page"), 9), F.lit(1)),
         "total_hits": F.expr("try_cast(try_element_at(_n, 1) AS bigint)"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfwright.operators.worklists import DEFAULT_WORKERS
 from shelfwright.plans.delta import queue_product_pages
 from shelfwright.plans.discovery import discover_searches
-from shelfwright.plans.harvest import close_out, harvest_pages, open_urls
+from shelfwright.plans.harvest import close_out, harvest_pages, open_urls, unfinished_urls
 from shelfwright.plans.progress import Progress
 from shelfwright.plans.refresh import EVERY_PRODUCT, ExportRules, refresh_catalog
 from shelfwright.shop import RESULT_CAP
@@ -60,9 +60,11 @@ def run_crawl(
             inherited=inherited,
         )
     harvest_pages(run, pages, inherited=inherited)
-    todo = open_urls(Progress.of_run(run, inherited))
-    if attempt_limit is not None:
-        todo = close_out(run, todo, pages, attempt_limit)
+    progress = Progress.of_run(run, inherited)
+    if attempt_limit is None:
+        todo = unfinished_urls(progress)
+    else:
+        todo = close_out(run, open_urls(progress), pages, attempt_limit)
     if still_open := todo.count():
         if require_complete:
             raise OpenSearchesError(f"{still_open} searches are still open")

@@ -32,17 +32,25 @@ from shelfwright.storage import materialize
 _RECORDS = f"page_id bigint, card_no int, process_no bigint, {RECORD_SCHEMA}"
 
 
-def open_urls(progress: Progress) -> DataFrame:
-    """``url`` and ``search_key`` of the usable to-do URLs that are not done."""
+def unfinished_urls(progress: Progress) -> DataFrame:
+    """Each usable to-do ``url`` that is not done."""
     usable = progress.todo_urls.toDF("url").where(urls.is_usable(F.col("url"))).distinct()
-    return with_search(skip_done(usable, "url", progress.done_urls), "url").drop("params")
+    return skip_done(usable, "url", progress.done_urls)
+
+
+def open_urls(progress: Progress) -> DataFrame:
+    """The same with their ``search_key``."""
+    return with_search(unfinished_urls(progress), "url").drop("params")
 
 
 def _pages_of(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages of these searches, told by their URL alone, before any HTML is read."""
+    """The pages of these searches, told by their URL alone, before any HTML is read.
+
+    They keep the URL's ``params`` and ``search_key``, so that it is decoded only once.
+    """
     digest = F.unhex(F.sha2("search_key", 256)).alias("search")
     wanted = broadcast_if_few(materialize(searches.select(digest).distinct()))
-    keyed = with_search(pages, "request_url").select(*pages.columns, digest)
+    keyed = with_search(pages, "request_url").select("*", digest)
     return keyed.join(wanted, "search", "left_semi").drop("search")
 
 
