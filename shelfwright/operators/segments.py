@@ -241,12 +241,17 @@ class CatalogSplit:
         """Each of the plan's segments with a ``part_char``, once for every listing that it matches.
 
         Returns the segment's conditions, the ``listing_id``, and the lowest price of its ``band``.
-        A listing only meets the ranges on its own path of halves, each with all its searches.
+        A listing only meets the ranges on its own path of halves, each with its searches as
+        one bit set per character, so the work for a listing does not grow with their number.
         """
         # Searches are numbered by their kana from 1, so that bit 0 can stand for "any name".
         char, kana = f"instr('{PART_CHARS}', part_char) - 1", f"nvl(instr('{KANA}', kana), 0)"
-        search = f"struct({char} AS c, {kana} AS k)"
-        ranges = segments.groupBy(*_RANGE).agg(F.expr(f"collect_list({search}) AS searches"))
+        ranges = (
+            segments.groupBy(*_RANGE, F.expr(f"{char} AS char_no"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, {kana})) AS wanted"))
+            .groupBy(*_RANGE)
+            .agg(F.expr("collect_list(struct(char_no, wanted)) AS searches"))
+        )
         places = with_halving_path(self._crowded(self._banded)).selectExpr(
             "listing_id",
             "maker",
@@ -255,11 +260,15 @@ class CatalogSplit:
             "price_lo AS band",
             "inline(path) AS (price_lo, price_hi)",
         )
-        matching = "filter(searches, s -> getbit(chars, s.c) & getbit(kanas * 2 + 1, s.k) = 1)"
+        place = (*_RANGE, "band", "listing_id")
         return (
             salted_join(places, ranges, _RANGE, spread_by="listing_id")
-            .selectExpr(*_RANGE, "band", "listing_id", f"inline({matching})")
-            .selectExpr("*", "c AS char_no", "k - 1 AS kana_no")
+            .selectExpr(*place, "chars", "kanas", "inline(searches)")
+            .where("getbit(chars, char_no) = 1")
+            .selectExpr(*place, "char_no", "wanted & (kanas * 2 + 1) AS found")
+            .where("found != 0")
+            .selectExpr("*", f"explode(sequence(-1, {len(KANA) - 1})) AS kana_no")
+            .where("getbit(found, kana_no + 1) = 1")
             .selectExpr(*_RANGE, _PART_CHAR, _KANA, "band", "listing_id")
         )
 

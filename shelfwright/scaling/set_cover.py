@@ -12,8 +12,10 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,37 @@ def _in_tasks(
     return members.groupBy(*by).applyInArrow(solve_group, members.select(*by, "set_id").schema)
 
 
+def _whole_covers(members: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`greedy_cover` of groups that each fit a task, in a single shuffle."""
+
+    def cover_group(rows: pa.Table) -> pa.Table:
+        grouped = rows.group_by("set_id", use_threads=False).aggregate([("element", "list")])
+        sets = dict(zip(grouped["set_id"].to_pylist(), map(set, _lists(grouped["element_list"]))))
+        needed = list(_keep_needed({own: sets[own] for own in _take_greedily(sets)}))
+        kept = rows.filter(pc.is_in(rows["set_id"], pa.array(needed, rows["set_id"].type)))
+        holders = kept.group_by("element", use_threads=False).aggregate(
+            [("set_id", "count"), ("set_id", "min")]
+        )
+        alone = holders.filter(pc.equal(holders["set_id_count"], 1))
+        set_ids, sole = pc.value_counts(alone["set_id_min"]).flatten()
+        keys = {key: pa.repeat(rows[key][0], len(sole)) for key in by}
+        return pa.table({**keys, "set_id": set_ids, "sole": sole})
+
+    schema = members.selectExpr(*by, "set_id", "0L AS sole").schema
+    return members.groupBy(*by).applyInArrow(cover_group, schema)
+
+
+def _lists(column: pa.ChunkedArray) -> Iterator[list[int]]:
+    """The column's lists, without the Arrow scalar that ``to_pylist`` makes of every value."""
+    for chunk in column.chunks:
+        values = chunk.values.to_numpy(zero_copy_only=False).tolist()
+        yield from (values[start:end] for start, end in pairwise(chunk.offsets.to_numpy().tolist()))
+
+
+def _oversized(members: DataFrame, by: list[str], rows_per_task: int) -> DataFrame:
+    return materialize(members.groupBy(*by).count().where(f"count > {rows_per_task}"))
+
+
 def _accepted(
     members: DataFrame,
     by: list[str],
@@ -93,7 +126,7 @@ def _accepted(
     """The stored memberships of the sets that get accepted until every element is reached."""
     accepted, still_open = [], members
     while True:
-        large = materialize(still_open.groupBy(*by).count().where(f"count > {rows_per_task}"))
+        large = _oversized(still_open, by, rows_per_task)
         accepted.append(materialize(_in_tasks(still_open.join(large, by, "left_anti"), by, solve)))
         spent = [large] if still_open is members else [large, still_open]
         if large.isEmpty():
@@ -122,8 +155,16 @@ def greedy_cover(
     are dropped, the highest first, so ``sole`` is at least 1.
     """
     by, stored = list(by), materialize(members.select(*by, "set_id", "element"))
-    taken = _accepted(stored, by, _take_greedily, _take_local_winners, rows_per_task)
+    large = _oversized(stored, by, rows_per_task)
+    cover = materialize(_whole_covers(stored.join(large, by, "left_anti"), by))
+    if large.isEmpty():
+        release(stored, large)
+        return cover
+    rest = materialize(stored.join(large, by, "left_semi"))
+    release(stored, large)
+    taken = _accepted(rest, by, _take_greedily, _take_local_winners, rows_per_task)
     needed = _accepted(taken, by, _keep_needed, _drop_local_losers, rows_per_task)
-    release(stored, taken)
+    release(rest, taken)
     holders = needed.groupBy(*by, "element").agg(F.expr("count(*) n"), F.expr("min(set_id) set_id"))
-    return holders.where("n = 1").groupBy(*by, "set_id").agg(F.expr("count(*) AS sole"))
+    sole = holders.where("n = 1").groupBy(*by, "set_id").agg(F.expr("count(*) AS sole"))
+    return cover.unionByName(sole)

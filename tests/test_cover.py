@@ -8,7 +8,7 @@ import pytest
 from shelfwright.queries import planning, sql
 from shelfwright.scaling.set_cover import greedy_cover
 from tests import models
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_steps
 
 
 def sequential_cover(sets: list[set]) -> dict[int, int]:
@@ -40,6 +40,15 @@ def test_rounds_and_tasks_choose_what_the_sequential_algorithm_does(spark, rows_
     assert_same_rows(greedy_cover(table, ["part"], rows_per_task), expected)
 
 
+def test_groups_that_fit_a_task_are_covered_in_one_pass(spark):
+    members = [(0, 1, 1), (0, 1, 2), (0, 2, 2), (0, 3, 3), (1, 1, 1)]
+    table = spark.createDataFrame(members, "part int, set_id bigint, element bigint")
+    with stored_steps() as steps:
+        cover = greedy_cover(table, ["part"])
+    assert sorted(map(tuple, cover.collect())) == [(0, 1, 2), (0, 3, 1), (1, 1, 1)]
+    assert sum("element" in step.columns for step in steps) == 1
+
+
 def matches(segment: dict, listing: dict) -> bool:
     low, price = segment["price_lo"], listing["base_price"]
     return (
